@@ -82,7 +82,7 @@ def production_rollup(harvests: DataFrame, lots: DataFrame) -> DataFrame:
 
 
 def lot_monthly_trend(harvests: DataFrame) -> DataFrame:
-    """Each lot's kilos for every month from its first to its last, with twelve-month comparisons."""
+    """Each lot's kilos for every month from its first to its last, with yearly comparisons."""
     series = Window.partitionBy("id_lote").orderBy("month")
     months_covered = F.lead(month_number("month")).over(series) - month_number("month")
     filled = (

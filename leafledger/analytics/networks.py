@@ -12,7 +12,7 @@ from leafledger.operators.lineage import materialize
 
 
 def work_crews(harvests: DataFrame) -> DataFrame:
-    """Each worker's crew: all who picked the same lot on the same day, directly or through others."""
+    """Each worker's crew: all who shared a lot and day of picking, directly or through others."""
     shift = ["id_lote", "fecha_cosecha"]
     picked = harvests.select("id_personal", *shift).dropna()
     components = connected_components(star_links(picked, shift, "id_personal"))

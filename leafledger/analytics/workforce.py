@@ -52,7 +52,7 @@ def activities(harvests: DataFrame, tasks: DataFrame) -> DataFrame:
 def worker_monthly_workload(
     harvests: DataFrame, tasks: DataFrame, workers: DataFrame, as_of: date
 ) -> DataFrame:
-    """Each worker's harvests, tasks, days and lots per month. Work that is only planned is left out."""
+    """Each worker's harvests, tasks, days and lots per month, without work that is only planned."""
     # One bit per day of the month, which spares a second distinct count and its copy of every row.
     days_worked = F.expr("bit_count(bit_or(shiftleft(1L, day(fecha))))").cast("long")
     return (
@@ -99,13 +99,13 @@ def idle_entities(
     """Lots, workers and customers without a record in the year up to ``as_of``, or without any."""
     year_ago = F.add_months(F.lit(as_of), -12)
 
-    def idle(table: Table, entities: DataFrame, name: str, records: DataFrame, day: str) -> DataFrame:
+    def idle(table: Table, rows: DataFrame, name: str, records: DataFrame, day: str) -> DataFrame:
         history = records.groupBy(table.key).agg(
             F.count("*").alias("record_count"),
             F.max(F.when(F.col(day) <= as_of, F.col(day))).alias("last_active"),
         )
         return (
-            entities.join(history, table.key, "left")
+            rows.join(history, table.key, "left")
             .where(F.isnull("last_active") | (F.col("last_active") <= year_ago))
             .select(
                 F.lit(table.name).alias("table_name"),

@@ -1,4 +1,4 @@
-"""Lists of the records and queued lines that break a rule. Nothing here rejects or changes a row."""
+"""Lists of the records and queued lines that break a rule. Nothing is rejected or changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from leafledger.sources import Source
 
 
 def future_harvests(lines: DataFrame) -> DataFrame:
-    """Queued harvests dated after the day of sending, and how many lines each takes down with it."""
+    """Queued harvests dated after the day of sending, and how many lines fall with each."""
     future = (
         lines.withColumn("fecha_cosecha", parse(F.col("fecha_cosecha"), DAY))
         .select(
@@ -101,7 +101,11 @@ def double_entered_harvests(harvests: DataFrame, deliveries: DataFrame) -> DataF
 
 
 def date_order_anomalies(
-    lots: DataFrame, workers: DataFrame, harvests: DataFrame, deliveries: DataFrame, sales: DataFrame
+    lots: DataFrame,
+    workers: DataFrame,
+    harvests: DataFrame,
+    deliveries: DataFrame,
+    sales: DataFrame,
 ) -> DataFrame:
     """Records dated before the planting, hiring, harvest or delivery that they depend on."""
     rules = {

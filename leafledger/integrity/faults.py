@@ -1,6 +1,6 @@
 """The ways in which a value can break a rule, and the error that each is reported as."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,8 @@ class Fault:
     message: str
 
 
+ERROR_COLUMNS = tuple(field.name for field in fields(Fault))
+
 # Client programs recognise a future harvest date by this code and this exact message.
 FUTURE_DATE = Fault("future_date", "45000", "Error: La fecha de cosecha no puede ser futura.")
 
@@ -55,7 +57,7 @@ class IntegrityError(ValueError):
 
 
 def leading_fault(reason_columns: list[str]) -> Column:
-    """A struct of reason, sqlstate and message for the first fault that the columns name, or null."""
+    """A struct of reason, sqlstate and message for the first fault in the columns, or null."""
     reasons = ", ".join(reason_columns)
     cases = " ".join(
         f"WHEN '{fault.reason}' IN ({reasons}) THEN named_struct('reason', '{fault.reason}', "

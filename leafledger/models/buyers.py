@@ -41,7 +41,7 @@ def customer_segments(sales: DataFrame, as_of: date, seed: int, segments: int =
 
 
 def customer_churn(sales: DataFrame, year: int) -> DataFrame:
-    """For each customer of ``year``: the probability of buying nothing in the next, and the outcome.
+    """For each customer of ``year``: the risk that they buy nothing in the next, and the outcome.
 
     Every customer of every earlier year is an example for a logistic regression, described as they
     looked at the end of that year. Sales after ``year`` only tell the outcome.
@@ -62,8 +62,8 @@ def _fit_churn(examples: DataFrame) -> Column:
     if not 0 < lost < count:
         # With one outcome or none to learn from, all that is known is the smoothed base rate.
         return F.lit((lost + 1) / (count + 2))
-    training = examples.select(
-        array_to_vector("features").alias("features"), F.col("churned").cast("double").alias("label")
+    training = examples.withColumns(
+        {"features": array_to_vector("features"), "label": F.col("churned").cast("double")}
     )
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
     weights = model.coefficients.toArray().tolist()

@@ -19,7 +19,7 @@ from leafledger.operators.lineage import materialize
 
 @dataclass(frozen=True)
 class HarvestEffects:
-    """Effects on log kilos: by month, as ``lot_effect`` per lot and ``worker_effect`` per worker."""
+    """Effects on log kilos: per month, ``lot_effect`` per lot and ``worker_effect`` per worker."""
 
     months: dict[int, float]
     lots: DataFrame

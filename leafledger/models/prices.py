@@ -14,7 +14,9 @@ _LARGEST_DEPARTURE = 0.4
 _PRIOR_SALES = 2
 
 
-def impute_sale_amounts(sales: DataFrame, deliveries: DataFrame, held_out_day: int = 15) -> DataFrame:
+def impute_sale_amounts(
+    sales: DataFrame, deliveries: DataFrame, held_out_day: int = 15
+) -> DataFrame:
     """Estimate the amount of each dated sale from a weighed delivery that has none.
 
     An estimate is the sale's even share of the delivery's kilos, times the month's median price

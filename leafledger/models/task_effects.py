@@ -124,8 +124,9 @@ def _harvest_days(harvests: DataFrame, lots: DataFrame) -> DataFrame:
 
 
 def _spells(tasks: DataFrame, horizon_days: int) -> DataFrame:
-    """The days after each task, cut short at the next of its kind so that no harvest counts twice."""
-    next_task = F.lead("task_day").over(Window.partitionBy("id_lote", "task_kind").orderBy("task_day"))
+    """The days after each task, cut off at the next of its kind so no harvest counts twice."""
+    in_order = Window.partitionBy("id_lote", "task_kind").orderBy("task_day")
+    next_task = F.lead("task_day").over(in_order)
     periods = F.sequence(*(F.floor(F.col(day) / horizon_days) for day in ("task_day", "last_day")))
     return (
         tasks.select("id_lote", "task_kind", F.unix_date("fecha").alias("task_day"))

@@ -73,7 +73,7 @@ def _common_pattern(history: DataFrame) -> tuple[float, dict[int, float]]:
 
 
 def lot_yield_trend(harvests: DataFrame, lots: DataFrame, year: int) -> DataFrame:
-    """A straight line through each lot's yearly kilos per hectare before ``year``, carried on to it.
+    """A line through each lot's yearly kilos per hectare before ``year``, carried on to it.
 
     A lot needs three years. Its area is constant, so the line is fitted to the exact kilos and
     divided afterwards.

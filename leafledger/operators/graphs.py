@@ -26,21 +26,21 @@ def star_links(members: DataFrame, group: list[str], node: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the lowest node that it is connected to, for links ``(a, b)``.
 
-    Nodes without a link to another node are absent. The method is randomised contraction
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): each pass merges
-    the nodes that choose the same head among themselves and their neighbours. The graph shrinks
-    by a constant factor per pass, so even a long chain takes logarithmically many.
+    Nodes without a link to another node are absent. The method is that of Bögeholz, Brand and Todor
+    ("In-database connected component analysis", 2020): each pass merges the nodes that choose the
+    same random head among themselves and their neighbours. The graph shrinks by a constant factor
+    per pass, so even a long chain takes only logarithmically many.
     """
     links = materialize(_without_loops_and_repeats(links, "a", "b"))
-    contractions = []
+    merges = []
     while not links.isEmpty():
-        heads = materialize(_choose_heads(links, salt=len(contractions)))
-        contractions.append(heads)
+        heads = materialize(_choose_heads(links, salt=len(merges)))
+        merges.append(heads)
         renamed = links.join(heads.toDF("a", "head_a"), "a").join(heads.toDF("b", "head_b"), "b")
         links = materialize(_without_loops_and_repeats(renamed, "head_a", "head_b"))
-    if not contractions:
+    if not merges:
         return links.toDF("node", "component")
-    labels = _final_heads(contractions)
+    labels = _final_heads(merges)
     lowest = labels.groupBy("head").agg(F.min("node").alias("component"))
     return join_totals(labels, lowest, "head").select("node", "component")
 
@@ -64,9 +64,9 @@ def _choose_heads(links: DataFrame, salt: int) -> DataFrame:
     )
 
 
-def _final_heads(contractions: list[DataFrame]) -> DataFrame:
-    """Follow every node through all contractions, from the smallest map back to the largest."""
-    *earlier, labels = contractions
+def _final_heads(merges: list[DataFrame]) -> DataFrame:
+    """Follow every node through all merges, from the smallest map back to the largest."""
+    *earlier, labels = merges
     for heads in reversed(earlier):
         labels = heads.join(labels.toDF("head", "later"), "head", "left").select(
             "node", F.coalesce("later", "head").alias("head")

@@ -57,9 +57,9 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     place = F.monotonically_increasing_id() % _PLACES_PER_RANGE + 1
-    return freeze_partitions(
-        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_place": place})
-    )
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marked = ranges.withColumns({"_range": F.spark_partition_id(), "_place": place})
+    return freeze_partitions(marked)
 
 
 def _before_range(totals: dict, kind: str) -> Column:

@@ -1,4 +1,4 @@
-"""A placeholder harvest history with the usual seasons, for lots whose real one is not on record."""
+"""A placeholder harvest history with the usual seasons, where the real one is not on record."""
 
 from datetime import date
 

@@ -7,20 +7,16 @@ from pyspark.sql import DataFrame
 from leafledger.operators.concurrency import side_by_side
 from leafledger.operators.joins import union_all
 from leafledger.plans.backfill import BACKFILL_LOAD, backfill_harvests
-from leafledger.plans.facts import yield_fact
+from leafledger.plans.facts import FACT_INPUTS, yield_fact
 from leafledger.plans.ingest import apply_queue
 from leafledger.plans.loading import INITIAL_LOAD, load_database
 from leafledger.plans.publishing import publish_reports
 from leafledger.reports.sql_interface import create_functions, create_views
 from leafledger.schema import (
-    DELIVERIES,
     DELIVERY_QUEUE,
     HARVEST_QUEUE,
-    HARVESTS,
-    LOTS,
     QUEUES,
     SALE_QUEUE,
-    SALES,
     TABLES,
     TASK_QUEUE,
     YIELD_FACT,
@@ -32,8 +28,6 @@ from leafledger.sources import Database, Folder
 # Within a chain, a line may name a record that the queue before it has just added.
 _QUEUE_CHAINS = ((HARVEST_QUEUE, DELIVERY_QUEUE, SALE_QUEUE), (TASK_QUEUE,))
 
-_FACT_INPUTS = (SALES, DELIVERIES, HARVESTS, LOTS)
-
 
 def run_all(database: Database, source: Folder, as_of: date, seed: int) -> None:
     """Bring the database, its views and its reports up to date with the input folder.
@@ -76,9 +70,9 @@ def _rebuild_stale_fact(database: Database) -> None:
     """Rebuild the fact table if real records were added since; placeholders are never sold."""
     inputs = {
         f"{table.name}-{load}"
-        for table in _FACT_INPUTS
+        for table in FACT_INPUTS
         for load in database.loads(table)
         if load != BACKFILL_LOAD
     }
     if not inputs <= set(database.loads(YIELD_FACT)):
-        database.replace(YIELD_FACT, yield_fact(*map(database.read, _FACT_INPUTS)), *inputs)
+        database.replace(YIELD_FACT, yield_fact(*map(database.read, FACT_INPUTS)), *inputs)

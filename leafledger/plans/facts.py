@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from leafledger.functions.measures import kilos_per_hectare
 from leafledger.operators.lineage import materialize
 from leafledger.operators.ordering import number_rows
-from leafledger.schema import TOTAL, YIELD_FACT
+from leafledger.schema import DELIVERIES, HARVESTS, LOTS, SALES, TOTAL, YIELD_FACT
 from leafledger.sources import Database
 
+FACT_INPUTS = (SALES, DELIVERIES, HARVESTS, LOTS)
+
 
 def lot_facts(
     sales: DataFrame, deliveries: DataFrame, harvests: DataFrame, lots: DataFrame

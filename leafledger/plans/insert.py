@@ -1,7 +1,7 @@
 """Inserting a DataFrame into any table as one statement, under all the table's rules."""
 
 import uuid
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +64,15 @@ def _with_all_columns(rows: DataFrame, table: Table) -> DataFrame:
     if unknown:
         raise SchemaMismatch(f"{table.name} has no column {', '.join(sorted(unknown))}")
     missing = {f.name: F.lit(None).cast(f.type) for f in table.fields if f.name not in rows.columns}
-    return rows.withColumns({**missing, "_given": F.monotonically_increasing_id()})
+    floats = {name: _in_digits(name) for name, kind in rows.dtypes if kind in ("float", "double")}
+    return rows.withColumns({**missing, **floats, "_given": F.monotonically_increasing_id()})
+
+
+def _in_digits(name: str) -> Column:
+    """A floating-point column as one would type it, without exponent or trailing zeros."""
+    text = F.col(name).cast("string")
+    digits = text.try_cast("decimal(38,15)").try_cast("string")
+    return F.coalesce(F.regexp_replace(digits, r"\.?0+$", ""), text)
 
 
 def _with_keys(database: Database, table: Table, given: DataFrame) -> DataFrame:

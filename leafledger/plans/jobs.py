@@ -16,6 +16,7 @@ from leafledger.plans.backfill import backfill_harvests
 from leafledger.plans.ingest import apply_queue
 from leafledger.plans.insert import repair_audit_log
 from leafledger.plans.journal import added_records, added_rows
+from leafledger.plans.migration import migrate
 from leafledger.plans.upsert import upsert_deliveries
 from leafledger.schema import (
     AUDIT_LOG,
@@ -23,16 +24,16 @@ from leafledger.schema import (
     DELIVERY_QUEUE,
     HARVEST_QUEUE,
     HARVESTS,
-    LOTS,
     SALE_QUEUE,
     SALES,
     TASK_QUEUE,
     TASKS,
+    WORKERS,
     YIELD_FACT,
     Queue,
     Table,
 )
-from leafledger.sources import Database, Folder, read_tables
+from leafledger.sources import Database, Folder, Source, StoredOrInput
 from leafledger.sources.csv_files import export_csv, import_csv
 
 
@@ -56,6 +57,13 @@ def database_load(spark: SparkSession, folder: str, location: str | None = None)
     return loading.table_statistics(database)
 
 
+def migrate_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrate the database that is stored in the folder itself, and give the workers who remain."""
+    database = Database(spark, folder)
+    migrate(database)
+    return database.read(WORKERS)
+
+
 def load_with_new_keys(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Copy all records under new dense keys, and show each sale's chain of keys."""
     database = Database(spark, location)
@@ -113,9 +121,8 @@ def audit_log_repair(
 
 def yield_fact(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Rebuild the yield fact table from all sales."""
-    database = Database(spark, location)
-    records = read_tables(spark, folder, SALES, DELIVERIES, HARVESTS, LOTS)
-    database.replace(YIELD_FACT, facts.yield_fact(*records))
+    database, source = _with_copies(spark, folder, location)
+    database.replace(YIELD_FACT, facts.yield_fact(*map(source.read, facts.FACT_INPUTS)))
     return database.read(YIELD_FACT)
 
 
@@ -126,8 +133,8 @@ def yield_fact_refresh(
 
     If there is no fact table yet, it is first built from the earlier and the undated sales.
     """
-    database = Database(spark, location)
-    sales, *chain = read_tables(spark, folder, SALES, DELIVERIES, HARVESTS, LOTS)
+    database, source = _with_copies(spark, folder, location)
+    sales, *chain = map(source.read, facts.FACT_INPUTS)
     is_new = F.coalesce(F.col("fecha_venta") >= since, F.lit(False))
     if not database.loads(YIELD_FACT):
         database.replace(YIELD_FACT, facts.yield_fact(sales.where(~is_new), *chain))
@@ -181,10 +188,10 @@ def task_csv_roundtrip(spark: SparkSession, folder: str, location: str | None =
 
 def _with_copies(
     spark: SparkSession, folder: str, location: str | None, *tables: Table
-) -> tuple[Database, Folder]:
+) -> tuple[Database, Source]:
     database, source = Database(spark, location), Folder(spark, folder)
     loading.load_tables(database, source, *tables)
-    return database, source
+    return database, StoredOrInput(database, source)
 
 
 def _applied(

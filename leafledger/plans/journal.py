@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from leafledger.integrity.audit_log import audit_entry, insert_entries
+from leafledger.integrity.faults import ERROR_COLUMNS
 from leafledger.schema import AUDIT_LOG, KEY, QUEUES, SALE_QUEUE, SALES, TEXT, Field, Queue, Table
 from leafledger.sources import Database
+from leafledger.sources.stored import is_rewrite
 
 
 def journal_of(queue: Queue) -> Table:
@@ -26,7 +28,7 @@ def journal_of(queue: Queue) -> Table:
             *queue.fields,
             Field("load_run", IntegerType()),
             Field("faults", _texts(*(field.name for field in queue.values))),
-            Field("error", _texts("reason", "sqlstate", "message")),
+            Field("error", _texts(*ERROR_COLUMNS)),
             Field("place", KEY),
             Field("record", queue.target.schema),
         ),
@@ -59,9 +61,10 @@ def added_records(database: Database, queue: Queue) -> DataFrame:
 
 
 def added_rows(database: Database, queue: Queue, table: Table) -> DataFrame:
-    """The rows that loads of the queue wrote to a table. Its other files are not read."""
-    loads = database.loads(journal_of(queue))
-    return database.read(table, *loads).where(F.lit(bool(loads)))
+    """The part of a table that can hold rows from the queue. Its other files are not read."""
+    journalled = database.loads(journal_of(queue))
+    loads = [load for load in database.loads(table) if load in journalled or is_rewrite(load)]
+    return database.read(table, *loads) if loads else database.read(table).limit(0)
 
 
 def sales_load_status(database: Database) -> DataFrame:

@@ -26,10 +26,12 @@ RENUMBERED_LOAD = "renumbered"
 
 def load_tables(database: Database, source: Folder, *tables: Table) -> None:
     """Copy tables as they are, once. Nothing is written if one differs from its declaration."""
+
+    def copy(table: Table) -> None:
+        database.append(table, source.read(table), INITIAL_LOAD)
+
     _check_loadable(database, source, tables, INITIAL_LOAD)
-    side_by_side(
-        database.spark, lambda table: database.append(table, source.read(table), INITIAL_LOAD), tables
-    )
+    side_by_side(database.spark, copy, tables)
 
 
 def load_database(database: Database, source: Folder) -> None:

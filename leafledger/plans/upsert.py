@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.integrity.faults import MISSING, leading_fault
+from leafledger.integrity.faults import ERROR_COLUMNS, MISSING, leading_fault
 from leafledger.integrity.gates import check_lines, fault_columns
 from leafledger.operators.lineage import materialize
 from leafledger.plans.journal import finish_loads
@@ -14,7 +14,7 @@ from leafledger.sources import Database, Source
 
 UNUSABLE_DELIVERIES = Table(
     "carga_entrega_unusable",
-    (*DELIVERY_QUEUE.fields, Field("reason", TEXT), Field("sqlstate", TEXT), Field("message", TEXT)),
+    (*DELIVERY_QUEUE.fields, *(Field(name, TEXT) for name in ERROR_COLUMNS)),
 )
 
 

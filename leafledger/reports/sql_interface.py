@@ -86,7 +86,7 @@ def create_views(spark: SparkSession, namespace: str) -> None:
 
 
 def create_functions(spark: SparkSession, namespace: str, as_of: date | None = None) -> None:
-    """Create the yield and tenure functions. Without ``as_of``, tenure runs to the day of a call."""
+    """Create the yield and tenure functions. Without ``as_of``, tenure runs to the current day."""
     today = f"DATE '{as_of.isoformat()}'" if as_of else "current_date()"
     for text in (_YIELD_FUNCTION, _TENURE_FUNCTION):
         spark.sql(text.format(namespace=quoted(namespace), today=today))

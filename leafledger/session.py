@@ -1,4 +1,7 @@
-"""The Spark session of the command line."""
+"""Spark settings: those of the command line's session, and short-lived changes to any."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +18,19 @@ SETTINGS = {
 
 def session_builder() -> SparkSession.Builder:
     return SparkSession.builder.appName("leafledger").config(map=SETTINGS)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change some settings of a session, and put them back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,8 +1,8 @@
 """Where tables are read from and written to."""
 
-from leafledger.sources.database import Database
+from leafledger.sources.database import Database, StoredOrInput
 from leafledger.sources.folder import Folder, SchemaMismatch, read_tables
 
-Source = Folder | Database
+Source = Folder | Database | StoredOrInput
 
-__all__ = ["Database", "Folder", "SchemaMismatch", "Source", "read_tables"]
+__all__ = ["Database", "Folder", "SchemaMismatch", "Source", "StoredOrInput", "read_tables"]

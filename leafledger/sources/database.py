@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leafledger.operators.lineage import scratch_folder
-from leafledger.schema import Table
+from leafledger.schema import Queue, Table
 from leafledger.sources import catalog
 from leafledger.sources.filesystem import FileSystem
+from leafledger.sources.folder import Folder
 from leafledger.sources.stored import StoredTable
 
 
@@ -75,3 +76,19 @@ class Database:
 
     def _stored(self, table: Table) -> StoredTable:
         return StoredTable(self.spark, self._path(table), table.schema)
+
+
+class StoredOrInput:
+    """Reads a table from the database if it has been loaded there, and else from the input folder.
+
+    A job that changes one table thus need not copy the others just to look keys up in them.
+    """
+
+    def __init__(self, database: Database, folder: Folder):
+        self.spark = database.spark
+        self._database = database
+        self._folder = folder
+
+    def read(self, table: Table | Queue) -> DataFrame:
+        stored = isinstance(table, Table) and self._database.loads(table)
+        return (self._database if stored else self._folder).read(table)

@@ -8,6 +8,13 @@ from pyspark.sql.types import StructType
 
 from leafledger.sources.filesystem import FileSystem
 
+_REWRITE = "rewrite-"
+
+
+def is_rewrite(load: str) -> bool:
+    """Whether a load came from replacing the table, and so holds the rows of all earlier ones."""
+    return load.startswith(_REWRITE)
+
 
 class StoredTable:
     """A folder ``<path>/<version>/<load>/`` of plain Parquet files, for one writer at a time.
@@ -49,10 +56,10 @@ class StoredTable:
             self._files.rename(aside, target)
 
     def replace(self, rows: DataFrame, absorbed: Iterable[str] = ()) -> None:
-        """Make these rows the whole table. The ``absorbed`` loads count as applied, though empty."""
+        """Make these rows the whole table. The ``absorbed`` loads remain as empty names."""
         version = self._version() + 1
         aside = self._aside()
-        self._write(rows, f"{aside}/rewrite-{version:06d}")
+        self._write(rows, f"{aside}/{_REWRITE}{version:06d}")
         for load in absorbed:
             self._files.make_folder(f"{aside}/{load}")
         self._files.rename(aside, self._folder(version))

@@ -80,7 +80,7 @@ class MonthlyHarvest(UpsertingStream):
 
 
 class ProductionByLot(UpsertingStream):
-    """All-time kilos and yield per lot. Only the lots that a batch changed are joined and written."""
+    """All-time kilos and yield per lot. A batch joins and writes only the lots it changed."""
 
     columns = """id_lote bigint, nombre_lote string, harvests bigint, total_kilos_historico bigint,
         last_harvest date, rendimiento decimal(20,2)"""

@@ -1,13 +1,13 @@
 """Starting streams: where they keep their progress and state, and how often they run."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from leafledger.operators.lineage import cached, scratch_folder
+from leafledger.session import settings
 from leafledger.sources.stored import StoredTable
 
 # Without a watermark the state grows with the keys seen, so it belongs on disk and not on the heap.
@@ -49,7 +49,7 @@ class Stream:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         state = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         # A query copies the session's settings as it starts, so they are needed only that long.
-        with _settings(self.spark, state):
+        with settings(self.spark, state):
             return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))
 
     def _for_each_batch(
@@ -61,7 +61,7 @@ class Stream:
             # Spark turns adaptive execution off for a stateful stream. The joins in ``store`` are
             # plain batch work, and need it to split hot keys.
             adaptive = {"spark.sql.adaptive.enabled": "true"}
-            with _settings(batch.sparkSession, adaptive), cached(batch):
+            with settings(batch.sparkSession, adaptive), cached(batch):
                 # State is committed only as the batch is computed, even if it is stored already.
                 batch.count()
                 store(batch, batch_id)
@@ -72,18 +72,3 @@ class Stream:
 def batch_name(batch_id: int) -> str:
     """The name of the load that a micro-batch writes; a replayed batch finds it taken."""
     return f"batch-{batch_id:010d}"
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -25,7 +25,7 @@ class SalesAudit(Stream):
 
 
 class CustomerSummary(UpsertingStream):
-    """Purchases and spend per customer: the stored sales plus each queued line with a valid amount."""
+    """Purchases and spend per customer: stored sales plus queued lines with a valid amount."""
 
     columns = """id_cliente bigint, new_sales bigint, total_compras bigint,
         total_invertido decimal(20,2)"""

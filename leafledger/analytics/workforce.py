@@ -75,13 +75,15 @@ def productivity_by_tenure(harvests: DataFrame, workers: DataFrame) -> DataFrame
     """Kilos per harvest by role and by the years that the worker had served on the day."""
     return (
         harvests.dropna(subset="kilos_cosechados")
+        .groupBy("id_personal", "fecha_cosecha")
+        .agg(F.count("*").alias("harvests"), F.sum("kilos_cosechados").alias("kilos"))
         .join(workers.withColumn("rol", canonical("rol", ROLES)), "id_personal")
         .where("fecha_inicio <= fecha_cosecha")
         .groupBy("rol", completed_years("fecha_inicio", "fecha_cosecha").alias("antiguedad"))
         .agg(
             F.count_distinct("id_personal").alias("workers"),
-            F.count("*").alias("harvests"),
-            F.sum("kilos_cosechados").alias("kilos"),
+            F.sum("harvests").alias("harvests"),
+            F.sum("kilos").alias("kilos"),
         )
         .withColumn("mean_kilos", ratio("kilos", "harvests"))
     )

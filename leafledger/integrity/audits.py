@@ -36,17 +36,19 @@ def future_harvests(lines: DataFrame) -> DataFrame:
 
 def orphan_rows(rows: DataFrame, table: Table | Queue, parents: Source) -> DataFrame:
     """One row for each foreign key of a record or queued line that names no stored parent."""
-    found = union_all(
+    foreign_keys = [field for field in table.values if field.parent]
+    if isinstance(table, Queue):
+        # Dropping copies after the joins would tie them to one task per key, even a hot one.
+        rows = rows.select(table.key, *(field.name for field in foreign_keys)).distinct()
+    return union_all(
         orphans(rows, field, parents).select(
             F.lit(table.name).alias("table_name"),
             F.lit(field.name).alias("column_name"),
             F.col(table.key).alias("row_id"),
             F.col(field.name).alias("missing_key"),
         )
-        for field in table.values
-        if field.parent
+        for field in foreign_keys
     )
-    return found.distinct() if isinstance(table, Queue) else found
 
 
 def role_violations(workers: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def apply_queue(
     run = len(database.loads(journal)) + 1
     # On the first run the constant lets Spark leave out every step that involves earlier lines.
     decided = database.read(journal).where(F.lit(run > 1))
-    fresh = lines.select(*queue.schema.names).distinct().join(decided, "id_fila", "left_anti")
+    lines = lines.select(*queue.schema.names)
+    fresh = lines.dropDuplicates(["id_fila"]).join(decided, "id_fila", "left_anti")
 
     claims = taken_keys = None
     if queue.brings_keys:

@@ -87,14 +87,14 @@ class ProductionByLot(UpsertingStream):
     key = ("id_lote",)
 
     def start(self, harvests: DataFrame, lots: DataFrame) -> StreamingQuery:
-        changed = (
-            harvests.groupBy("id_lote")
-            .agg(
-                F.count("*").alias("harvests"),
-                F.sum("kilos_cosechados").alias("total_kilos_historico"),
-                F.max("fecha_cosecha").alias("last_harvest"),
-            )
-            .join(lots, "id_lote")
-            .withColumn("rendimiento", kilos_per_hectare("total_kilos_historico"))
+        def store(changed: DataFrame, batch_id: int) -> None:
+            per_hectare = kilos_per_hectare("total_kilos_historico")
+            named = changed.join(lots, "id_lote").withColumn("rendimiento", per_hectare)
+            self._upsert(named, batch_id)
+
+        totals = harvests.groupBy("id_lote").agg(
+            F.count("*").alias("harvests"),
+            F.sum("kilos_cosechados").alias("total_kilos_historico"),
+            F.max("fecha_cosecha").alias("last_harvest"),
         )
-        return self._for_each_batch(changed, self._upsert)
+        return self._for_each_batch(totals, store)

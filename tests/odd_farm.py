@@ -27,9 +27,10 @@ from leafledger.schema import (
 
 NAMES = ["Alto", "Bajo", ""]
 AREAS = ["0.00", "-3.00", "0.01", "40.00", "8.00", "15.50", "99999999.99"]
-PLACES = ["Río Añil, Sur", " RIO ANIL , sur ", "Ri\u0301o An\u0303il, Sur", "Loma", "", " ", ",", "A, B, C"]
-ROLE_TEXTS = ["Cosechero", "Cosechero", "capatáz  ", "ENCARGADO", "Administra\u0301tivo", " Capataz"]
-ROLE_TEXTS += ["", "Peón"]
+PLACES = ["Río Añil, Sur", " RIO ANIL , sur ", "Ri\u0301o An\u0303il, Sur"]
+PLACES += ["Loma", "", " ", ",", "A, B, C"]
+ROLE_TEXTS = ["Cosechero", "Cosechero", "capatáz  ", "ENCARGADO", "Administra\u0301tivo"]
+ROLE_TEXTS += [" Capataz", "", "Peón"]
 FIRMS = ["Sol SA", "sol  sa ", "Sól SB", "Sol B", "Sal B", "So🌱 SA", "Luna", "Lnua", "", "x", "y"]
 START_DAYS = ["2020-02-29", "2016-02-28", "2021-03-01", "2026-09-01", "2027-02-28", "2028-02-29"]
 EDGE_DAYS = ["2025-02-28", "2025-03-01", "2026-02-28", "2026-03-01", "2026-01-29", "2024-02-29"]

@@ -27,8 +27,8 @@ def test_folding_a_column_equals_folding_in_python(spark):
 
 
 def test_plain_text_keeps_inner_spaces_and_other_signs(spark):
-    cases = {" Río  AÑIL ": "rio  anil", "Nº 2ª\t": "nº 2ª\t", " \u0301 ": None, "": None, None: None}
-    assert_maps(spark, plain("text"), "text string", cases)
+    cases = {" Río  AÑIL ": "rio  anil", "Nº 2ª\t": "nº 2ª\t", " \u0301 ": None}
+    assert_maps(spark, plain("text"), "text string", cases | {"": None, None: None})
 
 
 def test_roles_ignore_trailing_but_not_leading_spaces(spark):

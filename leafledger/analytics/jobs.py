@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafledger.analytics import customers, lots, networks, sketches, supply_chain, workforce
+from leafledger.analytics import (
+    customers,
+    harvests,
+    lots,
+    networks,
+    sketches,
+    supply_chain,
+    workforce,
+)
 from leafledger.defaults import AS_OF
 from leafledger.schema import CUSTOMERS, DELIVERIES, HARVESTS, LOTS, SALES, TASKS, WORKERS
 from leafledger.sources import Folder, read_tables
@@ -105,17 +113,17 @@ def seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def harvest_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """Each lot's picking campaigns and the rest between them."""
-    return lots.harvest_campaigns(Folder(spark, folder).read(HARVESTS))
+    return harvests.harvest_campaigns(Folder(spark, folder).read(HARVESTS))
 
 
 def tasks_before_harvest(spark: SparkSession, folder: str) -> DataFrame:
     """The field work that preceded each harvest."""
-    return lots.tasks_before_harvest(*read_tables(spark, folder, HARVESTS, TASKS))
+    return harvests.tasks_before_harvest(*read_tables(spark, folder, HARVESTS, TASKS))
 
 
 def harvest_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Weights that are implausible for their lot and season."""
-    return lots.harvest_outliers(Folder(spark, folder).read(HARVESTS))
+    return harvests.harvest_outliers(Folder(spark, folder).read(HARVESTS))
 
 
 def top_harvesters_per_year(spark: SparkSession, folder: str) -> DataFrame:

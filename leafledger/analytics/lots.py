@@ -3,19 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafledger.functions.dates import (
-    MONTHS,
-    PEAK_MONTHS,
-    in_peak,
-    month_label,
-    month_number,
-    month_start,
-)
+from leafledger.functions.dates import MONTHS, PEAK_MONTHS, month_label, month_number, month_start
 from leafledger.functions.measures import kilos_per_hectare, ratio
 from leafledger.functions.text import plain
-from leafledger.operators.joins import join_totals, union_all
-from leafledger.operators.lineage import materialize
-from leafledger.operators.quantiles import exact_median
 from leafledger.schema import TOTAL
 
 
@@ -124,97 +114,3 @@ def seasonal_profile(harvests: DataFrame) -> DataFrame:
         .withColumn("best_month", F.array_position(profile, F.array_max(profile)).cast("int"))
         .withColumn("peak_share", F.when(total > 0, ratio(peak, total)))
     )
-
-
-def harvest_campaigns(harvests: DataFrame, longest_pause_days: int = 7) -> DataFrame:
-    """Each lot's bursts of picking, and the days of rest before each.
-
-    Campaigns are cut on one row per lot and day. Only the count of distinct workers goes back to
-    the harvests, through a join that Spark can split.
-    """
-    dated = harvests.dropna(subset=["id_lote", "fecha_cosecha"])
-    day, campaign = ["id_lote", "fecha_cosecha"], ["id_lote", "campaign_no"]
-    in_order = Window.partitionBy("id_lote").orderBy("fecha_cosecha")
-    starts = F.isnull("pause") | (F.col("pause") > longest_pause_days)
-    days = (
-        dated.select(*day)
-        .distinct()
-        .withColumn("pause", F.datediff("fecha_cosecha", F.lag("fecha_cosecha").over(in_order)))
-        .select(
-            *day,
-            F.count_if(starts).over(in_order).cast("int").alias("campaign_no"),
-            F.when(starts, F.col("pause")).alias("rest_days"),
-        )
-    )
-    return (
-        join_totals(dated, days, day)
-        .groupBy(*campaign)
-        .agg(
-            F.min("fecha_cosecha").alias("first_day"),
-            F.max("fecha_cosecha").alias("last_day"),
-            F.count("*").alias("harvests"),
-            F.count_distinct("id_personal").alias("workers"),
-            F.sum("kilos_cosechados").alias("kilos"),
-            F.max("rest_days").alias("rest_days"),
-        )
-    )
-
-
-def tasks_before_harvest(harvests: DataFrame, tasks: DataFrame) -> DataFrame:
-    """For each harvest, the latest task on its lot up to that day, and the tasks of 90 days.
-
-    This as-of join never pairs harvests with tasks. Both are reduced to one timeline per lot with
-    a row per day, and each harvest then looks up its own day.
-    """
-    day = ["id_lote", "fecha"]
-    harvests = harvests.withColumnRenamed("fecha_cosecha", "fecha")
-    task = F.struct("fecha", "id_tarea", "descripcion").alias("task")
-    in_order = Window.partitionBy("id_lote").orderBy("day_number")
-    timeline = (
-        union_all([tasks.select(*day, task), harvests.select(*day)])
-        .dropna(subset=day)
-        .groupBy(*day)
-        .agg(F.max("task").alias("task"), F.count("task").alias("tasks"))
-        .withColumn("day_number", F.unix_date("fecha"))
-        .select(
-            *day,
-            F.last("task", ignorenulls=True).over(in_order).alias("latest"),
-            F.sum("tasks").over(in_order.rangeBetween(-90, 0)).alias("tasks_90_days"),
-        )
-    )
-    return join_totals(harvests, timeline, day, "left").select(
-        "id_cosechas",
-        "latest.id_tarea",
-        "latest.descripcion",
-        F.datediff("fecha", "latest.fecha").alias("days_since_task"),
-        F.zeroifnull("tasks_90_days").alias("tasks_90_days"),
-    )
-
-
-def harvest_outliers(harvests: DataFrame, deviations: int = 6) -> DataFrame:
-    """Weights more than ``deviations`` median deviations from the median of their lot and season.
-
-    Medians are not moved by the slips that they are to expose, such as grams typed for kilos. A
-    group in which most weights are equal has no spread to judge by, and flags nothing.
-    """
-    group = ["id_lote", "peak"]
-    weighed = harvests.dropna(subset=["id_lote", "fecha_cosecha", "kilos_cosechados"]).select(
-        "id_cosechas", "id_lote", in_peak("fecha_cosecha").alias("peak"), "kilos_cosechados"
-    )
-    weights = materialize(weighed.groupBy(*group, "kilos_cosechados").count())
-    medians = materialize(
-        exact_median(weights, group, "kilos_cosechados").toDF(*group, "median_kilos")
-    )
-    distance = F.abs(F.col("kilos_cosechados") - F.col("median_kilos"))
-    # A median is whole or ends in .5, and so do all distances from it. The half is put back below.
-    distances = weights.join(medians, group).withColumn("distance", F.floor(distance))
-    spreads = (
-        exact_median(distances, [*group, "median_kilos"], "distance")
-        .withColumn("median_deviation", F.col("median") + F.pmod("median_kilos", F.lit(1)))
-        .where("median_deviation > 0")
-    )
-    return (
-        join_totals(weighed, spreads, group)
-        .where(distance > F.col("median_deviation") * deviations)
-        .select(*weighed.columns, "median_kilos", "median_deviation")
-    )

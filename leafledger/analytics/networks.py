@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from leafledger.analytics.workforce import activities
 from leafledger.functions.dates import month_label, month_start
-from leafledger.functions.text import fold_text, plain
+from leafledger.functions.text import fold, fold_text
 from leafledger.operators.graphs import connected_components, nearest_sources, star_links
 from leafledger.operators.joins import join_totals
 from leafledger.operators.lineage import materialize
@@ -39,7 +39,8 @@ def lot_exposure_trace(
     month = month_start("fecha").alias("month")
     lot = F.col("id_lote").alias("node")
     visits = activities(harvests, tasks).select(month, F.col("id_personal").alias("group"), lot)
-    treated = tasks.where(plain("descripcion").startswith(fold_text(treatment))).select(month, lot)
+    is_treatment = F.ltrim(fold("descripcion")).startswith(fold_text(treatment))
+    treated = tasks.where(is_treatment).select(month, lot)
     return nearest_sources(visits.dropna(), treated.dropna(), scope="month").select(
         month_label("month").alias("mes"),
         F.col("node").alias("id_lote"),

@@ -3,11 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from leafledger.functions.measures import whole_quotient
+
 # The peak of the harvest: March, April and May.
 PEAK_MONTHS = (3, 4, 5)
 
 MONTHS = range(1, 13)
 
+# Earlier than any record, so that cutting an elapsed time toward zero always cuts it down.
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
 
 def in_peak(day: Column | str) -> Column:
     return F.month(day).isin(*PEAK_MONTHS)
@@ -44,14 +49,12 @@ def whole_seconds(moment: Column) -> Column:
 
     ``date_trunc`` would pass through the session's zone and shift times that clocks skip there.
     """
-    fraction = F.extract(F.lit("second"), moment) % 1
-    return moment - F.make_dt_interval(secs=fraction)
+    return F.expr(_ORIGIN) + _elapsed_seconds(moment).cast("interval second")
 
 
 def time_slot(moment: Column, seconds: int) -> Column:
     """The number of the span of ``seconds`` in which a zoneless timestamp lies."""
-    elapsed = moment - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.floor(elapsed.cast("decimal(20,6)") / seconds).cast("long")
+    return whole_quotient(_elapsed_seconds(moment), seconds)
 
 
 def by_month(values: dict[int, float], month: Column) -> Column:
@@ -63,3 +66,7 @@ def by_month(values: dict[int, float], month: Column) -> Column:
 def for_each_month(template: str) -> Column:
     """An array of one SQL expression for each month of the year, filled in for ``{month}``."""
     return F.expr(f"array({', '.join(template.format(month=month) for month in MONTHS)})")
+
+
+def _elapsed_seconds(moment: Column) -> Column:
+    return (moment - F.expr(_ORIGIN)).cast("long")

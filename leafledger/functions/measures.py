@@ -1,4 +1,4 @@
-"""Yield and money measures, computed in exact decimal arithmetic."""
+"""Yield and money measures, computed exactly."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from leafledger.schema import TOTAL
 
 
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Exact division, cut toward zero to a whole number."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def kilos_per_hectare(kilos: str, hectares: str = "hectareas") -> Column:
     """Yield to two decimals, half away from zero; 0.00 unless the area is positive.
 
-    The three spare decimals give the quotient fourteen, so that it cannot be taken for a tie.
+    The three spare decimals give the quotient fourteen, so that a near tie is not taken for one.
     """
     quotient = F.col(kilos).cast("decimal(22,3)") / F.col(hectares)
     return F.when(F.col(hectares) > 0, quotient).otherwise(0).cast(TOTAL)
 
 
-def whole_quotient(dividend: Column, divisor: Column) -> Column:
-    """Exact division, cut toward zero to a whole number."""
-    return F.call_function("div", dividend, divisor)
-
-
 def exact_mean(amount: str) -> Column:
     """An aggregate: the mean of the non-null amounts to six decimals, half away from zero.
 

@@ -1,7 +1,5 @@
 """What the audit log says about the sales: whether, how often and how late each was entered."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,9 +82,7 @@ def entry_delay(sales: DataFrame, log: DataFrame, late_after_days: int = 30) ->
     )
 
 
-def review_sample(
-    sales: DataFrame, log: DataFrame, interval: Decimal = Decimal("50000000.00")
-) -> DataFrame:
+def review_sample(sales: DataFrame, log: DataFrame, interval: int = 50_000_000) -> DataFrame:
     """A monetary-unit sample of the sales for checking by hand, with whether each was logged.
 
     The positive amounts are laid end to end in key order, and a point is set in the middle of
@@ -94,7 +90,8 @@ def review_sample(
     """
 
     def points_up_to(amount: Column) -> Column:
-        return whole_quotient(amount + interval / 2, F.lit(interval))
+        # Points lie on whole amounts, so the cents cannot matter and integers will do.
+        return whole_quotient(amount.cast("long") + interval // 2, interval)
 
     positive = sales.where("monto > 0").select("id_ventas", "monto")
     end = F.col("running_total").cast("decimal(24,2)")

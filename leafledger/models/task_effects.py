@@ -25,16 +25,18 @@ def with_task_kind(tasks: DataFrame) -> DataFrame:
     whose words the task's own description begins with, ignoring case, accents and punctuation.
     """
     words = F.trim(F.regexp_replace(fold("descripcion"), r"[^\p{L}\p{N}]+", " "))
-    worded = tasks.withColumn("wording", words).where("wording <> ''")
-    wordings = materialize(worded.groupBy("wording").count())
+    described = tasks.groupBy("descripcion").count()
+    worded = materialize(described.withColumn("wording", words)).where("wording <> ''")
+    wordings = worded.groupBy("wording").sum("count")
+    beginnings = worded.withColumn(
+        "words", F.expr("explode(sequence(1, size(split(wording, ' '))))")
+    ).selectExpr("descripcion", "substring_index(wording, ' ', words) AS task_kind")
     kinds = (
-        wordings.selectExpr("wording", "explode(sequence(1, size(split(wording, ' ')))) AS words")
-        .selectExpr("wording", "substring_index(wording, ' ', words) AS task_kind")
-        .join(wordings.toDF("task_kind", "uses"), "task_kind")
-        .groupBy("wording")
+        join_totals(beginnings, wordings.toDF("task_kind", "uses"), "task_kind", "left")
+        .groupBy("descripcion")
         .agg(F.expr("max_by(task_kind, (uses, -length(task_kind))) AS task_kind"))
     )
-    return join_totals(worded, kinds, "wording").drop("wording")
+    return tasks.join(materialize(kinds), "descripcion")
 
 
 def task_effect_on_yield(

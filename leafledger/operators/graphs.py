@@ -86,8 +86,9 @@ def nearest_sources(members: DataFrame, sources: DataFrame, scope: str) -> DataF
     frontier = materialize(sources.select(scope, "node", F.col("node").alias("source")).distinct())
     levels = [frontier]
     while not frontier.isEmpty():
+        # Once written, a frontier is known to be small if it is, and the members are not shuffled.
         groups = _lowest_source(members.join(frontier, [scope, "node"]), scope, "group")
-        nodes = _lowest_source(join_totals(members, groups, [scope, "group"]), scope, "node")
+        nodes = _lowest_source(members.join(materialize(groups), [scope, "group"]), scope, "node")
         # A neighbour of the frontier that was found before lies in one of the last two levels.
         known = union_all(levels[-2:])
         frontier = materialize(nodes.join(known, [scope, "node"], "left_anti"))

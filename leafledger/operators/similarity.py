@@ -1,24 +1,58 @@
-"""Linking texts that differ by one typing slip, without comparing pairs."""
+"""Linking texts that differ by one typing slip, without comparing pairs.
 
-from pyspark.sql import DataFrame
+A *cut* of a text is a position together with what remains after removing one code point there, or
+none. Two different texts share a cut exactly if they differ by one insertion, deletion or
+replacement. So no link is missed and none needs verifying.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafledger.operators.graphs import star_links
+from leafledger.operators.joins import join_totals
+from leafledger.operators.skew import spread_for
+
+# Cuts are first tried in runs of this many positions, of which a usual text has about ten.
+_RUN = 8
+_USUAL_RUNS = 10
 
 
 def one_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
-    """Links ``(a, b)`` that connect all nodes whose texts are at most one edit apart.
+    """Links ``(a, b)`` that connect all nodes whose texts, which are distinct, are one edit apart.
 
-    Each text is cut into a part before and a part after a gap, in every way in which the gap
-    holds one code point or none. Two texts share a cut exactly if they are equal or differ by one
-    insertion, deletion or replacement. So no link is missed, none needs verifying, and all texts
-    with one cut can be joined as a star.
+    The texts that share a cut are linked to the lowest of them. They differ in one code point
+    only, so the alphabet bounds their number, and with it the window.
     """
+    texts = spread_for(texts.select(node, text).toDF("b", "text"), texts.count() * _USUAL_RUNS, "b")
+    position = F.col("position")
     cuts = (
-        texts.select(node, F.col(text).alias("_text"), F.char_length(text).alias("_length"))
-        .withColumn("_cut", F.explode(F.sequence(F.lit(0), F.col("_length") * 2)))
-        .withColumns({"_before": F.shiftright("_cut", 1), "_gap": F.col("_cut") % 2})
+        _shared_runs(texts)
+        .withColumn("position", F.explode(F.sequence("start", "end")))
+        .select("b", position, _without(position, F.col("removed")).alias("rest"))
     )
-    around_gap = F.overlay("_text", F.lit(""), F.col("_before") + 1, "_gap")
-    keyed = cuts.select(node, "_before", around_gap.alias("_rest"))
-    return star_links(keyed, ["_before", "_rest"], node)
+    # The hash leads only because a number is quicker to sort by than a text.
+    same_cut = Window.partitionBy(F.xxhash64(position, "rest"), position, "rest")
+    return cuts.select(F.min("b").over(same_cut).alias("a"), "b").where("a < b")
+
+
+def _shared_runs(texts: DataFrame) -> DataFrame:
+    """The runs of positions in which a text may share a cut, which most runs can be shown not to.
+
+    Texts that share a cut also agree in length and in everything outside its run. A hash of that
+    is enough here, since a collision only keeps a run that did not need keeping.
+    """
+    start, end, removed = F.col("start"), F.col("end"), F.col("removed")
+    runs = (
+        texts.withColumn("removed", F.explode(F.lit([0, 1])))
+        .withColumn("length", F.char_length("text") - removed)
+        .where("length >= 0")
+        .withColumn("start", F.explode(F.sequence(F.lit(0), "length", F.lit(_RUN))))
+        .withColumn("end", F.least(start + _RUN - 1, "length"))
+        .withColumn("outside", F.xxhash64("length", start, _without(start, end - start + removed)))
+    )
+    shared = runs.groupBy("outside").count().where("count > 1")
+    return join_totals(runs, shared, "outside", "left_semi")
+
+
+def _without(position: Column, count: Column) -> Column:
+    """The text less ``count`` code points after the first ``position`` ones."""
+    return F.overlay("text", F.lit(""), position + 1, count)

@@ -9,6 +9,7 @@ from leafledger.functions.dates import in_peak
 from leafledger.integrity.gates import require_valid
 from leafledger.operators.concurrency import side_by_side
 from leafledger.operators.ordering import number_rows
+from leafledger.operators.skew import spread_for
 from leafledger.plans.journal import finish_loads
 from leafledger.schema import HARVESTS, KILOS, LOTS, WORKERS
 from leafledger.sources import Database, Source
@@ -21,8 +22,6 @@ PICKER_ROLE = "Cosechero"
 
 BACKFILL_LOAD = "seasonal-backfill"
 
-_ROWS_PER_TASK = 5_000_000
-
 
 def seasonal_harvests(
     lots: DataFrame,
@@ -44,7 +43,6 @@ def seasonal_harvests(
         spark, _ranked, [lots.select("id_lote"), pickers.select("id_personal")]
     )
     months = max(0, (as_of.year - start.year) * 12 + as_of.month - start.month + 1)
-    tasks = max(spark.sparkContext.defaultParallelism, lot_count * months // _ROWS_PER_TASK)
 
     def draw(purpose: str, choices: range) -> Column:
         noise = F.xxhash64(F.lit(f"{seed}:{purpose}"), "id_lote", "fecha_cosecha")
@@ -55,7 +53,7 @@ def seasonal_harvests(
         draw("kilos", OFF_PEAK_KILOS)
     )
     return (
-        ranked_lots.repartition(tasks, "id_lote")
+        spread_for(ranked_lots, lot_count * months, "id_lote")
         .withColumn("month", F.explode(F.slice(F.sequence(F.lit(0), F.lit(months)), 1, months)))
         .withColumn("fecha_cosecha", F.add_months(F.lit(start.replace(day=1)), "month"))
         .select(

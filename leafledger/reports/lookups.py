@@ -16,16 +16,13 @@ def harvest_yield(harvests: DataFrame, lots: DataFrame, keys: DataFrame | None =
     An unknown harvest, and one without a lot of positive area, yields 0.00. A yield too large for
     its type is null and flagged as ``overflow``, so that one bad record does not fail the job.
     """
-    exact = kilos_per_hectare("kilos_cosechados")
-    fitted = exact.try_cast(AMOUNT)
     return (
         _asked_for(harvests, keys, "id_cosechas")
         .join(lots, "id_lote", "left")
-        .select(
-            "id_cosechas",
-            fitted.alias("rendimiento"),
-            (exact.isNotNull() & fitted.isNull()).alias("overflow"),
-        )
+        .select("id_cosechas", kilos_per_hectare("kilos_cosechados").alias("exact"))
+        .withColumn("rendimiento", F.col("exact").try_cast(AMOUNT))
+        .withColumn("overflow", F.isnotnull("exact") & F.isnull("rendimiento"))
+        .drop("exact")
     )
 
 

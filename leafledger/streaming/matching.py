@@ -60,10 +60,11 @@ class SaleDeliveryMatch(Stream):
         def store(batch: DataFrame, batch_id: int) -> None:
             load = batch_name(batch_id)
             self._lines.append(batch.withColumn("batch_id", F.lit(batch_id)), load)
-            near = self._lines_near(batch, tolerance.days + 1)
+            new = self._lines.read(load)
+            near = self._lines_near(new, tolerance.days + 1)
             earlier_sales = near.where(F.col("is_sale") & (F.col("batch_id") < batch_id))
-            for_new_sales = pair_lines(batch.where("is_sale"), near.where("NOT is_sale"), tolerance)
-            for_new_deliveries = pair_lines(earlier_sales, batch.where("NOT is_sale"), tolerance)
+            for_new_sales = pair_lines(new.where("is_sale"), near.where("NOT is_sale"), tolerance)
+            for_new_deliveries = pair_lines(earlier_sales, new.where("NOT is_sale"), tolerance)
             self._pairs.append(for_new_sales.union(for_new_deliveries), load)
 
         lines = (

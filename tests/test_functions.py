@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -71,7 +71,7 @@ def test_times_that_the_session_zone_skips_are_not_shifted(spark):
     before_epoch = datetime(1969, 12, 31, 23, 59, 59)
     cases = {moment.replace(microsecond=999_999): moment for moment in (skipped, before_epoch)}
     assert_maps(spark, whole_seconds(F.col("at")), "at timestamp_ntz", cases)
-    slots = {before_epoch: -1, datetime(1970, 1, 1, 0, 0, 59, 999_999): 0, skipped: 29_024_790}
+    slots = {moment: (moment - datetime.min) // timedelta(minutes=1) for moment in cases}
     assert_maps(spark, time_slot(F.col("at"), 60), "at timestamp_ntz", slots)
 
 

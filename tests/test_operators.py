@@ -117,7 +117,11 @@ def test_one_edit_links_connect_exactly_the_texts_that_all_pairs_would(spark):
 
     draw = random.Random(2)
     texts = ["".join(draw.choices("abñ🌱 ", k=draw.randint(1, 7))) for _ in range(250)]
-    texts += ["x" * 300 + "a", "x" * 300 + "b", "x" * 299 + "cc", "mesa", "msea", "mesa"]
+    texts += ["x" * 300 + "a", "x" * 300 + "b", "x" * 299 + "cc", "mesa", "msea", ""]
+    for position in range(20):
+        word = "".join(draw.choices("abcdefgh", k=draw.choice([15, 16, 17])))
+        texts += [word, word[:position] + draw.choice(["", "ñ", "ññ"]) + word[position + 1 :]]
+    texts = list(dict.fromkeys(texts))
     pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if one_apart(texts[a], texts[b])]
     table = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
     links = rows_of(one_edit_links(table, "node", "text"))

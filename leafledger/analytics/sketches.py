@@ -8,6 +8,9 @@ from leafledger.functions.text import plain
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# One task merges all partial sketches of a year, so their number must not grow with the table.
+_MOST_PARTIAL_SKETCHES = 10_000
+
 
 def amount_quantiles(sales: DataFrame, accuracy: int = 5000) -> DataFrame:
     """Median and upper percentiles of each year's amounts, which outliers sway less than the mean.
@@ -17,6 +20,7 @@ def amount_quantiles(sales: DataFrame, accuracy: int = 5000) -> DataFrame:
     estimates = F.percentile_approx("monto", list(QUANTILES.values()), accuracy)
     return (
         sales.dropna(subset="monto")
+        .coalesce(_MOST_PARTIAL_SKETCHES)
         .groupBy(F.year("fecha_venta").alias("anio"))
         .agg(F.count("*").alias("sale_count"), estimates.alias("estimates"))
         .select(
@@ -67,6 +71,7 @@ def heavy_customers(sales: DataFrame, one_in: int = 1000) -> DataFrame:
     )
     return (
         sales.dropna(subset=["id_cliente", "fecha_venta"])
+        .coalesce(_MOST_PARTIAL_SKETCHES)
         .groupBy(F.year("fecha_venta").alias("anio"))
         .agg(F.count("*").alias("year_sales"), candidates.alias("candidates"))
         .select("anio", "year_sales", F.inline("candidates").alias("id_cliente", "estimated_sales"))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from leafledger.functions.parsing import parse
 from leafledger.integrity.faults import FUTURE_DATE
-from leafledger.integrity.keys import orphans
+from leafledger.integrity.gates import check_lines, with_errors
+from leafledger.integrity.keys import duplicate_keys, orphans
 from leafledger.integrity.values import value_fault
 from leafledger.operators.joins import join_totals, union_all
-from leafledger.schema import DAY, HARVESTS, KEY, ROLE, Queue, Table
+from leafledger.operators.lineage import materialize
+from leafledger.schema import DAY, HARVESTS, KEY, ROLE, SALES, Queue, Table
 from leafledger.sources import Source
 
 
@@ -74,31 +76,59 @@ def type_violations(lines: DataFrame, queue: Queue) -> DataFrame:
     )
 
 
-def double_entered_harvests(harvests: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Harvests that repeat all values of one with a lower key, and the deliveries that name them.
+def queue_dry_run(lines: DataFrame, queue: Queue, stored: Source) -> DataFrame:
+    """How many lines, of how many statements, a load would accept or reject for each reason."""
+    taken_keys = None
+    if queue.brings_keys:
+        taken_keys = duplicate_keys(lines, stored.read(queue.target), queue.target.key)
+    statement = "id_envio" if queue.has_statements else "id_fila"
+    checked = check_lines(lines.dropDuplicates(["id_fila"]), queue, stored, taken_keys)
+    return (
+        with_errors(materialize(checked.select(statement, "faults", "faulty")), queue)
+        .groupBy(
+            F.lit(queue.name).alias("table_name"),
+            F.coalesce("error.reason", F.lit("accepted")).alias("verdict"),
+            "error.sqlstate",
+        )
+        .agg(F.count("*").alias("lines"), F.count_distinct(statement).alias("statements"))
+    )
+
 
-    A surplus harvest with deliveries cannot simply be removed: they must move to ``original_id``.
+def double_entries(records: DataFrame, table: Table) -> DataFrame:
+    """The records that repeat all values of one with a lower key, null being equal to null.
+
+    Each has that lowest key as ``original_id``, and the size of its group as ``copies``.
     """
-    keyed = harvests.select(
-        "id_cosechas", F.struct(*(field.name for field in HARVESTS.values)).alias("entry")
-    )
+    keyed = records.select(table.key, F.struct(*table.columns[1:]).alias("entry"))
     repeated = (
         keyed.groupBy("entry")
-        .agg(F.min("id_cosechas").alias("original_id"), F.count("*").alias("copies"))
+        .agg(F.min(table.key).alias("original_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    delivered = deliveries.groupBy(F.col("id_cosecha").alias("id_cosechas")).count()
     return (
         join_totals(keyed, repeated, "entry")
-        .where("id_cosechas <> original_id")
+        .where(F.col(table.key) != F.col("original_id"))
+        .select(table.key, "original_id", "copies", "entry.*")
+    )
+
+
+def double_entered_harvests(harvests: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Surplus harvests, and the number of deliveries that would have to move to the original."""
+    delivered = deliveries.groupBy(F.col("id_cosecha").alias("id_cosechas")).count()
+    return (
+        double_entries(harvests, HARVESTS)
         .join(delivered, "id_cosechas", "left")
-        .select(
-            "id_cosechas",
-            "original_id",
-            "copies",
-            "entry.kilos_cosechados",
-            F.zeroifnull("count").alias("deliveries"),
-        )
+        .withColumn("deliveries", F.zeroifnull("count"))
+        .select("id_cosechas", "original_id", "copies", "kilos_cosechados", "deliveries")
+    )
+
+
+def double_entered_sales(sales: DataFrame) -> DataFrame:
+    """Per customer and year, the surplus sales and the amount by which they overstate the spend."""
+    return (
+        double_entries(sales, SALES)
+        .groupBy("id_cliente", F.year("fecha_venta").alias("anio"))
+        .agg(F.count("*").alias("surplus_sales"), F.sum("monto").alias("overstated_amount"))
     )
 
 

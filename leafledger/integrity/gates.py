@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leafledger.integrity import faults
 from leafledger.integrity.keys import orphans, parent_keys
-from leafledger.integrity.values import stored_value, value_fault
+from leafledger.integrity.values import fields_to_read, stored_value, value_fault
 from leafledger.operators.joins import join_totals, union_all
 from leafledger.schema import KEY, Queue, Table
 from leafledger.sources import Source
@@ -51,6 +51,22 @@ def fault_columns(checked: DataFrame) -> list[str]:
     return [f"faults.{name}" for name in checked.schema["faults"].dataType.names]
 
 
+def with_errors(checked: DataFrame, queue: Queue, rejected: DataFrame | None = None) -> DataFrame:
+    """Add each checked line's ``error``: its own, or else that its statement has a bad line.
+
+    ``rejected`` has lines that were refused earlier, whose statements stay refused.
+    """
+    reasons = fault_columns(checked)
+    if not queue.has_statements:
+        return checked.withColumn("error", faults.leading_fault(reasons))
+    statements = checked.where("faulty").select("id_envio")
+    if rejected is not None:
+        statements = statements.union(rejected.select("id_envio"))
+    marked = statements.distinct().withColumn("refused", F.lit(faults.STATEMENT_REJECTED.reason))
+    judged = join_totals(checked, marked, "id_envio", "left")
+    return judged.withColumn("error", faults.leading_fault([*reasons, "refused"])).drop("refused")
+
+
 def require_valid(rows: DataFrame, table: Table, stored: Source, as_of: date) -> None:
     """Raise ``IntegrityError`` unless all rows may be added to the table.
 
@@ -72,13 +88,13 @@ def require_valid(rows: DataFrame, table: Table, stored: Source, as_of: date) ->
 
 
 def _value_findings(rows: DataFrame, table: Table, as_of: date) -> DataFrame:
-    types = {column.name: column.dataType for column in rows.schema}
-    reasons = [
-        value_fault(field, F.lit(as_of)).alias(field.name)
-        for field in table.fields
-        if field.name in types and not field.type == types[field.name] == KEY
-    ]
-    return rows.select(*reasons).distinct().unpivot([], None, "column_name", "reason").dropna()
+    today = F.lit(as_of)
+    reasons = {field.name: value_fault(field, today) for field in fields_to_read(rows, table)}
+    for field in table.values:
+        if field.never_future and field.name not in reasons:
+            reasons[field.name] = F.when(F.col(field.name) > today, faults.FUTURE_DATE.reason)
+    by_column = F.create_map(*(part for name in reasons for part in (F.lit(name), reasons[name])))
+    return rows.select(F.explode(by_column).alias("column_name", "reason")).dropna()
 
 
 def _repeated_keys(rows: DataFrame, table: Table, stored: Source) -> DataFrame:

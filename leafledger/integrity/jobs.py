@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.integrity import audit_log, audits, keys
+from leafledger.operators.concurrency import side_by_side
 from leafledger.operators.joins import union_all
 from leafledger.schema import (
     AUDIT_LOG,
@@ -14,6 +15,7 @@ from leafledger.schema import (
     QUEUES,
     SALES,
     WORKERS,
+    Queue,
 )
 from leafledger.sources import Folder, read_tables
 
@@ -48,11 +50,26 @@ def type_violations(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(audits.type_violations(source.read(queue), queue) for queue in QUEUES)
 
 
+def queue_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading each queue into the tables as they are would accept and reject, and why."""
+    source = Folder(spark, folder)
+
+    def try_out(queue: Queue) -> DataFrame:
+        return audits.queue_dry_run(source.read(queue), queue, source)
+
+    return union_all(side_by_side(spark, try_out, QUEUES))
+
+
 def double_entered_harvests(spark: SparkSession, folder: str) -> DataFrame:
     """Harvests that were typed in again under another key."""
     return audits.double_entered_harvests(*read_tables(spark, folder, HARVESTS, DELIVERIES))
 
 
+def double_entered_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """How far sales that were typed in again overstate each customer's yearly spend."""
+    return audits.double_entered_sales(Folder(spark, folder).read(SALES))
+
+
 def date_order_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Records that are dated before their parent."""
     tables = read_tables(spark, folder, LOTS, WORKERS, HARVESTS, DELIVERIES, SALES)

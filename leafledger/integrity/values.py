@@ -1,16 +1,23 @@
 """Checks of a single value against its field: type, width, allowed values and future dates.
 
-Values may be typed-in text or already typed. Either way they are judged as text, so that a queued
-line and a direct insert of the same value fare alike.
+A value that does not have its declared type yet is judged by its text, so that a queued line and a
+direct insert of the same value fare alike.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.functions.parsing import parse, well_formed
 from leafledger.functions.text import canonical
 from leafledger.integrity import faults
-from leafledger.schema import DAY, MOMENT, TEXT, Field
+from leafledger.schema import DAY, MOMENT, TEXT, Field, Table
+
+
+def fields_to_read(rows: DataFrame, table: Table) -> list[Field]:
+    """The table's fields whose column in ``rows`` is text, or of another type than declared."""
+    types = {column.name: column.dataType for column in rows.schema}
+    given = (field for field in table.fields if field.name in types)
+    return [field for field in given if field.type == TEXT or field.type != types[field.name]]
 
 
 def stored_value(field: Field) -> Column:

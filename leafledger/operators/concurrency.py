@@ -21,3 +21,8 @@ def side_by_side(
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], None]) -> None:
+    """``side_by_side`` for steps that have nothing in common."""
+    side_by_side(spark, lambda step: step(), steps)

@@ -73,14 +73,17 @@ def backfill_harvests(
 ) -> DataFrame:
     """Check and append the placeholder history, once per database, and return its rows."""
     parents = parents or database
+
+    def check(history: DataFrame) -> None:
+        require_valid(history.drop(HARVESTS.key), HARVESTS, parents, as_of)
+
     finish_loads(database, HARVESTS)
     if BACKFILL_LOAD not in database.loads(HARVESTS):
         lots, workers = parents.read(LOTS), parents.read(WORKERS)
         last_key = database.largest_key(HARVESTS)
         history = seasonal_harvests(lots, workers, as_of, seed, after_key=last_key)
-        require_valid(history.drop(HARVESTS.key), HARVESTS, parents, as_of)
-        database.append(HARVESTS, history, BACKFILL_LOAD)
-    return database.read(HARVESTS, BACKFILL_LOAD)
+        database.append(HARVESTS, history, BACKFILL_LOAD, check)
+    return database.read(HARVESTS, [BACKFILL_LOAD])
 
 
 def _ranked(keys: DataFrame) -> tuple[DataFrame, int]:

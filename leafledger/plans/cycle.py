@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from leafledger.operators.concurrency import side_by_side
+from leafledger.operators.concurrency import run_together, side_by_side
 from leafledger.operators.joins import union_all
 from leafledger.plans.backfill import BACKFILL_LOAD, backfill_harvests
 from leafledger.plans.facts import FACT_INPUTS, yield_fact
@@ -43,23 +43,27 @@ def run_all(database: Database, source: Folder, as_of: date, seed: int) -> None:
         for queue in queues:
             apply_queue(database, queue, source.read(queue))
 
+    def backfill_and_publish() -> None:
+        backfill_harvests(database, as_of, seed)
+        publish_reports(database, f"{database.location}/reports", as_of)
+
     side_by_side(spark, apply_chain, _QUEUE_CHAINS)
-    _rebuild_stale_fact(database)
-    backfill_harvests(database, as_of, seed)
-    publish_reports(database, f"{database.location}/reports", as_of)
+    run_together(spark, lambda: _rebuild_stale_fact(database), backfill_and_publish)
     create_views(spark, database.namespace)
     create_functions(spark, database.namespace, as_of)
 
 
 def run_summary(database: Database) -> DataFrame:
     """For each table: the rows first loaded, the rows added since, and the largest key."""
-    loaded = f"endswith(_metadata.file_path, '/{INITIAL_LOAD}/' || _metadata.file_name)"
 
     def summarize(table: Table) -> DataFrame:
-        return database.read(table).selectExpr(
+        loads = set(database.loads(table))
+        loaded = database.read(table, loads & {INITIAL_LOAD}).selectExpr(table.key, "true AS first")
+        added = database.read(table, loads - {INITIAL_LOAD}).selectExpr(table.key, "false AS first")
+        return loaded.union(added).selectExpr(
             f"'{table.name}' AS table_name",
-            f"count_if({loaded}) AS rows_loaded",
-            f"count_if(NOT {loaded}) AS rows_added",
+            "count_if(first) AS rows_loaded",
+            "count_if(NOT first) AS rows_added",
             f"max({table.key}) AS max_key",
         )
 
@@ -67,12 +71,9 @@ def run_summary(database: Database) -> DataFrame:
 
 
 def _rebuild_stale_fact(database: Database) -> None:
-    """Rebuild the fact table if real records were added since; placeholders are never sold."""
-    inputs = {
-        f"{table.name}-{load}"
-        for table in FACT_INPUTS
-        for load in database.loads(table)
-        if load != BACKFILL_LOAD
-    }
+    """Rebuild the fact table from the real records, without placeholders, if any are new to it."""
+    real = {table: set(database.loads(table)) - {BACKFILL_LOAD} for table in FACT_INPUTS}
+    inputs = {f"{table.name}-{load}" for table, loads in real.items() for load in loads}
     if not inputs <= set(database.loads(YIELD_FACT)):
-        database.replace(YIELD_FACT, yield_fact(*map(database.read, FACT_INPUTS)), *inputs)
+        facts = yield_fact(*(database.read(table, loads) for table, loads in real.items()))
+        database.replace(YIELD_FACT, facts, absorbed=inputs)

@@ -11,6 +11,8 @@ from leafledger.sources import Database
 
 FACT_INPUTS = (SALES, DELIVERIES, HARVESTS, LOTS)
 
+_SAME_HARVEST = "id_cosecha = id_cosechas"
+
 
 def lot_facts(
     sales: DataFrame, deliveries: DataFrame, harvests: DataFrame, lots: DataFrame
@@ -71,14 +73,16 @@ def refresh_yield_fact(
     once, and merging the same sales again changes nothing. Stored lots keep their ``id_hecho``.
     Returns the stored table with an ``action`` for each lot: ``inserted``, ``updated`` or ``kept``.
     """
-    by_harvest = F.col("id_cosechas") == F.col("id_cosecha")
-    sold = deliveries.join(new_sales.select("id_entrega").distinct(), "id_entrega", "left_semi")
-    picked = harvests.join(sold.select("id_cosecha").distinct(), by_harvest, "left_semi")
-    touched = materialize(picked.select("id_lote").distinct())
+    touched = materialize(_lots_sold_from(new_sales, deliveries, harvests))
+    # Picking out the records of the touched lots pays off only while most lots are untouched.
+    if touched.count() < lots.count() / 2:
+        harvests = materialize(harvests.join(touched, "id_lote", "left_semi"))
+        deliveries = materialize(deliveries.join(harvests, F.expr(_SAME_HARVEST), "left_semi"))
+        sales = materialize(sales.join(deliveries, "id_entrega", "left_semi"))
 
     before = database.read(YIELD_FACT)
     changed = materialize(
-        lot_facts(sales, deliveries, harvests.join(touched, "id_lote", "left_semi"), lots)
+        lot_facts(sales, deliveries, harvests, lots.join(touched, "id_lote", "left_semi"))
         .join(before.select("id_lote", "id_hecho"), "id_lote", "left")
         .withColumn("action", F.when(F.isnull("id_hecho"), "inserted").otherwise("updated"))
     )
@@ -90,3 +94,9 @@ def refresh_yield_fact(
 
     actions = changed.select("id_lote", "action")
     return database.read(YIELD_FACT).join(actions, "id_lote", "left").fillna({"action": "kept"})
+
+
+def _lots_sold_from(sales: DataFrame, deliveries: DataFrame, harvests: DataFrame) -> DataFrame:
+    sold = deliveries.join(sales.select("id_entrega").distinct(), "id_entrega", "left_semi")
+    picked = harvests.join(sold.select("id_cosecha").distinct(), F.expr(_SAME_HARVEST), "left_semi")
+    return picked.select("id_lote").distinct()

@@ -3,64 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.integrity.faults import STATEMENT_REJECTED, leading_fault
-from leafledger.integrity.gates import check_lines, fault_columns
+from leafledger.integrity.gates import check_lines, with_errors
 from leafledger.integrity.keys import duplicate_keys
-from leafledger.operators.joins import join_totals
 from leafledger.operators.lineage import materialize
 from leafledger.operators.ordering import number_rows
-from leafledger.plans.journal import finish_loads, journal_of, load_name
+from leafledger.plans.journal import finish_loads, journal_of, last_run, load_name, rejected_lines
 from leafledger.schema import Queue
 from leafledger.sources import Database, Source
 
 
 def apply_queue(
-    database: Database, queue: Queue, lines: DataFrame, parents: Source | None = None
+    database: Database, queue: Queue, lines: DataFrame, parents: Source | None = None, run: int = 1
 ) -> None:
     """Check the queued lines, give keys to the good statements and append them.
 
     One bad line rejects its whole statement. New keys follow the largest stored one without gaps,
     in line order, and each new sale gets one audit row. Lines that an earlier call decided are
     skipped, so the same queue can be applied again as it grows or after a stop. Foreign keys are
-    looked up in ``parents``, by default the database itself.
+    looked up in ``parents``, by default the database itself. The journal records the load under
+    the number ``run``, or under the next free one.
     """
     finish_loads(database, queue.target)
     journal = journal_of(queue)
-    run = len(database.loads(journal)) + 1
-    # On the first run the constant lets Spark leave out every step that involves earlier lines.
-    decided = database.read(journal).where(F.lit(run > 1))
+    decided = database.read(journal)
     lines = lines.select(*queue.schema.names)
     fresh = lines.dropDuplicates(["id_fila"]).join(decided, "id_fila", "left_anti")
 
     claims = taken_keys = None
     if queue.brings_keys:
-        key = queue.target.key
-        claim = [key, "id_envio", "id_fila"]
-        claims = lines.select(*claim).union(decided.select(*claim))
-        taken_keys = duplicate_keys(claims, database.read(queue.target), key)
-
+        claims = lines.union(decided.select(*lines.columns))
+        taken_keys = duplicate_keys(claims, database.read(queue.target), queue.target.key)
     checked = materialize(check_lines(fresh, queue, parents or database, taken_keys))
-    if not checked.isEmpty():
-        last_key = database.largest_key(queue.target, claims)
-        verdicts = _with_records(_with_errors(checked, decided, queue), queue, last_key)
-        database.append(journal, verdicts.withColumn("load_run", F.lit(run)), load_name(run))
-        finish_loads(database, queue.target)
-
+    if checked.isEmpty():
+        return
 
-def _with_errors(checked: DataFrame, decided: DataFrame, queue: Queue) -> DataFrame:
-    """Add the ``error`` of each line: its own, or else that its statement has a bad line."""
-    reasons = fault_columns(checked)
-    if not queue.has_statements:
-        return checked.withColumn("error", leading_fault(reasons))
-    rejected = (
-        checked.where("faulty")
-        .select("id_envio")
-        .union(decided.where("error.reason IS NOT NULL").select("id_envio"))
-        .distinct()
-        .withColumn("statement_fault", F.lit(STATEMENT_REJECTED.reason))
-    )
-    judged = join_totals(checked, rejected, "id_envio", "left")
-    return judged.withColumn("error", leading_fault([*reasons, "statement_fault"]))
+    judged = with_errors(checked, queue, rejected_lines(database, queue))
+    verdicts = _with_records(judged, queue, database.largest_key(queue.target, claims))
+    run = max(run, last_run(database, queue) + 1)
+    database.append(journal, verdicts.withColumn("load_run", F.lit(run)), load_name(run))
+    finish_loads(database, queue.target)
 
 
 def _with_records(judged: DataFrame, queue: Queue, last_key: int) -> DataFrame:

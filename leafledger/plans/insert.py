@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from leafledger.integrity.audit_log import audit_entry, unlogged_sales
 from leafledger.integrity.faults import TOO_LONG, IntegrityError
 from leafledger.integrity.gates import require_valid
-from leafledger.integrity.values import stored_value
+from leafledger.integrity.values import fields_to_read, stored_value
 from leafledger.operators.lineage import materialize
 from leafledger.operators.ordering import number_rows
 from leafledger.plans.journal import finish_loads
@@ -42,7 +42,7 @@ def insert(
         given = materialize(_with_all_columns(rows, table))
         require_valid(given, table, database, moment.date())
         database.append(table, _with_keys(database, table, given), load)
-    stored = database.read(table, load)
+    stored = database.read(table, [load])
     if entry and load not in database.loads(AUDIT_LOG):
         _log(database, stored, entry, load)
     return stored
@@ -56,7 +56,7 @@ def repair_audit_log(
     finish_loads(database, AUDIT_LOG)
     load = f"repair-{uuid.uuid4().hex}"
     _log(database, unlogged_sales(sales, database.read(AUDIT_LOG)), entry, load)
-    return database.read(AUDIT_LOG, load)
+    return database.read(AUDIT_LOG, [load])
 
 
 def _with_all_columns(rows: DataFrame, table: Table) -> DataFrame:
@@ -76,7 +76,7 @@ def _in_digits(name: str) -> Column:
 
 
 def _with_keys(database: Database, table: Table, given: DataFrame) -> DataFrame:
-    typed = given.withColumns({field.name: stored_value(field) for field in table.fields})
+    typed = given.withColumns({f.name: stored_value(f) for f in fields_to_read(given, table)})
     order = [F.isnotnull(table.key), "_given"]
     numbered = number_rows(typed, order, "_next_key", after=database.largest_key(table, typed))
     return numbered.withColumn(table.key, F.coalesce(table.key, "_next_key"))

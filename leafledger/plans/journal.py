@@ -15,6 +15,8 @@ from leafledger.schema import AUDIT_LOG, KEY, QUEUES, SALE_QUEUE, SALES, TEXT, F
 from leafledger.sources import Database
 from leafledger.sources.stored import is_rewrite
 
+_LOAD_PREFIX = "queue-"
+
 
 def journal_of(queue: Queue) -> Table:
     """The journal table: each line as sent, with its ``error`` or else its new ``record``.
@@ -37,13 +39,19 @@ def journal_of(queue: Queue) -> Table:
 
 def load_name(run: int) -> str:
     """The name under which the journal, the records and the audit log hold a run's rows."""
-    return f"queue-{run:06d}"
+    return f"{_LOAD_PREFIX}{run:06d}"
+
+
+def last_run(database: Database, queue: Queue) -> int:
+    """The number of the latest run that decided on any line, or 0."""
+    loads = database.loads(journal_of(queue))
+    return max((int(load.removeprefix(_LOAD_PREFIX)) for load in loads), default=0)
 
 
-def accepted_lines(database: Database, queue: Queue, *loads: str) -> DataFrame:
+def accepted_lines(database: Database, queue: Queue, loads: list[str] | None = None) -> DataFrame:
     """The journal rows of the lines that became records."""
     key = f"record.{queue.target.key}"
-    return database.read(journal_of(queue), *loads).where(F.isnotnull(key))
+    return database.read(journal_of(queue), loads).where(F.isnotnull(key))
 
 
 def rejected_lines(database: Database, queue: Queue) -> DataFrame:
@@ -64,7 +72,7 @@ def added_rows(database: Database, queue: Queue, table: Table) -> DataFrame:
     """The part of a table that can hold rows from the queue. Its other files are not read."""
     journalled = database.loads(journal_of(queue))
     loads = [load for load in database.loads(table) if load in journalled or is_rewrite(load)]
-    return database.read(table, *loads) if loads else database.read(table).limit(0)
+    return database.read(table, loads)
 
 
 def sales_load_status(database: Database) -> DataFrame:
@@ -99,7 +107,7 @@ def finish_loads(database: Database, table: Table) -> None:
     for queue in QUEUES:
         if queue.target == table or (queue.target, table) == (SALES, AUDIT_LOG):
             for load in _missing_loads(database, queue, queue.target):
-                records = accepted_lines(database, queue, load).select("record.*")
+                records = accepted_lines(database, queue, [load]).select("record.*")
                 database.append(queue.target, records, load)
             if queue.target == SALES:
                 for load in _missing_loads(database, queue, AUDIT_LOG):
@@ -111,7 +119,7 @@ def _missing_loads(database: Database, queue: Queue, table: Table) -> list[str]:
 
 
 def _audit_rows(database: Database, queue: Queue, load: str) -> DataFrame:
-    sales = accepted_lines(database, queue, load).withColumn("id_ventas", F.col("record.id_ventas"))
+    sales = accepted_lines(database, queue, [load]).select("*", "record.id_ventas")
     return sales.select(
         (F.col("place") + database.largest_key(AUDIT_LOG)).alias("id_log"),
         *audit_entry(F.col("usuario"), F.col("recibido")),

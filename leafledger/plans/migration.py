@@ -64,4 +64,4 @@ def _narrow_roles(database: Database) -> None:
     workers = database.read(WORKERS)
     database.append(QUARANTINED_WORKERS, role_violations(workers), _ROLES_LOAD)
     allowed = workers.withColumn(ROLE.name, stored_value(ROLE)).dropna(subset=ROLE.name)
-    database.replace(WORKERS, allowed, _ROLES_LOAD)
+    database.replace(WORKERS, allowed, absorbed=[_ROLES_LOAD])

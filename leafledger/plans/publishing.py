@@ -77,7 +77,7 @@ def update_monthly_report(database: Database) -> DataFrame:
             "mes", "kilos_totales", F.col("kilos_totales").alias("kilos_before")
         )
         merged = (
-            union_all([before, standard.monthly_totals(database.read(HARVESTS, *loads))])
+            union_all([before, standard.monthly_totals(database.read(HARVESTS, loads))])
             .groupBy("mes")
             .agg(
                 F.zeroifnull(F.sum("harvests")).alias("harvests_added"),
@@ -85,5 +85,5 @@ def update_monthly_report(database: Database) -> DataFrame:
                 F.sum("kilos_totales").alias("kilos_totales"),
             )
         )
-        database.replace(MONTHLY_REPORT, merged, *loads)
+        database.replace(MONTHLY_REPORT, merged, absorbed=loads)
     return database.read(MONTHLY_REPORT)

@@ -78,15 +78,15 @@ def sales_unsorted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the standard views over the folder, and give the control totals of each."""
+    """Offer the standard views over the folder to the session, and give their control totals."""
     namespace = register_folder(Folder(spark, folder), LOTS, WORKERS, CUSTOMERS, HARVESTS, SALES)
-    sql_interface.create_views(spark, namespace)
-    return sql_interface.view_totals(spark, namespace)
+    sql_interface.create_views(spark, namespace, temporary=True)
+    return sql_interface.view_totals(spark)
 
 
 def sql_functions(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Create the SQL functions, and call them for the harvests that queued deliveries name."""
+    """Offer the SQL functions to the session, and call them for the queued deliveries."""
     source = Folder(spark, folder)
     namespace = register_folder(source, LOTS, WORKERS, HARVESTS)
-    sql_interface.create_functions(spark, namespace, as_of)
+    sql_interface.create_functions(spark, namespace, as_of, temporary=True)
     return sql_interface.yield_and_tenure(source.read(DELIVERY_QUEUE), namespace)

@@ -1,14 +1,15 @@
 """The standard views and lookup functions, under the names by which SQL users know them.
 
 They are stored as SQL text. A view made from a DataFrame would keep the list of files that its
-tables had at the time, and miss later appends.
+tables had at the time, and miss later appends. Appends through the database or the catalog show at
+once; files that another program adds show after ``REFRESH TABLE``.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafledger.sources.catalog import qualified, quoted
+from leafledger.sources.catalog import quoted
 
 VIEWS = {
     "vw_produccion_por_lote": """
@@ -57,7 +58,7 @@ VIEW_MEASURES = {
 # Spark turns each lookup into one join for all calling rows. Keys are unique, so max() only picks
 # the single match.
 _YIELD_FUNCTION = """
-    CREATE OR REPLACE FUNCTION {namespace}.fn_calcular_rendimiento(harvest_key BIGINT)
+    fn_calcular_rendimiento(harvest_key BIGINT)
     RETURNS DECIMAL(10, 2)
     COMMENT 'Kilos per hectare of a harvest; 0.00 without a lot of positive area'
     RETURN
@@ -67,7 +68,7 @@ _YIELD_FUNCTION = """
         WHERE id_cosechas = harvest_key AND hectareas > 0"""
 
 _TENURE_FUNCTION = """
-    CREATE OR REPLACE FUNCTION {namespace}.fn_antiguedad_empleado(worker_key BIGINT)
+    fn_antiguedad_empleado(worker_key BIGINT)
     RETURNS INT
     COMMENT 'Completed years of service of a worker; null if the start is unknown'
     RETURN
@@ -78,27 +79,30 @@ _TENURE_FUNCTION = """
         WHERE id_personal = worker_key"""
 
 
-def create_views(spark: SparkSession, namespace: str) -> None:
-    """Create the five standard views beside the tables of the namespace."""
+def create_views(spark: SparkSession, namespace: str, temporary: bool = False) -> None:
+    """Create the five standard views over a namespace: in it, or else for this session alone."""
     for name, text in VIEWS.items():
         query = text.format(namespace=quoted(namespace))
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified(namespace, name)} AS {query}")
+        spark.sql(f"{_create('VIEW', namespace, temporary)}{name} AS {query}")
 
 
-def create_functions(spark: SparkSession, namespace: str, as_of: date | None = None) -> None:
+def create_functions(
+    spark: SparkSession, namespace: str, as_of: date | None = None, temporary: bool = False
+) -> None:
     """Create the yield and tenure functions. Without ``as_of``, tenure runs to the current day."""
     today = f"DATE '{as_of.isoformat()}'" if as_of else "current_date()"
     for text in (_YIELD_FUNCTION, _TENURE_FUNCTION):
-        spark.sql(text.format(namespace=quoted(namespace), today=today))
+        definition = text.format(namespace=quoted(namespace), today=today).strip()
+        spark.sql(_create("FUNCTION", namespace, temporary) + definition)
 
 
-def view_totals(spark: SparkSession, namespace: str) -> DataFrame:
-    """The row count and the total kilos or money of each view, as a SQL user sees them."""
+def view_totals(spark: SparkSession) -> DataFrame:
+    """The row count and the total kilos or money of each view, as the session's SQL sees them."""
     return spark.sql(
         " UNION ALL ".join(
             f"""SELECT '{name}' AS view_name, count(*) AS row_count,
                        sum({measure})::DECIMAL(30, 2) AS total
-                FROM {qualified(namespace, name)}"""
+                FROM {name}"""
             for name, measure in VIEW_MEASURES.items()
         )
     )
@@ -106,12 +110,18 @@ def view_totals(spark: SparkSession, namespace: str) -> DataFrame:
 
 def yield_and_tenure(keys: DataFrame, namespace: str) -> DataFrame:
     """Call both functions for each distinct ``id_cosecha`` in ``keys``, known or not."""
-    prefix = quoted(namespace)
     return keys.sparkSession.sql(
         f"""SELECT id_cosecha,
-                   {prefix}.fn_calcular_rendimiento(id_cosecha) AS rendimiento,
-                   {prefix}.fn_antiguedad_empleado(id_personal) AS antiguedad
+                   fn_calcular_rendimiento(id_cosecha) AS rendimiento,
+                   fn_antiguedad_empleado(id_personal) AS antiguedad
             FROM (SELECT DISTINCT id_cosecha FROM {{keys}})
-            LEFT JOIN {prefix}.cosecha ON id_cosecha = id_cosechas""",
+            LEFT JOIN {quoted(namespace)}.cosecha ON id_cosecha = id_cosechas""",
         keys=keys,
     )
+
+
+def _create(kind: str, namespace: str, temporary: bool) -> str:
+    """The beginning of a statement that creates a view or function, up to its name."""
+    if temporary:
+        return f"CREATE OR REPLACE TEMPORARY {kind} "
+    return f"CREATE OR REPLACE {kind} {quoted(namespace)}."

@@ -35,7 +35,7 @@ def register_table(spark: SparkSession, namespace: str, table: Table, path: str)
         spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(path)}")
     else:
         spark.sql(
-            f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet "
             f"OPTIONS (recursiveFileLookup true) LOCATION {_text(path)}"
         )
 

@@ -1,5 +1,7 @@
 """The stored database: a folder of tables, and a catalog namespace that names them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from leafledger.schema import Queue, Table
 from leafledger.sources import catalog
 from leafledger.sources.filesystem import FileSystem
 from leafledger.sources.folder import Folder
-from leafledger.sources.stored import StoredTable
+from leafledger.sources.stored import Check, StoredTable
 
 
 class Database:
@@ -40,9 +42,9 @@ class Database:
         folder = self._stored(table).current_folder()
         catalog.register_table(self.spark, self.namespace, table, folder)
 
-    def read(self, table: Table, *loads: str) -> DataFrame:
+    def read(self, table: Table, loads: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now, or only those of some loads. Later writes do not show."""
-        return self._stored(table).read(*loads)
+        return self._stored(table).read(loads)
 
     def loads(self, table: Table) -> list[str]:
         return self._stored(table).loads()
@@ -54,12 +56,15 @@ class Database:
             keys = keys.union(claims.select(table.key))
         return keys.agg(F.max(table.key)).first()[0] or 0
 
-    def append(self, table: Table, rows: DataFrame, load: str) -> None:
-        """Add the rows as one load, unless a load of this name was ever added."""
-        self._stored(table).append(rows, load)
+    def append(self, table: Table, rows: DataFrame, load: str, check: Check | None = None) -> None:
+        """Add the rows as one load, unless a load of this name was ever added.
+
+        ``check`` sees the rows after they were computed and before they count, and may raise.
+        """
+        self._stored(table).append(rows, load, check)
         self.register(table)
 
-    def replace(self, table: Table, rows: DataFrame, *absorbed: str) -> None:
+    def replace(self, table: Table, rows: DataFrame, absorbed: Iterable[str] = ()) -> None:
         """Swap all rows at once. Earlier loads, and the ``absorbed`` ones, count as added."""
         stored = self._stored(table)
         stored.replace(rows, absorbed=[*stored.loads(), *absorbed])

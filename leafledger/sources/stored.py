@@ -1,13 +1,15 @@
 """Parquet output that can be written again after a failure without doubling or losing rows."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leafledger.sources.filesystem import FileSystem
 
+Check = Callable[[DataFrame], None]
+
 _REWRITE = "rewrite-"
 
 
@@ -41,18 +43,22 @@ class StoredTable:
         """The sorted names of the loads that the table holds."""
         return self._files.names(self._folder(self._version()))
 
-    def read(self, *loads: str) -> DataFrame:
+    def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now: all of them, or those of the named loads."""
         folder = self.current_folder()
-        paths = [f"{folder}/{load}" for load in loads] or [folder]
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        paths = [folder] if loads is None else [f"{folder}/{load}" for load in loads]
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        # Rows that Spark knows to be absent let it drop every join and union with them.
+        return rows if paths and self.loads() else rows.limit(0)
 
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add the rows, unless a load of this name is there already."""
+    def append(self, rows: DataFrame, load: str, check: Check | None = None) -> None:
+        """Add the rows, unless a load of this name is there already or ``check`` raises on them."""
         target = f"{self.current_folder()}/{load}"
         if not self._files.exists(target):
             aside = self._aside()
             self._write(rows, aside)
+            if check:
+                check(self.spark.read.schema(self.schema).parquet(aside))
             self._files.rename(aside, target)
 
     def replace(self, rows: DataFrame, absorbed: Iterable[str] = ()) -> None:
@@ -71,7 +77,7 @@ class StoredTable:
         return f"{self.path}/v{version:06d}"
 
     def _aside(self) -> str:
-        return f"{self.path}/_writing-{uuid.uuid4().hex}"
+        return f"{self.path}/_writing/{uuid.uuid4().hex}"
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.select(*self.schema.names).to(self.schema).write.parquet(path)

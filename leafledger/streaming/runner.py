@@ -1,5 +1,6 @@
 """Starting streams: where they keep their progress and state, and how often they run."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 class Stream:
     """A stream with its output and checkpoint under ``location``, by default a new scratch folder.
@@ -50,7 +53,7 @@ class Stream:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         state = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         # A query copies the session's settings as it starts, so they are needed only that long.
-        with settings(self.spark, state):
+        with _STARTING, settings(self.spark, state):
             return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))
 
     def _for_each_batch(

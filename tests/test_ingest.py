@@ -1,13 +1,16 @@
 """Queued and direct inserts. The faulty lines are made up for the tests."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 
+from leafledger.integrity.audits import queue_dry_run
 from leafledger.integrity.faults import IntegrityError
 from leafledger.plans.ingest import apply_queue
 from leafledger.plans.insert import insert, repair_audit_log
 from leafledger.plans.journal import added_records, rejected_lines, sales_load_status
+from leafledger.plans.loading import load_tables
 from leafledger.plans.upsert import UNUSABLE_DELIVERIES, upsert_deliveries
 from leafledger.schema import (
     AUDIT_LOG,
@@ -16,12 +19,13 @@ from leafledger.schema import (
     DELIVERY_QUEUE,
     HARVEST_QUEUE,
     HARVESTS,
+    QUEUES,
     SALE_QUEUE,
     SALES,
     TASKS,
     WORKERS,
 )
-from leafledger.sources import Database, SchemaMismatch
+from leafledger.sources import Database, Folder, SchemaMismatch
 from tests.support import frame, sorted_rows, stop_before_commit
 
 NOW = datetime(2025, 6, 1, 23, 59, 59)
@@ -61,6 +65,17 @@ def test_one_bad_line_rejects_its_statement_with_reasons(spark, database):
     assert rejected.where("id_fila = 1").first().message == FUTURE_MESSAGE
 
 
+@pytest.mark.parametrize("queue", QUEUES, ids=lambda queue: queue.name)
+def test_a_dry_run_foretells_what_the_load_does(spark, database, odd_folder, queue):
+    source = Folder(spark, odd_folder)
+    foretold = queue_dry_run(source.read(queue), queue, source)
+    load_tables(database, source, queue.target)
+    apply_queue(database, queue, source.read(queue), source)
+    outcome = Counter(line.reason for line in rejected_lines(database, queue).collect())
+    outcome["accepted"] = database.read(queue.target).count() - source.read(queue.target).count()
+    assert dict(sorted_rows(foretold, "verdict", "lines")) == outcome
+
+
 def test_a_grown_queue_adds_only_new_lines_and_keeps_old_verdicts(database):
     first = [sale_line(1, 1), sale_line(2, 2, "ten")]
     apply(database, SALE_QUEUE, *first)

@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from leafledger.defaults import AS_OF
+from leafledger.plain_sql import plain_sql
 from leafledger.plans import facts, jobs, loading
-from leafledger.plans.backfill import seasonal_harvests
+from leafledger.plans.backfill import BACKFILL_LOAD, seasonal_harvests
 from leafledger.plans.migration import FORMER_NAMES, QUARANTINED_WORKERS, former_table, migrate
 from leafledger.plans.publishing import REPORT_MEASURES, update_monthly_report
 from leafledger.schema import (
@@ -24,12 +25,23 @@ from leafledger.schema import (
     SALE_QUEUE,
     SALES,
     TABLES,
+    TASKS,
     WORKERS,
     YIELD_FACT,
 )
 from leafledger.session import settings
 from leafledger.sources import Database, Folder
-from tests.support import add_file, frame, rows_of, sorted_rows, stop_before_commit, write_folder
+from tests.support import (
+    INPUTS,
+    add_file,
+    assert_matches_sql,
+    frame,
+    rows_of,
+    run_sql,
+    sorted_rows,
+    stop_before_commit,
+    write_folder,
+)
 
 
 def test_loading_twice_stores_every_row_once_and_unchanged(spark, database, odd_folder):
@@ -82,8 +94,9 @@ def test_a_migration_refuses_a_database_without_the_tables(database):
         migrate(database)
 
 
-def test_a_refresh_keeps_keys_counts_harvests_once_and_can_be_repeated(spark, database):
-    lots = frame(spark, LOTS, *((key, None, "2") for key in (1, 2, 3)))
+@pytest.mark.parametrize("lot_count", [3, 30], ids=["most lots touched", "few lots touched"])
+def test_a_refresh_keeps_keys_counts_harvests_once_and_can_be_repeated(spark, database, lot_count):
+    lots = frame(spark, LOTS, *((key + 1, None, "2") for key in range(lot_count)))
     harvests = frame(spark, HARVESTS, *((key, key, None, None, 100) for key in (1, 2, 3)))
     deliveries = frame(spark, DELIVERIES, (1, 1), (2, 2), (3, 3), (4, 3))
     old = frame(spark, SALES, (1, 2, None, None, 5), (2, 3, None, None, 5))
@@ -190,6 +203,30 @@ def test_each_step_of_the_cycle_sees_the_earlier_ones_and_later_runs_add_news(sp
     assert rows_of(view) == [("Sol", 2, 15)]
 
 
+def test_the_cycle_stores_what_the_plain_sql_of_its_steps_gives_in_turn(
+    spark, database, small_folder, tmp_path
+):
+    source = Folder(spark, small_folder)
+    inputs = {table: rows_of(source.read(table)) for table in INPUTS}
+    expected = write_folder(tmp_path / "expected", inputs)
+    for job, *tables in [
+        (jobs.append_harvests, HARVESTS),
+        (jobs.append_deliveries, DELIVERIES),
+        (jobs.append_sales_audited, SALES, AUDIT_LOG),
+        (jobs.register_tasks, TASKS),
+    ]:
+        added = run_sql(plain_sql(job), expected).to_pylist()
+        for table in tables:
+            columns = ["id_ventas" if name == "id_venta" else name for name in table.columns]
+            add_file(expected, table, [tuple(row[name] for name in columns) for row in added])
+
+    jobs.full_run(spark, small_folder, database.location)
+    for table in INPUT_TABLES:
+        real = database.read(table, set(database.loads(table)) - {BACKFILL_LOAD})
+        assert_matches_sql(real, f"SELECT * FROM {table.name}", expected)
+    assert_matches_sql(database.read(YIELD_FACT), plain_sql(jobs.yield_fact), expected)
+
+
 def test_a_cycle_that_is_stopped_again_and_again_ends_like_one_that_is_not(
     spark, odd_folder, tmp_path
 ):

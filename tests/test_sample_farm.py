@@ -67,7 +67,7 @@ def farm(spark, tmp_path_factory):
 
 
 def test_production_leaves_out_lots_without_a_harvest(farm):
-    report = standard.production_by_lot(farm.read(HARVESTS, "first"), farm.read(LOTS))
+    report = standard.production_by_lot(farm.read(HARVESTS, ["first"]), farm.read(LOTS))
     totals = dict(rows_of(report, "nombre_lote", "total_kilos_historico"))
     assert totals == {"lot 1": 9800, "lot 2": 7200, "lot 3": 3500, "lot 5": 4100}
 

@@ -46,6 +46,15 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, database):
     assert sorted_rows(Database(spark, database.location).read(CUSTOMERS)) == [(1, "a")]
 
 
+def test_rows_that_fail_their_check_never_show(spark, database):
+    def refuse(rows):
+        raise ValueError(f"refused {rows.count()} row")
+
+    with pytest.raises(ValueError, match="refused 1 row"):
+        database.append(CUSTOMERS, frame(spark, CUSTOMERS, (1, "a")), "first", check=refuse)
+    assert database.loads(CUSTOMERS) == []
+
+
 def test_locations_may_hold_spaces_and_quotes(spark, tmp_path):
     database = Database(spark, tmp_path / "the farm's books")
     for key in (1, 2):

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leafledger.functions.dates import month_label, month_number, month_start
+from leafledger.functions.dates import month_label, month_start
 from leafledger.functions.measures import ratio, whole_quotient
 from leafledger.operators.joins import join_totals, union_all
+from leafledger.operators.lineage import materialize
 from leafledger.schema import TOTAL
 
 # The bands of an unsold delivery's age, by the greatest number of days that each covers.
@@ -129,7 +130,7 @@ def unsold_delivery_ageing(
 def monthly_price_per_kilo(deliveries: DataFrame, sales: DataFrame) -> DataFrame:
     """Revenue per kilo by month of delivery, over the deliveries whose sales are all priced."""
     priced = _sales_per_delivery(sales).where("all_priced")
-    months = (
+    months = materialize(
         deliveries.where("fecha_entrega IS NOT NULL AND kilos_entregados > 0")
         .join(priced, "id_entrega")
         .groupBy(month_start("fecha_entrega").alias("mes"))
@@ -140,10 +141,13 @@ def monthly_price_per_kilo(deliveries: DataFrame, sales: DataFrame) -> DataFrame
         )
         .withColumn("price_per_kilo", ratio("revenue", "kilos"))
     )
-    # This window has a single partition, but only one row per calendar month.
-    month_before = Window.orderBy(month_number("mes")).rangeBetween(-1, -1)
-    change = ratio("price_per_kilo", F.max("price_per_kilo").over(month_before))
-    return months.withColumn("ratio_to_previous", change).withColumn("mes", month_label("mes"))
+    previous = months.selectExpr("add_months(mes, 1) AS mes", "price_per_kilo AS previous_price")
+    return (
+        months.join(previous, "mes", "left")
+        .withColumn("ratio_to_previous", ratio("price_per_kilo", "previous_price"))
+        .withColumn("mes", month_label("mes"))
+        .drop("previous_price")
+    )
 
 
 def yield_fact_by_dimensions(

@@ -57,16 +57,5 @@ def time_slot(moment: Column, seconds: int) -> Column:
     return whole_quotient(_elapsed_seconds(moment), seconds)
 
 
-def by_month(values: dict[int, float], month: Column) -> Column:
-    """Look a month of the year up among twelve constants."""
-    constants = ", ".join(f"{float(values[number])!r}D" for number in MONTHS)
-    return F.element_at(F.expr(f"array({constants})"), month)
-
-
-def for_each_month(template: str) -> Column:
-    """An array of one SQL expression for each month of the year, filled in for ``{month}``."""
-    return F.expr(f"array({', '.join(template.format(month=month) for month in MONTHS)})")
-
-
 def _elapsed_seconds(moment: Column) -> Column:
     return (moment - F.expr(_ORIGIN)).cast("long")

@@ -1,18 +1,20 @@
 """The weight of a harvest as the product of three effects: month of the year, lot and worker.
 
 The effects are fitted to the logarithm of the kilos by backfitting. Each sweep sets every effect in
-turn to the mean of what the other two leave unexplained. Lot and worker effects stay in tables;
-only the twelve month effects are collected.
+turn to the mean of what the other two leave unexplained. Sweeps read one row per pair of lot and
+worker and not the harvests. Only the twelve month effects are collected.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from leafledger.functions.dates import MONTHS, by_month, for_each_month
+from leafledger.functions.constants import pick
+from leafledger.functions.dates import MONTHS
 from leafledger.operators.joins import join_totals
 from leafledger.operators.lineage import materialize
 
@@ -21,13 +23,13 @@ from leafledger.operators.lineage import materialize
 class HarvestEffects:
     """Effects on log kilos: per month, ``lot_effect`` per lot and ``worker_effect`` per worker."""
 
-    months: dict[int, float]
+    months: list[float]
     lots: DataFrame
     workers: DataFrame
 
     def predict(self, harvests: DataFrame) -> DataFrame:
         """Add ``predicted_kilos``. A lot or worker that was never seen counts as average."""
-        month = by_month(self.months, F.month("fecha_cosecha"))
+        month = pick(self.months, F.month("fecha_cosecha") - 1)
         kilos = F.exp(month + F.zeroifnull("lot_effect") + F.zeroifnull("worker_effect"))
         return (
             join_totals(harvests, self.lots, "id_lote", "left")
@@ -44,20 +46,21 @@ def fit_harvest_effects(harvests: DataFrame, sweeps: int, shrinkage: float = 0)
     """
     if sweeps < 1:
         raise ValueError("At least one sweep is needed")
-    all_cells = materialize(
-        harvests.where("fecha_cosecha IS NOT NULL AND kilos_cosechados > 0")
-        .groupBy("id_lote", "id_personal", F.month("fecha_cosecha").alias("month"))
-        .agg(F.count("*").alias("n"), F.avg(F.ln("kilos_cosechados")).alias("y"))
+    logs = harvests.where("fecha_cosecha IS NOT NULL AND kilos_cosechados > 0").withColumns(
+        {"month": F.month("fecha_cosecha"), "y": F.ln("kilos_cosechados")}
     )
-    seen = dict(all_cells.groupBy("month").agg(_mean(F.col("y"))).collect())
-    months = dict.fromkeys(MONTHS, fmean(seen.values()) if seen else 0.0) | seen
+    totals = F.count("*").alias("n"), F.sum("y").alias("total")
+    by_month = {row.month: row for row in logs.groupBy("month").agg(*totals).collect()}
+    counts = (F.expr(f"count_if(month = {month}) AS n_{month}") for month in MONTHS)
+    pairs = materialize(logs.groupBy("id_lote", "id_personal").agg(*totals, *counts))
 
-    cells = all_cells.dropna(subset=["id_lote", "id_personal"])
-    lots, workers = _sweep(cells, cells.withColumn("worker_effect", F.lit(0.0)), months, shrinkage)
+    months = _month_effects(by_month, explained=[0.0] * len(MONTHS))
+    effects = _sweep(pairs, pairs.withColumn("worker_effect", F.lit(0.0)), months, shrinkage)
     for _ in range(sweeps - 1):
-        months |= _month_effects(workers)
-        lots, workers = _sweep(cells, cells.join(workers, "id_personal"), months, shrinkage)
-    return HarvestEffects(months, lots, workers.select("id_personal", "harvests", "worker_effect"))
+        explained = effects.workers.selectExpr(*(f"sum(explained_{m})" for m in MONTHS)).first()
+        with_workers = pairs.join(effects.workers, "id_personal", "left")
+        effects = _sweep(pairs, with_workers, _month_effects(by_month, explained), shrinkage)
+    return effects
 
 
 def adjusted_harvester_ranking(harvests: DataFrame, sweeps: int = 10) -> DataFrame:
@@ -75,38 +78,33 @@ def expected_kilos(harvests: DataFrame, since: date) -> DataFrame:
     )
 
 
+def _month_effects(by_month: dict[int, Row], explained: Sequence[float]) -> list[float]:
+    """Each month's mean of what lots and workers leave; an unseen month gets the others' mean."""
+    seen = {month: (row.total - explained[month - 1]) / row.n for month, row in by_month.items()}
+    return [seen.get(month, fmean(seen.values() or [0.0])) for month in MONTHS]
+
+
 def _sweep(
-    cells: DataFrame, cells_with_workers: DataFrame, months: dict[int, float], shrinkage: float
-) -> tuple[DataFrame, DataFrame]:
+    pairs: DataFrame, pairs_with_workers: DataFrame, months: list[float], shrinkage: float
+) -> HarvestEffects:
     """New lot effects, and from them new worker effects.
 
-    The second pass also sums up per worker what the month effects need, which saves a third one.
+    The second pass also sums up how much of each month both explain, which saves a third pass.
     """
-    unexplained = F.col("y") - by_month(months, F.col("month"))
-    lots = cells_with_workers.groupBy("id_lote").agg(
-        _mean(unexplained - F.col("worker_effect"), shrinkage).alias("lot_effect")
-    )
-    workers = (
-        join_totals(cells, lots, "id_lote")
-        .groupBy("id_personal")
-        .agg(
-            F.sum("n").alias("harvests"),
-            _mean(unexplained - F.col("lot_effect"), shrinkage).alias("worker_effect"),
-            for_each_month("sum(if(month = {month}, n, 0))").alias("counts"),
-            for_each_month("sum(if(month = {month}, n * (y - lot_effect), 0))").alias("sums"),
-        )
-    )
-    return lots, materialize(workers)
+    seasonal = " + ".join(f"n_{month} * {effect!r}D" for month, effect in zip(MONTHS, months))
 
+    def effect_of(key: str, other: str) -> str:
+        rest = f"total - ({seasonal}) - n * zeroifnull({other})"
+        return f"if({key} IS NULL, 0, sum({rest}) / (sum(n) + {shrinkage}))"
 
-def _month_effects(workers: DataFrame) -> dict[int, float]:
-    """New effects for the months that have harvests, from the sums that ``_sweep`` left."""
-    count, total = "element_at(counts, {month})", "element_at(sums, {month})"
-    means = for_each_month(f"try_divide(sum({total} - {count} * worker_effect), sum({count}))")
-    (effects,) = workers.agg(means).first()
-    return {month: effect for month, effect in zip(MONTHS, effects) if effect is not None}
-
-
-def _mean(value: Column, shrinkage: float = 0) -> Column:
-    """The mean over harvests of a value that is given per cell of ``n`` harvests."""
-    return F.sum(value * F.col("n")) / (F.sum("n") + shrinkage)
+    lots = pairs_with_workers.groupBy("id_lote").agg(
+        F.expr(effect_of("id_lote", "worker_effect")).alias("lot_effect")
+    )
+    worker_effect = effect_of("id_personal", "lot_effect")
+    explained = (
+        f"sum(n_{m} * zeroifnull(lot_effect)) + sum(n_{m}) * worker_effect AS explained_{m}"
+        for m in MONTHS
+    )
+    columns = ["sum(n) AS harvests", f"{worker_effect} AS worker_effect", *explained]
+    per_worker = join_totals(pairs, lots, "id_lote", "left").groupBy("id_personal")
+    return HarvestEffects(months, lots, materialize(per_worker.agg(*map(F.expr, columns))))

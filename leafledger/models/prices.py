@@ -1,8 +1,10 @@
 """Estimating the amounts that are missing from sales."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafledger.functions.constants import pick
 from leafledger.functions.dates import month_number
 from leafledger.operators.joins import join_totals
 from leafledger.operators.lineage import materialize
@@ -43,7 +45,7 @@ def impute_sale_amounts(
             F.when(priced & ~held_out, F.ln(F.col("monto") / F.col("kilos"))).alias("log_price"),
         )
     )
-    indexed = taken.join(materialize(_going_prices(taken)), "month")
+    indexed = taken.withColumn("going_price", _going_price(taken))
     estimate = F.col("kilos") * F.exp(F.col("going_price") + F.zeroifnull("premium"))
     wanted = indexed.where("held_out OR monto IS NULL")
     return join_totals(wanted, _premiums(indexed), "id_cliente", "left").select(
@@ -51,20 +53,17 @@ def impute_sale_amounts(
     )
 
 
-def _going_prices(taken: DataFrame) -> DataFrame:
-    """The median log price of each month; a month without prices borrows from its neighbours.
+def _going_price(taken: DataFrame) -> Column:
+    """The median log price of a row's month, interpolated for months without any price.
 
-    To three decimals a log price has few possible values, which bounds the median's memory. The
-    windows have a single partition, but only one row per calendar month.
+    To three decimals a log price has few possible values, which bounds the median's memory. One
+    number per calendar month is collected.
     """
-    before, after = Window.orderBy("month"), Window.orderBy(F.desc("month"))
-    nearest = F.coalesce(
-        F.last("median", ignorenulls=True).over(before),
-        F.last("median", ignorenulls=True).over(after),
-        F.lit(0.0),
-    )
-    medians = taken.groupBy("month").agg(F.median(F.round("log_price", 3)).alias("median"))
-    return medians.select("month", nearest.alias("going_price"))
+    medians = taken.groupBy("month").agg(F.median(F.rint(F.col("log_price") * 1000)) / 1000)
+    months, prices = zip(*sorted(medians.dropna().collect() or [(0, 0.0)]))
+    first, last = months[0], months[-1]
+    nearest = F.greatest(F.least("month", F.lit(last)), F.lit(first))
+    return pick(np.interp(range(first, last + 1), months, prices).tolist(), nearest - first)
 
 
 def _premiums(indexed: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.analytics.lots import yearly_kilos
-from leafledger.functions.dates import MONTHS, by_month, for_each_month, month_label
+from leafledger.functions.constants import pick
+from leafledger.functions.dates import MONTHS, month_label
 from leafledger.functions.text import plain
 from leafledger.operators.lineage import materialize
 
@@ -41,13 +42,14 @@ def monthly_harvest_forecast(
     age = year - F.col("anio")
     weighted = F.col("kilos") * F.pow(F.lit(memory * growth), age - 1) * growth
     all_weights = (1 - F.pow(F.lit(memory), F.max(age))) / (1 - memory)
+    own_shares = (F.expr(f"sum(if(month = {month}, kilos, 0)) / sum(kilos)") for month in MONTHS)
     places = history.groupBy("place").agg(
         (F.sum(weighted) / all_weights).alias("level"),
         (F.sum("harvests") / (F.sum("harvests") + _HARVESTS_FOR_OWN_SEASONS)).alias("trust"),
-        for_each_month("sum(if(month = {month}, kilos, 0)) / sum(kilos)").alias("own_shares"),
+        F.array(*own_shares).alias("own_shares"),
     )
     month, trust = F.col("month"), F.col("trust")
-    share = trust * F.element_at("own_shares", month) + (1 - trust) * by_month(common_shares, month)
+    share = trust * F.get("own_shares", month - 1) + (1 - trust) * pick(common_shares, month - 1)
     return (
         places.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .join(monthly.where(F.col("anio") == year), ["place", "month"], "left")
@@ -60,7 +62,7 @@ def monthly_harvest_forecast(
     )
 
 
-def _common_pattern(history: DataFrame) -> tuple[float, dict[int, float]]:
+def _common_pattern(history: DataFrame) -> tuple[float, list[float]]:
     """The typical yearly growth and each month's share, from one total per calendar month."""
     years, months = Counter(), Counter()
     for year, month, kilos in history.groupBy("anio", "month").sum("kilos").collect():
@@ -69,7 +71,7 @@ def _common_pattern(history: DataFrame) -> tuple[float, dict[int, float]]:
     steps = [kilos / years[year - 1] for year, kilos in years.items() if year - 1 in years]
     lowest, highest = _GROWTH_BOUNDS
     growth = min(max(median(steps or [1.0]), lowest), highest)
-    return growth, {month: months[month] / max(months.total(), 1) for month in MONTHS}
+    return growth, [months[month] / max(months.total(), 1) for month in MONTHS]
 
 
 def lot_yield_trend(harvests: DataFrame, lots: DataFrame, year: int) -> DataFrame:

@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafledger.functions.constants import pick
 from leafledger.operators.lineage import freeze_partitions
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -63,7 +64,6 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def _before_range(totals: dict, kind: str) -> Column:
-    """The sum of ``totals`` over the ranges before the row's own, looked up in a constant array."""
+    """The sum of ``totals`` over the ranges before the row's own."""
     in_order = (totals.get(index, 0) for index in range(max(totals, default=0)))
-    offsets = ",".join(map(str, accumulate(in_order, initial=0)))
-    return F.get(F.split(F.lit(offsets), ",").cast(f"array<{kind}>"), "_range")
+    return pick(accumulate(in_order, initial=0), F.col("_range"), kind)

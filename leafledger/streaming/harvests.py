@@ -12,6 +12,7 @@ from leafledger.reports.standard import monthly_totals
 from leafledger.schema import HARVEST_QUEUE
 from leafledger.sources import Source
 from leafledger.sources.stored import StoredTable
+from leafledger.streaming.copies import unseen_lines
 from leafledger.streaming.runner import Stream, batch_name
 from leafledger.streaming.upserts import UpsertingStream
 
@@ -58,12 +59,15 @@ class HarvestGate(Stream):
 
     def start(self, lines: DataFrame, parents: Source) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
+            new = unseen_lines(batch, self.staging, self.quarantine)
             good = F.col("verdict") == ACCEPTED
-            with cached(judge_harvest_lines(batch, parents)) as judged:
-                self.staging.append(judged.where(good), batch_name(batch_id))
+            # Quarantine comes first. Parents are only ever added, so after a stop in between, the
+            # lines that are left are still good.
+            with cached(judge_harvest_lines(new, parents)) as judged:
                 self.quarantine.append(judged.where(~good), batch_name(batch_id))
+                self.staging.append(judged.where(good), batch_name(batch_id))
 
-        return self._for_each_batch(lines.dropDuplicates(["id_fila"]), store)
+        return self._for_each_batch(lines, store)
 
     def read(self) -> DataFrame:
         return union_all([self.staging.read(), self.quarantine.read()])
@@ -76,7 +80,7 @@ class MonthlyHarvest(UpsertingStream):
     key = ("mes",)
 
     def start(self, harvests: DataFrame) -> StreamingQuery:
-        return self._for_each_batch(monthly_totals(harvests), self._upsert)
+        return self._for_each_change(monthly_totals(harvests), self._upsert)
 
 
 class ProductionByLot(UpsertingStream):
@@ -97,4 +101,4 @@ class ProductionByLot(UpsertingStream):
             F.sum("kilos_cosechados").alias("total_kilos_historico"),
             F.max("fecha_cosecha").alias("last_harvest"),
         )
-        return self._for_each_batch(totals, store)
+        return self._for_each_change(totals, store)

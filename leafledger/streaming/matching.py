@@ -13,9 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leafledger.functions.dates import time_slot
 from leafledger.sources.stored import StoredTable
+from leafledger.streaming.copies import unseen_lines
 from leafledger.streaming.runner import Stream, batch_name
 
 _LINE = ["id_entrega", "id_fila", "recibido"]
+_LINE_COLUMNS = "id_entrega bigint, id_fila bigint, recibido timestamp_ntz, day date"
 
 
 def pair_lines(sales: DataFrame, deliveries: DataFrame, tolerance: timedelta) -> DataFrame:
@@ -42,12 +44,6 @@ def pair_lines(sales: DataFrame, deliveries: DataFrame, tolerance: timedelta) ->
 class SaleDeliveryMatch(Stream):
     """Appends each pair once, in the batch that brings the later of its two lines."""
 
-    @property
-    def _lines(self) -> StoredTable:
-        columns = """is_sale boolean, id_entrega bigint, id_fila bigint, recibido timestamp_ntz,
-            day date, batch_id bigint"""
-        return self._stored("lines", columns)
-
     @property
     def _pairs(self) -> StoredTable:
         columns = """sale_line bigint, delivery_line bigint, id_entrega bigint,
@@ -57,31 +53,33 @@ class SaleDeliveryMatch(Stream):
     def start(
         self, sales: DataFrame, deliveries: DataFrame, tolerance: timedelta = timedelta(days=30)
     ) -> StreamingQuery:
+        sale_lines = self._stored("sale_lines", _LINE_COLUMNS)
+        delivery_lines = self._stored("delivery_lines", _LINE_COLUMNS)
+
         def store(batch: DataFrame, batch_id: int) -> None:
             load = batch_name(batch_id)
-            self._lines.append(batch.withColumn("batch_id", F.lit(batch_id)), load)
-            new = self._lines.read(load)
-            near = self._lines_near(new, tolerance.days + 1)
-            earlier_sales = near.where(F.col("is_sale") & (F.col("batch_id") < batch_id))
-            for_new_sales = pair_lines(new.where("is_sale"), near.where("NOT is_sale"), tolerance)
-            for_new_deliveries = pair_lines(earlier_sales, new.where("NOT is_sale"), tolerance)
-            self._pairs.append(for_new_sales.union(for_new_deliveries), load)
-
-        lines = (
-            sales.select(F.lit(True).alias("is_sale"), *_LINE)
-            .union(deliveries.select(F.lit(False), *_LINE))
-            .where("id_entrega IS NOT NULL")
-            .dropDuplicates(["is_sale", "id_fila"])
-            .withColumn("day", F.col("recibido").cast("date"))
-        )
-        return self._for_each_batch(lines, store)
+            sale_lines.append(unseen_lines(batch.where("is_sale"), sale_lines), load)
+            delivery_lines.append(unseen_lines(batch.where("NOT is_sale"), delivery_lines), load)
+            new_sales, new_deliveries = sale_lines.read([load]), delivery_lines.read([load])
+            partners = _near(delivery_lines.read(), new_sales, tolerance)
+            pairs = pair_lines(new_sales, partners, tolerance)
+            if earlier := set(sale_lines.loads()) - {load}:
+                waiting = _near(sale_lines.read(earlier), new_deliveries, tolerance)
+                pairs = pairs.union(pair_lines(waiting, new_deliveries, tolerance))
+            self._pairs.append(pairs, load)
+
+        def tagged(lines: DataFrame, is_sale: bool) -> DataFrame:
+            return lines.selectExpr(*_LINE, "date(recibido) AS day", f"{is_sale} AS is_sale")
+
+        return self._for_each_batch(tagged(sales, True).union(tagged(deliveries, False)), store)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
-    def _lines_near(self, batch: DataFrame, days: int) -> DataFrame:
-        """The stored lines around the batch's span, by constants that let Parquet skip the rest."""
-        first, last = batch.agg(F.unix_date(F.min("day")), F.unix_date(F.max("day"))).first()
-        start = F.date_from_unix_date(F.lit(first).cast("int") - days)
-        end = F.date_from_unix_date(F.lit(last).cast("int") + days)
-        return self._lines.read().where(F.col("day").between(start, end))
+
+def _near(stored: DataFrame, new: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The stored lines around the days of the new ones, by constants that Parquet can skip by."""
+    day, margin = F.unix_date("day"), tolerance.days + 1
+    bounds = new.agg(F.min(day) - margin, F.max(day) + margin).first()
+    first, last = (F.date_from_unix_date(F.lit(bound).cast("int")) for bound in bounds)
+    return stored.where(F.col("day").between(first, last))

@@ -11,7 +11,9 @@ from leafledger.operators.lineage import cached, scratch_folder
 from leafledger.session import settings
 from leafledger.sources.stored import StoredTable
 
-# Without a watermark the state grows with the keys seen, so it belongs on disk and not on the heap.
+Store = Callable[[DataFrame, int], None]
+
+# An aggregate keeps a row of state for every key, which belongs on disk and not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -56,22 +58,28 @@ class Stream:
         with _STARTING, settings(self.spark, state):
             return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))
 
-    def _for_each_batch(
-        self, rows: DataFrame, store: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
-        """Pass new and changed rows to ``store``, which may get its last batch again on restart."""
+    def _for_each_batch(self, rows: DataFrame, store: Store) -> StreamingQuery:
+        """Pass each micro-batch to ``store``, which may get its last one again after a restart."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
             # Spark turns adaptive execution off for a stateful stream. The joins in ``store`` are
             # plain batch work, and need it to split hot keys.
-            adaptive = {"spark.sql.adaptive.enabled": "true"}
-            with settings(batch.sparkSession, adaptive), cached(batch):
-                # State is committed only as the batch is computed, even if it is stored already.
-                batch.count()
+            with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                 store(batch, batch_id)
 
         return self._start(rows.writeStream.outputMode("update").foreachBatch(run))
 
+    def _for_each_change(self, totals: DataFrame, store: Store) -> StreamingQuery:
+        """``_for_each_batch`` for the changed rows of a streaming aggregate."""
+
+        def run(changed: DataFrame, batch_id: int) -> None:
+            with cached(changed):
+                # State is committed only as the batch is computed, even if it is stored already.
+                changed.count()
+                store(changed, batch_id)
+
+        return self._for_each_batch(totals, run)
+
 
 def batch_name(batch_id: int) -> str:
     """The name of the load that a micro-batch writes; a replayed batch finds it taken."""

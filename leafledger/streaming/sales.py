@@ -6,9 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leafledger.functions.parsing import parse
 from leafledger.integrity.audit_log import audit_entry
+from leafledger.operators.joins import union_all
 from leafledger.reports.standard import customer_totals, mean_sale
 from leafledger.schema import AMOUNT, AUDIT_LOG, TOTAL
 from leafledger.sources.stored import StoredTable
+from leafledger.streaming.copies import unseen_lines
 from leafledger.streaming.runner import Stream, batch_name
 from leafledger.streaming.upserts import UpsertingStream
 
@@ -33,28 +35,32 @@ class CustomerSummary(UpsertingStream):
 
     def start(self, lines: DataFrame, sales: DataFrame, customers: DataFrame) -> StreamingQuery:
         known = customers.select("id_cliente")
-        opening = self._kept_from_first_start("opening", customer_totals(sales))
-        self._start_from(opening.join(known, "id_cliente").withColumn("new_sales", F.lit(0)))
+        counted = self._stored("lines", "id_fila bigint, id_cliente bigint, monto decimal(10,2)")
 
-        def store(arrived: DataFrame, batch_id: int) -> None:
-            spend = F.expr("coalesce(total_invertido + new_spend, total_invertido, new_spend)")
+        def store(batch: DataFrame, batch_id: int) -> None:
+            load = batch_name(batch_id)
+            counted.append(unseen_lines(batch, counted), load)
+            added = customer_totals(counted.read([load])).join(known, "id_cliente")
+            before = self._latest(lambda rows: rows.join(added, "id_cliente", "left_semi"))
             changed = (
-                arrived.join(known, "id_cliente")
-                .join(opening, "id_cliente", "left")
-                .withColumn("total_compras", F.zeroifnull("total_compras") + F.col("new_sales"))
-                .withColumn("total_invertido", spend.cast(TOTAL))
+                union_all([before, added.withColumn("new_sales", F.col("total_compras"))])
+                .groupBy("id_cliente")
+                .agg(
+                    F.sum("new_sales").alias("new_sales"),
+                    F.sum("total_compras").alias("total_compras"),
+                    F.sum("total_invertido").cast(TOTAL).alias("total_invertido"),
+                )
             )
             self._upsert(changed, batch_id)
 
-        arrived = (
+        opening = customer_totals(sales).join(known, "id_cliente")
+        self._start_from(opening.withColumn("new_sales", F.lit(0)))
+        valid = (
             lines.withColumn("amount", parse(F.col("monto"), AMOUNT))
             .where("monto IS NULL OR amount IS NOT NULL")
-            .select("id_fila", "id_cliente", "amount")
-            .dropDuplicates(["id_fila"])
-            .groupBy("id_cliente")
-            .agg(F.count("*").alias("new_sales"), F.sum("amount").alias("new_spend"))
+            .selectExpr("id_fila", "id_cliente", "amount AS monto")
         )
-        return self._for_each_batch(arrived, store)
+        return self._for_each_batch(valid, store)
 
 
 class VipAlerts(Stream):
@@ -70,21 +76,17 @@ class VipAlerts(Stream):
         (threshold,) = self._kept_from_first_start("threshold", mean_sale(sales)).first()
 
         def store(large: DataFrame, batch_id: int) -> None:
-            self._alerts.append(large.join(customers, "id_cliente", "left"), batch_name(batch_id))
-
-        # Copies are dropped after the filter, so that only the alerts are remembered.
-        large = (
-            lines.select(
-                "id_fila",
-                "recibido",
-                "id_cliente",
-                parse(F.col("monto"), AMOUNT).alias("monto"),
-                F.lit(threshold).cast("decimal(14,6)").alias("threshold"),
-            )
-            .where("monto > threshold")
-            .dropDuplicates(["id_fila"])
+            named = unseen_lines(large, self._alerts).join(customers, "id_cliente", "left")
+            self._alerts.append(named, batch_name(batch_id))
+
+        priced = lines.select(
+            "id_fila",
+            "recibido",
+            "id_cliente",
+            parse(F.col("monto"), AMOUNT).alias("monto"),
+            F.lit(threshold).cast("decimal(14,6)").alias("threshold"),
         )
-        return self._for_each_batch(large, store)
+        return self._for_each_batch(priced.where("monto > threshold"), store)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

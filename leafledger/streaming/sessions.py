@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leafledger.functions.dates import time_slot
-from leafledger.operators.joins import union_all
+from leafledger.operators.joins import join_totals, union_all
+from leafledger.operators.lineage import cached
 from leafledger.schema import INSERT_ACTION
 from leafledger.streaming.upserts import UpsertingStream
 
@@ -70,11 +71,25 @@ class AuditSessions(UpsertingStream):
 
     def start(self, log: DataFrame, gap: timedelta = timedelta(minutes=30)) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
-            active = batch.select("usuario").distinct()
-            sessions = self.read().join(active, "usuario", "left_semi")
-            self._upsert(session_changes(sessions, activity_spans(batch, gap), gap), batch_id)
+            with cached(activity_spans(batch, gap)) as spans:
+                nearby = self._latest(lambda stored: _within_reach(stored, spans, gap))
+                self._upsert(session_changes(_live(nearby), spans, gap), batch_id)
 
         return self._for_each_batch(log.select("usuario", "fecha_hora", "accion"), store)
 
-    def _latest(self) -> DataFrame:
-        return super()._latest().where("entries > 0")
+    def read(self) -> DataFrame:
+        return _live(self._latest())
+
+
+def _within_reach(stored: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored rows that end late enough for a new span of their account to continue them.
+
+    A session's end only moves forward, so an outdated row is never kept without its successor.
+    """
+    starts = spans.groupBy("usuario").agg(F.min("first_entry")).toDF("account", "earliest")
+    reached = F.expr("usuario = account") & (F.col("last_entry") + gap >= F.col("earliest"))
+    return join_totals(stored, starts, reached, "left_semi")
+
+
+def _live(stored: DataFrame) -> DataFrame:
+    return stored.where("entries > 0").drop("batch_id")

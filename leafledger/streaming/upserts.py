@@ -1,5 +1,7 @@
 """A stored result table that micro-batches update by key."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,9 +39,10 @@ class UpsertingStream(Stream):
         if len(table.loads()) > self.compact_after:
             table.replace(self._latest(), absorbed=[load])
 
-    def _latest(self) -> DataFrame:
+    def _latest(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The latest row of each key. ``narrow`` drops unwanted keys before they are shuffled."""
         table = self._table
-        rows = table.read()
+        rows = narrow(table.read())
         if len(table.loads()) <= 1:
             return rows
         values = [name for name in rows.columns if name not in self.key]

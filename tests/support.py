@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -58,6 +59,13 @@ def sorted_rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows_of(result, *columns), key=_sort_key)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after an action, with what adaptive execution made of it."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
 

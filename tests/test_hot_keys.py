@@ -1,13 +1,27 @@
-"""The methods for hot groups must give the same results as the plain ones."""
+"""Hot keys must be spread over several tasks, and get the same results as any other."""
+
+import random
 
 import pytest
 
 from leafledger.analytics import harvests, jobs
+from leafledger.integrity import jobs as integrity
 from leafledger.operators.skew import split_hot_groups
 from leafledger.plain_sql import plain_sql
-from leafledger.schema import HARVESTS, TASKS
+from leafledger.reports import jobs as reports
+from leafledger.schema import CUSTOMERS, DELIVERIES, HARVESTS, LOTS, SALES, TASKS, WORKERS
+from leafledger.session import settings
 from leafledger.sources import read_tables
-from tests.support import assert_matches_sql, sorted_rows
+from tests.support import add_file, assert_matches_sql, plan_of, sorted_rows, write_folder
+
+CLUSTER_IN_MINIATURE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+}
 
 
 @pytest.mark.parametrize("broadcast_keys", [0, 10])
@@ -30,3 +44,40 @@ def test_only_groups_above_the_limit_are_hot(spark, monkeypatch, broadcast_keys)
 def test_hot_lots_get_the_same_results(spark, odd_folder, analysis, job, tables, hot_above):
     result = analysis(*read_tables(spark, odd_folder, *tables), hot_above=hot_above)
     assert_matches_sql(result, plain_sql(job), odd_folder)
+
+
+@pytest.fixture(scope="module")
+def skewed_folder(tmp_path_factory):
+    """A third of the rows name one parent, in several files as a cluster would have them."""
+    draw = random.Random(9)
+    parents = {table: [(key,) for key in range(300)] for table in (LOTS, WORKERS, CUSTOMERS)}
+    folder = write_folder(tmp_path_factory.mktemp("skewed"), parents)
+
+    def parent():
+        return 0 if draw.random() < 1 / 3 else draw.randrange(300)
+
+    for part in range(8):
+        keys = range(part, 24_000, 8)
+        add_file(folder, HARVESTS, [(key, parent(), parent(), None, 7) for key in keys])
+        add_file(folder, DELIVERIES, [(key, parent()) for key in keys])
+        add_file(folder, SALES, [(key, parent(), parent(), None, 5) for key in keys])
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("job", "hot_joins"),
+    [
+        (reports.harvest_detail, 2),
+        (reports.harvest_yield, 1),
+        (integrity.orphan_rows, 5),
+        (jobs.sale_traceability, 5),
+        (jobs.yield_fact_by_dimensions, 3),
+    ],
+)
+def test_joins_on_hot_keys_are_split_when_nothing_can_be_broadcast(
+    spark, skewed_folder, job, hot_joins
+):
+    with settings(spark, CLUSTER_IN_MINIATURE):
+        result = job(spark, skewed_folder)
+        result.collect()
+    assert plan_of(result).count("skew=true") == hot_joins

@@ -1,10 +1,12 @@
 """Every job that has plain SQL must return exactly what that SQL returns."""
 
+import re
+
 import pytest
 
 from leafledger.cli import all_jobs
 from leafledger.plain_sql import plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 SORTED = {
@@ -15,9 +17,14 @@ SORTED = {
     "sales_by_date",
 }
 
+# All pairs of two tables, Python in the tasks, or a sort of everything in one partition.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Sort .*\n.*SinglePartition")
+
 
 @pytest.mark.parametrize("data", ["medium_folder", "odd_folder", "empty_folder"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(spark, request, name, data):
     job, folder = JOBS[name], request.getfixturevalue(data)
-    assert_matches_sql(job(spark, folder), plain_sql(job), folder, ordered=name in SORTED)
+    result = job(spark, folder)
+    assert_matches_sql(result, plain_sql(job), folder, ordered=name in SORTED)
+    assert not UNSCALABLE.search(plan_of(result))

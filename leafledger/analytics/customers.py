@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leafledger.functions.dates import month_label, month_number, month_start
 from leafledger.functions.measures import ratio
+from leafledger.functions.nulls import not_null
 from leafledger.functions.text import plain
 from leafledger.operators.graphs import connected_components
 from leafledger.operators.joins import join_totals
@@ -75,7 +76,7 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
     # Everyone in a cohort buys in its first month, so that month has the most active customers.
     size = F.max("active_customers").over(Window.partitionBy("cohort"))
     return (
-        sales.dropna(subset=["id_cliente", "fecha_venta"])
+        sales.where(not_null("id_cliente", "fecha_venta"))
         .groupBy("id_cliente", month_start("fecha_venta").alias("month"))
         .agg(F.sum("monto").alias("revenue"))
         .withColumn("cohort", first_month)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafledger.functions.dates import in_peak
+from leafledger.functions.nulls import not_null
 from leafledger.operators.joins import join_totals, union_all
 from leafledger.operators.lineage import materialize
 from leafledger.operators.quantiles import exact_median
@@ -39,7 +40,7 @@ def harvest_campaigns(
             F.max("rest").alias("rest_days"),
         )
 
-    dated = harvests.withColumnRenamed("fecha_cosecha", "fecha").dropna(subset=_DAY)
+    dated = harvests.withColumnRenamed("fecha_cosecha", "fecha").where(not_null(*_DAY))
     ordinary, hot = split_hot_groups(dated, ["id_lote"], hot_above)
     hot = join_totals(hot, with_campaign(hot.select(*_DAY).distinct()), _DAY)
     return summarize(with_campaign(ordinary)).union(summarize(hot))
@@ -62,7 +63,7 @@ def tasks_before_harvest(
 
     picked = harvests.selectExpr("id_cosechas", "id_lote", "fecha_cosecha AS fecha")
     tended = tasks.selectExpr(*_DAY, "(fecha, id_tarea, descripcion) AS task", "1 AS tasks")
-    timeline = union_all([picked, tended]).dropna(subset=_DAY)
+    timeline = union_all([picked, tended]).where(not_null(*_DAY))
     ordinary, hot = split_hot_groups(timeline, ["id_lote"], hot_above)
     hot_days = hot.groupBy(*_DAY).agg(F.max("task").alias("task"), F.sum("tasks").alias("tasks"))
     parts = [
@@ -72,7 +73,7 @@ def tasks_before_harvest(
     ]
     return (
         union_all(parts)
-        .where("id_cosechas IS NOT NULL")
+        .where(not_null("id_cosechas"))
         .select(
             "id_cosechas",
             "task.id_tarea",
@@ -91,7 +92,7 @@ def harvest_outliers(
     Medians are not moved by the slips that they are to expose, such as grams typed for kilos. A
     group in which most weights are equal has no spread to go by, and flags nothing.
     """
-    weighed = harvests.dropna(subset=["id_lote", "fecha_cosecha", "kilos_cosechados"]).select(
+    weighed = harvests.where(not_null("id_lote", "fecha_cosecha", "kilos_cosechados")).select(
         "id_cosechas", "id_lote", in_peak("fecha_cosecha").alias("peak"), "kilos_cosechados"
     )
     ordinary, hot = split_hot_groups(weighed, _SEASON, hot_above)

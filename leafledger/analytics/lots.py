@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leafledger.functions.dates import MONTHS, PEAK_MONTHS, month_label, month_number, month_start
 from leafledger.functions.measures import kilos_per_hectare, ratio
+from leafledger.functions.nulls import not_null
 from leafledger.functions.text import plain
 from leafledger.schema import TOTAL
 
@@ -21,7 +22,7 @@ def lot_yield_by_year(harvests: DataFrame, lots: DataFrame) -> DataFrame:
     year_before = Window.partitionBy("id_lote").orderBy("anio").rangeBetween(-1, -1)
     change = F.col("rendimiento") - F.col("previous_rendimiento")
     return (
-        yearly_kilos(harvests.dropna(subset="fecha_cosecha"))
+        yearly_kilos(harvests.where(not_null("fecha_cosecha")))
         .join(lots, "id_lote")
         .select("id_lote", "anio", "kilos", kilos_per_hectare("kilos").alias("rendimiento"))
         .withColumn("previous_rendimiento", F.max("rendimiento").over(year_before))
@@ -37,7 +38,7 @@ def top_lots_per_location(harvests: DataFrame, lots: DataFrame, top: int = 3) ->
     placed = lots.where("hectareas > 0").withColumn("place", plain("ubicacion"))
     best_first = Window.partitionBy("place", "anio").orderBy(F.desc("rendimiento"), "id_lote")
     return (
-        yearly_kilos(harvests.dropna(subset=["fecha_cosecha", "kilos_cosechados"]))
+        yearly_kilos(harvests.where(not_null("fecha_cosecha", "kilos_cosechados")))
         .join(placed, "id_lote")
         .withColumn("rendimiento", kilos_per_hectare("kilos"))
         .withColumn("yield_rank", F.row_number().over(best_first))
@@ -76,7 +77,7 @@ def lot_monthly_trend(harvests: DataFrame) -> DataFrame:
     series = Window.partitionBy("id_lote").orderBy("month")
     months_covered = F.lead(month_number("month")).over(series) - month_number("month")
     filled = (
-        harvests.dropna(subset=["id_lote", "fecha_cosecha"])
+        harvests.where(not_null("id_lote", "fecha_cosecha"))
         .groupBy("id_lote", month_start("fecha_cosecha").alias("month"))
         .agg(F.sum("kilos_cosechados").alias("kilos"))
         .withColumn("gap", F.zeroifnull(months_covered - 1))
@@ -107,7 +108,7 @@ def seasonal_profile(harvests: DataFrame) -> DataFrame:
         for month, name in names.items()
     )
     return (
-        harvests.dropna(subset=["id_lote", "fecha_cosecha", "kilos_cosechados"])
+        harvests.where(not_null("id_lote", "fecha_cosecha", "kilos_cosechados"))
         .withColumn("month", F.month("fecha_cosecha"))
         .groupBy("id_lote")
         .agg(*sums)

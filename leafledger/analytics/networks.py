@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leafledger.analytics.workforce import activities
 from leafledger.functions.dates import month_label, month_start
+from leafledger.functions.nulls import not_null
 from leafledger.functions.text import fold, fold_text
 from leafledger.operators.graphs import connected_components, nearest_sources, star_links
 from leafledger.operators.joins import join_totals
@@ -14,7 +15,7 @@ from leafledger.operators.lineage import materialize
 def work_crews(harvests: DataFrame) -> DataFrame:
     """Each worker's crew: all who shared a lot and day of picking, directly or through others."""
     shift = ["id_lote", "fecha_cosecha"]
-    picked = harvests.select("id_personal", *shift).dropna()
+    picked = harvests.select("id_personal", *shift).where(not_null("id_personal", *shift))
     components = connected_components(star_links(picked, shift, "id_personal"))
     members = materialize(
         picked.groupBy("id_personal")
@@ -38,10 +39,14 @@ def lot_exposure_trace(
     """
     month = month_start("fecha").alias("month")
     lot = F.col("id_lote").alias("node")
-    visits = activities(harvests, tasks).select(month, F.col("id_personal").alias("group"), lot)
+    visits = (
+        activities(harvests, tasks)
+        .where(not_null("fecha", "id_personal", "id_lote"))
+        .select(month, F.col("id_personal").alias("group"), lot)
+    )
     is_treatment = F.ltrim(fold("descripcion")).startswith(fold_text(treatment))
-    treated = tasks.where(is_treatment).select(month, lot)
-    return nearest_sources(visits.dropna(), treated.dropna(), scope="month").select(
+    treated = tasks.where(not_null("fecha", "id_lote") & is_treatment).select(month, lot)
+    return nearest_sources(visits, treated, scope="month").select(
         month_label("month").alias("mes"),
         F.col("node").alias("id_lote"),
         "hops",

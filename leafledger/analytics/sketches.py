@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.analytics.supply_chain import with_harvest
+from leafledger.functions.nulls import not_null
 from leafledger.functions.text import plain
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -19,7 +20,7 @@ def amount_quantiles(sales: DataFrame, accuracy: int = 5000) -> DataFrame:
     """
     estimates = F.percentile_approx("monto", list(QUANTILES.values()), accuracy)
     return (
-        sales.dropna(subset="monto")
+        sales.where(not_null("monto"))
         .coalesce(_MOST_PARTIAL_SKETCHES)
         .groupBy(F.year("fecha_venta").alias("anio"))
         .agg(F.count("*").alias("sale_count"), estimates.alias("estimates"))
@@ -43,7 +44,7 @@ def customers_by_location(
     The yearly HyperLogLog sketches are merged for all years, so the sales are read once. The
     standard error is 0.8% with 14 bits.
     """
-    known = sales.dropna(subset=["id_cliente", "fecha_venta"])
+    known = sales.where(not_null("id_cliente", "fecha_venta"))
     return (
         with_harvest(known.join(deliveries, "id_entrega"), harvests)
         .join(lots.select("id_lote", plain("ubicacion").alias("place")), "id_lote")
@@ -70,7 +71,7 @@ def heavy_customers(sales: DataFrame, one_in: int = 1000) -> DataFrame:
         "approx_top_k", "id_cliente", F.lit(2 * one_in), F.lit(10 * one_in)
     )
     return (
-        sales.dropna(subset=["id_cliente", "fecha_venta"])
+        sales.where(not_null("id_cliente", "fecha_venta"))
         .coalesce(_MOST_PARTIAL_SKETCHES)
         .groupBy(F.year("fecha_venta").alias("anio"))
         .agg(F.count("*").alias("year_sales"), candidates.alias("candidates"))

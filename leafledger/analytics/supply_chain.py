@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leafledger.functions.dates import month_label, month_start
 from leafledger.functions.measures import ratio, whole_quotient
+from leafledger.functions.nulls import not_null
 from leafledger.operators.joins import join_totals, union_all
 from leafledger.operators.lineage import materialize
 from leafledger.schema import TOTAL
@@ -207,7 +208,7 @@ def lot_stock_balance(harvests: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("id_lote").orderBy("fecha")
     return (
-        union_all([incoming.dropna(), outgoing.dropna()])
+        union_all(moves.where(not_null(*moves.columns)) for moves in (incoming, outgoing))
         .groupBy("id_lote", "fecha")
         .agg(
             F.zeroifnull(F.sum("kilos_in")).alias("kilos_in"),
@@ -224,7 +225,7 @@ def lead_times(harvests: DataFrame, deliveries: DataFrame, sales: DataFrame) ->
     """
     spans = (
         with_harvest(sales.join(deliveries, "id_entrega"), harvests)
-        .dropna(subset=["fecha_venta", "fecha_entrega", "fecha_cosecha"])
+        .where(not_null("fecha_venta", "fecha_entrega", "fecha_cosecha"))
         .groupBy(
             month_start("fecha_cosecha").alias("mes"),
             F.datediff("fecha_venta", "fecha_cosecha").alias("days"),

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from leafledger.functions.dates import completed_years, month_label, month_start
 from leafledger.functions.measures import ratio
+from leafledger.functions.nulls import not_null
 from leafledger.functions.text import canonical
-from leafledger.operators.joins import join_totals, union_all
+from leafledger.operators.joins import union_all
+from leafledger.operators.lineage import materialize
 from leafledger.schema import CUSTOMERS, LOTS, ROLES, WORKERS, Table
 
 
@@ -17,19 +19,19 @@ def top_harvesters_per_year(harvests: DataFrame, workers: DataFrame, top: int =
 
     Spark applies the limit on the rank in every partition before it shuffles by year.
     """
-    totals = (
-        harvests.dropna(subset=["fecha_cosecha", "kilos_cosechados"])
+    totals = materialize(
+        harvests.where(not_null("fecha_cosecha", "kilos_cosechados"))
         .groupBy("id_personal", F.year("fecha_cosecha").alias("anio"))
         .agg(
             F.sum("kilos_cosechados").alias("kilos"),
             F.count_distinct("fecha_cosecha").alias("days_worked"),
         )
-        .join(workers, "id_personal")
+        .join(workers.select("id_personal", "nombre_completo"), "id_personal")
     )
     best_first = Window.partitionBy("anio").orderBy(F.desc("kilos"))
     best = totals.withColumn("kilos_rank", F.rank().over(best_first))
     years = totals.groupBy("anio").agg(F.sum("kilos").alias("year_kilos"))
-    return join_totals(best.where(F.col("kilos_rank") <= top), years, "anio").select(
+    return best.where(F.col("kilos_rank") <= top).join(years, "anio").select(
         "anio",
         "id_personal",
         "nombre_completo",
@@ -74,7 +76,7 @@ def worker_monthly_workload(
 def productivity_by_tenure(harvests: DataFrame, workers: DataFrame) -> DataFrame:
     """Kilos per harvest by role and by the years that the worker had served on the day."""
     return (
-        harvests.dropna(subset="kilos_cosechados")
+        harvests.where(not_null("kilos_cosechados"))
         .groupBy("id_personal", "fecha_cosecha")
         .agg(F.count("*").alias("harvests"), F.sum("kilos_cosechados").alias("kilos"))
         .join(workers.withColumn("rol", canonical("rol", ROLES)), "id_personal")

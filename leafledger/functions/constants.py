@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +16,10 @@ def pick(values: Iterable[int | float | Decimal], index: Column, kind: str = "do
     """
     array = F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
     return F.get(array, index)
+
+
+def interpolate(points: Iterable[tuple[int, float]], x: Column) -> Column:
+    """The value at a whole ``x`` on the line through the points, level beyond them; 0 if none."""
+    xs, ys = zip(*sorted(points) or [(0, 0.0)])
+    nearest = F.greatest(F.least(x, F.lit(xs[-1])), F.lit(xs[0]))
+    return pick(np.interp(range(xs[0], xs[-1] + 1), xs, ys).tolist(), nearest - xs[0])

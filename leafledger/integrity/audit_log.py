@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from leafledger.functions.dates import month_label, month_start, whole_seconds
 from leafledger.functions.measures import whole_quotient
+from leafledger.functions.nulls import not_null
 from leafledger.operators.ordering import running_total
 from leafledger.schema import INSERT_ACTION, MOMENT, TEXT
 
@@ -21,7 +22,7 @@ def audit_entry(user: Column, moment: Column) -> list[Column]:
 
 def insert_entries(log: DataFrame) -> DataFrame:
     """The log rows that record a new sale, with its key as ``id_ventas``."""
-    inserts = log.where(F.col("accion") == INSERT_ACTION).where("id_venta IS NOT NULL")
+    inserts = log.where(F.col("accion") == INSERT_ACTION).where(not_null("id_venta"))
     return inserts.withColumnRenamed("id_venta", "id_ventas")
 
 
@@ -52,7 +53,7 @@ def reconcile(sales: DataFrame, log: DataFrame) -> DataFrame:
             "first_logged",
             "monto",
         )
-        .dropna(subset="finding")
+        .where(not_null("finding"))
     )
 
 
@@ -63,7 +64,7 @@ def entry_delay(sales: DataFrame, log: DataFrame, late_after_days: int = 30) ->
     """
     first_entries = (
         insert_entries(log)
-        .where("fecha_hora IS NOT NULL")
+        .where(not_null("fecha_hora"))
         .groupBy("id_ventas")
         .agg(F.min(F.struct("fecha_hora", "id_log", "usuario")).alias("entry"))
         .select("id_ventas", "entry.usuario", F.col("entry.fecha_hora").cast("date").alias("day"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafledger.functions.nulls import not_null
 from leafledger.functions.parsing import parse
 from leafledger.integrity.faults import FUTURE_DATE
 from leafledger.integrity.gates import check_lines, with_errors
@@ -55,7 +56,7 @@ def orphan_rows(rows: DataFrame, table: Table | Queue, parents: Source) -> DataF
 
 def role_violations(workers: DataFrame) -> DataFrame:
     """The workers whose role is ``missing`` or ``unknown``, unchanged and with that ``reason``."""
-    return workers.withColumn("reason", value_fault(ROLE)).dropna(subset="reason")
+    return workers.withColumn("reason", value_fault(ROLE)).where(not_null("reason"))
 
 
 def type_violations(lines: DataFrame, queue: Queue) -> DataFrame:
@@ -71,7 +72,7 @@ def type_violations(lines: DataFrame, queue: Queue) -> DataFrame:
     ]
     return (
         lines.select(F.lit(queue.name).alias("table_name"), "id_fila", F.inline(F.array(*verdicts)))
-        .dropna(subset="reason")
+        .where(not_null("reason"))
         .distinct()
     )
 

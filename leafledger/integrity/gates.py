@@ -16,7 +16,7 @@ from leafledger.sources import Source
 def check_lines(
     lines: DataFrame, queue: Queue, parents: Source, taken_keys: DataFrame | None = None
 ) -> DataFrame:
-    """Judge each queued line alone, as of the day on which it was received.
+    """Check each queued line alone, as of the day on which it was received.
 
     Three columns are added to the line as it was sent: ``typed``, a struct of its values as they
     would be stored; ``faults``, a struct with the reason or null for each checked column; and
@@ -63,19 +63,19 @@ def with_errors(checked: DataFrame, queue: Queue, rejected: DataFrame | None = N
     if rejected is not None:
         statements = statements.union(rejected.select("id_envio"))
     marked = statements.distinct().withColumn("refused", F.lit(faults.STATEMENT_REJECTED.reason))
-    judged = join_totals(checked, marked, "id_envio", "left")
-    return judged.withColumn("error", faults.leading_fault([*reasons, "refused"])).drop("refused")
+    assessed = join_totals(checked, marked, "id_envio", "left")
+    return assessed.withColumn("error", faults.leading_fault([*reasons, "refused"])).drop("refused")
 
 
 def require_valid(rows: DataFrame, table: Table, stored: Source, as_of: date) -> None:
     """Raise ``IntegrityError`` unless all rows may be added to the table.
 
-    The rows have all the table's value columns. If they have its key too, the key is checked.
-    Only the kinds of fault are collected, not the rows that have them.
+    Primary and foreign keys are checked only if the rows have those columns. Only the kinds of
+    fault are collected, not the rows that have them.
     """
     findings = [_value_findings(rows, table, as_of)]
     for field in table.values:
-        if field.parent:
+        if field.parent and field.name in rows.columns:
             named = rows.select(F.col(field.name).try_cast(KEY).alias(field.name)).distinct()
             unknown = orphans(named, field, stored)
             findings.append(_finding(unknown, field.name, faults.UNKNOWN_PARENT))

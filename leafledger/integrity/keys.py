@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafledger.functions.nulls import not_null
 from leafledger.schema import Field
 from leafledger.sources import Source
 
@@ -14,7 +15,8 @@ def parent_keys(field: Field, parents: Source) -> DataFrame:
 
 def orphans(rows: DataFrame, field: Field, parents: Source) -> DataFrame:
     """The rows whose foreign key names no stored parent."""
-    return rows.dropna(subset=field.name).join(parent_keys(field, parents), field.name, "left_anti")
+    named = rows.where(not_null(field.name))
+    return named.join(parent_keys(field, parents), field.name, "left_anti")
 
 
 def duplicate_keys(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -24,7 +26,7 @@ def duplicate_keys(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """
     claims = (
         lines.select(key, "id_envio", "id_fila")
-        .dropna(subset=key)
+        .where(not_null(key))
         .distinct()
         .groupBy(key)
         .agg(

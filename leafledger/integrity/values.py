@@ -1,6 +1,6 @@
 """Checks of a single value against its field: type, width, allowed values and future dates.
 
-A value that does not have its declared type yet is judged by its text, so that a queued line and a
+A value that does not have its declared type yet is checked by its text, so that a queued line and a
 direct insert of the same value fare alike.
 """
 

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafledger.functions.nulls import not_null
 from leafledger.operators.lineage import materialize
 
 
@@ -87,7 +88,7 @@ def _year_end_snapshots(sales: DataFrame) -> DataFrame:
         purchases_overdue,
     ]
     return (
-        sales.dropna(subset=["id_cliente", "fecha_venta"])
+        sales.where(not_null("id_cliente", "fecha_venta"))
         .groupBy("id_cliente", F.year("fecha_venta").alias("anio"))
         .agg(
             F.count("*").alias("purchases"),

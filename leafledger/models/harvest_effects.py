@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leafledger.functions.constants import pick
 from leafledger.functions.dates import MONTHS
+from leafledger.functions.nulls import not_null
 from leafledger.operators.joins import join_totals
 from leafledger.operators.lineage import materialize
 
@@ -65,7 +66,7 @@ def fit_harvest_effects(harvests: DataFrame, sweeps: int, shrinkage: float = 0)
 
 def adjusted_harvester_ranking(harvests: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each worker's ``skill``: above 1 for more kilos than their lots and months explain."""
-    effects = fit_harvest_effects(harvests.dropna(subset=["id_lote", "id_personal"]), sweeps)
+    effects = fit_harvest_effects(harvests.where(not_null("id_lote", "id_personal")), sweeps)
     return effects.workers.select("id_personal", "harvests", F.exp("worker_effect").alias("skill"))
 
 

@@ -1,11 +1,11 @@
 """Estimating the amounts that are missing from sales."""
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.functions.constants import pick
+from leafledger.functions.constants import interpolate
 from leafledger.functions.dates import month_number
+from leafledger.functions.nulls import not_null
 from leafledger.operators.joins import join_totals
 from leafledger.operators.lineage import materialize
 
@@ -34,7 +34,7 @@ def impute_sale_amounts(
     priced = F.coalesce(F.col("monto") > 0, F.lit(False))
     held_out = priced & (F.dayofmonth("fecha_venta") == held_out_day)
     taken = materialize(
-        join_totals(sales.dropna(subset="fecha_venta"), portions, "id_entrega").select(
+        join_totals(sales.where(not_null("fecha_venta")), portions, "id_entrega").select(
             "id_ventas",
             "id_cliente",
             "monto",
@@ -60,10 +60,7 @@ def _going_price(taken: DataFrame) -> Column:
     number per calendar month is collected.
     """
     medians = taken.groupBy("month").agg(F.median(F.rint(F.col("log_price") * 1000)) / 1000)
-    months, prices = zip(*sorted(medians.dropna().collect() or [(0, 0.0)]))
-    first, last = months[0], months[-1]
-    nearest = F.greatest(F.least("month", F.lit(last)), F.lit(first))
-    return pick(np.interp(range(first, last + 1), months, prices).tolist(), nearest - first)
+    return interpolate(medians.dropna().collect(), F.col("month"))
 
 
 def _premiums(indexed: DataFrame) -> DataFrame:
@@ -75,7 +72,7 @@ def _premiums(indexed: DataFrame) -> DataFrame:
     clipped = F.greatest(F.least(departure, F.lit(_LARGEST_DEPARTURE)), F.lit(-_LARGEST_DEPARTURE))
     weight = F.pow("sharers", -2)
     return (
-        indexed.where("log_price IS NOT NULL")
+        indexed.where(not_null("log_price"))
         .groupBy("id_cliente")
         .agg((F.sum(weight * clipped) / (F.sum(weight) + _PRIOR_SALES)).alias("premium"))
     )

@@ -2,18 +2,24 @@
 
 Good lots may get more care, and some work belongs to the weeks before the peak, so plain averages
 would mislead. Each lot is therefore compared only with itself, after the swings that all lots share
-in a calendar month are taken out. Kinds are judged one at a time: two that are always done together
+in a calendar month are taken out. Kinds are taken one at a time: two that are always done together
 both get the credit.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leafledger.functions.constants import interpolate
 from leafledger.functions.dates import month_number
+from leafledger.functions.nulls import not_null
 from leafledger.functions.text import fold
 from leafledger.operators.joins import join_totals
 from leafledger.operators.lineage import materialize
 
+# A lot whose comparison rests on about this many harvests gets half a vote, and none gets more than
+# one. Otherwise the busiest lot, with its own run of good and bad crews, would decide everything.
+_HARVESTS_FOR_HALF_A_VOTE = 5
+
 # The half-width of a 95% interval, in standard errors.
 _Z_95 = 1.96
 
@@ -44,48 +50,34 @@ def task_effect_on_yield(
 ) -> DataFrame:
     """Per kind of task, how much more a harvest yields in the ``horizon_days`` after one.
 
-    ``yield_change`` is relative, so 0.05 means 5% more kilos per hectare. It is the fixed-effects
-    estimate on log yield. ``change_low`` and ``change_high`` bound it at 95%, with errors clustered
-    by lot. A kind has no estimate unless some lot was harvested both with and without it, and no
-    bounds unless two were.
+    ``yield_change`` is relative, so 0.05 means 5% more kilos per hectare. It is a weighted mean of
+    the lots' own differences in log yield, and ``change_low`` and ``change_high`` bound it at 95%
+    by how much the lots disagree. A kind has no estimate unless some lot was harvested both with
+    and without it, and no bounds unless two were.
     """
-    days = _harvest_days(harvests, lots)
-    spells = _spells(with_task_kind(tasks), horizon_days)
-    exposed, harvested = F.sum("harvests"), F.max("lot_harvests")
-    per_lot = (
-        # A spell meets only the harvest days of the one or two periods that it touches.
-        days.withColumn("period", F.floor(F.col("day") / horizon_days))
-        .join(spells, ["id_lote", "period"])
-        .where("day > task_day AND day <= last_day")
-        .groupBy("task_kind", "id_lote")
-        .agg(
-            exposed.alias("exposed"),
-            F.sum(F.col("harvests") * F.col("mean_yield")).alias("exposed_yield"),
-            F.sum(F.col("harvests") * F.col("surprise")).alias("gain"),
-            (exposed * (1 - exposed / harvested)).alias("weight"),
-        )
+    comparisons = _lot_comparisons(
+        _harvest_days(harvests, lots), _spells(with_task_kind(tasks), horizon_days), horizon_days
     )
-    effect, margin = F.col("effect"), F.col("error") * _Z_95
-    squares = "gain_gain - 2 * effect * gain_weight + effect * effect * weight_weight"
-    error = f"sqrt(greatest({squares}, 0) * lots_compared / (lots_compared - 1)) / weight"
+    # The sum of the squared weighted departures from the mean, multiplied out to need one pass.
+    disagreement = """sum(pow(vote * difference, 2)) - 2 * effect * sum(vote * vote * difference)
+        + effect * effect * sum(vote * vote)"""
+    error = "sqrt(greatest(disagreement, 0) * lots_compared / nullif(lots_compared - 1, 0)) / votes"
+    effect, margin = F.col("effect"), F.expr(error) * _Z_95
     return (
-        per_lot.groupBy("task_kind")
+        comparisons.groupBy("task_kind")
         .agg(
-            F.count_if(F.col("weight") > 0).alias("lots_compared"),
-            F.sum("exposed").alias("harvests_after"),
-            F.expr("sum(exposed_yield) / sum(exposed) AS mean_yield_after"),
-            F.expr("try_divide(sum(gain), sum(weight)) AS effect"),
-            F.expr("sum(weight) AS weight"),
-            F.expr("sum(gain * gain) AS gain_gain"),
-            F.expr("sum(gain * weight) AS gain_weight"),
-            F.expr("sum(weight * weight) AS weight_weight"),
+            F.count("difference").alias("lots_compared"),
+            F.sum("after").alias("harvests_after"),
+            F.expr("exp(sum(log_yields) / sum(after)) AS typical_yield_after"),
+            F.expr("nullif(sum(vote), 0) AS votes"),
+            F.expr("sum(vote * difference) / votes AS effect"),
+            F.expr(disagreement).alias("disagreement"),
         )
-        .withColumn("error", F.when(F.col("lots_compared") > 1, F.expr(error)))
         .select(
             "task_kind",
             "lots_compared",
             "harvests_after",
-            "mean_yield_after",
+            "typical_yield_after",
             F.expm1(effect).alias("yield_change"),
             F.expm1(effect - margin).alias("change_low"),
             F.expm1(effect + margin).alias("change_high"),
@@ -93,47 +85,60 @@ def task_effect_on_yield(
     )
 
 
-def _harvest_days(harvests: DataFrame, lots: DataFrame) -> DataFrame:
-    """Per lot and day, the ``surprise``: the log yield that neither lot nor month explains."""
-    lot = Window.partitionBy("id_lote")
+def _lot_comparisons(days: DataFrame, spells: DataFrame, horizon_days: int) -> DataFrame:
+    """Per kind and lot: the ``difference`` between harvests after such a task and the others."""
+    # A spell meets only the harvest days of the one or two periods that it touches.
+    periods = F.sequence(*(F.floor(F.col(day) / horizon_days) for day in ("task_day", "last_day")))
+    evidence = F.col("after") * (1 - F.col("after") / F.col("lot_harvests"))
+    return (
+        days.withColumn("period", F.floor(F.col("day") / horizon_days))
+        .join(spells.withColumn("period", F.explode(periods)), ["id_lote", "period"])
+        .where("day > task_day AND day <= last_day")
+        .groupBy("task_kind", "id_lote", "lot_harvests")
+        .agg(
+            F.sum("harvests").alias("after"),
+            F.expr("sum(harvests * log_yield) AS log_yields"),
+            F.expr("sum(harvests * surprise) AS surprises"),
+        )
+        .withColumn("difference", F.try_divide("surprises", evidence))
+        .withColumn("vote", evidence / (evidence + _HARVESTS_FOR_HALF_A_VOTE))
+    )
 
-    def centred_within_lot(rows: DataFrame, value: str) -> DataFrame:
-        size = F.sum("harvests").over(lot)
-        mean = F.sum(F.col("harvests") * F.expr(value)).over(lot) / size
-        return rows.withColumns({"surprise": F.expr(value) - mean, "lot_harvests": size})
 
-    daily = (
+def _harvest_days(harvests: DataFrame, lots: DataFrame) -> DataFrame:
+    """Per lot and day, the ``surprise``: the log yield that neither lot nor month explains."""
+    daily = materialize(
         harvests.where("fecha_cosecha IS NOT NULL AND kilos_cosechados > 0")
         .groupBy("id_lote", "fecha_cosecha")
-        .agg(
-            F.count("*").alias("harvests"),
-            F.avg("kilos_cosechados").alias("kilos"),
-            F.avg(F.ln("kilos_cosechados")).alias("log_kilos"),
-        )
+        .agg(F.count("*").alias("harvests"), F.avg(F.ln("kilos_cosechados")).alias("log_kilos"))
         .join(lots.where("hectareas > 0"), "id_lote")
         .select(
             "id_lote",
             "harvests",
             F.unix_date("fecha_cosecha").alias("day"),
             month_number("fecha_cosecha").alias("month"),
-            F.expr("kilos / hectareas AS mean_yield"),
             F.expr("log_kilos - ln(hectareas) AS log_yield"),
+            F.col("log_kilos").alias("surprise"),
         )
     )
-    daily = materialize(centred_within_lot(daily, "log_yield"))
-    months = daily.groupBy("month").agg(F.expr("sum(harvests * surprise) / sum(harvests) AS swing"))
-    return centred_within_lot(join_totals(daily, months, "month"), "log_yield - swing")
+    # Lots are picked in different months, so one effect leaks into the other until both are taken
+    # out again. A lot's area is constant and goes with its effect.
+    lot = Window.partitionBy("id_lote")
+    total, size = F.sum(F.expr("harvests * surprise")), F.sum("harvests")
+    for _ in range(2):
+        swing = interpolate(daily.groupBy("month").agg(total / size).collect(), F.col("month"))
+        daily = daily.withColumn("surprise", F.col("surprise") - swing)
+        daily = daily.withColumn("surprise", F.col("surprise") - total.over(lot) / size.over(lot))
+    return daily.withColumn("lot_harvests", size.over(lot))
 
 
 def _spells(tasks: DataFrame, horizon_days: int) -> DataFrame:
     """The days after each task, cut off at the next of its kind so no harvest counts twice."""
     in_order = Window.partitionBy("id_lote", "task_kind").orderBy("task_day")
     next_task = F.lead("task_day").over(in_order)
-    periods = F.sequence(*(F.floor(F.col(day) / horizon_days) for day in ("task_day", "last_day")))
     return (
-        tasks.select("id_lote", "task_kind", F.unix_date("fecha").alias("task_day"))
-        .dropna()
+        tasks.where(not_null("id_lote", "fecha"))
+        .select("id_lote", "task_kind", F.unix_date("fecha").alias("task_day"))
         .distinct()
         .withColumn("last_day", F.least(F.col("task_day") + horizon_days, next_task))
-        .withColumn("period", F.explode(periods))
     )

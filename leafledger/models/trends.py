@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from leafledger.analytics.lots import yearly_kilos
 from leafledger.functions.constants import pick
 from leafledger.functions.dates import MONTHS, month_label
+from leafledger.functions.nulls import not_null
 from leafledger.functions.text import plain
 from leafledger.operators.lineage import materialize
 
@@ -83,7 +84,7 @@ def lot_yield_trend(harvests: DataFrame, lots: DataFrame, year: int) -> DataFram
     earlier = harvests.where(F.col("fecha_cosecha") < date(year, 1, 1))
     x = F.col("anio") - year
     lines = (
-        yearly_kilos(earlier.dropna(subset="kilos_cosechados"))
+        yearly_kilos(earlier.where(not_null("kilos_cosechados")))
         .groupBy("id_lote")
         .agg(
             F.count("*").cast("int").alias("years_used"),

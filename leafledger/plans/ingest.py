@@ -37,21 +37,21 @@ def apply_queue(
     if checked.isEmpty():
         return
 
-    judged = with_errors(checked, queue, rejected_lines(database, queue))
-    verdicts = _with_records(judged, queue, database.largest_key(queue.target, claims))
+    assessed = with_errors(checked, queue, rejected_lines(database, queue))
+    verdicts = _with_records(assessed, queue, database.largest_key(queue.target, claims))
     run = max(run, last_run(database, queue) + 1)
     database.append(journal, verdicts.withColumn("load_run", F.lit(run)), load_name(run))
     finish_loads(database, queue.target)
 
 
-def _with_records(judged: DataFrame, queue: Queue, last_key: int) -> DataFrame:
+def _with_records(assessed: DataFrame, queue: Queue, last_key: int) -> DataFrame:
     """Add the ``record`` of each accepted line, under its own key or the next free one."""
     table = queue.target
     own_key = F.col(f"typed.{table.key}") if queue.brings_keys else F.lit(None)
     accepted = F.isnull("error")
     needs_key = accepted & own_key.isNull()
     # The lines that need a key sort first, so they get the places from 1 on.
-    placed = number_rows(judged, [needs_key.desc(), "id_fila"], "place")
+    placed = number_rows(assessed, [needs_key.desc(), "id_fila"], "place")
     record = F.struct(
         F.coalesce(own_key, F.col("place") + last_key).alias(table.key),
         *(f"typed.{field.name}" for field in table.values),

@@ -13,7 +13,7 @@ from leafledger.integrity.values import fields_to_read, stored_value
 from leafledger.operators.lineage import materialize
 from leafledger.operators.ordering import number_rows
 from leafledger.plans.journal import finish_loads
-from leafledger.schema import ACCOUNT, AUDIT_LOG, SALES, Table
+from leafledger.schema import ACCOUNT, AUDIT_LOG, KEY, SALES, Table
 from leafledger.sources import Database, SchemaMismatch
 
 
@@ -40,7 +40,8 @@ def insert(
     finish_loads(database, table)
     if load not in database.loads(table):
         given = materialize(_with_all_columns(rows, table))
-        require_valid(given, table, database, moment.date())
+        absent_keys = (f.name for f in table.fields if f.type == KEY and f.name not in rows.columns)
+        require_valid(given.drop(*absent_keys), table, database, moment.date())
         database.append(table, _with_keys(database, table, given), load)
     stored = database.read(table, [load])
     if entry and load not in database.loads(AUDIT_LOG):

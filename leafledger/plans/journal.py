@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from leafledger.functions.nulls import not_null
 from leafledger.integrity.audit_log import audit_entry, insert_entries
 from leafledger.integrity.faults import ERROR_COLUMNS
 from leafledger.schema import AUDIT_LOG, KEY, QUEUES, SALE_QUEUE, SALES, TEXT, Field, Queue, Table
@@ -56,7 +57,7 @@ def accepted_lines(database: Database, queue: Queue, loads: list[str] | None = N
 
 def rejected_lines(database: Database, queue: Queue) -> DataFrame:
     """The refused lines as they were sent, with reason, SQLSTATE, message and faults by column."""
-    rejected = database.read(journal_of(queue)).where("error.reason IS NOT NULL")
+    rejected = database.read(journal_of(queue)).where(not_null("error.reason"))
     return rejected.select(*queue.schema.names, "load_run", "error.*", "faults")
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from leafledger.functions.nulls import not_null
 from leafledger.integrity.audits import role_violations
 from leafledger.integrity.values import stored_value
 from leafledger.schema import (
@@ -63,5 +64,5 @@ def _narrow_roles(database: Database) -> None:
     """
     workers = database.read(WORKERS)
     database.append(QUARANTINED_WORKERS, role_violations(workers), _ROLES_LOAD)
-    allowed = workers.withColumn(ROLE.name, stored_value(ROLE)).dropna(subset=ROLE.name)
+    allowed = workers.withColumn(ROLE.name, stored_value(ROLE)).where(not_null(ROLE.name))
     database.replace(WORKERS, allowed, absorbed=[_ROLES_LOAD])

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -11,6 +11,7 @@ from leafledger.operators.joins import union_all
 from leafledger.reports import standard
 from leafledger.schema import HARVESTS, LOTS, SALES, TEXT, WORKERS, Field, Table
 from leafledger.sources import Database, Source
+from leafledger.sources.filesystem import FileSystem
 from leafledger.sources.stored import StoredTable
 
 # The published reports, and the column that the control total of each adds up.
@@ -65,6 +66,15 @@ def publish_reports(source: Source, location: str, as_of: date) -> DataFrame:
     return union_all(side_by_side(source.spark, publish, builders))
 
 
+def published_report(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """The newest version of a report that ``publish_reports`` wrote."""
+    path = f"{location}/{name}"
+    versions = FileSystem(spark, path).names(path)
+    if not versions:
+        raise FileNotFoundError(f"No report has been published at {path}")
+    return spark.read.parquet(f"{path}/{versions[-1]}", recursiveFileLookup=True)
+
+
 def update_monthly_report(database: Database) -> DataFrame:
     """Merge the harvest loads that the stored monthly report lacks into it, and return it.
 

@@ -23,7 +23,7 @@ def upsert_deliveries(
 ) -> DataFrame:
     """Let the latest usable line of each key replace or add that delivery, nulls included.
 
-    Lines are judged alone. Those without a key or with a fault are kept, once each, in
+    Lines are checked alone. Those without a key or with a fault are kept, once each, in
     ``UNUSABLE_DELIVERIES``. Returns the merged table with an ``action`` for each row: ``inserted``,
     ``updated`` or ``kept``.
     """

@@ -1,5 +1,6 @@
 """The reports, run on a folder of tables."""
 
+import threading
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from leafledger.schema import CUSTOMERS, DELIVERY_QUEUE, HARVESTS, LOTS, SALES,
 from leafledger.sources import Folder, read_tables
 from leafledger.sources.catalog import register_folder
 
+# Held from defining a temporary name until a query has resolved it, as all threads share the names.
+_SESSION_NAMES = threading.Lock()
+
 
 def production_by_lot(spark: SparkSession, folder: str) -> DataFrame:
     """All-time harvested kilos per lot."""
@@ -80,13 +84,15 @@ def sales_unsorted(spark: SparkSession, folder: str) -> DataFrame:
 def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     """Offer the standard views over the folder to the session, and give their control totals."""
     namespace = register_folder(Folder(spark, folder), LOTS, WORKERS, CUSTOMERS, HARVESTS, SALES)
-    sql_interface.create_views(spark, namespace, temporary=True)
-    return sql_interface.view_totals(spark)
+    with _SESSION_NAMES:
+        sql_interface.create_views(spark, namespace, temporary=True)
+        return sql_interface.view_totals(spark)
 
 
 def sql_functions(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Offer the SQL functions to the session, and call them for the queued deliveries."""
     source = Folder(spark, folder)
     namespace = register_folder(source, LOTS, WORKERS, HARVESTS)
-    sql_interface.create_functions(spark, namespace, as_of, temporary=True)
-    return sql_interface.yield_and_tenure(source.read(DELIVERY_QUEUE), namespace)
+    with _SESSION_NAMES:
+        sql_interface.create_functions(spark, namespace, as_of, temporary=True)
+        return sql_interface.yield_and_tenure(source.read(DELIVERY_QUEUE), namespace)

@@ -29,8 +29,9 @@ class Folder:
         if FileSystem(self.spark, path).is_file(path):
             # A file stream takes a directory or a pattern, so name the single file by a pattern.
             path = f"{self.path}/{{{table.name}.parquet}}"
-        reader = self.spark.readStream.schema(table.schema)
-        return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+        # By default Spark would skip a file that was written a week before the newest one.
+        limits = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+        return self.spark.readStream.schema(table.schema).options(**limits).parquet(path)
 
     def verify(self, table: Table | Queue) -> None:
         """Refuse files that differ from the declaration; a missing column would read as null."""

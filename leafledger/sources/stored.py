@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leafledger.sources.filesystem import FileSystem
@@ -45,11 +46,13 @@ class StoredTable:
 
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now: all of them, or those of the named loads."""
-        folder = self.current_folder()
-        paths = [folder] if loads is None else [f"{folder}/{load}" for load in loads]
-        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-        # Rows that Spark knows to be absent let it drop every join and union with them.
-        return rows if paths and self.loads() else rows.limit(0)
+        folder = self._folder(self._version())
+        paths = [f"{folder}/{load}" for load in (self.loads() if loads is None else loads)]
+        if not paths:
+            # Rows that Spark knows to be absent let it drop every join and union with them.
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame, load: str, check: Check | None = None) -> None:
         """Add the rows, unless a load of this name is there already or ``check`` raises on them."""

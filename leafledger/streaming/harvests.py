@@ -23,7 +23,7 @@ _STAGED_COLUMNS = """id_fila bigint, id_envio bigint, recibido timestamp_ntz, ve
 _RAW_COLUMNS = "raw_fecha_cosecha string, raw_kilos_cosechados string"
 
 
-def judge_harvest_lines(lines: DataFrame, parents: Source) -> DataFrame:
+def harvest_verdicts(lines: DataFrame, parents: Source) -> DataFrame:
     """Each line with its typed values, its raw text, and the first ``verdict`` that applies."""
     verdict = F.coalesce(
         "faults.fecha_cosecha",
@@ -46,7 +46,7 @@ def judge_harvest_lines(lines: DataFrame, parents: Source) -> DataFrame:
 class HarvestGate(Stream):
     """Passes good queued lines to staging and sets the others aside, each line once.
 
-    A line is judged alone and a bad one raises no error, which would only recur on every restart.
+    A line is checked alone and a bad one raises no error, which would only recur on every restart.
     """
 
     @property
@@ -63,9 +63,9 @@ class HarvestGate(Stream):
             good = F.col("verdict") == ACCEPTED
             # Quarantine comes first. Parents are only ever added, so after a stop in between, the
             # lines that are left are still good.
-            with cached(judge_harvest_lines(new, parents)) as judged:
-                self.quarantine.append(judged.where(~good), batch_name(batch_id))
-                self.staging.append(judged.where(good), batch_name(batch_id))
+            with cached(harvest_verdicts(new, parents)) as assessed:
+                self.quarantine.append(assessed.where(~good), batch_name(batch_id))
+                self.staging.append(assessed.where(good), batch_name(batch_id))
 
         return self._for_each_batch(lines, store)
 

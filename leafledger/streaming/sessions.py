@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leafledger.functions.dates import time_slot
+from leafledger.functions.nulls import not_null
 from leafledger.operators.joins import join_totals, union_all
 from leafledger.operators.lineage import cached
 from leafledger.schema import INSERT_ACTION
@@ -21,7 +22,7 @@ from leafledger.streaming.upserts import UpsertingStream
 def activity_spans(log: DataFrame, gap: timedelta) -> DataFrame:
     """Log rows totalled per account and slot of length ``gap``, within which no session can end."""
     return (
-        log.dropna(subset=["usuario", "fecha_hora"])
+        log.where(not_null("usuario", "fecha_hora"))
         .groupBy("usuario", time_slot(F.col("fecha_hora"), int(gap.total_seconds())).alias("slot"))
         .agg(
             F.min("fecha_hora").alias("first_entry"),

@@ -35,12 +35,13 @@ def frame(spark: SparkSession, table: Table | Queue, *rows: tuple) -> DataFrame:
     return spark.createDataFrame(as_arrow(table, list(rows)), table.schema)
 
 
-def add_file(folder: Path | str, table: Table | Queue, rows: list[tuple]) -> None:
-    """Add one Parquet file to the table's directory in an input folder."""
+def add_file(folder: Path | str, table: Table | Queue, rows: list[tuple]) -> Path:
+    """Add a Parquet file to a table of an input folder, so that no stream sees it half written."""
     directory = Path(folder) / f"{table.name}.parquet"
     directory.mkdir(parents=True, exist_ok=True)
-    number = len(list(directory.iterdir()))
-    pq.write_table(as_arrow(table, rows), directory / f"part-{number:03d}.parquet")
+    path = directory / f"part-{len(list(directory.iterdir())):03d}.parquet"
+    pq.write_table(as_arrow(table, rows), directory / "_writing")
+    return (directory / "_writing").rename(path)
 
 
 def write_folder(folder: Path, tables: dict[Table | Queue, list[tuple]]) -> str:
@@ -98,9 +99,9 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str, ordered: bool =
     """Names, types and values must agree; doubles up to the error of adding in another order."""
     expected, actual = run_sql(sql, folder), result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, folder
     for got, wanted in zip(_tuples(actual, ordered), _tuples(expected, ordered)):
-        assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
+        assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted} in {folder}"
 
 
 def _tuples(table: pa.Table, ordered: bool) -> list[tuple]:

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from leafledger.cli import all_jobs
+from leafledger.operators.concurrency import side_by_side
 from leafledger.plain_sql import plain_sql
 from tests.support import assert_matches_sql, plan_of
 
@@ -21,10 +23,17 @@ SORTED = {
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|Sort .*\n.*SinglePartition")
 
 
-@pytest.mark.parametrize("data", ["medium_folder", "odd_folder", "empty_folder"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, request, name, data):
-    job, folder = JOBS[name], request.getfixturevalue(data)
-    result = job(spark, folder)
-    assert_matches_sql(result, plain_sql(job), folder, ordered=name in SORTED)
-    assert not UNSCALABLE.search(plan_of(result))
+def test_job_matches_its_sql(spark, medium_folder, odd_folder, empty_folder, name):
+    def compare_on(folder):
+        result = JOBS[name](spark, folder)
+        assert_matches_sql(result, plain_sql(JOBS[name]), folder, ordered=name in SORTED)
+        assert not UNSCALABLE.search(plan_of(result))
+
+    side_by_side(spark, compare_on, [medium_folder, odd_folder, empty_folder])
+
+
+def test_unscalable_plans_are_recognised(spark):
+    rows = spark.range(0, 10, numPartitions=2)
+    assert UNSCALABLE.search(plan_of(rows.selectExpr("rank() OVER (ORDER BY -id)")))
+    assert UNSCALABLE.search(plan_of(rows.join(rows.toDF("other"), F.expr("id < other"))))

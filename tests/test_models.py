@@ -168,8 +168,11 @@ def test_a_planted_task_effect_is_found_despite_lot_and_season(spark):
         fenced = [365 * year + 55 for year in range(4) if draw.random() < lot / 80]
         tasks += [(lot, None, "Abonado", start + timedelta(day)) for day in fed + fed[:1]]
         tasks += [(lot, None, "Cerco", start + timedelta(day)) for day in fenced]
-        for day in draw.sample(range(1460), 150):
+        # Half of the lots are picked mostly early in the year, and the others mostly late.
+        for day in draw.sample(range(1460), 230):
             when = start + timedelta(day)
+            if (when.month <= 6) == (lot % 2 == 0) and draw.random() < 0.7:
+                continue
             kilos = (1000 + 50 * lot) * (2 if when.month in (3, 4, 5) else 1)
             kilos *= 1.2 if any(0 < day - task <= 90 for task in fed) else 1
             harvests.append((lot, None, when, int(kilos * draw.lognormvariate(0, 0.1))))

@@ -11,7 +11,7 @@ from leafledger.plain_sql import plain_sql
 from leafledger.plans import facts, jobs, loading
 from leafledger.plans.backfill import BACKFILL_LOAD, seasonal_harvests
 from leafledger.plans.migration import FORMER_NAMES, QUARANTINED_WORKERS, former_table, migrate
-from leafledger.plans.publishing import REPORT_MEASURES, update_monthly_report
+from leafledger.plans.publishing import REPORT_MEASURES, published_report, update_monthly_report
 from leafledger.schema import (
     AUDIT_LOG,
     CUSTOMERS,
@@ -48,7 +48,8 @@ def test_loading_twice_stores_every_row_once_and_unchanged(spark, database, odd_
     source = Folder(spark, odd_folder)
     for _ in range(2):
         loading.load_database(database, source)
-    names = {table.name for table in spark.catalog.listTables(database.namespace)}
+    listed = spark.catalog.listTables(database.namespace)
+    names = {table.name for table in listed if not table.isTemporary}
     assert names == {table.name for table in TABLES}
     for table in INPUT_TABLES:
         stored = spark.table(database.name_of(table))
@@ -143,6 +144,8 @@ def test_published_files_are_in_order_and_a_second_run_replaces_them(spark, smal
         first = sorted_rows(jobs.publish_reports(spark, small_folder, str(tmp_path)))
         assert sorted_rows(jobs.publish_reports(spark, small_folder, str(tmp_path))) == first
     assert {path.name for path in tmp_path.iterdir()} == set(REPORT_MEASURES)
+    for report, row_count, _ in first:
+        assert published_report(spark, str(tmp_path), report).count() == row_count
 
     def in_file_order(report, column):
         files = sorted((tmp_path / report / "v000002").rglob("*.parquet"))

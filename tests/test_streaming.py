@@ -1,5 +1,6 @@
 """Streams must give the same result however their input is cut, and whenever they are stopped."""
 
+import os
 import random
 from datetime import datetime, timedelta
 
@@ -72,6 +73,28 @@ def test_each_sale_is_audited_once_across_restarts(spark, tmp_path):
     assert {row[3].microsecond for row in log} == {0}
 
 
+def test_a_file_that_was_written_years_ago_still_counts(spark, tmp_path):
+    folder = write_folder(tmp_path / "input", {HARVESTS: [(1,)]})
+    jobs.stream_monthly_harvest(spark, folder, tmp_path / "stream")
+    os.utime(add_file(folder, HARVESTS, [(2,)]), (10**9, 10**9))
+    months = jobs.stream_monthly_harvest(spark, folder, tmp_path / "stream")
+    assert rows_of(months) == [(None, 2, None)]
+
+
+@pytest.mark.parametrize(
+    ("job", "second_write"),
+    [
+        (jobs.stream_harvest_gate, "/staging/"),
+        (jobs.stream_customer_summary, "/table/v000001/batch"),
+        (jobs.stream_sale_delivery_match, "/pairs/"),
+    ],
+)
+def test_a_stop_between_the_writes_of_one_batch(spark, odd_folder, tmp_path, job, second_write):
+    with stop_before_commit(second_write, StreamingQueryException):
+        job(spark, odd_folder, tmp_path)
+    assert_matches_sql(job(spark, odd_folder, tmp_path), plain_sql(job), odd_folder)
+
+
 def test_the_gate_quarantines_lines_with_their_raw_text(spark, tmp_path):
     # The faulty line is made up for the test.
     sent = "2025-06-01 08:00:00"

@@ -5,18 +5,26 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
+_MORE_PARTITIONS_THAN_ANY = 10_000_000
+
+
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, which Spark no longer takes to be grouped by any key.
+
+    Spark splits a hot key of a join only if both sides come straight from a shuffle, and if the
+    next step does not count on the join's partitioning. This forces the shuffle that it would skip.
+    """
+    return rows.coalesce(_MORE_PARTITIONS_THAN_ANY)
+
 
 def join_totals(
     rows: DataFrame, totals: DataFrame, on: str | list[str] | Column, how: str = "inner"
 ) -> DataFrame:
     """Give each row the totals of its group, however large the group is.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate is
-    already partitioned by its key, so it gets none, and one task would receive all rows of a hot
-    key. Rebalancing the totals, which are the small side, restores the shuffle. It also measures
-    them, and Spark broadcasts them if they turn out to be below its threshold.
+    In a plain join with an aggregate, one task would receive all rows of a hot key.
     """
-    return rows.join(totals.hint("rebalance"), on, how)
+    return rows.join(forget_partitioning(totals), on, how)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

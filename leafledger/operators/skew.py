@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leafledger.operators.joins import forget_partitioning
 from leafledger.operators.lineage import materialize
 
 # The most rows of one group that a single task is asked to take.
@@ -26,9 +27,7 @@ def split_hot_groups(
         return rows, rows.limit(0)
     if hot_count <= _MOST_KEYS_TO_BROADCAST:
         hot = F.broadcast(hot)
-        return rows.join(hot, key, "left_anti"), rows.join(hot, key, "left_semi")
-    # A window that reused this join's partitioning would keep Spark from splitting its hot keys.
-    return rows.join(hot, key, "left_anti").hint("rebalance"), rows.join(hot, key, "left_semi")
+    return forget_partitioning(rows.join(hot, key, "left_anti")), rows.join(hot, key, "left_semi")
 
 
 def spread_for(rows: DataFrame, rows_to_come: int, key: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet output that can be written again after a failure without doubling or losing rows."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -13,6 +14,9 @@ Check = Callable[[DataFrame], None]
 
 _REWRITE = "rewrite-"
 
+# Spark would take a folder with any other name for hidden, for a pattern or for a partition.
+_LOAD_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+
 
 def is_rewrite(load: str) -> bool:
     """Whether a load came from replacing the table, and so holds the rows of all earlier ones."""
@@ -56,6 +60,8 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load: str, check: Check | None = None) -> None:
         """Add the rows, unless a load of this name is there already or ``check`` raises on them."""
+        if not _LOAD_NAME.fullmatch(load):
+            raise ValueError(f"{load!r} cannot name a load")
         target = f"{self.current_folder()}/{load}"
         if not self._files.exists(target):
             aside = self._aside()

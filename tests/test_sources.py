@@ -55,6 +55,12 @@ def test_rows_that_fail_their_check_never_show(spark, database):
     assert database.loads(CUSTOMERS) == []
 
 
+@pytest.mark.parametrize("load", ["_hidden", "day=1", "../other", "a*", ""])
+def test_a_load_name_that_spark_would_misread_is_refused(spark, database, load):
+    with pytest.raises(ValueError, match="cannot name a load"):
+        database.append(CUSTOMERS, frame(spark, CUSTOMERS, (1, "a")), load)
+
+
 def test_locations_may_hold_spaces_and_quotes(spark, tmp_path):
     database = Database(spark, tmp_path / "the farm's books")
     for key in (1, 2):

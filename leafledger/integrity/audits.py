@@ -84,14 +84,15 @@ def queue_dry_run(lines: DataFrame, queue: Queue, stored: Source) -> DataFrame:
         taken_keys = duplicate_keys(lines, stored.read(queue.target), queue.target.key)
     statement = "id_envio" if queue.has_statements else "id_fila"
     checked = check_lines(lines.dropDuplicates(["id_fila"]), queue, stored, taken_keys)
+    tallies = materialize(checked.groupBy(statement, "faults", "faulty").count())
     return (
-        with_errors(materialize(checked.select(statement, "faults", "faulty")), queue)
+        with_errors(tallies, queue)
         .groupBy(
             F.lit(queue.name).alias("table_name"),
             F.coalesce("error.reason", F.lit("accepted")).alias("verdict"),
             "error.sqlstate",
         )
-        .agg(F.count("*").alias("lines"), F.count_distinct(statement).alias("statements"))
+        .agg(F.sum("count").alias("lines"), F.count_distinct(statement).alias("statements"))
     )
 
 

@@ -28,6 +28,7 @@ def upsert_deliveries(
     ``updated`` or ``kept``.
     """
     finish_loads(database, DELIVERIES)
+    lines = lines.dropDuplicates(["id_fila"])
     checked = materialize(check_lines(lines, DELIVERY_QUEUE, parents or database))
     usable = F.expr("id_entrega IS NOT NULL AND NOT faulty")
     _set_aside(database, checked.where(~usable))
@@ -55,7 +56,6 @@ def _set_aside(database: Database, unusable: DataFrame) -> None:
         unusable.withColumn("key_fault", F.when(F.isnull("id_entrega"), MISSING.reason))
         .withColumn("error", leading_fault([*fault_columns(unusable), "key_fault"]))
         .select(*DELIVERY_QUEUE.schema.names, "error.*")
-        .distinct()
     )
     unseen = explained.join(database.read(UNUSABLE_DELIVERIES), "id_fila", "left_anti")
     database.append(UNUSABLE_DELIVERIES, unseen, f"upsert-{uuid.uuid4().hex}")

@@ -1,5 +1,5 @@
 """Analyses of the supply chain, the lots, the workforce and the customers.
 
-Windows run only over rows that were first totalled per day, month or year. A window over one lot,
-worker or customer is thus bounded by the calendar, however many records that key has.
+No window here grows with the records of one lot, worker or customer. Its rows were first totalled
+per day, month or year, or counted so that large groups are set apart, or cut to the top few.
 """

@@ -96,17 +96,16 @@ def customer_cohorts(sales: DataFrame) -> DataFrame:
 
 def payment_method_mix(sales: DataFrame) -> DataFrame:
     """Each year's sales by way of payment, with its different spellings taken as one."""
-    year_sales = F.sum("sale_count").over(Window.partitionBy("anio"))
-    return (
-        sales.groupBy(
-            F.year("fecha_venta").alias("anio"), plain("metodo_pago").alias("payment_method")
-        )
-        .agg(
-            F.count("*").alias("sale_count"),
-            F.sum("monto").alias("revenue"),
-            F.count_distinct("id_cliente").alias("customers"),
-        )
-        .withColumn("share_of_sales", ratio("sale_count", year_sales))
+    year = F.year("fecha_venta")
+    methods = sales.groupBy(year.alias("anio"), plain("metodo_pago").alias("payment_method")).agg(
+        F.count("*").alias("sale_count"),
+        F.sum("monto").alias("revenue"),
+        F.count_distinct("id_cliente").alias("customers"),
+    )
+    # Methods are free text, so nothing bounds the rows that a window over a year would get.
+    years = sales.groupBy(year).count().toDF("year", "year_sales")
+    return join_totals(methods, years, F.expr("anio <=> year")).select(
+        *methods.columns, ratio("sale_count", "year_sales").alias("share_of_sales")
     )
 
 

@@ -1,5 +1,7 @@
 """Checks and reports that keep up with records as they arrive.
 
-Records may be typed in years late and must still count, so no stream has a watermark. Every stream
-keeps its checkpoint beside its output, and resumes from there without losing or repeating a row.
+Records may be typed in years late and must still count, so no watermark could ever release Spark's
+streaming state. Each micro-batch is therefore merged with the stored output, which has to hold the
+same facts anyway. Every stream keeps its checkpoint beside that output, and resumes from there
+without losing or repeating a row.
 """

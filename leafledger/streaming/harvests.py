@@ -14,7 +14,7 @@ from leafledger.sources import Source
 from leafledger.sources.stored import StoredTable
 from leafledger.streaming.copies import unseen_lines
 from leafledger.streaming.runner import Stream, batch_name
-from leafledger.streaming.upserts import UpsertingStream
+from leafledger.streaming.upserts import UpsertingStream, sums
 
 ACCEPTED = "accepted"
 
@@ -80,7 +80,12 @@ class MonthlyHarvest(UpsertingStream):
     key = ("mes",)
 
     def start(self, harvests: DataFrame) -> StreamingQuery:
-        return self._for_each_change(monthly_totals(harvests), self._upsert)
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with cached(monthly_totals(batch)) as added:
+                changed = self._added_to_stored(added, *sums("harvests", "kilos_totales"))
+                self._upsert(changed, batch_id)
+
+        return self._for_each_batch(harvests.select("fecha_cosecha", "kilos_cosechados"), store)
 
 
 class ProductionByLot(UpsertingStream):
@@ -91,14 +96,21 @@ class ProductionByLot(UpsertingStream):
     key = ("id_lote",)
 
     def start(self, harvests: DataFrame, lots: DataFrame) -> StreamingQuery:
-        def store(changed: DataFrame, batch_id: int) -> None:
-            per_hectare = kilos_per_hectare("total_kilos_historico")
-            named = changed.join(lots, "id_lote").withColumn("rendimiento", per_hectare)
-            self._upsert(named, batch_id)
-
-        totals = harvests.groupBy("id_lote").agg(
-            F.count("*").alias("harvests"),
-            F.sum("kilos_cosechados").alias("total_kilos_historico"),
-            F.max("fecha_cosecha").alias("last_harvest"),
+        merges = [
+            *sums("harvests", "total_kilos_historico"),
+            F.max("last_harvest").alias("last_harvest"),
+        ]
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch.groupBy("id_lote").agg(*merges)) as added:
+                changed = self._added_to_stored(added, *merges).join(lots, "id_lote")
+                per_hectare = kilos_per_hectare("total_kilos_historico")
+                self._upsert(changed.withColumn("rendimiento", per_hectare), batch_id)
+
+        contributions = harvests.selectExpr(
+            "id_lote",
+            "1 AS harvests",
+            "kilos_cosechados AS total_kilos_historico",
+            "fecha_cosecha AS last_harvest",
         )
-        return self._for_each_change(totals, store)
+        return self._for_each_batch(contributions, store)

@@ -1,29 +1,24 @@
-"""Starting streams: where they keep their progress and state, and how often they run."""
+"""Starting streams: where they keep their progress and output, and how often they run."""
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from leafledger.operators.lineage import cached, scratch_folder
+from leafledger.operators.lineage import scratch_folder
 from leafledger.session import settings
 from leafledger.sources.stored import StoredTable
 
 Store = Callable[[DataFrame, int], None]
 
-# An aggregate keeps a row of state for every key, which belongs on disk and not on the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+# The work on a batch needs adaptive execution to split hot keys, and to keep a small cached result
+# from being written as one file per shuffle partition.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-_STARTING = threading.Lock()
-
 
 class Stream:
     """A stream with its output and checkpoint under ``location``, by default a new scratch folder.
@@ -53,32 +48,16 @@ class Stream:
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        state = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
-        # A query copies the session's settings as it starts, so they are needed only that long.
-        with _STARTING, settings(self.spark, state):
-            return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))
+        return writer.trigger(**trigger).start(checkpointLocation=self.path("checkpoint"))
 
     def _for_each_batch(self, rows: DataFrame, store: Store) -> StreamingQuery:
         """Pass each micro-batch to ``store``, which may get its last one again after a restart."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            # Spark turns adaptive execution off for a stateful stream. The joins in ``store`` are
-            # plain batch work, and need it to split hot keys.
-            with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            with settings(batch.sparkSession, _BATCH_SETTINGS):
                 store(batch, batch_id)
 
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(run))
-
-    def _for_each_change(self, totals: DataFrame, store: Store) -> StreamingQuery:
-        """``_for_each_batch`` for the changed rows of a streaming aggregate."""
-
-        def run(changed: DataFrame, batch_id: int) -> None:
-            with cached(changed):
-                # State is committed only as the batch is computed, even if it is stored already.
-                changed.count()
-                store(changed, batch_id)
-
-        return self._for_each_batch(totals, run)
+        return self._start(rows.writeStream.foreachBatch(run))
 
 
 def batch_name(batch_id: int) -> str:

@@ -6,13 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leafledger.functions.parsing import parse
 from leafledger.integrity.audit_log import audit_entry
-from leafledger.operators.joins import union_all
 from leafledger.reports.standard import customer_totals, mean_sale
-from leafledger.schema import AMOUNT, AUDIT_LOG, TOTAL
+from leafledger.schema import AMOUNT, AUDIT_LOG
 from leafledger.sources.stored import StoredTable
 from leafledger.streaming.copies import unseen_lines
 from leafledger.streaming.runner import Stream, batch_name
-from leafledger.streaming.upserts import UpsertingStream
+from leafledger.streaming.upserts import UpsertingStream, sums
 
 
 class SalesAudit(Stream):
@@ -41,17 +40,9 @@ class CustomerSummary(UpsertingStream):
             load = batch_name(batch_id)
             counted.append(unseen_lines(batch, counted), load)
             added = customer_totals(counted.read([load])).join(known, "id_cliente")
-            before = self._latest(lambda rows: rows.join(added, "id_cliente", "left_semi"))
-            changed = (
-                union_all([before, added.withColumn("new_sales", F.col("total_compras"))])
-                .groupBy("id_cliente")
-                .agg(
-                    F.sum("new_sales").alias("new_sales"),
-                    F.sum("total_compras").alias("total_compras"),
-                    F.sum("total_invertido").cast(TOTAL).alias("total_invertido"),
-                )
-            )
-            self._upsert(changed, batch_id)
+            merges = sums("new_sales", "total_compras", "total_invertido")
+            added = added.withColumn("new_sales", F.col("total_compras"))
+            self._upsert(self._added_to_stored(added, *merges), batch_id)
 
         opening = customer_totals(sales).join(known, "id_cliente")
         self._start_from(opening.withColumn("new_sales", F.lit(0)))

@@ -2,13 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leafledger.operators.joins import union_all
 from leafledger.sources.stored import StoredTable
 from leafledger.streaming.runner import Stream, batch_name
 
 
+def sums(*columns: str) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
+
+
 class UpsertingStream(Stream):
     """A stream whose result is a table with the ``columns`` and ``key`` that a subclass declares.
 
@@ -32,6 +37,13 @@ class UpsertingStream(Stream):
         if not self._table.loads():
             self._table.append(rows.withColumn("batch_id", F.lit(-1)), "start")
 
+    def _added_to_stored(self, totals: DataFrame, *merges: Column) -> DataFrame:
+        """A batch's totals per key, combined by ``merges`` with the stored rows of those keys."""
+        keys = totals.select(F.struct(*self.key).alias("changed"))
+        is_changed = F.struct(*self.key) == F.col("changed")
+        before = self._latest(lambda rows: rows.join(keys, is_changed, "left_semi"))
+        return union_all([before, totals]).groupBy(*self.key).agg(*merges)
+
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store the changed rows, at most one per key, unless this batch is stored already."""
         table, load = self._table, batch_name(batch_id)

@@ -22,7 +22,8 @@ WITH stored(table_name, row_count, min_key, max_key, null_cells) AS (
     FROM entrega
     UNION ALL
     SELECT 'venta', count(*), min(id_ventas), max(id_ventas),
-           5 * count(*) - count(id_entrega) - count(id_cliente) - count(fecha_venta) - count(monto) -
+           5 * count(*) - count(id_entrega) - count(id_cliente) - count(fecha_venta) - count(monto)
+           -
            count(metodo_pago)
     FROM venta
     UNION ALL

@@ -37,3 +37,8 @@ def test_unscalable_plans_are_recognised(spark):
     rows = spark.range(0, 10, numPartitions=2)
     assert UNSCALABLE.search(plan_of(rows.selectExpr("rank() OVER (ORDER BY -id)")))
     assert UNSCALABLE.search(plan_of(rows.join(rows.toDF("other"), F.expr("id < other"))))
+
+
+def test_a_report_reads_only_the_columns_that_it_needs(spark, small_folder):
+    plan = plan_of(JOBS["production_by_lot"](spark, small_folder))
+    assert "ReadSchema: struct<id_lote:bigint,kilos_cosechados:int>" in plan

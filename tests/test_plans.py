@@ -139,6 +139,14 @@ def test_the_backfill_at_the_start_of_history_and_without_pickers(spark, as_of,
     assert rows_of(history, "id_cosechas", "id_personal") == rows
 
 
+def test_the_backfill_is_appended_once_after_the_stored_harvests(spark, database, tmp_path):
+    folder = write_folder(tmp_path / "input", {LOTS: [(1,), (2,)], HARVESTS: [(2**33, 1)]})
+    for _ in range(2):
+        added = jobs.seasonal_backfill(spark, folder, database.location)
+        assert sorted_rows(added, "id_cosechas") == [(2**33 + n,) for n in range(1, 245)]
+        assert database.read(HARVESTS).count() == 245
+
+
 def test_published_files_are_in_order_and_a_second_run_replaces_them(spark, small_folder, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         first = sorted_rows(jobs.publish_reports(spark, small_folder, str(tmp_path)))

@@ -16,6 +16,7 @@ from leafledger.streaming.matching import pair_lines
 from leafledger.streaming.upserts import UpsertingStream
 from tests.odd_farm import odd_farm
 from tests.support import (
+    INPUTS,
     add_file,
     assert_matches_sql,
     frame,
@@ -73,6 +74,18 @@ def test_each_sale_is_audited_once_across_restarts(spark, tmp_path):
     assert {row[3].microsecond for row in log} == {0}
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"), [*STREAMED_INPUTS.items(), (jobs.stream_sales_audit, [SALES])]
+)
+def test_a_stream_to_which_nothing_has_arrived_gives_no_rows(spark, tmp_path, job, tables):
+    for table in INPUTS:
+        if table in tables:
+            (tmp_path / f"{table.name}.parquet").mkdir()
+        else:
+            add_file(tmp_path, table, [])
+    assert rows_of(job(spark, str(tmp_path))) == []
+
+
 def test_a_file_that_was_written_years_ago_still_counts(spark, tmp_path):
     folder = write_folder(tmp_path / "input", {HARVESTS: [(1,)]})
     jobs.stream_monthly_harvest(spark, folder, tmp_path / "stream")

@@ -3,10 +3,10 @@
 A group is never expanded into its pairs, and no node's neighbours are gathered in one place.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.operators.joins import join_totals, union_all
+from leafledger.operators.joins import forget_partitioning, join_totals, union_all
 from leafledger.operators.lineage import materialize
 
 
@@ -26,52 +26,43 @@ def star_links(members: DataFrame, group: list[str], node: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the lowest node that it is connected to, for links ``(a, b)``.
 
-    Nodes without a link to another node are absent. The method is that of Bögeholz, Brand and Todor
-    ("In-database connected component analysis", 2020): each pass merges the nodes that choose the
-    same random head among themselves and their neighbours. The graph shrinks by a constant factor
-    per pass, so even a long chain takes only logarithmically many.
+    Nodes without a link to another node are absent. Each pass hooks every node to its lowest
+    neighbour and shrinks the trees that result to their roots. A node that joins nothing in one
+    pass does so in the next, so even a long chain takes only logarithmically many.
     """
-    links = materialize(_without_loops_and_repeats(links, "a", "b"))
+    links = materialize(_without_loops_and_repeats(links))
     merges = []
     while not links.isEmpty():
-        heads = materialize(_choose_heads(links, salt=len(merges)))
-        merges.append(heads)
-        renamed = links.join(heads.toDF("a", "head_a"), "a").join(heads.toDF("b", "head_b"), "b")
-        links = materialize(_without_loops_and_repeats(renamed, "head_a", "head_b"))
+        merges.append(_roots(links.groupBy("b").agg(F.min("a")).toDF("node", "head")))
+        for end in ("a", "b"):
+            renamed = links.join(merges[-1].toDF(end, "head"), end, "left")
+            links = renamed.withColumn(end, F.coalesce("head", end)).drop("head")
+        links = materialize(_without_loops_and_repeats(links))
     if not merges:
         return links.toDF("node", "component")
-    labels = _final_heads(merges)
-    lowest = labels.groupBy("head").agg(F.min("node").alias("component"))
-    return join_totals(labels, lowest, "head").select("node", "component")
+    labels = _roots(union_all(merges)) if len(merges) > 1 else merges[0]
+    lowest = labels.select(F.col("head").alias("node"), "head").distinct()
+    return forget_partitioning(labels.union(lowest)).toDF("node", "component")
 
 
-def _without_loops_and_repeats(links: DataFrame, one: str, other: str) -> DataFrame:
-    ends = F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+def _without_loops_and_repeats(links: DataFrame) -> DataFrame:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return links.select(*ends).where("a < b").distinct()
 
 
-def _choose_heads(links: DataFrame, salt: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(salt), node)
-
-    better_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("head"))
-        .groupBy("node")
-        .agg(F.min_by("head", priority("head")).alias("head"))
-    )
-
-
-def _final_heads(merges: list[DataFrame]) -> DataFrame:
-    """Follow every node through all merges, from the smallest map back to the largest."""
-    *earlier, labels = merges
-    for heads in reversed(earlier):
-        labels = heads.join(labels.toDF("head", "later"), "head", "left").select(
-            "node", F.coalesce("later", "head").alias("head")
+def _roots(forest: DataFrame) -> DataFrame:
+    """Move each node's ``head`` up to the root of its tree, three times as far in each step."""
+    forest = materialize(forest)
+    while True:
+        jumped = materialize(
+            forest.join(forest.toDF("head", "second"), "head", "left")
+            .withColumn("second", F.coalesce("second", "head"))
+            .join(forest.toDF("second", "third"), "second", "left")
+            .select("node", F.coalesce("third", "second").alias("head"), "third")
         )
-    return materialize(labels) if earlier else labels
+        forest = jumped.drop("third")
+        if jumped.where("third IS NOT NULL").isEmpty():
+            return forest
 
 
 def nearest_sources(members: DataFrame, sources: DataFrame, scope: str) -> DataFrame:

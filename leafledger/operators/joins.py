@@ -4,8 +4,12 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leafledger.operators.lineage import materialize
 
 _MORE_PARTITIONS_THAN_ANY = 10_000_000
+_MOST_BYTES_TO_BROADCAST = 32 << 20
 
 
 def forget_partitioning(rows: DataFrame) -> DataFrame:
@@ -27,6 +31,19 @@ def join_totals(
     return rows.join(forget_partitioning(totals), on, how)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute rows of flat columns and measure them; mark them for broadcast only if they fit.
+
+    That spares a wide table the shuffle of a join. Larger rows are joined in the usual way.
+    """
+    rows = materialize(rows)
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(8 * (len(rows.columns) + 2)).cast("long")
+    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    size = rows.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(rows) if size <= _MOST_BYTES_TO_BROADCAST else rows
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of the parts, matched by column name. A column that a part lacks is null in it."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,24 +22,27 @@ _OPTIONS = {
     "as_of": (date.fromisoformat, "the day that counts as today (default: today)"),
     "since": (date.fromisoformat, "the first day of the sales to merge (default: %(default)s)"),
     "seed": (int, "the seed of all random draws (default: %(default)s)"),
+    "tokenizer": (str, "a tokenizer file (default: byte_bpe_50k.json in $TOKENIZER_DIR)"),
     "user": (str, "the account named in new audit rows (default: %(default)s)"),
 }
 
+_FARM_MODULES = (plans, reports, integrity, analytics, streaming, models)
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of all ``jobs`` modules, by name."""
+
+def all_jobs(modules: Sequence[ModuleType] = _FARM_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of some ``jobs`` modules, by name."""
     return {
         name: function
-        for module in (plans, reports, integrity, analytics, streaming, models)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _FARM_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leafledger")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -52,8 +56,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _FARM_MODULES
+) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     job, destination = options.pop("job"), options.pop("result")
     result = job(session_builder().getOrCreate(), **options)
     if destination:

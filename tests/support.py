@@ -88,10 +88,9 @@ def stop_before_commit(path_part: str, error: type[Exception] = Stopped) -> Iter
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB over the tables of an input folder."""
     with duckdb.connect() as connection:
-        for table in INPUTS:
-            path = Path(folder) / f"{table.name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{pattern}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -1,20 +1,53 @@
 """Small helpers for the Arrow batches that tasks work on."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-# Working arrays take some tens of bytes per byte of text, and Spark sizes its batches by rows.
-_TEXT_BYTES_AT_ONCE = 4 << 20
+# Working arrays take some tens of bytes per byte of text.
+_TEXT_BYTES_AT_ONCE = 1 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size, unless its owner has chosen one.
+
+    Each task holds several copies of a batch outside the Java heap. With texts and Spark's default
+    of 64 MB, that overruns the usual memory overhead of an executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_wide_rows(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts, in little memory."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers outlive their tasks, and would each keep the memory of their largest.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
 
 def text_slices(*columns: pa.Array) -> Iterator[slice]:
-    """Runs of rows with a few megabytes of non-null text each. No text is cut."""
+    """Runs of rows with about a megabyte of non-null text each. No text is cut."""
     sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
-    starts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // _TEXT_BYTES_AT_ONCE))
+    step = sizes.sum() // max(1, round(sizes.sum() / _TEXT_BYTES_AT_ONCE)) + 1
+    starts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // step))
     return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(sizes)]))
 
 

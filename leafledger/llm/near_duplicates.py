@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.llm.batches import small_batches
+from leafledger.llm.batches import map_wide_rows, small_batches, text_slices
 from leafledger.llm.minhash import band_keys, shingle_sets
 from leafledger.llm.texts import text_or_empty
 from leafledger.operators.graphs import connected_components
@@ -31,7 +31,7 @@ from leafledger.operators.joins import broadcast_if_small, join_totals
 from leafledger.operators.lineage import materialize
 
 # A bucket is cut into blocks of about this many shingles or nodes, and a task holds two blocks.
-_BLOCK_SHINGLES = 1 << 20
+_BLOCK_SHINGLES = 1 << 19
 _BLOCK_NODES = 512
 
 _LINKS = "a long, b long"
@@ -68,7 +68,8 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     """
     documents = documents.select(F.col("doc_id").cast("long"), text_or_empty())
     sketches = materialize(
-        documents.mapInArrow(
+        map_wide_rows(
+            documents,
             partial(_sketch, likeness=likeness),
             "doc_id long, n_shingles long, fingerprint binary, buckets array<long>",
         )
@@ -147,7 +148,7 @@ def _link_to_best_hubs(members: DataFrame, texts: DataFrame, likeness: Likeness)
         .agg(F.mode("hub", deterministic=True).alias("hub"))
     )
     pairs = spokes.join(texts, "node").join(texts.toDF("hub", "hub_text"), "hub")
-    return materialize(pairs.mapInArrow(partial(_confirm_spokes, likeness=likeness), _LINKS))
+    return materialize(map_wide_rows(pairs, partial(_confirm_spokes, likeness=likeness), _LINKS))
 
 
 def _undecided_buckets(members: DataFrame, components: DataFrame, turn: int) -> DataFrame:
@@ -225,7 +226,8 @@ def _confirm_spokes(
 
 def _confirm_stars(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """Compare each outsider with its tile, and return one link for each component that merged."""
-    sets = shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
+    texts, width = tile["text"].combine_chunks(), likeness.shingle_words
+    sets = [own for rows in text_slices(texts) for own in shingle_sets(texts[rows], width)]
     sizes = np.array([len(shingles) for shingles in sets])
     tile, sizes = tile.select(["label", "outside"]).filter(sizes > 0), sizes[sizes > 0]
     starts = np.cumsum(sizes) - sizes

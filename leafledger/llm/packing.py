@@ -18,13 +18,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.llm.batches import small_batches
+from leafledger.llm.batches import map_wide_rows, small_batches
 from leafledger.llm.texts import text_or_empty
 from leafledger.llm.tokenizing import ID_TYPE, Encoder, read_definition
 
 CAPACITY = 2048
 
-_PIECES_PER_GROUP = 30_000
+_PIECES_PER_GROUP = 10_000
 _USUAL_BYTES_PER_TOKEN = 4
 _SEQUENCE_BITS = 32
 
@@ -49,7 +49,8 @@ def cut_into_pieces(
     """
     # A worker keeps its copy of a broadcast between tasks, and with it the words it has encoded.
     shared = documents.sparkSession.sparkContext.broadcast((read_definition(tokenizer), {}))
-    return documents.select(F.col("doc_id").cast("long"), text_or_empty()).mapInArrow(
+    return map_wide_rows(
+        documents.select(F.col("doc_id").cast("long"), text_or_empty()),
         partial(_cut, shared=shared, capacity=capacity, end_id=end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
@@ -74,7 +75,7 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> Dat
         .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
         .withColumns({"sequence_id": first_id, "offset": F.lit(0).cast("long")})
     )
-    return ordered.mapInArrow(partial(_place, capacity=capacity), ordered.schema)
+    return map_wide_rows(ordered, partial(_place, capacity=capacity), ordered.schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -9,17 +9,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_MOST_WORDS_REMEMBERED = 650_000
-_LONGEST_REMEMBERED = 12
 _WORDS_PER_CALL = 500
 
+# A remembered word is up to 15 bytes and their number, with up to 7 ids: 48 MB for all slots.
+_SLOT_BITS = 20
+_KEY_BYTES = 16
+_MOST_IDS = 7
+_SLOT = np.dtype([("key", "u8", _KEY_BYTES // 8), ("count", "i4"), ("ids", ID_TYPE, _MOST_IDS)])
+_SPREADERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
+
 # Kinds of ASCII bytes, as bits. All other bytes are of no kind.
 _LETTER, _MARK, _SPACE, _NEWLINE = 1, 2, 4, 8
 _VISIBLE = _LETTER | _MARK
@@ -41,13 +45,14 @@ class Encoder:
     """Gives the ids that the tokenizer gives, adding no special tokens and recognising none.
 
     A byte-level tokenizer never merges across the edge of a word. With such a one, each distinct
-    word is encoded once and put in ``remembered``, which is several times faster.
+    word is encoded once and remembered, which is several times faster. A word has one slot in a
+    table of fixed size, and replaces the one before it. Encoders share the table by ``memory``.
     """
 
-    def __init__(self, definition: str, remembered: dict[str, bytes]):
+    def __init__(self, definition: str, memory: dict):
         self._definition = definition
         self._by_word = _keeps_words_apart(json.loads(definition))
-        self._remembered = remembered
+        self._slots = memory.setdefault("slots", np.zeros(1 << _SLOT_BITS, _SLOT))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each of some non-null texts."""
@@ -81,22 +86,39 @@ class Encoder:
         )
         return np.array(encoding.ids, ID_TYPE)
 
-    def _look_up(self, vocabulary: pa.Array) -> pa.LargeBinaryArray:
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        sizes = pc.binary_length(vocabulary).to_numpy()
-        known = np.fromiter(map(self._remembered.get, words), object, len(words))
-        missing = np.flatnonzero(~known.astype(bool))
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            ids = self._ids_of(words[places].tolist())
-            ends = self._bytes_per_token[ids].cumsum().searchsorted(sizes[places].cumsum(), "right")
-            content, bounds = ids.tobytes(), [0, *(ends * ID_TYPE.itemsize).tolist()]
-            known[places] = np.fromiter((content[a:b] for a, b in pairwise(bounds)), object)
-        # Common words turn up early and are short, so those are the ones worth the memory.
-        room = _MOST_WORDS_REMEMBERED - len(self._remembered)
-        worthy = missing[sizes[missing] <= _LONGEST_REMEMBERED][:room]
-        self._remembered.update(zip(words[worthy], known[worthy]))
-        return pa.array(known, pa.large_binary())
+    def _look_up(self, words: pa.Array) -> pa.LargeBinaryArray:
+        """The ids of each of some distinct words, from its slot or else from the tokenizer."""
+        bounds, content = _buffers(words)
+        sizes = np.diff(bounds)
+        is_short = sizes < _KEY_BYTES
+        keys = _padded(content, sizes, _KEY_BYTES)
+        keys[:, -1] = sizes
+        keys = keys.view(np.uint64)
+        places = keys @ _SPREADERS >> np.uint64(64 - _SLOT_BITS)
+        slots = self._slots.take(places.astype(np.intp))
+        is_known = is_short & (slots["key"] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        known_counts = slots["count"][known]
+        known_ids = slots["ids"][known][np.arange(_MOST_IDS) < known_counts[:, None]]
+        new_ids, new_counts = self._encode_words(words.take(new).to_pylist(), sizes[new])
+        learnt = np.empty(len(new), _SLOT)
+        learnt["key"], learnt["count"] = keys[new], new_counts
+        learnt["ids"] = _padded(new_ids, new_counts, _MOST_IDS)
+        fits = is_short[new] & (new_counts <= _MOST_IDS)
+        self._slots[places[new[fits]]] = learnt[fits]
+
+        ends = np.cumsum(np.concatenate([[0], known_counts, new_counts])) * ID_TYPE.itemsize
+        found = _from_buffers(ends, np.concatenate([known_ids, new_ids]))
+        return found.take(np.argsort(np.concatenate([known, new]), kind="stable"))
+
+    def _encode_words(self, words: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the words, and how many belong to each."""
+        texts = [word.decode() for word in words]
+        firsts = range(0, len(texts) + 1, _WORDS_PER_CALL)
+        ids = np.concatenate([self._ids_of(texts[at : at + _WORDS_PER_CALL]) for at in firsts])
+        ends = self._bytes_per_token[ids].cumsum().searchsorted(sizes.cumsum(), "right")
+        return ids, np.diff(ends, prepend=0)
 
 
 def _keeps_words_apart(definition: dict) -> bool:
@@ -126,8 +148,20 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[2:-1] |= lone_newline
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int64)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
-    return words, np.searchsorted(cuts, bounds)
+    return _from_buffers(cuts, content), np.searchsorted(cuts, bounds)
+
+
+def _padded(values: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """Runs of the given sizes as rows that are filled with zeros. A longer run gives only zeros."""
+    fits = sizes <= width
+    rows = np.zeros((len(sizes), width), values.dtype)
+    rows[np.arange(width) < (sizes * fits)[:, None]] = values[np.repeat(fits, sizes)]
+    return rows
+
+
+def _from_buffers(bounds: np.ndarray, content: np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _buffers(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:

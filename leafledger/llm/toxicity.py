@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.defaults import SEED
-from leafledger.llm.batches import lists_by_row, run_starts, small_batches, text_slices
+from leafledger.llm.batches import (
+    lists_by_row,
+    map_wide_rows,
+    prefer_small_batches,
+    run_starts,
+    small_batches,
+    text_slices,
+)
 from leafledger.llm.descent import Adam
 from leafledger.llm.sentences import Sentences
 from leafledger.llm.texts import text_or_empty
@@ -78,7 +85,8 @@ class ToxicityModel:
         """
         examples = _draw_examples(documents, labels, most_per_label, seed)
         features = _screen_features(examples, most_features)
-        bags = examples.mapInArrow(
+        bags = map_wide_rows(
+            examples,
             partial(_to_bags, features=features),
             "doc_id long, toxic int, weight double, sentences long, "
             "hit_sentences array<int>, hit_features array<int>",
@@ -96,7 +104,7 @@ class ToxicityModel:
         Columns of the three new names are replaced and others kept. No rows give no rows.
         """
         score = F.col("score.score")
-        return documents.withColumn("score", self._assessment()).withColumns(
+        return documents.withColumn("score", self._assessment(documents)).withColumns(
             {
                 "score": score,
                 "predicted": (score >= THRESHOLD).cast("int"),
@@ -106,12 +114,13 @@ class ToxicityModel:
 
     def drop_toxic(self, documents: DataFrame) -> DataFrame:
         """The rows that ``score`` would not predict to be toxic, with all columns unchanged."""
-        return documents.where(self._assessment()["score"] < THRESHOLD)
+        return documents.where(self._assessment(documents)["score"] < THRESHOLD)
 
-    def _assessment(self) -> Column:
+    def _assessment(self, documents: DataFrame) -> Column:
         def assess(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._assess(texts[rows]) for rows in text_slices(texts)])
 
+        prefer_small_batches(documents.sparkSession)
         return F.arrow_udf(assess, _ASSESSMENT)(text_or_empty())
 
     def _assess(self, texts: pa.Array) -> pa.StructArray:
@@ -159,7 +168,7 @@ def _draw_examples(documents: DataFrame, labels: DataFrame, most: int, seed: int
 def _screen_features(examples: DataFrame, most: int) -> list[str]:
     """The features that are most surely commoner in toxic documents, by log-likelihood ratio."""
     counts = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
-    words = examples.mapInArrow(_count_words, "word string, toxic long, clean long")
+    words = map_wide_rows(examples, _count_words, "word string, toxic long, clean long")
     words = materialize(words.groupBy("word").agg(*counts))
     all_toxic, all_clean = words.agg(*counts).first()
     if not all_toxic:

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.llm.batches import small_batches
+from leafledger.llm.batches import map_wide_rows, small_batches
 from leafledger.llm.texts import text_or_empty
 from leafledger.llm.warc_format import record_bytes
 from leafledger.llm.warc_reader import file_system_of
@@ -65,7 +65,7 @@ def write_archives(
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_file, folder=files.absolute(folder), compress=compress, date=date)
     files.make_folder(folder)
-    records.mapInArrow(write, "file string").write.format("noop").mode("append").save()
+    map_wide_rows(records, write, "file string").write.format("noop").mode("append").save()
 
 
 def _write_file(

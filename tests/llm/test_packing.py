@@ -15,7 +15,7 @@ from leafledger.llm.tokenizing import ID_TYPE, Encoder, read_definition
 from tests.llm.corpus import documents, prose, table, with_clashes
 from tests.support import sorted_rows
 
-AWKWARD = [*"ab1 \n\t.,'é😀  \x1c\x00", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+AWKWARD = [*"ab1 \n\t.,'é😀  \x1c\x00", "  ", "'s", "'ll", "the", "qxz" * 5, "<|endoftext|>"]
 
 
 def plain_encoding(definition):

@@ -92,10 +92,14 @@ def _sweep(
 
     The second pass also sums up how much of each month both explain, which saves a third pass.
     """
-    seasonal = " + ".join(f"n_{month} * {effect!r}D" for month, effect in zip(MONTHS, months))
+    # Looked up and not written as literals, so that every sweep runs the same generated code.
+    counts = [F.col(f"n_{month}") for month in MONTHS]
+    seasonal = sum(n * pick(months, F.when(n > 0, at).otherwise(0)) for at, n in enumerate(counts))
+    pairs = pairs.withColumn("seasonal", seasonal)
+    pairs_with_workers = pairs_with_workers.withColumn("seasonal", seasonal)
 
     def effect_of(key: str, other: str) -> str:
-        rest = f"total - ({seasonal}) - n * zeroifnull({other})"
+        rest = f"total - seasonal - n * zeroifnull({other})"
         return f"if({key} IS NULL, 0, sum({rest}) / (sum(n) + {shrinkage}))"
 
     lots = pairs_with_workers.groupBy("id_lote").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.defaults import AS_OF, SEED
 from leafledger.models import buyers, harvest_effects, prices, task_effects, trends
-from leafledger.schema import DELIVERIES, HARVESTS, LOTS, SALES, TASKS
+from leafledger.schema import DELIVERIES, HARVESTS, LOTS, SALES, TASKS, TRIAL_HARVESTS
 from leafledger.sources import Folder, read_tables
 
 
@@ -52,3 +52,9 @@ def customer_churn_model(spark: SparkSession, folder: str, as_of: date = AS_OF)
 def task_effect_on_yield(spark: SparkSession, folder: str) -> DataFrame:
     """The change in yield that follows each kind of field task."""
     return task_effects.task_effect_on_yield(*read_tables(spark, folder, TASKS, HARVESTS, LOTS))
+
+
+def trial_task_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """The change in yield that follows each kind of field task, in the weighed field trial."""
+    tables = read_tables(spark, folder, TASKS, TRIAL_HARVESTS, LOTS)
+    return task_effects.task_effect_on_yield(*tables)

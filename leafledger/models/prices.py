@@ -9,11 +9,8 @@ from leafledger.functions.nulls import not_null
 from leafledger.operators.joins import join_totals
 from leafledger.operators.lineage import materialize
 
-# A log price further than this from its month's is taken for a slip, and counts only this far.
-_LARGEST_DEPARTURE = 0.4
-
 # Every customer starts with this many sales at the going price.
-_PRIOR_SALES = 2
+_PRIOR_SALES = 0.25
 
 
 def impute_sale_amounts(
@@ -64,15 +61,20 @@ def _going_price(taken: DataFrame) -> Column:
 
 
 def _premiums(indexed: DataFrame) -> DataFrame:
-    """How far above the going log price each customer pays.
+    """How far above the going log price each customer pays: a median, so that slips do not count.
 
-    A sale that shares its delivery counts for little, because its true kilos are not known.
+    The true kilos of a sale that shares its delivery are not known. Such sales are used only for a
+    customer who has no others, and are little evidence.
     """
     departure = F.col("log_price") - F.col("going_price")
-    clipped = F.greatest(F.least(departure, F.lit(_LARGEST_DEPARTURE)), F.lit(-_LARGEST_DEPARTURE))
-    weight = F.pow("sharers", -2)
+
+    def middle(values: Column) -> Column:
+        return (F.percentile_approx(values, 0.5) - F.percentile_approx(-values, 0.5)) / 2
+
+    usual = F.coalesce(middle(F.when(F.col("sharers") == 1, departure)), middle(departure))
+    evidence = F.sum(F.pow("sharers", -3))
     return (
         indexed.where(not_null("log_price"))
         .groupBy("id_cliente")
-        .agg((F.sum(weight * clipped) / (F.sum(weight) + _PRIOR_SALES)).alias("premium"))
+        .agg((usual * evidence / (evidence + _PRIOR_SALES)).alias("premium"))
     )

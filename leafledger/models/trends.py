@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from itertools import accumulate
 from statistics import median
 
 from pyspark.sql import DataFrame
@@ -17,8 +18,8 @@ from leafledger.operators.lineage import materialize
 # The number of harvests at which a place's own seasons count as much as those of all places.
 _HARVESTS_FOR_OWN_SEASONS = 5000
 
-# A yearly growth outside these bounds is taken for a gap in the records and not carried forward.
-_GROWTH_BOUNDS = (0.9, 1.1)
+# A month is carried forward from the last so many years of the records.
+_RECENT_YEARS = 5
 
 
 def monthly_harvest_forecast(
@@ -26,9 +27,9 @@ def monthly_harvest_forecast(
 ) -> DataFrame:
     """Forecast and actual kilos per place and month of ``year``, learned from the years before.
 
-    A forecast is the place's yearly level times a seasonal share. The level is a mean of its years,
-    each grown to ``year`` at the common rate and weighing ``memory`` times as much as the next.
-    The share is that of all places, moved toward the place's own as its records accumulate.
+    The harvest of all places is carried forward month by month at its typical growth. A place gets
+    its ``share`` of that, in which each year weighs ``memory`` times as much as the next, and its
+    seasons move from the common ones toward its own as its records accumulate.
     """
     monthly = materialize(
         harvests.where("fecha_cosecha IS NOT NULL AND kilos_cosechados > 0")
@@ -38,19 +39,25 @@ def monthly_harvest_forecast(
         .agg(F.count("*").alias("harvests"), F.sum("kilos_cosechados").alias("kilos"))
     )
     history = monthly.where(F.col("anio") < year)
-    growth, common_shares = _common_pattern(history)
-
     age = year - F.col("anio")
-    weighted = F.col("kilos") * F.pow(F.lit(memory * growth), age - 1) * growth
-    all_weights = (1 - F.pow(F.lit(memory), F.max(age))) / (1 - memory)
-    own_shares = (F.expr(f"sum(if(month = {month}, kilos, 0)) / sum(kilos)") for month in MONTHS)
+    totals = {row[:2]: row[2] for row in history.groupBy(age, "month").sum("kilos").collect()}
+    by_age, by_month = Counter(), Counter()
+    for (years_ago, month), kilos in totals.items():
+        by_age[years_ago] += kilos * memory**years_ago
+        by_month[month] += kilos
+    all_since = accumulate(by_age[years_ago] for years_ago in range(max(by_age, default=0) + 1))
+    common_seasons = (by_month[month] / max(by_month.total(), 1) for month in MONTHS)
+
+    weighted = F.sum(F.col("kilos") * F.pow(F.lit(memory), age))
+    own_seasons = (F.expr(f"sum(if(month = {month}, kilos, 0)) / sum(kilos)") for month in MONTHS)
     places = history.groupBy("place").agg(
-        (F.sum(weighted) / all_weights).alias("level"),
+        F.try_divide(weighted, pick(all_since, F.max(age))).alias("share"),
         (F.sum("harvests") / (F.sum("harvests") + _HARVESTS_FOR_OWN_SEASONS)).alias("trust"),
-        F.array(*own_shares).alias("own_shares"),
+        F.array(*own_seasons).alias("own_seasons"),
     )
     month, trust = F.col("month"), F.col("trust")
-    share = trust * F.get("own_shares", month - 1) + (1 - trust) * pick(common_shares, month - 1)
+    leaning = F.try_divide(F.get("own_seasons", month - 1), pick(common_seasons, month - 1))
+    forecast = pick(_outlook(totals), month - 1) * F.col("share") * (trust * leaning + 1 - trust)
     return (
         places.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .join(monthly.where(F.col("anio") == year), ["place", "month"], "left")
@@ -58,21 +65,26 @@ def monthly_harvest_forecast(
             "place",
             month_label(F.make_date(F.lit(year), month, F.lit(1))).alias("mes"),
             F.zeroifnull("kilos").alias("actual_kilos"),
-            (F.col("level") * share).alias("forecast_kilos"),
+            F.zeroifnull(forecast).alias("forecast_kilos"),
         )
     )
 
 
-def _common_pattern(history: DataFrame) -> tuple[float, list[float]]:
-    """The typical yearly growth and each month's share, from one total per calendar month."""
-    years, months = Counter(), Counter()
-    for year, month, kilos in history.groupBy("anio", "month").sum("kilos").collect():
-        years[year] += kilos
-        months[month] += kilos
-    steps = [kilos / years[year - 1] for year, kilos in years.items() if year - 1 in years]
-    lowest, highest = _GROWTH_BOUNDS
-    growth = min(max(median(steps or [1.0]), lowest), highest)
-    return growth, [months[month] / max(months.total(), 1) for month in MONTHS]
+def _outlook(totals: dict[tuple[int, int], int]) -> list[float]:
+    """The kilos of all places in each coming month, from their totals by years ago and month.
+
+    Growth is the median over months that are on record in two years running, so neither a gap nor
+    a part year passes for a trend. It counts from the last year on record.
+    """
+    steps = [kilos / totals[y + 1, m] for (y, m), kilos in totals.items() if (y + 1, m) in totals]
+    growth = median(steps or [1.0])
+    years = sorted({years_ago for years_ago, _ in totals})
+    outlook = []
+    for month in MONTHS:
+        recent = [y for y in years if (y, month) in totals and y < years[0] + _RECENT_YEARS]
+        grown = [totals[y, month] * growth ** (y - years[0] + 1) for y in recent]
+        outlook.append(median(grown or [0.0]))
+    return outlook
 
 
 def lot_yield_trend(harvests: DataFrame, lots: DataFrame, year: int) -> DataFrame:

@@ -108,7 +108,7 @@ class Queue:
 
 
 ACCOUNT = Field("usuario", TEXT, width=50)
-ROLE = Field("rol", TEXT, allowed=ROLES)
+ROLE = Field("rol", TEXT, width=50, allowed=ROLES)
 
 LOTS = Table(
     "lote",
@@ -208,6 +208,28 @@ RECORD_TABLES = (LOTS, WORKERS, CUSTOMERS, HARVESTS, DELIVERIES, SALES, TASKS)
 INPUT_TABLES = (*RECORD_TABLES, AUDIT_LOG)
 TABLES = (*INPUT_TABLES, YIELD_FACT)
 
+# The tables of one tier refer only to earlier tiers, and can be worked on side by side.
+TIERS = (
+    (LOTS, WORKERS, CUSTOMERS, AUDIT_LOG),
+    (HARVESTS, TASKS, YIELD_FACT),
+    (DELIVERIES,),
+    (SALES,),
+)
+
+# Pickings that were weighed for a field trial and are not among the harvests.
+TRIAL_HARVESTS = Table("cosecha_ensayo", (Field("id_ensayo", KEY), *HARVESTS.values))
+
+# Typed lines for any table: ``tabla`` names it, and the columns of all others are left null.
+LINE_HEADER = (
+    Field("id_fila", KEY),
+    Field("id_envio", KEY),
+    Field("recibido", MOMENT),
+    Field("tabla", TEXT),
+)
+TYPED_LINES = Table(
+    "insercion", (*LINE_HEADER, *{f.name: f for table in TABLES for f in table.fields}.values())
+)
+
 HARVEST_QUEUE = Queue("carga_cosecha", HARVESTS, HARVESTS.values)
 DELIVERY_QUEUE = Queue("carga_entrega", DELIVERIES, DELIVERIES.fields)
 SALE_QUEUE = Queue("carga_venta", SALES, (ACCOUNT, *SALES.values))

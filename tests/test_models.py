@@ -185,3 +185,39 @@ def test_a_planted_task_effect_is_found_despite_lot_and_season(spark):
     assert fed.yield_change == pytest.approx(0.2, abs=0.015)
     assert 0.15 < fed.change_low < fed.yield_change < fed.change_high < 0.25
     assert -0.04 < fenced.change_low < 0 < fenced.change_high < 0.04
+
+
+@pytest.mark.parametrize("growth", [1.4, 0.6])
+def test_steady_growth_or_decline_is_carried_forward_across_a_gap(spark, growth):
+    months = [(year, month) for year in range(2016, 2026) for month in range(1, 13)][7:]
+    harvests = [
+        (lot, None, date(year, month, 3), int((9000 + 90 * month) * growth ** (year - 2020)))
+        for lot in range(20)
+        for year, month in months
+        if (year, month > 4) != (2018, True)
+    ]
+    forecast = trends.monthly_harvest_forecast(
+        frame(spark, HARVESTS, *((key, *harvest) for key, harvest in enumerate(harvests))),
+        frame(spark, LOTS, *((lot, None, 1, f"place {lot}") for lot in range(20))),
+        2025,
+    )
+    actual, expected = zip(*rows_of(forecast, "actual_kilos", "forecast_kilos"))
+    assert expected == pytest.approx(actual, rel=0.03)
+
+
+def test_customers_at_half_and_twice_the_price_are_learned_despite_slips(spark):
+    sales = []
+    for key in range(1200):
+        customer, day = key % 30, 15 if key < 600 else 10
+        slip = 10 if day == 10 and key % 29 == 0 else 1
+        sales.append((key, key, customer, date(2024, 3, day), 500 * 2 ** (customer % 3) * slip))
+    deliveries = frame(spark, DELIVERIES, *((key, None, None, 100) for key in range(1200)))
+    estimates = prices.impute_sale_amounts(frame(spark, SALES, *sales), deliveries).collect()
+    assert len(estimates) == 600
+    assert max(abs(row.estimated_monto / float(row.monto) - 1) for row in estimates) < 0.02
+
+
+def test_the_field_trial_shows_tasks_that_help_and_tasks_that_harm(spark, medium_folder):
+    effects = jobs.trial_task_effects(spark, medium_folder).dropna().collect()
+    assert any(row.change_low > 0 for row in effects)
+    assert any(row.change_high < 0 for row in effects)

@@ -23,6 +23,6 @@ def side_by_side(
     return [future.result() for future in futures]
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], None]) -> None:
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """``side_by_side`` for steps that have nothing in common."""
-    side_by_side(spark, lambda step: step(), steps)
+    return side_by_side(spark, lambda step: step(), steps)

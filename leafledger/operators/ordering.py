@@ -25,10 +25,15 @@ def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
     """The rows in the given order, led by a column that counts on from ``after`` without gaps."""
-    ranges = _sorted_ranges(rows, order)
+    return number_as_delivered(rows.orderBy(*order), name, after)[0]
+
+
+def number_as_delivered(rows: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
+    """``number_rows`` for rows that come sorted already. Also gives how many they are."""
+    ranges = _frozen_ranges(rows)
     sizes = dict(ranges.groupBy("_range").count().collect())
     number = _before_range(sizes, "bigint") + F.col("_place") + after
-    return ranges.select(number.alias(name), *rows.columns)
+    return ranges.select(number.alias(name), *rows.columns), sum(sizes.values())
 
 
 def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -> DataFrame:
@@ -36,7 +41,7 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -
 
     A null amount counts as zero.
     """
-    ranges = _sorted_ranges(rows, order)
+    ranges = _frozen_ranges(rows.orderBy(*order))
     summed = F.sum(F.coalesce(amount, F.lit(0)))
     per_range = ranges.groupBy("_range").agg(F.count("*"), summed.alias("total"))
     kind = per_range.schema["total"].dataType.simpleString()
@@ -56,9 +61,8 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -
     )
 
 
-def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _frozen_ranges(ranges: DataFrame) -> DataFrame:
     place = F.monotonically_increasing_id() % _PLACES_PER_RANGE + 1
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     marked = ranges.withColumns({"_range": F.spark_partition_id(), "_place": place})
     return freeze_partitions(marked)
 

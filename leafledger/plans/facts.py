@@ -1,6 +1,8 @@
 """The yield fact table: for each lot with a sale, its sold kilos, revenue and kilos per hectare."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.functions.measures import kilos_per_hectare
@@ -12,6 +14,7 @@ from leafledger.sources import Database
 FACT_INPUTS = (SALES, DELIVERIES, HARVESTS, LOTS)
 
 _SAME_HARVEST = "id_cosecha = id_cosechas"
+_AFTER_ALL_DAYS = 2**31
 
 
 def lot_facts(
@@ -23,10 +26,17 @@ def lot_facts(
     thus counts once however often it was sold, and every join is one row to one. Customer, worker
     and date are those of the lot's earliest sale; undated sales come last.
     """
-    sale = F.struct(F.isnull("fecha_venta"), "fecha_venta", "id_ventas", "id_cliente")
-    rolled_up = F.sum("monto").alias("monto"), F.min("sale").alias("sale")
+
+    def of_earliest(*columns: str) -> list[Column]:
+        return [F.min_by(column, "turn").alias(column) for column in columns]
+
+    # Day and key in one number of fixed width, whose minimum Spark finds without sorting.
+    day = F.coalesce(F.unix_date("fecha_venta"), F.lit(_AFTER_ALL_DAYS))
+    turn = day * F.lit(Decimal(2**64)) + F.col("id_ventas")
+    rolled_up = [F.sum("monto").alias("monto"), F.min("turn").alias("turn")]
+    rolled_up += of_earliest("id_cliente", "fecha_venta")
     return (
-        sales.withColumn("sale", sale)
+        sales.withColumn("turn", turn)
         .groupBy("id_entrega")
         .agg(*rolled_up)
         .join(deliveries, "id_entrega")
@@ -35,16 +45,16 @@ def lot_facts(
         .join(harvests, "id_cosechas")
         .groupBy("id_lote")
         .agg(
-            F.min(F.struct("sale", "id_personal")).alias("earliest"),
+            *of_earliest("id_cliente", "id_personal", "fecha_venta"),
             F.sum("kilos_cosechados").alias("total_kilos_cosechados"),
             F.sum("monto").cast(TOTAL).alias("total_monto_venta"),
         )
         .join(lots, "id_lote")
         .select(
             "id_lote",
-            "earliest.sale.id_cliente",
-            "earliest.id_personal",
-            F.col("earliest.sale.fecha_venta").alias("fecha_proceso"),
+            "id_cliente",
+            "id_personal",
+            F.col("fecha_venta").alias("fecha_proceso"),
             "total_kilos_cosechados",
             "total_monto_venta",
             kilos_per_hectare("total_kilos_cosechados").alias("rendimiento_por_hectarea"),

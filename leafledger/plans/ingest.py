@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from leafledger.integrity.gates import check_lines, with_errors
 from leafledger.integrity.keys import duplicate_keys
+from leafledger.operators.concurrency import run_together
+from leafledger.operators.joins import union_all
 from leafledger.operators.lineage import materialize
 from leafledger.operators.ordering import number_rows
 from leafledger.plans.journal import finish_loads, journal_of, last_run, load_name, rejected_lines
@@ -22,23 +24,30 @@ def apply_queue(
     skipped, so the same queue can be applied again as it grows or after a stop. Foreign keys are
     looked up in ``parents``, by default the database itself. The journal records the load under
     the number ``run``, or under the next free one.
+
+    Stored records never change. So a bad line that arrives after others of its statement were
+    stored cannot undo them; ``half_applied_statements`` lists such cases.
     """
     finish_loads(database, queue.target)
     journal = journal_of(queue)
     decided = database.read(journal)
     lines = lines.select(*queue.schema.names)
-    fresh = lines.dropDuplicates(["id_fila"]).join(decided, "id_fila", "left_anti")
+    fresh = lines.distinct().join(decided, "id_fila", "left_anti")
 
     claims = taken_keys = None
     if queue.brings_keys:
         claims = lines.union(decided.select(*lines.columns))
         taken_keys = duplicate_keys(claims, database.read(queue.target), queue.target.key)
-    checked = materialize(check_lines(fresh, queue, parents or database, taken_keys))
+    checked, last_key = run_together(
+        database.spark,
+        lambda: materialize(check_lines(fresh, queue, parents or database, taken_keys)),
+        lambda: database.largest_key(queue.target, claims),
+    )
     if checked.isEmpty():
         return
 
     assessed = with_errors(checked, queue, rejected_lines(database, queue))
-    verdicts = _with_records(assessed, queue, database.largest_key(queue.target, claims))
+    verdicts = _with_records(assessed, queue, last_key)
     run = max(run, last_run(database, queue) + 1)
     database.append(journal, verdicts.withColumn("load_run", F.lit(run)), load_name(run))
     finish_loads(database, queue.target)
@@ -50,12 +59,10 @@ def _with_records(assessed: DataFrame, queue: Queue, last_key: int) -> DataFrame
     own_key = F.col(f"typed.{table.key}") if queue.brings_keys else F.lit(None)
     accepted = F.isnull("error")
     needs_key = accepted & own_key.isNull()
-    # The lines that need a key sort first, so they get the places from 1 on.
-    placed = number_rows(assessed, [needs_key.desc(), "id_fila"], "place")
+    numbered = number_rows(assessed.where(needs_key), ["id_fila"], "place")
+    placed = union_all([numbered, assessed.where(~needs_key)])
     record = F.struct(
         F.coalesce(own_key, F.col("place") + last_key).alias(table.key),
         *(f"typed.{field.name}" for field in table.values),
     )
-    return placed.withColumns(
-        {"record": F.when(accepted, record), "place": F.when(needs_key, F.col("place"))}
-    )
+    return placed.withColumn("record", F.when(accepted, record))

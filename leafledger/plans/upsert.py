@@ -28,7 +28,7 @@ def upsert_deliveries(
     ``updated`` or ``kept``.
     """
     finish_loads(database, DELIVERIES)
-    lines = lines.dropDuplicates(["id_fila"])
+    lines = lines.distinct()
     checked = materialize(check_lines(lines, DELIVERY_QUEUE, parents or database))
     usable = F.expr("id_entrega IS NOT NULL AND NOT faulty")
     _set_aside(database, checked.where(~usable))

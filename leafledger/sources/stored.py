@@ -23,6 +23,15 @@ def is_rewrite(load: str) -> bool:
     return load.startswith(_REWRITE)
 
 
+def read_folders(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+    """The rows of some Parquet folders, which may be none."""
+    if not folders:
+        # Rows that Spark knows to be absent let it drop every join and union with them.
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return spark.range(1).select(*nulls).limit(0)
+    return spark.read.schema(schema).parquet(*folders)
+
+
 class StoredTable:
     """A folder ``<path>/<version>/<load>/`` of plain Parquet files, for one writer at a time.
 
@@ -50,13 +59,15 @@ class StoredTable:
 
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now: all of them, or those of the named loads."""
-        folder = self._folder(self._version())
-        paths = [f"{folder}/{load}" for load in (self.loads() if loads is None else loads)]
-        if not paths:
-            # Rows that Spark knows to be absent let it drop every join and union with them.
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        folders = self.folders(self.loads() if loads is None else loads)
+        return read_folders(self.spark, self.schema, folders)
+
+    def folders(self, loads: Iterable[str]) -> list[str]:
+        current = self._folder(self._version())
+        return [f"{current}/{load}" for load in loads]
+
+    def holds(self, load: str) -> bool:
+        return self._files.exists(*self.folders([load]))
 
     def append(self, rows: DataFrame, load: str, check: Check | None = None) -> None:
         """Add the rows, unless a load of this name is there already or ``check`` raises on them."""
@@ -79,6 +90,19 @@ class StoredTable:
             self._files.make_folder(f"{aside}/{load}")
         self._files.rename(aside, self._folder(version))
 
+    def adopt(self, written: str, load: str) -> str:
+        """Take a finished folder as a load, unless that is there already; gives where it lies."""
+        target = f"{self.current_folder()}/{load}"
+        if not self._files.exists(target):
+            self._files.rename(written, target)
+        return target
+
+    def shelve_old_versions(self) -> None:
+        """Keep the listing short, for a table whose only reader is its writer."""
+        self._files.make_folder(f"{self.path}/_replaced")
+        for name in self._files.names(self.path)[:-1]:
+            self._files.rename(f"{self.path}/{name}", f"{self.path}/_replaced/{name}")
+
     def _version(self) -> int:
         return max((int(name[1:]) for name in self._files.names(self.path)), default=0)
 

@@ -1,24 +1,71 @@
 """Dropping the copies of queued lines, however late they arrive.
 
 A streaming ``dropDuplicates`` would hold every line number in its state for ever, and shuffle all
-copies of a line to one task. The stored output already shows which lines were seen, so a batch is
-compared with that instead.
+copies of a line to one task. Here the lines seen so far lie in Parquet, in one small table per
+range, and a batch opens only the ranges that its own lines fall in. Its cost therefore does not
+grow with the number of batches before it.
 """
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from leafledger.operators.concurrency import side_by_side
+from leafledger.sources.filesystem import FileSystem
+from leafledger.sources.stored import StoredTable, read_folders
+
+# Line numbers go to the ranges in runs, in turn. So even scattered ones open a bounded number.
+_LINES_PER_RUN = 1 << 22
+_RANGES = 1024
+
+
+def by_line_number() -> Column:
+    return F.pmod(F.floor(F.col("id_fila") / _LINES_PER_RUN), F.lit(_RANGES))
+
+
+class LineHistory:
+    """The lines that a stream has seen. ``range_of`` is a whole number that copies share."""
+
+    compact_after = 8
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, range_of: Column):
+        self._spark, self._path, self._schema, self._range_of = spark, path, schema, range_of
+        self._files = FileSystem(spark, path)
+
+    def admit(self, batch: DataFrame, load: str) -> DataFrame:
+        """Store and return one copy of each line that no earlier batch had.
+
+        A batch that is replayed gets the same lines again, however far it came before.
+        """
+        ranges = self.ranges_of(batch)
+        side_by_side(self._spark, lambda number: self._compact(number, load), ranges)
+        unseen = batch.distinct().join(self.before(load, ranges), "id_fila", "left_anti")
+        aside = f"{self._path}/_writing/{uuid.uuid4().hex}"
+        unseen.withColumn("range", self._range_of).write.parquet(aside, partitionBy="range")
+        folders = [
+            self._table(name.removeprefix("range=")).adopt(f"{aside}/{name}", load)
+            for name in self._files.names(aside)
+        ]
+        return read_folders(batch.sparkSession, self._schema, folders)
+
+    def before(self, load: str, ranges: Iterable[int]) -> DataFrame:
+        """The lines of some ranges that came before the batch of this name."""
+        tables = map(self._table, ranges)
+        folders = [folder for t in tables for folder in t.folders(set(t.loads()) - {load})]
+        return read_folders(self._spark, self._schema, folders)
 
-from leafledger.operators.joins import union_all
-from leafledger.sources.stored import StoredTable
+    def ranges_of(self, lines: DataFrame) -> list[int]:
+        return [row[0] for row in lines.select(self._range_of).distinct().collect()]
 
+    def _table(self, number: int | str) -> StoredTable:
+        return StoredTable(self._spark, f"{self._path}/range{number}", self._schema)
 
-def unseen_lines(batch: DataFrame, *outputs: StoredTable) -> DataFrame:
-    """One copy of each line of the batch whose ``id_fila`` is in none of the outputs."""
-    lines = batch.dropDuplicates(["id_fila"])
-    seen = [output.read().select("id_fila") for output in outputs if output.loads()]
-    if not seen:
-        return lines
-    # Lines arrive roughly in order, so Parquet's statistics rule out most of the history.
-    lowest, highest = batch.agg(F.min("id_fila"), F.max("id_fila")).first()
-    nearby = union_all(seen).where(F.col("id_fila").between(lowest, highest))
-    return lines.join(nearby, "id_fila", "left_anti")
+    def _compact(self, number: int, load: str) -> None:
+        table = self._table(number)
+        loads = table.loads()
+        if len(loads) > self.compact_after and load not in loads:
+            table.replace(table.read().hint("rebalance"))
+            table.shelve_old_versions()

@@ -12,7 +12,6 @@ from leafledger.reports.standard import monthly_totals
 from leafledger.schema import HARVEST_QUEUE
 from leafledger.sources import Source
 from leafledger.sources.stored import StoredTable
-from leafledger.streaming.copies import unseen_lines
 from leafledger.streaming.runner import Stream, batch_name
 from leafledger.streaming.upserts import UpsertingStream, sums
 
@@ -58,14 +57,19 @@ class HarvestGate(Stream):
         return self._stored("quarantine", f"{_STAGED_COLUMNS}, {_RAW_COLUMNS}")
 
     def start(self, lines: DataFrame, parents: Source) -> StreamingQuery:
+        seen = self._history("lines", lines)
+
         def store(batch: DataFrame, batch_id: int) -> None:
-            new = unseen_lines(batch, self.staging, self.quarantine)
+            load = batch_name(batch_id)
+            new = seen.admit(batch, load)
+            if self.quarantine.holds(load):
+                new = new.join(self.quarantine.read([load]), "id_fila", "left_anti")
             good = F.col("verdict") == ACCEPTED
             # Quarantine comes first. Parents are only ever added, so after a stop in between, the
             # lines that are left are still good.
             with cached(harvest_verdicts(new, parents)) as assessed:
-                self.quarantine.append(assessed.where(~good), batch_name(batch_id))
-                self.staging.append(assessed.where(good), batch_name(batch_id))
+                self.quarantine.append(assessed.where(~good), load)
+                self.staging.append(assessed.where(good), load)
 
         return self._for_each_batch(lines, store)
 

@@ -13,11 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from leafledger.functions.dates import time_slot
 from leafledger.sources.stored import StoredTable
-from leafledger.streaming.copies import unseen_lines
 from leafledger.streaming.runner import Stream, batch_name
 
 _LINE = ["id_entrega", "id_fila", "recibido"]
-_LINE_COLUMNS = "id_entrega bigint, id_fila bigint, recibido timestamp_ntz, day date"
 
 
 def pair_lines(sales: DataFrame, deliveries: DataFrame, tolerance: timedelta) -> DataFrame:
@@ -53,33 +51,24 @@ class SaleDeliveryMatch(Stream):
     def start(
         self, sales: DataFrame, deliveries: DataFrame, tolerance: timedelta = timedelta(days=30)
     ) -> StreamingQuery:
-        sale_lines = self._stored("sale_lines", _LINE_COLUMNS)
-        delivery_lines = self._stored("delivery_lines", _LINE_COLUMNS)
+        # Periods are longer than the tolerance, so partners lie in the same or an adjacent one.
+        period = F.floor(F.unix_date(F.col("recibido").cast("date")) / (tolerance.days + 1))
+        sales, deliveries = sales.select(*_LINE), deliveries.select(*_LINE)
+        sale_lines = self._history("sale_lines", sales, period)
+        delivery_lines = self._history("delivery_lines", deliveries, period)
 
         def store(batch: DataFrame, batch_id: int) -> None:
             load = batch_name(batch_id)
-            sale_lines.append(unseen_lines(batch.where("is_sale"), sale_lines), load)
-            delivery_lines.append(unseen_lines(batch.where("NOT is_sale"), delivery_lines), load)
-            new_sales, new_deliveries = sale_lines.read([load]), delivery_lines.read([load])
-            partners = _near(delivery_lines.read(), new_sales, tolerance)
-            pairs = pair_lines(new_sales, partners, tolerance)
-            if earlier := set(sale_lines.loads()) - {load}:
-                waiting = _near(sale_lines.read(earlier), new_deliveries, tolerance)
-                pairs = pairs.union(pair_lines(waiting, new_deliveries, tolerance))
-            self._pairs.append(pairs, load)
+            new_sales = sale_lines.admit(batch.where("is_sale").select(*_LINE), load)
+            new_deliveries = delivery_lines.admit(batch.where("NOT is_sale").select(*_LINE), load)
+            near = {own + step for own in sale_lines.ranges_of(batch) for step in (-1, 0, 1)}
+            partners = new_deliveries.union(delivery_lines.before(load, near))
+            waiting = pair_lines(sale_lines.before(load, near), new_deliveries, tolerance)
+            self._pairs.append(pair_lines(new_sales, partners, tolerance).union(waiting), load)
 
-        def tagged(lines: DataFrame, is_sale: bool) -> DataFrame:
-            return lines.selectExpr(*_LINE, "date(recibido) AS day", f"{is_sale} AS is_sale")
-
-        return self._for_each_batch(tagged(sales, True).union(tagged(deliveries, False)), store)
+        tagged = sales.withColumn("is_sale", F.lit(True))
+        tagged = tagged.union(deliveries.withColumn("is_sale", F.lit(False)))
+        return self._for_each_batch(tagged, store)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
-
-
-def _near(stored: DataFrame, new: DataFrame, tolerance: timedelta) -> DataFrame:
-    """The stored lines around the days of the new ones, by constants that Parquet can skip by."""
-    day, margin = F.unix_date("day"), tolerance.days + 1
-    bounds = new.agg(F.min(day) - margin, F.max(day) + margin).first()
-    first, last = (F.date_from_unix_date(F.lit(bound).cast("int")) for bound in bounds)
-    return stored.where(F.col("day").between(first, last))

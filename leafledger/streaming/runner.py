@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from leafledger.operators.lineage import scratch_folder
 from leafledger.session import settings
 from leafledger.sources.stored import StoredTable
+from leafledger.streaming.copies import LineHistory, by_line_number
 
 Store = Callable[[DataFrame, int], None]
 
@@ -40,6 +41,10 @@ class Stream:
     def _stored(self, name: str, columns: str) -> StoredTable:
         return StoredTable(self.spark, self.path(name), StructType.fromDDL(columns))
 
+    def _history(self, name: str, lines: DataFrame, range_of: Column | None = None) -> LineHistory:
+        range_of = by_line_number() if range_of is None else range_of
+        return LineHistory(self.spark, self.path(name), lines.schema.toNullable(), range_of)
+
     def _kept_from_first_start(self, name: str, rows: DataFrame) -> DataFrame:
         """Static rows as they were when the stream first started, so that restarts agree."""
         kept = StoredTable(self.spark, self.path(name), rows.schema)

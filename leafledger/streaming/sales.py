@@ -9,7 +9,6 @@ from leafledger.integrity.audit_log import audit_entry
 from leafledger.reports.standard import customer_totals, mean_sale
 from leafledger.schema import AMOUNT, AUDIT_LOG
 from leafledger.sources.stored import StoredTable
-from leafledger.streaming.copies import unseen_lines
 from leafledger.streaming.runner import Stream, batch_name
 from leafledger.streaming.upserts import UpsertingStream, sums
 
@@ -34,12 +33,10 @@ class CustomerSummary(UpsertingStream):
 
     def start(self, lines: DataFrame, sales: DataFrame, customers: DataFrame) -> StreamingQuery:
         known = customers.select("id_cliente")
-        counted = self._stored("lines", "id_fila bigint, id_cliente bigint, monto decimal(10,2)")
 
         def store(batch: DataFrame, batch_id: int) -> None:
-            load = batch_name(batch_id)
-            counted.append(unseen_lines(batch, counted), load)
-            added = customer_totals(counted.read([load])).join(known, "id_cliente")
+            new = self._history("lines", batch).admit(batch, batch_name(batch_id))
+            added = customer_totals(new).join(known, "id_cliente")
             merges = sums("new_sales", "total_compras", "total_invertido")
             added = added.withColumn("new_sales", F.col("total_compras"))
             self._upsert(self._added_to_stored(added, *merges), batch_id)
@@ -67,8 +64,9 @@ class VipAlerts(Stream):
         (threshold,) = self._kept_from_first_start("threshold", mean_sale(sales)).first()
 
         def store(large: DataFrame, batch_id: int) -> None:
-            named = unseen_lines(large, self._alerts).join(customers, "id_cliente", "left")
-            self._alerts.append(named, batch_name(batch_id))
+            load = batch_name(batch_id)
+            new = self._history("lines", large).admit(large, load)
+            self._alerts.append(new.join(customers, "id_cliente", "left"), load)
 
         priced = lines.select(
             "id_fila",

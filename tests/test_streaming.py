@@ -11,6 +11,7 @@ from leafledger.plain_sql import plain_sql
 from leafledger.schema import AUDIT_LOG, DELIVERY_QUEUE, HARVEST_QUEUE, HARVESTS, SALE_QUEUE, SALES
 from leafledger.sources import Folder
 from leafledger.streaming import jobs
+from leafledger.streaming.copies import LineHistory, by_line_number
 from leafledger.streaming.harvests import HarvestGate, MonthlyHarvest
 from leafledger.streaming.matching import pair_lines
 from leafledger.streaming.upserts import UpsertingStream
@@ -46,6 +47,7 @@ def forget_commit(location, batch_id):
 @pytest.mark.parametrize("job", STREAMED_INPUTS, ids=lambda job: job.__name__)
 def test_shuffled_arrivals_with_a_lost_and_a_replayed_batch(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(UpsertingStream, "compact_after", 2)
+    monkeypatch.setattr(LineHistory, "compact_after", 1)
     farm, location = odd_farm(seed=2), tmp_path / "stream"
     arriving = {table: farm.pop(table) for table in STREAMED_INPUTS[job]}
     folder = write_folder(tmp_path / "input", farm)
@@ -63,6 +65,20 @@ def test_shuffled_arrivals_with_a_lost_and_a_replayed_batch(spark, tmp_path, mon
     assert_matches_sql(job(spark, folder, location), plain_sql(job), folder)
 
 
+def test_a_batch_opens_few_files_of_a_long_history_and_knows_the_oldest_line(spark, tmp_path):
+    def lines(*numbers):
+        return spark.range(1).selectExpr(f"explode(array{(*numbers, 0)}::array<long>) AS id_fila")
+
+    history = LineHistory(spark, str(tmp_path), lines(1).schema.toNullable(), by_line_number())
+    history.compact_after = 3
+    history.admit(lines(10**7), "first")
+    for number in range(1, 12):
+        assert rows_of(history.admit(lines(number, number), f"batch-{number}")) == [(number,)]
+    opened = history.before("next", history.ranges_of(lines(12)))
+    assert sorted_rows(opened) == [(number,) for number in range(12)]
+    assert len(opened.inputFiles()) <= 4
+
+
 def test_each_sale_is_audited_once_across_restarts(spark, tmp_path):
     sales, location = odd_farm(seed=2)[SALES], tmp_path / "stream"
     folder = write_folder(tmp_path / "input", {SALES: sales[::2]})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leafledger.functions.dates import in_peak
 from leafledger.integrity.gates import require_valid
 from leafledger.operators.concurrency import side_by_side
-from leafledger.operators.ordering import number_rows
+from leafledger.operators.ordering import number_as_delivered, number_rows
 from leafledger.operators.skew import spread_for
 from leafledger.plans.journal import finish_loads
 from leafledger.schema import HARVESTS, KILOS, LOTS, WORKERS
@@ -20,7 +20,8 @@ PEAK_KILOS = range(6000, 8000)
 OFF_PEAK_KILOS = range(2500, 4000)
 PICKER_ROLE = "Cosechero"
 
-BACKFILL_LOAD = "seasonal-backfill"
+_BACKFILL_LOAD = "seasonal-backfill-"
+_CELL = ["fecha_cosecha", "id_lote"]
 
 
 def seasonal_harvests(
@@ -71,21 +72,38 @@ def seasonal_harvests(
 def backfill_harvests(
     database: Database, as_of: date, seed: int, parents: Source | None = None
 ) -> DataFrame:
-    """Check and append the placeholder history, once per database, and return its rows."""
+    """Check and append the lots and months that the placeholder history lacks, and return it.
+
+    A later day or a new lot adds just what is missing, and an equal call adds nothing. Another
+    seed is refused, because the rows that were drawn with the first cannot change.
+    """
     parents = parents or database
 
     def check(history: DataFrame) -> None:
         require_valid(history.drop(HARVESTS.key), HARVESTS, parents, as_of)
 
+    def load_name(number: int) -> str:
+        return f"{_BACKFILL_LOAD}{number:06d}-seed{seed}"
+
     finish_loads(database, HARVESTS)
-    if BACKFILL_LOAD not in database.loads(HARVESTS):
-        lots, workers = parents.read(LOTS), parents.read(WORKERS)
-        last_key = database.largest_key(HARVESTS)
-        history = seasonal_harvests(lots, workers, as_of, seed, after_key=last_key)
-        database.append(HARVESTS, history, BACKFILL_LOAD, check)
-    return database.read(HARVESTS, [BACKFILL_LOAD])
+    loads = backfill_loads(database)
+    if loads and loads[0] != load_name(0):
+        raise ValueError(f"The history in {loads[0]} was drawn with another seed than {seed}")
+    lots, workers = parents.read(LOTS), parents.read(WORKERS)
+    last_key = database.largest_key(HARVESTS)
+    missing = seasonal_harvests(lots, workers, as_of, seed, after_key=last_key)
+    if loads:
+        cells = missing.drop(HARVESTS.key).join(database.read(HARVESTS, loads), _CELL, "left_anti")
+        missing = number_rows(cells, _CELL, HARVESTS.key, after=last_key)
+    if not (loads and missing.isEmpty()):
+        database.append(HARVESTS, missing, load_name(len(loads)), check)
+    return database.read(HARVESTS, backfill_loads(database)).where(F.col("fecha_cosecha") <= as_of)
+
+
+def backfill_loads(database: Database) -> list[str]:
+    """The loads of the harvest table that hold placeholders, the oldest first."""
+    return [load for load in database.loads(HARVESTS) if load.startswith(_BACKFILL_LOAD)]
 
 
 def _ranked(keys: DataFrame) -> tuple[DataFrame, int]:
-    ranked = number_rows(keys, keys.columns, "rank")
-    return ranked, ranked.count()
+    return number_as_delivered(keys.orderBy(*keys.columns), "rank")

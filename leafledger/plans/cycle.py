@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from leafledger.operators.concurrency import run_together, side_by_side
+from leafledger.operators.concurrency import side_by_side
 from leafledger.operators.joins import union_all
-from leafledger.plans.backfill import BACKFILL_LOAD, backfill_harvests
+from leafledger.plans.backfill import backfill_harvests, backfill_loads
 from leafledger.plans.facts import FACT_INPUTS, yield_fact
 from leafledger.plans.ingest import apply_queue
 from leafledger.plans.loading import INITIAL_LOAD, load_database
@@ -33,7 +33,8 @@ def run_all(database: Database, source: Folder, as_of: date, seed: int) -> None:
     """Bring the database, its views and its reports up to date with the input folder.
 
     Every step skips what the database already holds. A run that was stopped can therefore simply
-    be started again, and a later run applies only the lines that were queued since.
+    be started again, and a later run applies only the lines that were queued since. Input tables
+    whose files have changed since they were loaded are refused.
     """
     spark = database.spark
     side_by_side(spark, source.verify, QUEUES)
@@ -43,12 +44,10 @@ def run_all(database: Database, source: Folder, as_of: date, seed: int) -> None:
         for queue in queues:
             apply_queue(database, queue, source.read(queue))
 
-    def backfill_and_publish() -> None:
-        backfill_harvests(database, as_of, seed)
-        publish_reports(database, f"{database.location}/reports", as_of)
-
     side_by_side(spark, apply_chain, _QUEUE_CHAINS)
-    run_together(spark, lambda: _rebuild_stale_fact(database), backfill_and_publish)
+    _rebuild_stale_fact(database)
+    backfill_harvests(database, as_of, seed)
+    publish_reports(database, f"{database.location}/reports", as_of)
     create_views(spark, database.namespace)
     create_functions(spark, database.namespace, as_of)
 
@@ -71,9 +70,13 @@ def run_summary(database: Database) -> DataFrame:
 
 
 def _rebuild_stale_fact(database: Database) -> None:
-    """Rebuild the fact table from the real records, without placeholders, if any are new to it."""
-    real = {table: set(database.loads(table)) - {BACKFILL_LOAD} for table in FACT_INPUTS}
+    """Rebuild the fact table from all that is stored, if any real records are new to it.
+
+    New records may name earlier placeholders. New placeholders alone call for no rebuild, so a run
+    that is started again after its backfill ends with the same facts.
+    """
+    placeholders = set(backfill_loads(database))
+    real = {table: set(database.loads(table)) - placeholders for table in FACT_INPUTS}
     inputs = {f"{table.name}-{load}" for table, loads in real.items() for load in loads}
     if not inputs <= set(database.loads(YIELD_FACT)):
-        facts = yield_fact(*(database.read(table, loads) for table, loads in real.items()))
-        database.replace(YIELD_FACT, facts, absorbed=inputs)
+        database.replace(YIELD_FACT, yield_fact(*map(database.read, FACT_INPUTS)), absorbed=inputs)

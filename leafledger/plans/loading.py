@@ -30,7 +30,7 @@ def load_tables(database: Database, source: Folder, *tables: Table) -> None:
     def copy(table: Table) -> None:
         database.append(table, source.read(table), INITIAL_LOAD)
 
-    _check_loadable(database, source, tables, INITIAL_LOAD)
+    check_loadable(database, source, tables, INITIAL_LOAD)
     side_by_side(database.spark, copy, tables)
 
 
@@ -66,7 +66,7 @@ def load_renumbered(database: Database, source: Folder) -> None:
 
     Foreign keys are rewritten to match, and those that had no parent become null.
     """
-    _check_loadable(database, source, RECORD_TABLES, RENUMBERED_LOAD)
+    check_loadable(database, source, RECORD_TABLES, RENUMBERED_LOAD)
 
     def number(table: Table) -> DataFrame:
         rows = source.read(table).withColumnRenamed(table.key, "old_key")
@@ -107,15 +107,27 @@ def keys_in_date_order(harvests: DataFrame) -> DataFrame:
     return numbered.select("id_cosechas", "new_key")
 
 
-def _check_loadable(
+def check_loadable(
     database: Database, source: Folder, tables: tuple[Table, ...], load: str
 ) -> None:
-    """Keys are not checked in a first load, so it may only go into empty tables."""
+    """Keys are not checked in a first load, so it may only go into empty tables.
+
+    For the same reason, files that reach the input later are refused. Each table has an empty
+    folder that is named after the files it was loaded from.
+    """
 
     def check(table: Table) -> None:
         source.verify(table)
         loads = database.loads(table)
         if loads and load not in loads:
             raise ValueError(f"{table.name} in {database.location} already holds other records")
+        receipt = f"{database.location}/_loaded/{table.name}/{source.fingerprint(table)}"
+        if not loads:
+            database.files.make_folder(receipt)
+        elif not database.files.exists(receipt):
+            raise ValueError(
+                f"The files of {source.path_of(table)} have changed since they were loaded. "
+                "Send new records as inserts, or load into a new location."
+            )
 
     side_by_side(database.spark, check, tables)

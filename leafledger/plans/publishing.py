@@ -1,5 +1,6 @@
 """Storing reports for their readers, and keeping the monthly one current as harvests are loaded."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,11 @@ from pyspark.sql.types import LongType
 
 from leafledger.operators.concurrency import side_by_side
 from leafledger.operators.joins import union_all
+from leafledger.operators.lineage import materialize
 from leafledger.reports import standard
 from leafledger.schema import HARVESTS, LOTS, SALES, TEXT, WORKERS, Field, Table
 from leafledger.sources import Database, Source
 from leafledger.sources.filesystem import FileSystem
-from leafledger.sources.stored import StoredTable
 
 # The published reports, and the column that the control total of each adds up.
 REPORT_MEASURES = {
@@ -36,8 +37,9 @@ MONTHLY_REPORT = Table(
 
 
 def publish_reports(source: Source, location: str, as_of: date) -> DataFrame:
-    """Write a new version of each standard report to ``<location>/<report>``.
+    """Replace each standard report in ``<location>/<report>``, a plain folder of Parquet files.
 
+    Earlier editions move to ``<location>/_replaced``, and a run that stopped is simply repeated.
     The files of a sorted report hold its rows in order when taken by name. Returns the row count
     and total of each report as read back, to be checked against the books.
     """
@@ -53,26 +55,39 @@ def publish_reports(source: Source, location: str, as_of: date) -> DataFrame:
 
     def publish(name: str) -> DataFrame:
         report = builders[name]()
-        stored = StoredTable(source.spark, f"{location}/{name}", report.schema)
-        stored.replace(report)
+        _replace_report(report, location, name)
+        written = source.spark.read.schema(report.schema).parquet(f"{location}/{name}")
         measure = REPORT_MEASURES[name]
         total = F.sum(measure) if measure else F.lit(None)
-        return stored.read().select(
+        return written.select(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
             total.cast("decimal(30,2)").alias("total"),
         )
 
-    return union_all(side_by_side(source.spark, publish, builders))
+    return materialize(union_all(side_by_side(source.spark, publish, builders)))
 
 
 def published_report(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """The newest version of a report that ``publish_reports`` wrote."""
-    path = f"{location}/{name}"
-    versions = FileSystem(spark, path).names(path)
-    if not versions:
-        raise FileNotFoundError(f"No report has been published at {path}")
-    return spark.read.parquet(f"{path}/{versions[-1]}", recursiveFileLookup=True)
+    """The current edition of a report, or the last one if its replacement was cut short."""
+    files, replaced = FileSystem(spark, location), f"{location}/_replaced/{name}"
+    if files.exists(f"{location}/{name}"):
+        return spark.read.parquet(f"{location}/{name}")
+    if editions := files.names(replaced):
+        return spark.read.parquet(f"{replaced}/{editions[-1]}")
+    raise FileNotFoundError(f"No report {name} has been published at {location}")
+
+
+def _replace_report(report: DataFrame, location: str, name: str) -> None:
+    """Write aside and swap the folders, so that no reader meets a mix of two editions."""
+    files, replaced = FileSystem(report.sparkSession, location), f"{location}/_replaced/{name}"
+    aside, current = f"{location}/_writing/{uuid.uuid4().hex}", f"{location}/{name}"
+    report.write.parquet(aside)
+    if files.exists(current):
+        files.make_folder(replaced)
+        last = max(map(int, files.names(replaced)), default=0)
+        files.rename(current, f"{replaced}/{last + 1:06d}")
+    files.rename(aside, current)
 
 
 def update_monthly_report(database: Database) -> DataFrame:

@@ -1,5 +1,7 @@
 """An input folder with one Parquet file or directory per table, named ``<table>.parquet``."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.schema import Queue, Table
@@ -33,6 +35,13 @@ class Folder:
         limits = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
         return self.spark.readStream.schema(table.schema).options(**limits).parquet(path)
 
+    def fingerprint(self, table: Table) -> str:
+        """A digest of the names and the total size of the table's files, wherever the folder is."""
+        path = self.path_of(table)
+        names = sorted(file.rpartition("/")[2] for file in self.read(table).inputFiles())
+        described = repr((names, FileSystem(self.spark, path).size(path)))
+        return hashlib.sha256(described.encode()).hexdigest()
+
     def verify(self, table: Table | Queue) -> None:
         """Refuse files that differ from the declaration; a missing column would read as null."""
         found = self.spark.read.parquet(self.path_of(table), mergeSchema=True).schema

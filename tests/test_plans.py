@@ -9,7 +9,7 @@ import pytest
 from leafledger.defaults import AS_OF
 from leafledger.plain_sql import plain_sql
 from leafledger.plans import facts, jobs, loading
-from leafledger.plans.backfill import BACKFILL_LOAD, seasonal_harvests
+from leafledger.plans.backfill import backfill_loads, seasonal_harvests
 from leafledger.plans.migration import FORMER_NAMES, QUARANTINED_WORKERS, former_table, migrate
 from leafledger.plans.publishing import REPORT_MEASURES, published_report, update_monthly_report
 from leafledger.schema import (
@@ -147,16 +147,46 @@ def test_the_backfill_is_appended_once_after_the_stored_harvests(spark, database
         assert database.read(HARVESTS).count() == 245
 
 
+def test_a_later_day_and_a_new_lot_add_exactly_the_missing_cells(spark, database, tmp_path):
+    folder = write_folder(tmp_path / "input", {LOTS: [(2,)]})
+
+    def backfill(month, seed=42):
+        day = date(2016, month, 9)
+        history = jobs.seasonal_backfill(spark, folder, database.location, day, seed)
+        return [(key, lot, day.month) for key, lot, _, day, _ in sorted_rows(history)]
+
+    first = [(1, 2, 1), (2, 2, 2)]
+    assert backfill(2) == first
+    add_file(folder, LOTS, [(1,)])
+    for _ in range(2):
+        assert backfill(3) == [*first, (3, 1, 1), (4, 1, 2), (5, 1, 3), (6, 2, 3)]
+    assert len(backfill_loads(database)) == 2
+    with pytest.raises(ValueError, match="another seed"):
+        backfill(4, seed=7)
+
+
+def test_input_files_that_come_after_the_load_are_refused(spark, database, tmp_path):
+    source = Folder(spark, write_folder(tmp_path / "input", {LOTS: [(1,)]}))
+    loading.load_tables(database, source, LOTS)
+    add_file(source.path, LOTS, [(2,)])
+    with pytest.raises(ValueError, match="lote.parquet have changed"):
+        jobs.full_run(spark, source.path, database.location)
+
+
 def test_published_files_are_in_order_and_a_second_run_replaces_them(spark, small_folder, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         first = sorted_rows(jobs.publish_reports(spark, small_folder, str(tmp_path)))
+        with stop_before_commit(f"{tmp_path.name}/yearly_harvest"):
+            jobs.publish_reports(spark, small_folder, str(tmp_path))
+        assert published_report(spark, str(tmp_path), "yearly_harvest").count() == first[-1][1]
         assert sorted_rows(jobs.publish_reports(spark, small_folder, str(tmp_path))) == first
-    assert {path.name for path in tmp_path.iterdir()} == set(REPORT_MEASURES)
+    assert {path.name for path in tmp_path.glob("[!_]*")} == set(REPORT_MEASURES)
     for report, row_count, _ in first:
-        assert published_report(spark, str(tmp_path), report).count() == row_count
+        assert spark.read.parquet(str(tmp_path / report)).count() == row_count
+        assert pq.read_table(tmp_path / report).num_rows == row_count
 
     def in_file_order(report, column):
-        files = sorted((tmp_path / report / "v000002").rglob("*.parquet"))
+        files = sorted((tmp_path / report).rglob("*.parquet"))
         assert len(files) > 1
         values = [value for file in files for value in pq.read_table(file)[column].to_pylist()]
         return [value for value in values if value is not None]
@@ -213,6 +243,14 @@ def test_each_step_of_the_cycle_sees_the_earlier_ones_and_later_runs_add_news(sp
     view = spark.table(f"{database.namespace}.vw_resumen_ventas_cliente")
     assert rows_of(view) == [("Sol", 2, 15)]
 
+    placeholder = database.read(HARVESTS).where("id_cosechas = 2").first()
+    add_file(folder, DELIVERY_QUEUE, [(2, 2, sent, 71, 2, "2025-05-02", "99")])
+    add_file(folder, SALE_QUEUE, [(3, 3, sent, "clerk", 71, 8, "2025-05-05", "1")])
+    jobs.full_run(spark, folder, database.location)
+    [fact] = rows_of(database.read(YIELD_FACT))
+    assert fact[5:7] == (100 + placeholder.kilos_cosechados, 16)
+    assert rows_of(jobs.yield_fact(spark, folder, database.location)) == [fact]
+
 
 def test_the_cycle_stores_what_the_plain_sql_of_its_steps_gives_in_turn(
     spark, database, small_folder, tmp_path
@@ -233,7 +271,7 @@ def test_the_cycle_stores_what_the_plain_sql_of_its_steps_gives_in_turn(
 
     jobs.full_run(spark, small_folder, database.location)
     for table in INPUT_TABLES:
-        real = database.read(table, set(database.loads(table)) - {BACKFILL_LOAD})
+        real = database.read(table, set(database.loads(table)) - set(backfill_loads(database)))
         assert_matches_sql(real, f"SELECT * FROM {table.name}", expected)
     assert_matches_sql(database.read(YIELD_FACT), plain_sql(jobs.yield_fact), expected)
 
@@ -262,4 +300,4 @@ def test_a_cycle_that_is_stopped_again_and_again_ends_like_one_that_is_not(
         assert len({row[0] for row in rows}) == len(rows)
         if table != YIELD_FACT:
             assert set(rows_of(Folder(spark, odd_folder).read(table))) <= set(rows)
-    assert {path.name for path in (tmp_path / "bumpy/reports").iterdir()} == set(REPORT_MEASURES)
+    assert {path.name for path in (tmp_path / "bumpy/reports").glob("[!_]*")} == {*REPORT_MEASURES}

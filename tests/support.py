@@ -2,8 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,13 +10,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from leafledger.schema import INPUT_TABLES, QUEUES, Queue, Table
+from leafledger.schema import INPUT_TABLES, QUEUES, TYPED_LINES, Queue, Table
 from leafledger.sources.filesystem import FileSystem
 
-INPUTS = (*INPUT_TABLES, *QUEUES)
+INPUTS = (*INPUT_TABLES, *QUEUES, TYPED_LINES)
 
 
 def as_arrow(table: Table | Queue, rows: list[tuple]) -> pa.Table:
@@ -62,9 +61,28 @@ def sorted_rows(result: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text; after an action, with what adaptive execution made of it."""
-    with redirect_stdout(StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plan of everything that is written or checkpointed meanwhile, on any thread."""
+    plans, frame_type = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame_type.checkpoint
+
+    def record_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def record_checkpoint(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", record_write),
+        patch.object(frame_type, "checkpoint", record_checkpoint),
+    ):
+        yield plans
 
 
 class Stopped(Exception):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from leafledger.cli import all_jobs
 from leafledger.operators.concurrency import side_by_side
+from leafledger.operators.lineage import freeze_partitions, materialize
 from leafledger.plain_sql import plain_sql
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, recorded_plans
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 SORTED = {
@@ -30,13 +31,19 @@ def test_job_matches_its_sql(spark, medium_folder, odd_folder, empty_folder, nam
         assert_matches_sql(result, plain_sql(JOBS[name]), folder, ordered=name in SORTED)
         assert not UNSCALABLE.search(plan_of(result))
 
-    side_by_side(spark, compare_on, [medium_folder, odd_folder, empty_folder])
+    with recorded_plans(spark) as inner_plans:
+        side_by_side(spark, compare_on, [medium_folder, odd_folder, empty_folder])
+    assert [plan for plan in inner_plans if UNSCALABLE.search(plan)] == []
 
 
 def test_unscalable_plans_are_recognised(spark):
     rows = spark.range(0, 10, numPartitions=2)
     assert UNSCALABLE.search(plan_of(rows.selectExpr("rank() OVER (ORDER BY -id)")))
     assert UNSCALABLE.search(plan_of(rows.join(rows.toDF("other"), F.expr("id < other"))))
+    with recorded_plans(spark) as inner_plans:
+        for hide in (materialize, freeze_partitions):
+            hide(rows.selectExpr("rank() OVER (ORDER BY -id) AS place"))
+    assert [bool(UNSCALABLE.search(plan)) for plan in inner_plans] == [True, True]
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, small_folder):

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from leafledger.operators.joins import forget_partitioning, join_totals, union_all
 from leafledger.operators.lineage import materialize
 
+_FIRST_PRUNING_HOP = 3
+
 
 def star_links(members: DataFrame, group: list[str], node: str) -> DataFrame:
     """Links ``(a, b)`` from the lowest node of each group to its other nodes.
@@ -71,15 +73,27 @@ def nearest_sources(members: DataFrame, sources: DataFrame, scope: str) -> DataF
     ``members`` has ``scope``, ``group`` and ``node``; two nodes of one group are one hop apart.
     ``sources`` has ``scope`` and ``node``. The result has each node that can be reached, its
     fewest ``hops``, and the lowest ``source`` at that distance. Each hop starts only from the
-    nodes that the previous one found.
+    nodes that the previous one found, and there is no limit to their number.
+
+    Scopes are few, such as months. Each has its own folder, which is not read once its search has
+    ended. Groups that were passed through are dropped whenever the number of hops has doubled.
     """
-    members = materialize(members.select(scope, "group", "node").distinct())
+
+    def by_scope(rows: DataFrame) -> DataFrame:
+        return materialize(rows.hint("rebalance", scope), folders_by=scope)
+
+    members = by_scope(members.select(scope, "group", "node").distinct())
     frontier = materialize(sources.select(scope, "node", F.col("node").alias("source")).distinct())
-    levels = [frontier]
-    while not frontier.isEmpty():
-        # Once written, a frontier is known to be small if it is, and the members are not shuffled.
-        groups = _lowest_source(members.join(frontier, [scope, "node"]), scope, "group")
-        nodes = _lowest_source(members.join(materialize(groups), [scope, "group"]), scope, "node")
+    levels, passed = [frontier], []
+    while open_scopes := [row[0] for row in frontier.select(scope).distinct().collect()]:
+        remaining = members.where(F.col(scope).isin(open_scopes))
+        if len(passed) >= max(_FIRST_PRUNING_HOP, len(levels) // 2):
+            remaining = by_scope(remaining.join(union_all(passed), [scope, "group"], "left_anti"))
+            members, passed = remaining, []
+        # Once written, a side is known to be small if it is, and the members are not shuffled.
+        groups = _lowest_source(remaining.join(frontier, [scope, "node"]), scope, "group")
+        passed.append(materialize(groups))
+        nodes = _lowest_source(remaining.join(passed[-1], [scope, "group"]), scope, "node")
         # A neighbour of the frontier that was found before lies in one of the last two levels.
         known = union_all(levels[-2:])
         frontier = materialize(nodes.join(known, [scope, "node"], "left_anti"))

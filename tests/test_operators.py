@@ -1,6 +1,7 @@
 """The general operators, against brute force."""
 
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 from itertools import accumulate, combinations, product
@@ -17,7 +18,7 @@ from leafledger.operators.ordering import number_rows, running_total
 from leafledger.operators.quantiles import exact_median
 from leafledger.operators.similarity import one_edit_links
 from leafledger.session import settings
-from tests.support import rows_of, sorted_rows
+from tests.support import recorded_plans, rows_of, sorted_rows
 
 
 @pytest.fixture
@@ -144,3 +145,13 @@ def test_side_by_side_keeps_the_order_and_raises_errors(spark):
     assert side_by_side(spark, lambda size: spark.range(size).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda divisor: 1 / divisor, [1, 0])
+
+
+def test_a_long_chain_is_followed_to_its_end_without_reading_finished_scopes(spark):
+    chain = [(7, step, step + side) for step in range(13) for side in (0, 1)]
+    members = spark.createDataFrame([*chain, (8, 0, 0)], "scope int, group int, node int")
+    sources = spark.createDataFrame([(7, 0), (8, 0)], "scope int, node int")
+    with recorded_plans(spark) as plans:
+        found = nearest_sources(members, sources, "scope")
+    assert sorted_rows(found.where("scope = 7"), "node", "hops") == [(n, n) for n in range(14)]
+    assert any(re.search(r"PartitionFilters: \[[^]]*= 7\)", plan) for plan in plans)

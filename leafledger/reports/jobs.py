@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.defaults import AS_OF
+from leafledger.operators.concurrency import side_by_side
+from leafledger.operators.joins import union_all
 from leafledger.reports import lookups, sql_interface, standard
 from leafledger.schema import CUSTOMERS, DELIVERY_QUEUE, HARVESTS, LOTS, SALES, TASK_QUEUE, WORKERS
 from leafledger.sources import Folder, read_tables
@@ -96,3 +98,15 @@ def sql_functions(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Data
     with _SESSION_NAMES:
         sql_interface.create_functions(spark, namespace, as_of, temporary=True)
         return sql_interface.yield_and_tenure(source.read(DELIVERY_QUEUE), namespace)
+
+
+def sql_sales_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer the sales listing to the session's SQL, and call it with each kind of argument."""
+    namespace = register_folder(Folder(spark, folder), SALES)
+    with _SESSION_NAMES:
+        sql_interface.create_sales_listing(spark, namespace)
+        calls = [
+            (sql_interface.call_sales_listing(spark, argument), argument)
+            for argument in ("monto", "FECHA", "otro", None)
+        ]
+    return union_all(side_by_side(spark, lambda call: sql_interface.with_positions(*call), calls))

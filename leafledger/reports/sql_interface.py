@@ -8,8 +8,13 @@ once; files that another program adds show after ``REFRESH TABLE``.
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leafledger.sources.catalog import quoted
+from leafledger.functions.text import fold_text
+from leafledger.operators.joins import join_totals
+from leafledger.operators.ordering import number_as_delivered
+from leafledger.reports.standard import SORT_COLUMNS
+from leafledger.sources.catalog import quoted, sql_text
 
 VIEWS = {
     "vw_produccion_por_lote": """
@@ -78,6 +83,25 @@ _TENURE_FUNCTION = """
         FROM {namespace}.persona
         WHERE id_personal = worker_key"""
 
+SALES_LISTING = "sp_ordenar_ventas"
+
+# Once the argument is bound, Spark folds the conditions away, and with them a sort by nothing.
+_LISTING_STATEMENT = """
+    SELECT * EXCEPT (sort_by)
+    FROM (SELECT *, collate(string(?), 'UNICODE_CI_AI') AS sort_by FROM {namespace}.venta)
+    ORDER BY if(sort_by = 'monto', monto, NULL) DESC NULLS LAST,
+             if(sort_by = 'fecha', fecha_venta, NULL) DESC NULLS LAST,
+             if(sort_by IN ('monto', 'fecha'), id_ventas, NULL)"""
+
+
+def create_sales_listing(spark: SparkSession, namespace: str) -> None:
+    """Let the session's SQL call ``EXECUTE IMMEDIATE sp_ordenar_ventas USING 'monto'``.
+
+    It is a named statement, since a view or a table function does not promise any order.
+    """
+    statement = sql_text(_LISTING_STATEMENT.format(namespace=quoted(namespace)))
+    spark.sql(f"DECLARE OR REPLACE VARIABLE {SALES_LISTING} STRING DEFAULT {statement}")
+
 
 def create_views(spark: SparkSession, namespace: str, temporary: bool = False) -> None:
     """Create the five standard views over a namespace: in it, or else for this session alone."""
@@ -109,15 +133,36 @@ def view_totals(spark: SparkSession) -> DataFrame:
 
 
 def yield_and_tenure(keys: DataFrame, namespace: str) -> DataFrame:
-    """Call both functions for each distinct ``id_cosecha`` in ``keys``, known or not."""
-    return keys.sparkSession.sql(
-        f"""SELECT id_cosecha,
-                   fn_calcular_rendimiento(id_cosecha) AS rendimiento,
-                   fn_antiguedad_empleado(id_personal) AS antiguedad
+    """Call both functions for each distinct ``id_cosecha`` in ``keys``, known or not.
+
+    Tenure is asked once per worker. Spark would look up all calls for one worker in one task.
+    """
+    spark = keys.sparkSession
+    harvests = spark.sql(
+        f"""SELECT id_cosecha, id_personal, fn_calcular_rendimiento(id_cosecha) AS rendimiento
             FROM (SELECT DISTINCT id_cosecha FROM {{keys}})
             LEFT JOIN {quoted(namespace)}.cosecha ON id_cosecha = id_cosechas""",
         keys=keys,
     )
+    tenures = spark.sql(
+        f"""SELECT id_personal, fn_antiguedad_empleado(id_personal) AS antiguedad
+            FROM {quoted(namespace)}.persona"""
+    )
+    return join_totals(harvests, tenures, "id_personal", "left").drop("id_personal")
+
+
+def call_sales_listing(spark: SparkSession, argument: str | None) -> DataFrame:
+    """The rows of one call of the session's sales listing, in the order that it gives them."""
+    return spark.sql(f"EXECUTE IMMEDIATE {SALES_LISTING} USING {sql_text(argument)}")
+
+
+def with_positions(listing: DataFrame, argument: str | None) -> DataFrame:
+    """A call's rows, led by its argument and their place as delivered, if it asked for an order."""
+    if fold_text(argument or "") in SORT_COLUMNS:
+        placed, _ = number_as_delivered(listing, "list_position")
+    else:
+        placed = listing.select(F.lit(None).cast("long").alias("list_position"), "*")
+    return placed.select(F.lit(argument).cast("string").alias("sort_argument"), "*")
 
 
 def _create(kind: str, namespace: str, temporary: bool) -> str:

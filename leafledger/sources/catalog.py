@@ -25,18 +25,18 @@ def quoted(identifier: str) -> str:
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {_text(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(namespace)} LOCATION {sql_text(location)}")
 
 
 def register_table(spark: SparkSession, namespace: str, table: Table, path: str) -> None:
     """Point the table's name at the Parquet files under ``path``, as they are now."""
     name = qualified(namespace, table.name)
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(path)}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(path)}")
     else:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {_text(path)}"
+            f"OPTIONS (recursiveFileLookup true) LOCATION {sql_text(path)}"
         )
 
 
@@ -57,5 +57,8 @@ def register_folder(folder: Folder, *tables: Table) -> str:
     return namespace
 
 
-def _text(value: str) -> str:
+def sql_text(value: str | None) -> str:
+    """A text as an SQL literal."""
+    if value is None:
+        return "NULL"
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -9,7 +9,16 @@ from leafledger.integrity import jobs as integrity
 from leafledger.operators.skew import split_hot_groups
 from leafledger.plain_sql import plain_sql
 from leafledger.reports import jobs as reports
-from leafledger.schema import CUSTOMERS, DELIVERIES, HARVESTS, LOTS, SALES, TASKS, WORKERS
+from leafledger.schema import (
+    CUSTOMERS,
+    DELIVERIES,
+    DELIVERY_QUEUE,
+    HARVESTS,
+    LOTS,
+    SALES,
+    TASKS,
+    WORKERS,
+)
 from leafledger.session import settings
 from leafledger.sources import read_tables
 from tests.support import add_file, assert_matches_sql, plan_of, sorted_rows, write_folder
@@ -61,6 +70,7 @@ def skewed_folder(tmp_path_factory):
         add_file(folder, HARVESTS, [(key, parent(), parent(), None, 7) for key in keys])
         add_file(folder, DELIVERIES, [(key, parent()) for key in keys])
         add_file(folder, SALES, [(key, parent(), parent(), None, 5) for key in keys])
+        add_file(folder, DELIVERY_QUEUE, [(key, 1, None, None, key) for key in keys])
     return folder
 
 
@@ -69,6 +79,7 @@ def skewed_folder(tmp_path_factory):
     [
         (reports.harvest_detail, 2),
         (reports.harvest_yield, 1),
+        (reports.sql_functions, 1),
         (integrity.orphan_rows, 5),
         (jobs.sale_traceability, 5),
         (jobs.yield_fact_by_dimensions, 3),

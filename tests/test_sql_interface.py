@@ -5,11 +5,17 @@ from datetime import date
 import pytest
 
 from leafledger.reports import lookups, standard
-from leafledger.reports.sql_interface import VIEWS, create_functions, create_views
+from leafledger.reports.sql_interface import (
+    VIEWS,
+    call_sales_listing,
+    create_functions,
+    create_sales_listing,
+    create_views,
+)
 from leafledger.schema import CUSTOMERS, HARVESTS, LOTS, RECORD_TABLES, SALES, WORKERS
 from leafledger.sources import Folder, read_tables
 from leafledger.sources.catalog import register_folder
-from tests.support import sorted_rows
+from tests.support import frame, plan_of, rows_of, sorted_rows
 
 REPORTS = {
     "vw_produccion_por_lote": (standard.production_by_lot, HARVESTS, LOTS),
@@ -54,3 +60,17 @@ def test_the_tenure_function_counts_to_the_current_day_by_default(spark, odd_fol
     today: date = rows[0][-1]
     expected = lookups.worker_tenure(Folder(spark, odd_folder).read(WORKERS), today)
     assert [row[:2] for row in rows] == sorted_rows(expected)
+
+
+def test_the_sales_listing_equals_its_report_and_shows_later_appends(spark, database, odd_folder):
+    database.append(SALES, frame(spark, SALES, (-99,)), "first")
+    create_sales_listing(spark, database.namespace)
+    database.append(SALES, Folder(spark, odd_folder).read(SALES), "second")
+    sales = database.read(SALES)
+    for argument in ("MÓNTO", "fe\u0301cha"):
+        expected = standard.list_sales(sales, argument).drop("list_position")
+        assert rows_of(call_sales_listing(spark, argument)) == rows_of(expected)
+    for argument in (None, "monto's"):
+        unsorted = call_sales_listing(spark, argument)
+        assert sorted_rows(unsorted) == sorted_rows(sales)
+        assert "Exchange" not in plan_of(unsorted)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leafledger.integrity import audit_log, audits, keys
+from leafledger.integrity import audit_log, audits, keys, stored_tables
 from leafledger.operators.concurrency import side_by_side
 from leafledger.operators.joins import union_all
 from leafledger.schema import (
@@ -14,10 +14,11 @@ from leafledger.schema import (
     LOTS,
     QUEUES,
     SALES,
+    TABLES,
     WORKERS,
     Queue,
 )
-from leafledger.sources import Folder, read_tables
+from leafledger.sources import Database, Folder, read_tables
 
 
 def future_harvests(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +51,12 @@ def type_violations(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(audits.type_violations(source.read(queue), queue) for queue in QUEUES)
 
 
+def audit_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad keys, over-wide text and orphaned facts of the database that is stored in the folder."""
+    database = Database(spark, folder)
+    return stored_tables.audit_tables({table: database.read(table) for table in TABLES})
+
+
 def queue_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """What loading each queue into the tables as they are would accept and reject, and why."""
     source = Folder(spark, folder)

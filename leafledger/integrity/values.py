@@ -4,6 +4,10 @@ A value that does not have its declared type yet is checked by its text, so that
 direct insert of the same value fare alike.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,3 +49,27 @@ def value_fault(field: Field, today: Column | None = None) -> Column:
         return fault
     malformed = F.when(~well_formed(text, field.type), faults.BAD_NUMBER.reason)
     return malformed.when(unreadable, faults.OUT_OF_RANGE.reason)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def is_too_long(fields: Iterable[Field]) -> Column:
+    """Whether a text among these typed columns exceeds its width."""
+    return any_of(F.char_length(field.name) > field.width for field in fields if field.width)
+
+
+def is_not_allowed(fields: Iterable[Field]) -> Column:
+    """Whether one of these typed columns holds a value that is none of its allowed ones."""
+    return any_of(F.isnotnull(f.name) & stored_value(f).isNull() for f in fields if f.allowed)
+
+
+def is_future(fields: Iterable[Field], today: Column) -> Column:
+    """Whether one of these typed columns holds a later day than it may."""
+    return any_of(F.col(field.name) > today for field in fields if field.never_future)
+
+
+def with_proper_spelling(rows: DataFrame, table: Table) -> DataFrame:
+    """The rows with each value from a closed set spelt as it is stored."""
+    return rows.withColumns({f.name: stored_value(f) for f in table.fields if f.allowed})

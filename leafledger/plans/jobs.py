@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from leafledger.defaults import AS_OF, SEED
 from leafledger.operators.lineage import scratch_folder
-from leafledger.plans import cycle, facts, loading, publishing
+from leafledger.plans import cycle, facts, loading, publishing, quarantine, statements
 from leafledger.plans.backfill import backfill_harvests
 from leafledger.plans.ingest import apply_queue
 from leafledger.plans.insert import repair_audit_log
@@ -28,6 +28,7 @@ from leafledger.schema import (
     SALES,
     TASK_QUEUE,
     TASKS,
+    TYPED_LINES,
     WORKERS,
     YIELD_FACT,
     Queue,
@@ -71,6 +72,15 @@ def load_with_new_keys(spark: SparkSession, folder: str, location: str | None =
     return loading.renumbered_sales(database)
 
 
+def quarantine_cascade(
+    spark: SparkSession, folder: str, location: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Load the records that obey the rules, and list the others with the row to mend for each."""
+    database = Database(spark, location)
+    quarantine.load_screened(database, Folder(spark, folder), as_of)
+    return quarantine.refused_rows(database)
+
+
 def assign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Map the harvest keys to dense ones in date order."""
     return loading.keys_in_date_order(Folder(spark, folder).read(HARVESTS))
@@ -101,6 +111,17 @@ def register_tasks(spark: SparkSession, folder: str, location: str | None = None
     return added_records(_applied(spark, folder, location, TASK_QUEUE), TASK_QUEUE)
 
 
+def insert_all_or_nothing(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
+    """Apply typed statements to any of the nine tables, and give each line's SQLSTATE and key."""
+    database, source = Database(spark, location), Folder(spark, folder)
+    source.verify(TYPED_LINES)
+    loading.load_database(database, source)
+    statements.apply_statements(database, source.read(TYPED_LINES))
+    return statements.statement_outcomes(database)
+
+
 def delivery_upsert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Merge the delivery queue into the deliveries by key, and give the merged table."""
     database, source = _with_copies(spark, folder, location, DELIVERIES)

@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from leafledger.functions.nulls import not_null
 from leafledger.integrity.audit_log import audit_entry, insert_entries
 from leafledger.integrity.faults import ERROR_COLUMNS
+from leafledger.plans.statement_journal import finish_statements
 from leafledger.schema import AUDIT_LOG, KEY, QUEUES, SALE_QUEUE, SALES, TEXT, Field, Queue, Table
 from leafledger.sources import Database
 from leafledger.sources.stored import is_rewrite
@@ -61,6 +62,16 @@ def rejected_lines(database: Database, queue: Queue) -> DataFrame:
     return rejected.select(*queue.schema.names, "load_run", "error.*", "faults")
 
 
+def half_applied_statements(database: Database, queue: Queue) -> DataFrame:
+    """The statements that had lines stored before a bad one of theirs arrived, for mending."""
+    return (
+        database.read(journal_of(queue))
+        .groupBy("id_envio")
+        .agg(F.count("record").alias("stored_lines"), F.count("error").alias("rejected_lines"))
+        .where("stored_lines > 0 AND rejected_lines > 0")
+    )
+
+
 def added_records(database: Database, queue: Queue) -> DataFrame:
     """The records that the queue added, read from their table, each led by its ``id_fila``."""
     key = queue.target.key
@@ -105,6 +116,7 @@ def finish_loads(database: Database, table: Table) -> None:
 
     Whoever writes to a table calls this first, because such a load has keys reserved in it.
     """
+    finish_statements(database, table)
     for queue in QUEUES:
         if queue.target == table or (queue.target, table) == (SALES, AUDIT_LOG):
             for load in _missing_loads(database, queue, queue.target):

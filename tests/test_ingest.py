@@ -9,7 +9,12 @@ from leafledger.integrity.audits import queue_dry_run
 from leafledger.integrity.faults import IntegrityError
 from leafledger.plans.ingest import apply_queue
 from leafledger.plans.insert import insert, repair_audit_log
-from leafledger.plans.journal import added_records, rejected_lines, sales_load_status
+from leafledger.plans.journal import (
+    added_records,
+    half_applied_statements,
+    rejected_lines,
+    sales_load_status,
+)
 from leafledger.plans.loading import load_tables
 from leafledger.plans.upsert import UNUSABLE_DELIVERIES, upsert_deliveries
 from leafledger.schema import (
@@ -84,6 +89,12 @@ def test_a_grown_queue_adds_only_new_lines_and_keeps_old_verdicts(database):
     assert sorted_rows(rejected_lines(database, SALE_QUEUE), "id_fila") == [(2,), (3,)]
 
 
+def test_a_statement_whose_bad_line_comes_after_a_stored_one_is_listed(database):
+    apply(database, SALE_QUEUE, sale_line(1, 1), sale_line(2, 2), sale_line(3, 3, "ten"))
+    apply(database, SALE_QUEUE, sale_line(4, 1, "ten"), sale_line(5, 1), sale_line(6, 2))
+    assert sorted_rows(half_applied_statements(database, SALE_QUEUE)) == [(1, 1, 2)]
+
+
 def test_a_key_that_a_rejected_line_asked_for_stays_taken(database):
     apply(database, DELIVERY_QUEUE, (1, 1, NOW, 50, None, "never", "1"))
     apply(database, DELIVERY_QUEUE, (2, 2, NOW, 50), (3, 3, NOW, None), (4, 4, NOW, 7))

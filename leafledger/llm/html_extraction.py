@@ -25,7 +25,7 @@ from leafledger.operators.joins import broadcast_if_small
 
 # A larger host is dealt at random into slices of about this size, each with its own suffix array.
 # Every page is in one, and a slice has enough pages to show each part of a layout many times.
-_SLICE_PAGES = 512
+_SLICE_PAGES = 256
 _SLICE_BYTES = 16 << 20
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"

@@ -144,7 +144,10 @@ class BestFit:
 def _cut(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, ending = Encoder(*shared.value), np.array([end_id], ID_TYPE)
+    definition, kept = shared.value
+    if not kept:
+        kept["encoder"] = Encoder(definition)
+    encoder, ending = kept["encoder"], np.array([end_id], ID_TYPE)
     for batch in small_batches(batches, "text"):
         pieces = []
         for row, text_ids in enumerate(encoder.encode(batch["text"])):

@@ -3,12 +3,13 @@
 import json
 import os
 import string
-from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -17,11 +18,13 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 500
 
-# A remembered word is up to 15 bytes and their number, with up to 7 ids: 48 MB for all slots.
-_SLOT_BITS = 20
+# Latin, Greek or Cyrillic letters after at most one space: a byte-level tokenizer's single piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
+
+# A remembered word is up to 15 bytes and their number, with up to 7 ids.
+_TABLE_BYTES = 64 << 20
 _KEY_BYTES = 16
 _MOST_IDS = 7
-_SLOT = np.dtype([("key", "u8", _KEY_BYTES // 8), ("count", "i4"), ("ids", ID_TYPE, _MOST_IDS)])
 _SPREADERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 
 # Kinds of ASCII bytes, as bits. All other bytes are of no kind.
@@ -46,13 +49,28 @@ class Encoder:
 
     A byte-level tokenizer never merges across the edge of a word. With such a one, each distinct
     word is encoded once and remembered, which is several times faster. A word has one slot in a
-    table of fixed size, and replaces the one before it. Encoders share the table by ``memory``.
+    table of fixed size, and replaces the one before it.
     """
 
-    def __init__(self, definition: str, memory: dict):
-        self._definition = definition
+    def __init__(self, definition: str):
         self._by_word = _keeps_words_apart(json.loads(definition))
-        self._slots = memory.setdefault("slots", np.zeros(1 << _SLOT_BITS, _SLOT))
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+        # A byte-level vocabulary spells each byte as one character: itself, or else a spare one.
+        alphabet = sorted(ByteLevel.alphabet())
+        spares = (letter for letter in alphabet if ord(letter) > 255)
+        letters = [byte if chr(byte) in alphabet else ord(next(spares)) for byte in range(256)]
+        self._letters = np.array(letters, "<u2")
+        vocabulary = self._tokenizer.get_vocab()
+        self._bytes_per_token = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes_per_token[list(vocabulary.values())] = list(map(len, vocabulary))
+
+        narrow = np.min_scalar_type(len(self._bytes_per_token))
+        slot = np.dtype([("key", "u8", 2), ("count", "i2"), ("ids", narrow, _MOST_IDS)])
+        self._slots = np.zeros(_TABLE_BYTES // slot.itemsize, slot)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each of some non-null texts."""
@@ -64,22 +82,6 @@ class Encoder:
         ids = content.view(ID_TYPE)
         return [ids[start:end] for start, end in pairwise(bounds[first_words] // ID_TYPE.itemsize)]
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _bytes_per_token(self) -> np.ndarray:
-        """A byte-level vocabulary spells each byte as one character."""
-        vocabulary = self._tokenizer.get_vocab()
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-        return sizes
-
     def _ids_of(self, parts: list[str]) -> np.ndarray:
         [encoding] = self._tokenizer.encode_batch_fast(
             [parts], is_pretokenized=True, add_special_tokens=False
@@ -94,15 +96,19 @@ class Encoder:
         keys = _padded(content, sizes, _KEY_BYTES)
         keys[:, -1] = sizes
         keys = keys.view(np.uint64)
-        places = keys @ _SPREADERS >> np.uint64(64 - _SLOT_BITS)
-        slots = self._slots.take(places.astype(np.intp))
+        places = (keys @ _SPREADERS >> np.uint64(32)).astype(np.intp) * len(self._slots) >> 32
+        slots = self._slots.take(places)
         is_known = is_short & (slots["key"] == keys).all(axis=1)
         known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
 
         known_counts = slots["count"][known]
         known_ids = slots["ids"][known][np.arange(_MOST_IDS) < known_counts[:, None]]
-        new_ids, new_counts = self._encode_words(words.take(new).to_pylist(), sizes[new])
-        learnt = np.empty(len(new), _SLOT)
+        is_plain = pc.match_substring_regex(words.take(new).cast(pa.large_string()), _PLAIN_WORD)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain, others = new[is_plain], new[~is_plain]
+        encoded = self._encode_pieces(words.take(plain)), self._encode_words(words.take(others))
+        new, (new_ids, new_counts) = np.append(plain, others), map(np.concatenate, zip(*encoded))
+        learnt = np.empty(len(new), self._slots.dtype)
         learnt["key"], learnt["count"] = keys[new], new_counts
         learnt["ids"] = _padded(new_ids, new_counts, _MOST_IDS)
         fits = is_short[new] & (new_counts <= _MOST_IDS)
@@ -112,12 +118,21 @@ class Encoder:
         found = _from_buffers(ends, np.concatenate([known_ids, new_ids]))
         return found.take(np.argsort(np.concatenate([known, new]), kind="stable"))
 
-    def _encode_words(self, words: list[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_pieces(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode_words`` for plain words, which go straight to the tokenizer's model."""
+        bounds, content = _buffers(words)
+        spelt = self._letters[content].tobytes().decode("utf-16-le")
+        pieces = [spelt[start:end] for start, end in pairwise(bounds.tolist())]
+        tokens = list(map(self._tokenizer.model.tokenize, pieces))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), ID_TYPE)
+        return ids, np.fromiter(map(len, tokens), np.int64)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the words, and how many belong to each."""
-        texts = [word.decode() for word in words]
+        texts, (bounds, _) = words.cast(pa.large_string()).to_pylist(), _buffers(words)
         firsts = range(0, len(texts) + 1, _WORDS_PER_CALL)
         ids = np.concatenate([self._ids_of(texts[at : at + _WORDS_PER_CALL]) for at in firsts])
-        ends = self._bytes_per_token[ids].cumsum().searchsorted(sizes.cumsum(), "right")
+        ends = self._bytes_per_token[ids].cumsum().searchsorted(bounds[1:], "right")
         return ids, np.diff(ends, prepend=0)
 
 

@@ -15,7 +15,7 @@ from leafledger.llm.tokenizing import ID_TYPE, Encoder, read_definition
 from tests.llm.corpus import documents, prose, table, with_clashes
 from tests.support import sorted_rows
 
-AWKWARD = [*"ab1 \n\t.,'é😀  \x1c\x00", "  ", "'s", "'ll", "the", "qxz" * 5, "<|endoftext|>"]
+AWKWARD = [*"ab1 \n\t.,'éÀщώ×😀  \x1c\x00", "  ", "'s", "'ll", "the", "qxz" * 5, "<|endoftext|>"]
 
 
 def plain_encoding(definition):
@@ -27,7 +27,7 @@ def plain_encoding(definition):
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     definition = read_definition(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
-    return Encoder(definition, {}), plain_encoding(definition)
+    return Encoder(definition), plain_encoding(definition)
 
 
 @settings(max_examples=500, deadline=None, database=None)

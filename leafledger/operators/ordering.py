@@ -25,7 +25,7 @@ def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
     """The rows in the given order, led by a column that counts on from ``after`` without gaps."""
-    return number_as_delivered(rows.orderBy(*order), name, after)[0]
+    return number_as_delivered(_in_ranges(rows, order), name, after)[0]
 
 
 def number_as_delivered(rows: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
@@ -41,7 +41,7 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -
 
     A null amount counts as zero.
     """
-    ranges = _frozen_ranges(rows.orderBy(*order))
+    ranges = _frozen_ranges(_in_ranges(rows, order))
     summed = F.sum(F.coalesce(amount, F.lit(0)))
     per_range = ranges.groupBy("_range").agg(F.count("*"), summed.alias("total"))
     kind = per_range.schema["total"].dataType.simpleString()
@@ -61,6 +61,11 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -
     )
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Unlike ``orderBy``, this also spreads rows that arrive in a single partition."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _frozen_ranges(ranges: DataFrame) -> DataFrame:
     place = F.monotonically_increasing_id() % _PLACES_PER_RANGE + 1
     marked = ranges.withColumns({"_range": F.spark_partition_id(), "_place": place})

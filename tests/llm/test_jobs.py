@@ -4,6 +4,7 @@ import html
 import re
 import zlib
 from collections import Counter
+from importlib.resources import files
 
 import pytest
 
@@ -11,9 +12,10 @@ import corpus_pipeline
 from leafledger.cli import build_parser
 from leafledger.llm import jobs
 from leafledger.llm.recipe import read_table
+from leafledger.llm.warc_writer import write_archives
 from leafledger.operators.lineage import materialize
 from leafledger.plain_sql import plain_sql
-from tests.llm.corpus import documents, prose, table, with_clashes
+from tests.llm.corpus import documents, pages, prose, table, with_clashes
 from tests.support import assert_matches_sql, rows_of, sorted_rows
 
 
@@ -76,3 +78,13 @@ def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, "doc_id long, toxic int", []).write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_readme_example_leads_from_archives_to_shards(spark, tmp_path):
+    archives, output = str(tmp_path / "archives"), str(tmp_path / "shards")
+    rows = [(key, None, f"<p>{prose(9, key % 2)}") for key in range(4)]
+    write_archives(pages(spark, rows), archives)
+    readme = (files("leafledger.llm") / "README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    exec(example, {"spark": spark, "archives": archives, "output": output})
+    assert [len(row.doc_ids) for row in spark.read.parquet(output).collect()] == [2]

@@ -11,5 +11,8 @@ from importlib.resources import files
 
 def plain_sql(job: Callable) -> str | None:
     """The text of ``sql/<job>.sql`` in the job's package, or None if there is no such file."""
-    path = files(sys.modules[job.__module__].__package__) / "sql" / f"{job.__name__}.sql"
+    package = sys.modules[job.__module__].__package__
+    if not package:
+        return None
+    path = files(package) / "sql" / f"{job.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None

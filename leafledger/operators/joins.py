@@ -32,14 +32,16 @@ def join_totals(
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute rows of flat columns and measure them; mark them for broadcast only if they fit.
+    """Compute rows and measure them; mark them for broadcast only if they fit.
 
-    That spares a wide table the shuffle of a join. Larger rows are joined in the usual way.
+    That spares a wide table the shuffle of a join. Larger rows are joined in the usual way. Columns
+    are flat, or lists of whole numbers.
     """
     rows = materialize(rows)
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lists = [8 * (F.array_size(name) + 2) for name, kind in rows.dtypes if kind.startswith("array")]
     fixed = F.lit(8 * (len(rows.columns) + 2)).cast("long")
-    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    width = sum((F.coalesce(varying, F.lit(0)) for varying in texts + lists), fixed)
     size = rows.agg(F.sum(width)).first()[0] or 0
     return F.broadcast(rows) if size <= _MOST_BYTES_TO_BROADCAST else rows
 

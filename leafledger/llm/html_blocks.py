@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+import xxhash
+
 # Elements that start a new block of text.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
@@ -186,4 +188,5 @@ def _enter(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
     elif tag == "article":
         region, is_furniture = Region(tag, is_furniture or region.in_furniture), False
     kind = attributes.get("class", "").partition(" ")[0].rstrip("0123456789")
-    return _Element(tag, hash((path, tag, kind)), region, is_furniture, is_unread)
+    path = xxhash.xxh64_intdigest(f"{tag} {kind}".encode(), path) >> 1
+    return _Element(tag, path, region, is_furniture, is_unread)

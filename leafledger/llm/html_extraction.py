@@ -2,7 +2,8 @@
 
 The token streams (tags and words) of a host's pages are joined, and a suffix array finds the long
 substrings that occur on several distinct pages. Blocks that those cover are boilerplate, and the
-unique runs between them are kept.
+unique runs between them are kept. The suffix array of a large host is built in slices, whose
+intervals are then merged, so all counts are those of the whole host.
 
 Repetition alone misjudges two cases, so the markup has a say as well. Adverts and reader comments
 differ on every page: what calls itself furniture goes even if it is unique. And articles are
@@ -10,23 +11,29 @@ republished or quote each other: a repeated block goes only if it stands in a pl
 that is repeated throughout the host, or if most of the host's pages have it.
 """
 
-from itertools import compress, pairwise
+import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from leafledger.llm.html_blocks import Block, Page
-from leafledger.llm.suffix_array import pages_sharing
+from leafledger.llm.batches import map_wide_rows, places_in_runs, small_batches
+from leafledger.llm.html_blocks import Page
+from leafledger.llm.suffix_array import Spans, find_occurrences
 from leafledger.llm.texts import text_or_empty
-from leafledger.operators.joins import broadcast_if_small
+from leafledger.operators.joins import broadcast_if_small, join_totals
+from leafledger.operators.lineage import materialize
 
-# A larger host is dealt at random into slices of about this size, each with its own suffix array.
-# Every page is in one, and a slice has enough pages to show each part of a layout many times.
+# About the most that one task sorts. These decide how the work is dealt, and not its result.
 _SLICE_PAGES = 256
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
+# The chance that a slice fails to report a site-wide passage: that of two hashes colliding.
+_NEGLIGIBLE = 2.0**-64
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -39,102 +46,237 @@ _LEAST_PAGES_IN_ARTICLE = 5
 _NEAR_COPY_ARTICLE = 0.5
 _NEAR_COPY_PAGE = 0.98
 
+_BLOCK = {
+    "segment": pa.int32(),
+    "path": pa.int64(),
+    "tokens": pa.int64(),
+    "in_article": pa.bool_(),
+    "is_content": pa.bool_(),
+}
+_PARSED = pa.schema(
+    {
+        "page_id": pa.int64(),
+        "url": pa.string(),
+        "segments": pa.list_(pa.string()),
+        "content": pa.list_(pa.int32()),
+        "blocks": pa.list_(pa.struct(_BLOCK)),
+    }
+)
+_OCCURRENCES = pa.schema(
+    _BLOCK
+    | dict.fromkeys(("host", "host_pages", "page", "page_tokens", "start", "end"), pa.int64())
+    | {"substring": pa.string(), "is_first": pa.bool_()}
+)
+
 
 def extract_main_text(pages: DataFrame, min_repeat: int = 8) -> DataFrame:
     """Each row's ``page_id`` and ``url``, with the ``text`` of its ``html`` and ``n_chars``.
 
     The text is the article's blocks in page order, with character references decoded and all white
     space as single spaces. Substrings count as repeated from ``min_repeat`` tokens on, and
-    ``repeated_blocks`` tells how many blocks were removed for that reason alone.
+    ``repeated_blocks`` tells how many blocks were removed for that reason alone. Text inside
+    ``article`` elements is compared with such text only, and the rest with the rest.
 
     Pages of any length are read whole. A null html, or one without main text, gives an empty text.
     Copies of a page count as one page, and each keeps its text and gets its own row. Pages whose
     url is null or has no host share one nameless host. Ids may be null or repeated, other columns
     are ignored, and an empty table gives an empty result.
     """
-    host = F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)).alias("host")
-    pages = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html"), host)
-    slices = F.greatest(F.count("*") / _SLICE_PAGES, F.sum(F.octet_length("html")) / _SLICE_BYTES)
-    large_hosts = pages.groupBy("host").agg(F.ceil(slices).alias("slices")).where("slices > 1")
-    draw = F.xxhash64("page_id", "url", "html")
+    if min_repeat < 2:
+        raise ValueError("A repeat takes at least two tokens")
+    parsed = _parse(pages, min_repeat)
+    distinct = _distinct_pages(parsed)
+    gone = _boilerplate(_repeated_blocks(_occurrences(distinct, min_repeat)), distinct)
     return (
-        pages.join(broadcast_if_small(large_hosts), "host", "left")
-        .withColumn("slice", F.pmod(draw, F.coalesce("slices", F.lit(1))))
-        .groupBy("host", "slice")
-        .applyInArrow(
-            lambda rows: _extract_slice(rows, min_repeat),
-            "page_id long, url string, text string, n_chars long, repeated_blocks long",
+        parsed.join(broadcast_if_small(gone), "page", "left")
+        .withColumn("gone", F.coalesce("gone", F.array()))
+        .withColumn("text", F.array_join(_texts_at(F.array_except("content", "gone")), " "))
+        .select(
+            "page_id",
+            "url",
+            "text",
+            F.length("text").cast("long").alias("n_chars"),
+            F.size("gone").cast("long").alias("repeated_blocks"),
         )
     )
 
 
-def _extract_slice(rows: pa.Table, min_repeat: int) -> pa.Table:
-    distinct = rows["html"].combine_chunks().dictionary_encode()
-    pages = [Page(html.as_py()) for html in distinct.dictionary]
-    contents = [page.content_blocks() for page in pages]
-    texts = [
-        tuple(page.segments[block.segment] for block in blocks)
-        for page, blocks in zip(pages, contents)
-    ]
-    # Pages with the same content are one page, whatever their adverts and menus.
-    seen: dict[tuple[str, ...], int] = {}
-    numbers = [seen.setdefault(text, len(seen)) for text in texts]
-    is_boilerplate = _find_boilerplate(pages, contents, numbers, min_repeat)
-
-    bounds = pairwise(np.cumsum([0, *map(len, texts)]))
-    verdicts = [is_boilerplate[start:end] for start, end in bounds]
-    kept = pa.array(" ".join(compress(text, ~gone)) for text, gone in zip(texts, verdicts))
-    results = {
-        "text": kept,
-        "n_chars": pc.utf8_length(kept).cast(pa.int64()),
-        "repeated_blocks": pa.array([int(gone.sum()) for gone in verdicts]),
+def _texts_at(segments: Column) -> Column:
+    return F.transform(segments, lambda place: F.get("segments", place))
+
+
+def _parse(pages: DataFrame, min_repeat: int) -> DataFrame:
+    """Rows of a host with the same content are one ``page``, whatever their adverts and menus."""
+    parsed = map_wide_rows(
+        pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html")),
+        partial(_parse_batches, context=min_repeat - 1),
+        from_arrow_schema(_PARSED),
+    )
+    host = F.xxhash64(F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)))
+    keys = {
+        "host": host,
+        "page": F.xxhash64(host, _texts_at(F.col("content"))),
+        "variant": F.xxhash64("segments", "blocks"),
+        "bytes": F.octet_length(F.array_join("segments", " ")),
+        "row": F.monotonically_increasing_id(),
     }
-    by_row = {name: column.take(distinct.indices) for name, column in results.items()}
-    return pa.table({"page_id": rows["page_id"], "url": rows["url"]} | by_row)
-
-
-def _find_boilerplate(
-    pages: list[Page], contents: list[list[Block]], numbers: list[int], min_repeat: int
-) -> np.ndarray:
-    """Whether each content block, page after page, is part of the host's template."""
-    blocks = [block for own in contents for block in own]
-    owners = np.repeat(np.arange(len(pages)), list(map(len, contents)))
-    sharing, bounds, first_segments = _share_counts(pages, numbers, min_repeat)
-    segments = first_segments[owners] + np.array([block.segment for block in blocks], np.intp)
-    sizes = bounds[segments + 1] - bounds[segments]
-
-    def is_shared_by(least_pages: float) -> np.ndarray:
-        covered = np.add.reduceat(sharing >= least_pages, bounds[:-1], dtype=np.int64)
-        return covered[segments] >= _COVERED * sizes
-
-    def share_of(chosen: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        return np.bincount(groups, sizes * chosen)[groups] / np.bincount(groups, sizes)[groups]
-
-    most_pages = _SITE_WIDE * (max(numbers) + 1)
-    _, places = np.unique([block.path for block in blocks], return_inverse=True)
-    is_repeated = is_shared_by(2)
-    in_layout = is_repeated & (share_of(is_repeated, places) >= _COVERED)
-    outside = in_layout | is_shared_by(max(2, most_pages))
-    inside = is_shared_by(max(_LEAST_PAGES_IN_ARTICLE, most_pages))
-    return np.where(
-        np.array([block.region.tag == "article" for block in blocks], bool),
-        inside & (share_of(inside, owners) < _NEAR_COPY_ARTICLE),
-        outside & (share_of(outside, owners) < _NEAR_COPY_PAGE),
+    return materialize(parsed.withColumns(keys))
+
+
+def _distinct_pages(parsed: DataFrame) -> DataFrame:
+    """One row for each page with content. Only keys are shuffled to find the copies."""
+    pages = parsed.where(F.size("content") > 0)
+    firsts = pages.groupBy("page").agg(F.min_by("row", "variant").alias("row"))
+    copies = pages.select("row").join(firsts, "row", "left_anti")
+    return pages.join(broadcast_if_small(copies), "row", "left_anti")
+
+
+def _occurrences(pages: DataFrame, min_repeat: int) -> DataFrame:
+    """Which tokens of which block are covered by each ``substring`` that may be a repeat."""
+    slices = F.ceil(F.greatest(F.count("*") / _SLICE_PAGES, F.sum("bytes") / _SLICE_BYTES))
+    hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"), slices.alias("slices"))
+    own_slice = F.pmod("page", F.coalesce("slices", F.lit(1))).alias("slice")
+    return materialize(
+        pages.join(broadcast_if_small(hosts.where("slices > 1")), "host", "left")
+        .select("host", "host_pages", "page", "segments", "blocks", own_slice)
+        .groupBy("host", "slice")
+        .applyInArrow(lambda rows: _search_slice(rows, min_repeat), from_arrow_schema(_OCCURRENCES))
+        .withColumn("substring", F.xxhash64("host", "in_article", "substring"))
+    )
+
+
+def _repeated_blocks(occurrences: DataFrame) -> DataFrame:
+    """The content blocks that repeats cover, and whether site-wide ones suffice for that."""
+    shared = (
+        occurrences.groupBy("substring")
+        .agg(F.count_if("is_first").alias("sharing"))
+        .where("sharing > 1")
+    )
+    earlier = (
+        Window.partitionBy("page", "segment")
+        .orderBy("start", "end")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
 
+    def newly_covered(counts: Column) -> Column:
+        reached = F.max(F.when(counts, F.col("end"))).over(earlier)
+        return F.when(counts, F.col("end") - F.greatest("start", reached)).otherwise(0)
 
-def _share_counts(
-    pages: list[Page], numbers: list[int], min_repeat: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pages sharing each token, each segment's first token, and each page's first segment."""
-    stream, stream_numbers = [], []
-    first_segments = np.zeros(len(pages), np.intp)
-    for place in np.argsort(numbers, kind="stable"):
-        first_segments[place] = len(stream)
-        stream += [*pages[place].segments, f"\n{place}"]
-        stream_numbers += [numbers[place]] * (len(stream) - len(stream_numbers))
-    tokens = pc.split_pattern(pa.array(stream), " ")
-    bounds = tokens.offsets.to_numpy()
-    codes = tokens.flatten().dictionary_encode().indices.to_numpy()
-    sharing = pages_sharing(codes, np.repeat(stream_numbers, np.diff(bounds)), min_repeat)
-    return sharing, bounds, first_segments
+    def covers(name: str) -> Column:
+        return (F.sum(name) >= _COVERED * F.col("tokens")).alias(f"is_{name}")
+
+    least_pages = F.when(F.col("in_article"), _LEAST_PAGES_IN_ARTICLE)
+    site_wide = F.col("sharing") >= F.greatest(least_pages, _SITE_WIDE * F.col("host_pages"))
+    coverage = {"repeated": newly_covered(F.lit(True)), "site_wide": newly_covered(site_wide)}
+    return materialize(
+        join_totals(occurrences.where("is_content"), shared, "substring")
+        .withColumns(coverage)
+        .groupBy("page", "segment", "host", "path", "tokens", "page_tokens", "in_article")
+        .agg(*map(covers, coverage))
+        .where("is_repeated")
+    )
+
+
+def _boilerplate(repeated: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each page that shows some of its host's template, the segments that are ``gone``."""
+    place = ["host", "path"]
+    blocks = pages.select("host", F.inline("blocks")).where("is_content AND NOT in_article")
+    layout = (
+        repeated.where("NOT in_article")
+        .groupBy(place)
+        .agg(F.sum("tokens").alias("covered"))
+        .join(blocks.groupBy(place).agg(F.sum("tokens").alias("total")), place)
+        .select(*place, (F.col("covered") / F.col("total") >= _COVERED).alias("in_layout"))
+    )
+    share = F.sum("tokens").over(Window.partitionBy("page")) / F.col("page_tokens")
+    copied_from = F.when(F.col("in_article"), _NEAR_COPY_ARTICLE).otherwise(_NEAR_COPY_PAGE)
+    return (
+        join_totals(repeated, layout, place, "left")
+        .where("is_site_wide OR (in_layout AND NOT in_article)")
+        .withColumn("share", share)
+        .where(F.col("share") < copied_from)
+        .groupBy("page")
+        .agg(F.collect_list("segment").alias("gone"))
+    )
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch], context: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "html"):
+        rows = batch.to_pylist()
+        outlines = {html: _outline(Page(html), context) for html in {row["html"] for row in rows}}
+        yield pa.RecordBatch.from_pylist([row | outlines[row["html"]] for row in rows], _PARSED)
+
+
+def _outline(page: Page, context: int) -> dict:
+    """The blocks that are not furniture, with the ``context`` tokens on either side of each.
+
+    A substring that touches a block reaches no further, so the rest need not be carried along.
+    """
+    segments, blocks, passed = [], [], 0
+
+    def add_gap(between: list[str]) -> None:
+        if tokens := " ".join(between).split():
+            del tokens[context:-context]
+            segments.append(" ".join(tokens))
+
+    chosen = set(page.content_blocks())
+    for block in (block for block in page.blocks if not block.is_furniture):
+        add_gap(page.segments[passed : block.segment])
+        text, passed = page.segments[block.segment], block.segment + 1
+        blocks.append(
+            {
+                "segment": len(segments),
+                "path": block.path,
+                "tokens": text.count(" ") + 1,
+                "in_article": block.region.tag == "article",
+                "is_content": block in chosen,
+            }
+        )
+        segments.append(text)
+    add_gap(page.segments[passed:])
+    content = [block["segment"] for block in blocks if block["is_content"]]
+    return {"segments": segments, "content": content, "blocks": blocks}
+
+
+def _search_slice(pages: pa.Table, min_repeat: int) -> pa.Table:
+    """Sort the suffixes of some pages of a host, and report the substrings that may matter."""
+    streams, lists = pages["segments"].combine_chunks(), pages["blocks"].combine_chunks()
+    blocks = pa.Table.from_struct_array(lists.flatten())
+    owners = pc.list_parent_indices(lists).to_numpy()
+    sizes, in_article = blocks["tokens"].to_numpy(), blocks["in_article"].to_numpy()
+    split = pc.split_pattern(streams.flatten(), " ")
+    tokens, bounds = split.flatten(), split.offsets.to_numpy()
+    firsts = np.append(0, np.cumsum(pc.list_value_length(streams)))
+    starts, page_bounds = bounds[firsts[owners] + blocks["segment"].to_numpy()], bounds[firsts]
+    spans = Spans(starts, starts + sizes, in_article, page_bounds[owners], page_bounds[owners + 1])
+    found = find_occurrences(tokens.dictionary_encode().indices.to_numpy(), spans, min_repeat)
+
+    host_pages = pages["host_pages"][0].as_py() or len(pages)
+    least = np.where(in_article, *_least_to_report(len(pages), host_pages))
+    matters = found.sharing >= least[found.span]
+    block, start = found.span[matters], found.start[matters]
+    words = (tokens.take(start + step) for step in range(min_repeat))
+    page_tokens = np.bincount(owners, sizes * blocks["is_content"].to_numpy()).astype(np.int64)
+    columns = {name: blocks[name].take(block) for name in _BLOCK}
+    columns |= {name: pages[name].take(owners[block]) for name in ("host", "page")}
+    columns |= {
+        "host_pages": np.full(len(block), host_pages),
+        "page_tokens": page_tokens[owners[block]],
+        "start": (start - starts[block]).clip(0),
+        "end": np.minimum(start - starts[block] + min_repeat, sizes[block]),
+        "substring": pc.binary_join_element_wise(*words, " "),
+        "is_first": found.is_first[matters],
+    }
+    return pa.table(columns, _OCCURRENCES)
+
+
+def _least_to_report(pages: int, host_pages: int) -> tuple[float, int]:
+    """On how many pages of a slice a substring must be to matter, inside articles and outside.
+
+    Outside, one page is enough if the partner may be in another slice. Inside, only site-wide
+    passages count. Pages are dealt at random, so by Hoeffding's bound every slice has about its
+    share of such a passage, and the bulk of the articles need not be reported.
+    """
+    if pages == host_pages:
+        return max(_LEAST_PAGES_IN_ARTICLE, _SITE_WIDE * pages), 2
+    return _SITE_WIDE * pages - math.sqrt(-math.log(_NEGLIGIBLE) * pages / 2), 1

@@ -1,8 +1,33 @@
 """Substrings that several pages share, from a suffix array over their joined token streams."""
 
+from typing import NamedTuple
+
 import numpy as np
 
-from leafledger.llm.batches import run_starts
+from leafledger.llm.batches import places_in_runs, run_starts
+
+
+class Spans(NamedTuple):
+    """Runs of tokens in page order, each with its ``kind`` (0 or 1) and the bounds of its page."""
+
+    start: np.ndarray
+    end: np.ndarray
+    kind: np.ndarray
+    page_start: np.ndarray
+    page_end: np.ndarray
+
+
+class Occurrences(NamedTuple):
+    """Substrings by the ``span`` that they touch and their ``start``.
+
+    ``sharing`` counts the pages on which the same substring touches a span of the same kind, and
+    ``is_first`` marks one occurrence on each of those pages.
+    """
+
+    span: np.ndarray
+    start: np.ndarray
+    sharing: np.ndarray
+    is_first: np.ndarray
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -23,17 +48,21 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         keys, reach = ranks[:-step] * (len(tokens) + 1) + ranks[step:], reach + step
 
 
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """For each token, the most pages that hold one substring of ``length`` or more that covers it.
+def find_occurrences(tokens: np.ndarray, spans: Spans, length: int) -> Occurrences:
+    """Every substring of ``length`` tokens that touches a span and lies within its page.
 
-    ``pages`` gives the ascending page number of each token, and each page ends in a token of its
-    own. A longer repeat consists of overlapping ones of that length, so no deeper sort is needed.
+    A longer repeat consists of overlapping ones of that length, so no deeper sort is needed.
     """
     order, intervals = sort_suffixes(tokens, length)
-    is_new_page = run_starts(intervals) | run_starts(pages[order])
-    sharing = np.empty(len(tokens), np.int64)
-    sharing[order] = np.bincount(intervals[is_new_page])[intervals]
-    covering = sharing.copy()
-    for back in range(1, length):
-        np.maximum(covering[back:], sharing[:-back], out=covering[back:])
-    return covering
+    interval_at = np.empty_like(intervals)
+    interval_at[order] = intervals
+
+    first = np.maximum(spans.start - length + 1, spans.page_start)
+    stop = np.minimum(spans.end, spans.page_end - length + 1)
+    span = np.repeat(np.arange(len(first)), (stop - first).clip(0))
+    start = first[span] + places_in_runs(span)
+    keys = interval_at[start] * 2 + spans.kind[span]
+    by_key = np.argsort(keys, kind="stable")
+    span, start, keys = span[by_key], start[by_key], keys[by_key]
+    is_first = run_starts(keys) | run_starts(spans.page_start[span])
+    return Occurrences(span, start, np.bincount(keys[is_first])[keys], is_first)

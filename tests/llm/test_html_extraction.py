@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from leafledger.llm import html_extraction
 from leafledger.llm.html_blocks import Page
 from leafledger.llm.html_extraction import extract_main_text
-from leafledger.llm.suffix_array import pages_sharing, sort_suffixes
+from leafledger.llm.suffix_array import Spans, find_occurrences, sort_suffixes
 from tests.llm.corpus import pages, prose, with_clashes
 from tests.support import sorted_rows
 
@@ -33,8 +33,13 @@ def test_sharing_equals_a_search_for_substrings_of_every_length(streams, least):
                 holders = sum(text[start:end] in other for other in texts)
                 counts[start:end] = counts[start:end].clip(holders)
         expected += counts.tolist()
-    numbers = np.repeat(np.arange(len(texts)), list(map(len, texts)))
-    assert pages_sharing(np.array([*"".join(texts)], int), numbers, least).tolist() == expected
+    bounds = np.cumsum([0, *map(len, texts)])
+    spans = Spans(bounds[:-1], bounds[1:], np.zeros(len(texts), int), bounds[:-1], bounds[1:])
+    found = find_occurrences(np.array([*"".join(texts)], int), spans, least)
+    covering = np.ones(bounds[-1], int)
+    for start, sharing in zip(found.start, found.sharing):
+        covering[start : start + least] = covering[start : start + least].clip(sharing)
+    assert covering.tolist() == expected
 
 
 @pytest.mark.parametrize(
@@ -102,6 +107,26 @@ def test_a_site_wide_notice_leaves_articles_but_republished_text_stays(spark):
     ]
 
 
+@pytest.mark.parametrize("slice_pages", [1000, 150, 3])
+def test_counts_are_those_of_the_whole_host_however_it_is_sliced(spark, monkeypatch, slice_pages):
+    monkeypatch.setattr(html_extraction, "_SLICE_PAGES", slice_pages)
+    rows, expected = [], []
+    # Each teaser is on just two pages.
+    for key in range(60):
+        article, teaser = prose(40, key), prose(20, 5000 + key // 2)
+        rows.append((key, "//a.example.org", f"<section>{article}</section><div>{teaser}</div>"))
+        expected.append((key, article))
+    # One notice is on exactly 60% of the distinct pages, the other on one page fewer.
+    notice, quotation = prose(12, 6000), prose(12, 6001)
+    for key in range(100, 400):
+        blocks = [quotation] * (key < 279) + [prose(50, key)]
+        html = "<p>".join(["<article>", *blocks, *[notice] * (key >= 220)])
+        copies = 3 if key == 100 else 1
+        rows += [(key, "//b.example.org", f"<nav>{copy}</nav>{html}") for copy in range(copies)]
+        expected += [(key, " ".join(blocks))] * copies
+    assert sorted_rows(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(200_000, 1)
     rows = [

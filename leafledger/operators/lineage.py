@@ -29,14 +29,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/leafledger/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folders_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, folders_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute the rows once, write them to the shared folder and read them back.
 
     As Parquet they have a true size by which Spark chooses later joins, and readers can skip
     columns. With ``folders_by``, they can skip that column's values too. No order is kept.
+    ``compression`` overrides the session's codec, which pays for tables of long texts.
     """
     path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path, partitionBy=folders_by)
+    rows.write.parquet(path, partitionBy=folders_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

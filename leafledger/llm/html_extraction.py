@@ -3,7 +3,8 @@
 The token streams (tags and words) of a host's pages are joined, and a suffix array finds the long
 substrings that occur on several distinct pages. Blocks that those cover are boilerplate, and the
 unique runs between them are kept. The suffix array of a large host is built in slices, whose
-intervals are then merged, so all counts are those of the whole host.
+intervals are then merged, so all counts are those of the whole host. Tokens travel as 32-bit
+hashes, and the texts stay where they are.
 
 Repetition alone misjudges two cases, so the markup has a say as well. Adverts and reader comments
 differ on every page: what calls itself furniture goes even if it is unique. And articles are
@@ -59,13 +60,13 @@ _PARSED = pa.schema(
         "url": pa.string(),
         "segments": pa.list_(pa.string()),
         "content": pa.list_(pa.int32()),
-        "blocks": pa.list_(pa.struct(_BLOCK)),
+        "blocks": pa.list_(pa.struct(_BLOCK | {"first_token": pa.int64()})),
     }
 )
 _OCCURRENCES = pa.schema(
     _BLOCK
     | dict.fromkeys(("host", "host_pages", "page", "page_tokens", "start", "end"), pa.int64())
-    | {"substring": pa.string(), "is_first": pa.bool_()}
+    | {"substring": pa.list_(pa.int32()), "is_first": pa.bool_()}
 )
 
 
@@ -120,7 +121,7 @@ def _parse(pages: DataFrame, min_repeat: int) -> DataFrame:
         "bytes": F.octet_length(F.array_join("segments", " ")),
         "row": F.monotonically_increasing_id(),
     }
-    return materialize(parsed.withColumns(keys))
+    return materialize(parsed.withColumns(keys), compression="zstd")
 
 
 def _distinct_pages(parsed: DataFrame) -> DataFrame:
@@ -136,9 +137,10 @@ def _occurrences(pages: DataFrame, min_repeat: int) -> DataFrame:
     slices = F.ceil(F.greatest(F.count("*") / _SLICE_PAGES, F.sum("bytes") / _SLICE_BYTES))
     hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"), slices.alias("slices"))
     own_slice = F.pmod("page", F.coalesce("slices", F.lit(1))).alias("slice")
+    stream = F.transform(F.split(F.array_join("segments", " "), " "), lambda token: F.hash(token))
     return materialize(
         pages.join(broadcast_if_small(hosts.where("slices > 1")), "host", "left")
-        .select("host", "host_pages", "page", "segments", "blocks", own_slice)
+        .select("host", "host_pages", "page", "blocks", own_slice, stream.alias("stream"))
         .groupBy("host", "slice")
         .applyInArrow(lambda rows: _search_slice(rows, min_repeat), from_arrow_schema(_OCCURRENCES))
         .withColumn("substring", F.xxhash64("host", "in_article", "substring"))
@@ -212,27 +214,30 @@ def _outline(page: Page, context: int) -> dict:
 
     A substring that touches a block reaches no further, so the rest need not be carried along.
     """
-    segments, blocks, passed = [], [], 0
+    segments, blocks, passed, length = [], [], 0, 0
 
-    def add_gap(between: list[str]) -> None:
+    def add_gap(between: list[str]) -> int:
         if tokens := " ".join(between).split():
             del tokens[context:-context]
             segments.append(" ".join(tokens))
+        return len(tokens)
 
     chosen = set(page.content_blocks())
     for block in (block for block in page.blocks if not block.is_furniture):
-        add_gap(page.segments[passed : block.segment])
+        length += add_gap(page.segments[passed : block.segment])
         text, passed = page.segments[block.segment], block.segment + 1
         blocks.append(
             {
                 "segment": len(segments),
                 "path": block.path,
+                "first_token": length,
                 "tokens": text.count(" ") + 1,
                 "in_article": block.region.tag == "article",
                 "is_content": block in chosen,
             }
         )
         segments.append(text)
+        length += blocks[-1]["tokens"]
     add_gap(page.segments[passed:])
     content = [block["segment"] for block in blocks if block["is_content"]]
     return {"segments": segments, "content": content, "blocks": blocks}
@@ -240,22 +245,21 @@ def _outline(page: Page, context: int) -> dict:
 
 def _search_slice(pages: pa.Table, min_repeat: int) -> pa.Table:
     """Sort the suffixes of some pages of a host, and report the substrings that may matter."""
-    streams, lists = pages["segments"].combine_chunks(), pages["blocks"].combine_chunks()
+    streams, lists = pages["stream"].combine_chunks(), pages["blocks"].combine_chunks()
     blocks = pa.Table.from_struct_array(lists.flatten())
     owners = pc.list_parent_indices(lists).to_numpy()
     sizes, in_article = blocks["tokens"].to_numpy(), blocks["in_article"].to_numpy()
-    split = pc.split_pattern(streams.flatten(), " ")
-    tokens, bounds = split.flatten(), split.offsets.to_numpy()
-    firsts = np.append(0, np.cumsum(pc.list_value_length(streams)))
-    starts, page_bounds = bounds[firsts[owners] + blocks["segment"].to_numpy()], bounds[firsts]
-    spans = Spans(starts, starts + sizes, in_article, page_bounds[owners], page_bounds[owners + 1])
-    found = find_occurrences(tokens.dictionary_encode().indices.to_numpy(), spans, min_repeat)
+    tokens = streams.flatten().to_numpy()
+    bounds = np.append(0, np.cumsum(pc.list_value_length(streams)))
+    starts = bounds[owners] + blocks["first_token"].to_numpy()
+    spans = Spans(starts, starts + sizes, in_article, bounds[owners], bounds[owners + 1])
+    found = find_occurrences(tokens, spans, min_repeat)
 
     host_pages = pages["host_pages"][0].as_py() or len(pages)
     least = np.where(in_article, *_least_to_report(len(pages), host_pages))
     matters = found.sharing >= least[found.span]
     block, start = found.span[matters], found.start[matters]
-    words = (tokens.take(start + step) for step in range(min_repeat))
+    substrings = tokens[start[:, None] + np.arange(min_repeat)].ravel()
     page_tokens = np.bincount(owners, sizes * blocks["is_content"].to_numpy()).astype(np.int64)
     columns = {name: blocks[name].take(block) for name in _BLOCK}
     columns |= {name: pages[name].take(owners[block]) for name in ("host", "page")}
@@ -264,7 +268,7 @@ def _search_slice(pages: pa.Table, min_repeat: int) -> pa.Table:
         "page_tokens": page_tokens[owners[block]],
         "start": (start - starts[block]).clip(0),
         "end": np.minimum(start - starts[block] + min_repeat, sizes[block]),
-        "substring": pc.binary_join_element_wise(*words, " "),
+        "substring": pa.FixedSizeListArray.from_arrays(substrings, min_repeat),
         "is_first": found.is_first[matters],
     }
     return pa.table(columns, _OCCURRENCES)

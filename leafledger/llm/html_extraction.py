@@ -3,8 +3,7 @@
 The token streams (tags and words) of a host's pages are joined, and a suffix array finds the long
 substrings that occur on several distinct pages. Blocks that those cover are boilerplate, and the
 unique runs between them are kept. The suffix array of a large host is built in slices, whose
-intervals are then merged, so all counts are those of the whole host. Tokens travel as 32-bit
-hashes, and the texts stay where they are.
+intervals are then merged, so all counts are those of the whole host.
 
 Repetition alone misjudges two cases, so the markup has a say as well. Adverts and reader comments
 differ on every page: what calls itself furniture goes even if it is unique. And articles are
@@ -66,7 +65,7 @@ _PARSED = pa.schema(
 _OCCURRENCES = pa.schema(
     _BLOCK
     | dict.fromkeys(("host", "host_pages", "page", "page_tokens", "start", "end"), pa.int64())
-    | {"substring": pa.list_(pa.int32()), "is_first": pa.bool_()}
+    | {"substring": pa.string(), "is_first": pa.bool_()}
 )
 
 
@@ -137,10 +136,10 @@ def _occurrences(pages: DataFrame, min_repeat: int) -> DataFrame:
     slices = F.ceil(F.greatest(F.count("*") / _SLICE_PAGES, F.sum("bytes") / _SLICE_BYTES))
     hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"), slices.alias("slices"))
     own_slice = F.pmod("page", F.coalesce("slices", F.lit(1))).alias("slice")
-    stream = F.transform(F.split(F.array_join("segments", " "), " "), lambda token: F.hash(token))
+    stream = F.arrow_udf(_compress, "binary")(F.array_join("segments", " ").cast("binary"))
     return materialize(
         pages.join(broadcast_if_small(hosts.where("slices > 1")), "host", "left")
-        .select("host", "host_pages", "page", "blocks", own_slice, stream.alias("stream"))
+        .select("host", "host_pages", "page", "blocks", "bytes", own_slice, stream.alias("stream"))
         .groupBy("host", "slice")
         .applyInArrow(lambda rows: _search_slice(rows, min_repeat), from_arrow_schema(_OCCURRENCES))
         .withColumn("substring", F.xxhash64("host", "in_article", "substring"))
@@ -243,23 +242,34 @@ def _outline(page: Page, context: int) -> dict:
     return {"segments": segments, "content": content, "blocks": blocks}
 
 
+def _compress(streams: pa.Array) -> pa.Array:
+    """Shrinks the shuffle, whose own codec does little for prose."""
+    compress = partial(pa.compress, codec="zstd", asbytes=True)
+    return pa.array(map(compress, streams.to_pylist()), pa.binary())
+
+
+def _token_streams(pages: pa.Table) -> pa.ListArray:
+    decompress = partial(pa.decompress, codec="zstd", asbytes=True)
+    streams = map(decompress, pages["stream"].to_pylist(), pages["bytes"].to_pylist())
+    return pc.split_pattern(pa.array(streams, pa.string()), " ")
+
+
 def _search_slice(pages: pa.Table, min_repeat: int) -> pa.Table:
     """Sort the suffixes of some pages of a host, and report the substrings that may matter."""
-    streams, lists = pages["stream"].combine_chunks(), pages["blocks"].combine_chunks()
+    streams, lists = _token_streams(pages), pages["blocks"].combine_chunks()
     blocks = pa.Table.from_struct_array(lists.flatten())
     owners = pc.list_parent_indices(lists).to_numpy()
     sizes, in_article = blocks["tokens"].to_numpy(), blocks["in_article"].to_numpy()
-    tokens = streams.flatten().to_numpy()
-    bounds = np.append(0, np.cumsum(pc.list_value_length(streams)))
+    tokens, bounds = streams.flatten(), streams.offsets.to_numpy()
     starts = bounds[owners] + blocks["first_token"].to_numpy()
     spans = Spans(starts, starts + sizes, in_article, bounds[owners], bounds[owners + 1])
-    found = find_occurrences(tokens, spans, min_repeat)
+    found = find_occurrences(tokens.dictionary_encode().indices.to_numpy(), spans, min_repeat)
 
     host_pages = pages["host_pages"][0].as_py() or len(pages)
     least = np.where(in_article, *_least_to_report(len(pages), host_pages))
     matters = found.sharing >= least[found.span]
     block, start = found.span[matters], found.start[matters]
-    substrings = tokens[start[:, None] + np.arange(min_repeat)].ravel()
+    words = (tokens.take(start + step) for step in range(min_repeat))
     page_tokens = np.bincount(owners, sizes * blocks["is_content"].to_numpy()).astype(np.int64)
     columns = {name: blocks[name].take(block) for name in _BLOCK}
     columns |= {name: pages[name].take(owners[block]) for name in ("host", "page")}
@@ -268,7 +278,7 @@ def _search_slice(pages: pa.Table, min_repeat: int) -> pa.Table:
         "page_tokens": page_tokens[owners[block]],
         "start": (start - starts[block]).clip(0),
         "end": np.minimum(start - starts[block] + min_repeat, sizes[block]),
-        "substring": pa.FixedSizeListArray.from_arrays(substrings, min_repeat),
+        "substring": pc.binary_join_element_wise(*words, " "),
         "is_first": found.is_first[matters],
     }
     return pa.table(columns, _OCCURRENCES)

@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from leafledger.operators import joins
 from leafledger.operators.concurrency import side_by_side
 from leafledger.operators.graphs import connected_components, nearest_sources, star_links
 from leafledger.operators.lineage import materialize, shared_folder
@@ -155,3 +156,17 @@ def test_a_long_chain_is_followed_to_its_end_without_reading_finished_scopes(spa
         found = nearest_sources(members, sources, "scope")
     assert sorted_rows(found.where("scope = 7"), "node", "hops") == [(n, n) for n in range(14)]
     assert any(re.search(r"PartitionFilters: \[[^]]*= 7\)", plan) for plan in plans)
+
+
+@pytest.mark.parametrize(
+    ("value", "fits"),
+    [("id", True), ("array(id)", True), ("repeat('x', 200)", False), ("sequence(1, 30)", False)],
+)
+def test_a_side_is_broadcast_only_if_its_texts_and_lists_fit(
+    spark, monkeypatch, capsys, value, fits
+):
+    monkeypatch.setattr(joins, "_MOST_BYTES_TO_BROADCAST", 1000)
+    side = joins.broadcast_if_small(spark.range(10).withColumn("value", F.expr(value)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        spark.range(20).join(side, "id").explain()
+    assert ("BroadcastExchange" in capsys.readouterr().out) == fits

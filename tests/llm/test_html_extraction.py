@@ -3,10 +3,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from leafledger import session
 from leafledger.llm import html_extraction
 from leafledger.llm.html_blocks import Page
 from leafledger.llm.html_extraction import extract_main_text
 from leafledger.llm.suffix_array import Spans, find_occurrences, sort_suffixes
+from leafledger.operators import joins
 from tests.llm.corpus import pages, prose, with_clashes
 from tests.support import sorted_rows
 
@@ -127,6 +129,15 @@ def test_counts_are_those_of_the_whole_host_however_it_is_sliced(spark, monkeypa
     assert sorted_rows(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
 
 
+def test_many_copies_get_their_text_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_BYTES_TO_BROADCAST", -1)
+    monkeypatch.setattr(html_extraction, "_SLICE_BYTES", 2000)
+    rows, articles = unmarked_site("a.example.org", range(100, 140), layout=9000)
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = extract_main_text(pages(spark, rows[:1] * 500 + rows))
+        assert sorted_rows(found, "page_id", "text") == articles[:1] * 500 + articles
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(200_000, 1)
     rows = [

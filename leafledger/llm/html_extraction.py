@@ -35,6 +35,8 @@ _SLICE_BYTES = 4 << 20
 # The chance that a slice fails to report a site-wide passage: that of two hashes colliding.
 _NEGLIGIBLE = 2.0**-64
 
+_COMPRESSION_LEVEL = 6
+
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
 # The share of a block's tokens, or of a layout place's, that repeats must cover.
@@ -49,17 +51,18 @@ _NEAR_COPY_PAGE = 0.98
 _BLOCK = {
     "segment": pa.int32(),
     "path": pa.int64(),
-    "tokens": pa.int64(),
+    "tokens": pa.int32(),
     "in_article": pa.bool_(),
     "is_content": pa.bool_(),
 }
+_PLACED_BLOCK = _BLOCK | {"first_token": pa.int32()}
 _PARSED = pa.schema(
     {
         "page_id": pa.int64(),
         "url": pa.string(),
         "segments": pa.list_(pa.string()),
         "content": pa.list_(pa.int32()),
-        "blocks": pa.list_(pa.struct(_BLOCK | {"first_token": pa.int64()})),
+        "blocks": pa.list_(pa.struct(_PLACED_BLOCK)),
     }
 )
 _OCCURRENCES = pa.schema(
@@ -137,9 +140,10 @@ def _occurrences(pages: DataFrame, min_repeat: int) -> DataFrame:
     hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"), slices.alias("slices"))
     own_slice = F.pmod("page", F.coalesce("slices", F.lit(1))).alias("slice")
     stream = F.arrow_udf(_compress, "binary")(F.array_join("segments", " ").cast("binary"))
+    blocks = (f"blocks.{name}" for name in _PLACED_BLOCK)
     return materialize(
         pages.join(broadcast_if_small(hosts.where("slices > 1")), "host", "left")
-        .select("host", "host_pages", "page", "blocks", "bytes", own_slice, stream.alias("stream"))
+        .select("host", "host_pages", "page", "bytes", *blocks, own_slice, stream.alias("stream"))
         .groupBy("host", "slice")
         .applyInArrow(lambda rows: _search_slice(rows, min_repeat), from_arrow_schema(_OCCURRENCES))
         .withColumn("substring", F.xxhash64("host", "in_article", "substring"))
@@ -244,7 +248,7 @@ def _outline(page: Page, context: int) -> dict:
 
 def _compress(streams: pa.Array) -> pa.Array:
     """Shrinks the shuffle, whose own codec does little for prose."""
-    compress = partial(pa.compress, codec="zstd", asbytes=True)
+    compress = partial(pa.Codec("zstd", _COMPRESSION_LEVEL).compress, asbytes=True)
     return pa.array(map(compress, streams.to_pylist()), pa.binary())
 
 
@@ -256,9 +260,9 @@ def _token_streams(pages: pa.Table) -> pa.ListArray:
 
 def _search_slice(pages: pa.Table, min_repeat: int) -> pa.Table:
     """Sort the suffixes of some pages of a host, and report the substrings that may matter."""
-    streams, lists = _token_streams(pages), pages["blocks"].combine_chunks()
-    blocks = pa.Table.from_struct_array(lists.flatten())
-    owners = pc.list_parent_indices(lists).to_numpy()
+    streams = _token_streams(pages)
+    blocks = pa.table({name: pc.list_flatten(pages[name]) for name in _PLACED_BLOCK})
+    owners = pc.list_parent_indices(pages["segment"].combine_chunks()).to_numpy()
     sizes, in_article = blocks["tokens"].to_numpy(), blocks["in_article"].to_numpy()
     tokens, bounds = streams.flatten(), streams.offsets.to_numpy()
     starts = bounds[owners] + blocks["first_token"].to_numpy()

@@ -5,6 +5,9 @@ toxic if any sentence is, so its probability is the noisy-or, 1 - prod(1 - p). T
 the labels of documents, and finds the sentences that explain them. One insult in a long text
 therefore counts as much as in a short one.
 
+Only the rise of the logistic curve above its resting level counts. A sentence without telling
+words thus has probability 0, and no number of such sentences adds up to a toxic document.
+
 The features are words and their beginnings, which carry a stem over to its other forms.
 """
 
@@ -42,6 +45,8 @@ _END_MARK = " "
 # To be considered, a feature must be this many times as common in toxic documents as in others.
 _LEAST_LIFT = 3
 _LEAST_TOXIC_COUNT = 2
+# Its log-likelihood ratio must be one that chance reaches about once in a thousand times.
+_LEAST_SURPRISE = 5
 
 _TRAINING_STEPS = 300
 _LEARNING_RATE = 0.3
@@ -58,7 +63,10 @@ _ASSESSMENT = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are ``bias`` plus the ``weights`` of the ``features`` of its words."""
+    """A sentence's evidence is the sum of the ``weights`` of the ``features`` of its words.
+
+    The lower the ``bias``, the more evidence must meet in one sentence to make it toxic.
+    """
 
     features: list[str]
     weights: np.ndarray
@@ -80,15 +88,15 @@ class ToxicityModel:
         documents are kept. Only the places of those are gathered for the fit.
 
         Labels other than 0 and 1, and labels without a document, are ignored. A document with both
-        labels is toxic, and equal texts with one label count once. Without toxic examples the
-        model finds nothing toxic.
+        labels is toxic, and equal texts with one label count once. Without examples of both
+        kinds, or with too few to tell a word from chance, the model finds nothing toxic.
         """
         examples = _draw_examples(documents, labels, most_per_label, seed)
         features = _screen_features(examples, most_features)
         bags = map_wide_rows(
             examples,
             partial(_to_bags, features=features),
-            "doc_id long, toxic int, weight double, sentences long, "
+            "doc_id long, toxic int, weight double, "
             "hit_sentences array<int>, hit_features array<int>",
         )
         weights, bias = _fit_noisy_or(bags.toArrow().sort_by("doc_id"), len(features))
@@ -100,8 +108,9 @@ class ToxicityModel:
 
         Those are given by ``start`` (from 0), ``length`` in code points, and ``score``: all that
         are toxic by themselves, and the worst sentence of any toxic document. Only ``text`` is
-        read, all of it, so equal texts score alike. Null texts and texts without words score 0.
-        Columns of the three new names are replaced and others kept. No rows give no rows.
+        read, all of it, so equal texts score alike. Null texts, and texts of any length without a
+        telling word, score 0. Columns of the three new names are replaced and others kept. No rows
+        give no rows.
         """
         score = F.col("score.score")
         return documents.withColumn("score", self._assessment(documents)).withColumns(
@@ -126,8 +135,8 @@ class ToxicityModel:
     def _assess(self, texts: pa.Array) -> pa.StructArray:
         sentences = Sentences(texts)
         word_weights = np.append(self.weights, 0)[_features_of(sentences.vocabulary, self.features)]
-        log_odds = self.bias + sentences.sum_words(word_weights.sum(axis=1)[sentences.words])
-        hazards = np.logaddexp(0, log_odds) * sentences.has_words
+        evidence = sentences.sum_words(word_weights.sum(axis=1)[sentences.words])
+        hazards = np.logaddexp(0, self.bias + evidence) - np.logaddexp(0, self.bias)
         chances = -np.expm1(-hazards)
         scores = -np.expm1(-np.add.reduceat(hazards, sentences.first_of_text))
 
@@ -187,7 +196,9 @@ def _screen_features(examples: DataFrame, most: int) -> list[str]:
         .agg(*counts)
         .where(toxic >= _LEAST_TOXIC_COUNT)
         .where(toxic * all_clean >= clean * all_toxic * _LEAST_LIFT)
-        .orderBy((surprise(toxic, all_toxic) + surprise(clean, all_clean)).desc(), "feature")
+        .withColumn("surprise", surprise(toxic, all_toxic) + surprise(clean, all_clean))
+        .where(F.col("surprise") >= _LEAST_SURPRISE)
+        .orderBy(F.desc("surprise"), "feature")
         .limit(most)
     )
     return [row.feature for row in chosen.collect()]
@@ -220,28 +231,27 @@ def _features_of(words: pa.Array, features: list[str]) -> np.ndarray:
 
 
 def _to_bags(batches: Iterator[pa.RecordBatch], features: list[str]) -> Iterator[pa.RecordBatch]:
-    """Reduce each example to its number of sentences, and the features that each one holds."""
+    """Reduce each example with words to the features that each of its sentences holds."""
     for batch in small_batches(batches, "text"):
         sentences = Sentences(batch["text"])
         found = _features_of(sentences.vocabulary, features)[sentences.words]
         hit_sentences = sentences.sentence_of_word[np.nonzero(found >= 0)[0]]
         owners = sentences.text_of_sentence[hit_sentences]
-        counts = np.add.reduceat(sentences.has_words, sentences.first_of_text, dtype=np.int64)
+        has_words = np.logical_or.reduceat(sentences.has_words, sentences.first_of_text)
         yield pa.record_batch(
             {name: batch[name] for name in ("doc_id", "toxic", "weight")}
             | {
-                "sentences": counts,
                 "hit_sentences": lists_by_row(owners, hit_sentences.astype(np.int32), len(batch)),
                 "hit_features": lists_by_row(owners, found[found >= 0], len(batch)),
             }
-        ).filter(counts > 0)
+        ).filter(has_words)
 
 
 def _fit_noisy_or(bags: pa.Table, feature_count: int) -> tuple[np.ndarray, float]:
     """Maximise the likelihood of the labels, with weights that are few, small and not negative.
 
     A sentence's hazard is -log(1 - p), so a document is clean with probability exp(-their sum).
-    Sentences without features all have the hazard of the bias, and only their number is needed.
+    Sentences without features have none, and are not needed.
     """
     if feature_count == 0:
         return np.zeros(0), -np.inf
@@ -249,19 +259,18 @@ def _fit_noisy_or(bags: pa.Table, feature_count: int) -> tuple[np.ndarray, float
     hit_bags = pc.list_parent_indices(bags["hit_features"].combine_chunks()).to_numpy()
     is_new = run_starts(hit_bags) | run_starts(pc.list_flatten(bags["hit_sentences"]).to_numpy())
     sentences, owners = np.cumsum(is_new) - 1, hit_bags[is_new]
-    plain = bags["sentences"].to_numpy() - np.bincount(owners, minlength=len(bags))
     is_toxic, importance = bags["toxic"].to_numpy() == 1, bags["weight"].to_numpy()
     importance = importance / importance.min()
 
     weights, bias = np.zeros(feature_count), np.array([_FIRST_BIAS])
     descent = Adam([weights, bias])
     for _ in range(_TRAINING_STEPS):
-        hazards = np.logaddexp(0, bias + np.bincount(sentences, weights[features]))
-        plain_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(owners, hazards, len(bags)) + plain * plain_hazard + _LABEL_NOISE
-        pull = importance * np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1)
-        slopes = pull[owners] * -np.expm1(-hazards)
-        bias_slope = slopes.sum() + pull @ plain * -np.expm1(-plain_hazard)
+        raised = np.logaddexp(0, bias + np.bincount(sentences, weights[features]))
+        resting = np.logaddexp(0, bias)
+        totals = np.bincount(owners, raised - resting, len(bags)) + _LABEL_NOISE
+        pull = (importance * np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1))[owners]
+        slopes = pull * -np.expm1(-raised)
+        bias_slope = slopes.sum() + pull.sum() * np.expm1(-resting)
         weight_slopes = np.bincount(features, slopes[sentences], feature_count)
         descent.step([weight_slopes + _SPARSITY + _SHRINKAGE * weights, bias_slope], _LEARNING_RATE)
         weights.clip(0, out=weights)

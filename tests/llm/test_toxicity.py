@@ -57,13 +57,27 @@ def test_document_labels_suffice_to_locate_the_sentence_in_unseen_texts(spark, m
 
 
 def test_a_score_is_the_noisy_or_of_its_sentences(spark):
-    model = ToxicityModel(["odd "], np.array([np.log(3)]), -np.log(9))
+    # The word lifts the curve from 0.1 to 0.4, which is a third of the way to 1.
+    model = ToxicityModel(["odd "], np.array([np.log(6)]), -np.log(9))
     rows = documents(spark, [(1, "Plain."), (2, "Odd. Plain."), (3, "Odd one. Plain. Odd. Plain.")])
     scored = model.score(rows).orderBy("doc_id").collect()
-    assert [row.score for row in scored] == pytest.approx([0.1, 1 - 0.675, 1 - 0.675**2])
+    assert [row.score for row in scored] == pytest.approx([0, 1 / 3, 1 - (2 / 3) ** 2])
     assert [len(row.offending) for row in scored] == [0, 0, 2]
 
 
+def test_length_alone_does_not_make_a_text_toxic(spark, model):
+    book = " ".join(example(key)[0] for key in range(3001, 43_000, 4))
+    scored = model.score(documents(spark, [(1, book), (2, book + " Quorch.")]))
+    assert sorted_rows(scored, "doc_id", "predicted", F.size("offending")) == [(1, 0, 0), (2, 1, 1)]
+
+
+def test_a_word_that_meets_two_toxic_texts_by_chance_is_no_feature(spark):
+    rows, labels = corpus(spark, range(200))
+    ending = F.when(F.col("doc_id").isin(0, 4), " Jovial.").otherwise("")
+    model = ToxicityModel.fit(rows.withColumn("text", F.concat("text", ending)), labels)
+    assert sorted_rows(model.score(documents(spark, [(1, "Jovial.")])), "score") == [(0.0,)]
+
+
 def test_held_out_labels_have_no_influence(spark):
     rows, labels = corpus(spark, range(150))
     flipped = labels.withColumn("toxic", F.when(is_held_out(), 1).otherwise(F.col("toxic")))
@@ -81,7 +95,7 @@ def test_odd_rows_have_defined_results(spark, model):
     assert sorted_rows(scored, "doc_id", "predicted", F.col("score") == 0) == [
         (None, 1, False),
         *[(key, 0, True) for key in (1, 2, 3)],
-        *[(4, 0, False)] * 2,
+        *[(4, 0, True)] * 2,
         (5, 1, False),
     ]
     kept = model.drop_toxic(rows)

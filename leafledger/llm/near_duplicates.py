@@ -6,6 +6,8 @@
    group of near copies with one comparison per member, however large the group is.
 4. A star misses two members that resemble each other but not their hub. So wherever a bucket
    still spans several components, each member outside the largest becomes a hub in turn.
+5. A common passage fills buckets with texts that are not alike. Before step 4, such crowds are
+   thinned by counting how many shingles of each text occur in another component at all.
 
 Every link is confirmed on the full sets, and no pair in a bucket is left undecided.
 """
@@ -16,6 +18,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import count
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +36,13 @@ from leafledger.operators.lineage import materialize
 # A bucket is cut into blocks of about this many shingles or nodes, and a task holds two blocks.
 _BLOCK_SHINGLES = 1 << 19
 _BLOCK_NODES = 512
+# With more blocks of outsiders, counting a bucket's shingles costs less than pairing its blocks.
+_MOST_BLOCKS_UNTHINNED = 4
 
 _LINKS = "a long, b long"
 
+Values = TypeVar("Values", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -51,7 +58,7 @@ class Likeness:
     bands: int = 40
     band_size: int = 6
 
-    def is_met(self, shared: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+    def is_met(self, shared: Values, summed_sizes: Values) -> Values:
         """Decided in whole numbers, so that a pair exactly at the threshold is linked."""
         least = Fraction(self.threshold).limit_denominator(1_000_000)
         return shared * least.denominator >= (summed_sizes - shared) * least.numerator
@@ -125,7 +132,7 @@ def _confirmed_links(nodes: DataFrame, documents: DataFrame, likeness: Likeness)
         if not 0 < crowd_size <= crowd_before / 2:
             break
         links, crowd_before = links.union(_link_to_best_hubs(crowd, texts, likeness)), crowd_size
-    return links.union(_link_outsiders(members, texts, likeness))
+    return links.union(_link_outsiders(_thin_crowds(members, texts, likeness), texts, likeness))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -156,18 +163,26 @@ def _undecided_buckets(members: DataFrame, components: DataFrame, turn: int) ->
     labelled = members.join(components, "node", "left").select(
         "bucket", "node", "load", F.coalesce("component", "node").alias("label")
     )
-    parts = labelled.groupBy("bucket", "label").agg(
+    return _around_cores(labelled.withColumn("side", F.col("label")), turn)
+
+
+def _around_cores(members: DataFrame, turn: int = 0) -> DataFrame:
+    """Members of one ``side`` need not meet. Keep buckets with several, around their largest."""
+    parts = members.groupBy("bucket", "side").agg(
         F.sum("load").alias("load"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("hub")
     )
     buckets = (
         parts.groupBy("bucket")
-        .agg(F.max(F.struct("load", "label", "hub")).alias("core"), F.sum("load").alias("total"))
+        .agg(F.max(F.struct("load", "side", "hub")).alias("core"), F.sum("load").alias("total"))
         .where("total > core.load")
     )
-    return join_totals(labelled, buckets, "bucket").select(
-        *labelled.columns,
+    return join_totals(members, buckets, "bucket").select(
+        "bucket",
+        "node",
+        "load",
+        "label",
         "core.hub",
-        (F.col("label") != F.col("core.label")).alias("outside"),
+        F.expr("side IS DISTINCT FROM core.side").alias("outside"),
         _blocks(F.col("total") - F.col("core.load")).alias("outer_blocks"),
         _blocks(F.col("core.load")).alias("core_blocks"),
     )
@@ -177,6 +192,53 @@ def _blocks(load: Column) -> Column:
     return F.ceil(load / _BLOCK_SHINGLES)
 
 
+def _thin_crowds(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Spare crowded buckets the comparisons that are sure to fail. No link is lost.
+
+    Two texts of different components share no more than either has in ``common`` with the whole
+    crowd. A text leaves if that is too little even for a partner with nothing else in it. Those for
+    which it is too little with a partner of their own size cannot be linked with each other, since
+    one of the two is the smaller, so they form one side.
+    """
+    is_crowded = F.col("outer_blocks") > _MOST_BLOCKS_UNTHINNED
+    crowd = members.where(is_crowded)
+    if crowd.isEmpty():
+        return members
+    common, size = F.col("common"), F.col("size")
+    hopeful = (
+        _common_shingles(crowd.select("node", "label").distinct().join(texts, "node"), likeness)
+        .where(likeness.is_met(common, size + common))
+        .groupBy("node")
+        .agg(F.max(likeness.is_met(common, 2 * size)).alias("may_be_smaller"))
+    )
+    side = F.when(F.col("may_be_smaller"), F.col("label"))
+    thinned = _around_cores(crowd.join(materialize(hopeful), "node").withColumn("side", side))
+    return materialize(members.where(~is_crowded).unionByName(thinned))
+
+
+def _common_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each text's ``size``, and how many of its shingles occur under another ``label``, if any."""
+    sets = materialize(
+        map_wide_rows(
+            texts.select("node", "label", F.xxhash64("text").alias("variant"), "text"),
+            partial(_list_shingles, likeness=likeness),
+            "node long, label long, variant long, size long, shingles array<long>",
+        )
+    )
+    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    common = (
+        shingles.groupBy("shingle")
+        .agg((F.min("label") < F.max("label")).alias("is_common"))
+        .where("is_common")
+        .select("shingle")
+    )
+    return (
+        shingles.join(broadcast_if_small(common), "shingle", "left_semi")
+        .groupBy("node", "variant", "size")
+        .agg(F.count("*").alias("common"))
+    )
+
+
 def _link_outsiders(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Bring each block of outsiders together with every other block of its bucket."""
     outside, outer, core = F.col("outside"), F.col("outer_blocks"), F.col("core_blocks")
@@ -210,6 +272,18 @@ def _sketch(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[p
         )
 
 
+def _list_shingles(
+    batches: Iterator[pa.RecordBatch], likeness: Likeness
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text"):
+        sets = [own.view(np.int64) for own in shingle_sets(batch["text"], likeness.shingle_words)]
+        yield (
+            batch.drop_columns("text")
+            .append_column("size", pa.array(map(len, sets), pa.int64()))
+            .append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+        )
+
+
 def _confirm_spokes(
     batches: Iterator[pa.RecordBatch], likeness: Likeness
 ) -> Iterator[pa.RecordBatch]:

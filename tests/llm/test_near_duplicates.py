@@ -53,6 +53,44 @@ def test_groups_equal_brute_force_also_when_buckets_are_split(
     assert sorted_rows(groups) == brute_force(texts, width)
 
 
+def test_a_crowd_around_one_passage_is_thinned_without_losing_a_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_SHINGLES", 1500)
+    # Without stars, every link has to come through the thinning.
+    no_links = spark.range(0).selectExpr("id AS a", "id AS b")
+    monkeypatch.setattr(near_duplicates, "_link_to_best_hubs", lambda *_: no_links)
+    thin, most_blocks = near_duplicates._thin_crowds, []
+
+    def measured(members, *others):
+        thinned = thin(members, *others)
+        for rows in (members, thinned):
+            most_blocks.append(rows.selectExpr("max(outer_blocks)").first()[0])
+        return thinned
+
+    monkeypatch.setattr(near_duplicates, "_thin_crowds", measured)
+    # The passage has 100 shingles, so two texts are alike if their endings total 25 words or less.
+    endings = [prose(13 + seed % 20, seed) for seed in range(10, 310)]
+    endings += [prose(9, seed=2), prose(12, seed=3), prose(60, seed=4), prose(62, seed=4)]
+    texts = [f"{prose(104, seed=1)} {ending}" for ending in endings]
+    groups = near_duplicate_groups(documents(spark, list(enumerate(texts))))
+    assert sorted_rows(groups) == brute_force(texts, 5)
+    assert most_blocks[0] >= 8 and most_blocks[1] <= near_duplicates._MOST_BLOCKS_UNTHINNED
+
+
+def test_thinning_keeps_pairs_exactly_at_the_threshold_and_all_texts_of_an_id(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_MOST_BLOCKS_UNTHINNED", 0)
+    no_links = spark.range(0).selectExpr("id AS a", "id AS b")
+    monkeypatch.setattr(near_duplicates, "_link_to_best_hubs", lambda *_: no_links)
+    rows = [
+        *[(0, prose(104, 1)), (1, prose(84, 1))],
+        *[(2, prose(104, 2)), (3, prose(83, 2))],
+        *[(key, f"{prose(84, 3)} {prose(10, key)}") for key in (4, 5)],
+        *[(key, f"{prose(83, 30)} {prose(10, key)}") for key in (6, 7)],
+        *[(8, prose(50, 8)), (9, prose(51, 8)), (9, prose(500, 9)), (9, None)],
+    ]
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert [row[2] for row in sorted_rows(groups)] == [0, 0, 2, 3, 4, 4, 6, 7, 8, 9, 8, 8]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
     texts = [prose(101, 1), prose(81, 1), prose(101, 2), prose(80, 2), prose(6, 3), prose(5, 3)]
     groups = near_duplicate_groups(documents(spark, list(enumerate(texts))), Likeness(2))

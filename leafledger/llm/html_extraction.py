@@ -49,7 +49,8 @@ _NEAR_COPY_ARTICLE = 0.5
 _NEAR_COPY_PAGE = 0.98
 
 _BLOCK = {
-    "segment": pa.int32(),
+    # The block's place in ``content``, if any. Copies agree on that, but not on segment numbers.
+    "position": pa.int32(),
     "path": pa.int64(),
     "tokens": pa.int32(),
     "in_article": pa.bool_(),
@@ -90,10 +91,11 @@ def extract_main_text(pages: DataFrame, min_repeat: int = 8) -> DataFrame:
     parsed = _parse(pages, min_repeat)
     distinct = _distinct_pages(parsed)
     gone = _boilerplate(_repeated_blocks(_occurrences(distinct, min_repeat)), distinct)
+    kept = F.array_except("content", F.transform("gone", lambda at: F.get("content", at)))
     return (
         parsed.join(broadcast_if_small(gone), "page", "left")
         .withColumn("gone", F.coalesce("gone", F.array()))
-        .withColumn("text", F.array_join(_texts_at(F.array_except("content", "gone")), " "))
+        .withColumn("text", F.array_join(_texts_at(kept), " "))
         .select(
             "page_id",
             "url",
@@ -158,7 +160,7 @@ def _repeated_blocks(occurrences: DataFrame) -> DataFrame:
         .where("sharing > 1")
     )
     earlier = (
-        Window.partitionBy("page", "segment")
+        Window.partitionBy("page", "position")
         .orderBy("start", "end")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -176,14 +178,14 @@ def _repeated_blocks(occurrences: DataFrame) -> DataFrame:
     return materialize(
         join_totals(occurrences.where("is_content"), shared, "substring")
         .withColumns(coverage)
-        .groupBy("page", "segment", "host", "path", "tokens", "page_tokens", "in_article")
+        .groupBy("page", "position", "host", "path", "tokens", "page_tokens", "in_article")
         .agg(*map(covers, coverage))
         .where("is_repeated")
     )
 
 
 def _boilerplate(repeated: DataFrame, pages: DataFrame) -> DataFrame:
-    """For each page that shows some of its host's template, the segments that are ``gone``."""
+    """For each page that shows some of its host's template, the positions that are ``gone``."""
     place = ["host", "path"]
     blocks = pages.select("host", F.inline("blocks")).where("is_content AND NOT in_article")
     layout = (
@@ -201,7 +203,7 @@ def _boilerplate(repeated: DataFrame, pages: DataFrame) -> DataFrame:
         .withColumn("share", share)
         .where(F.col("share") < copied_from)
         .groupBy("page")
-        .agg(F.collect_list("segment").alias("gone"))
+        .agg(F.collect_list("position").alias("gone"))
     )
 
 
@@ -217,7 +219,7 @@ def _outline(page: Page, context: int) -> dict:
 
     A substring that touches a block reaches no further, so the rest need not be carried along.
     """
-    segments, blocks, passed, length = [], [], 0, 0
+    segments, content, blocks, passed, length = [], [], [], 0, 0
 
     def add_gap(between: list[str]) -> int:
         if tokens := " ".join(between).split():
@@ -231,7 +233,7 @@ def _outline(page: Page, context: int) -> dict:
         text, passed = page.segments[block.segment], block.segment + 1
         blocks.append(
             {
-                "segment": len(segments),
+                "position": len(content) if block in chosen else None,
                 "path": block.path,
                 "first_token": length,
                 "tokens": text.count(" ") + 1,
@@ -239,10 +241,11 @@ def _outline(page: Page, context: int) -> dict:
                 "is_content": block in chosen,
             }
         )
+        if block in chosen:
+            content.append(len(segments))
         segments.append(text)
         length += blocks[-1]["tokens"]
     add_gap(page.segments[passed:])
-    content = [block["segment"] for block in blocks if block["is_content"]]
     return {"segments": segments, "content": content, "blocks": blocks}
 
 
@@ -262,7 +265,7 @@ def _search_slice(pages: pa.Table, min_repeat: int) -> pa.Table:
     """Sort the suffixes of some pages of a host, and report the substrings that may matter."""
     streams = _token_streams(pages)
     blocks = pa.table({name: pc.list_flatten(pages[name]) for name in _PLACED_BLOCK})
-    owners = pc.list_parent_indices(pages["segment"].combine_chunks()).to_numpy()
+    owners = pc.list_parent_indices(pages["position"].combine_chunks()).to_numpy()
     sizes, in_article = blocks["tokens"].to_numpy(), blocks["in_article"].to_numpy()
     tokens, bounds = streams.flatten(), streams.offsets.to_numpy()
     starts = bounds[owners] + blocks["first_token"].to_numpy()

@@ -109,6 +109,19 @@ def test_a_site_wide_notice_leaves_articles_but_republished_text_stays(spark):
     ]
 
 
+def test_copies_lose_the_same_blocks_whatever_stands_before_their_article(spark):
+    notice = prose(12, 1)
+    rows = [
+        (key, "//a.example.org", f"{lead}<article><p>{prose(50, key)}<p>{notice}")
+        for key in range(10, 16)
+        for lead in ("", "<div>Updated today</div>", "<div>Updated</div><div>today</div>")
+    ]
+    found = extract_main_text(pages(spark, rows))
+    assert sorted_rows(found, "page_id", "text", "repeated_blocks") == [
+        (key, prose(50, key), 1) for key, _, _ in rows
+    ]
+
+
 @pytest.mark.parametrize("slice_pages", [1000, 150, 3])
 def test_counts_are_those_of_the_whole_host_however_it_is_sliced(spark, monkeypatch, slice_pages):
     monkeypatch.setattr(html_extraction, "_SLICE_PAGES", slice_pages)

@@ -72,13 +72,14 @@ class Page(HTMLParser):
     """``segments`` holds the page's block-level tags and texts in order, and ``blocks`` the texts.
 
     Character references are decoded and white space is single spaces. Broken markup is taken
-    roughly as a browser would take it.
+    roughly as a browser would take it. ``language`` is what the ``html`` element declares, if any.
     """
 
     def __init__(self, html: str):
         super().__init__()
         self.segments: list[str] = []
         self.blocks: list[Block] = []
+        self.language = ""
         self._open = [_Element("", 0, Region())]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -105,6 +106,8 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
+        if tag == "html":
+            self.language = self.language or attributes.get("lang", "").strip().lower()
         if tag in _BLOCKS:
             self._end_block()
             self._close_implied(tag)

@@ -9,6 +9,10 @@ Repetition alone misjudges two cases, so the markup has a say as well. Adverts a
 differ on every page: what calls itself furniture goes even if it is unique. And articles are
 republished or quote each other: a repeated block goes only if it stands in a place of the layout
 that is repeated throughout the host, or if most of the host's pages have it.
+
+Inside articles, most pages of one section suffice too. Every folder of the urls, at any depth, is a
+section, and so is every declared language. The search of a host bounds how many pages of a section
+can share a passage, and the sections in which enough can are then searched like hosts of their own.
 """
 
 import math
@@ -38,6 +42,7 @@ _NEGLIGIBLE = 2.0**-64
 _COMPRESSION_LEVEL = 6
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+_FOLDERS = r"^[^/?#]*//[^/?#]*/([^?#]*)/"
 
 # The share of a block's tokens, or of a layout place's, that repeats must cover.
 _COVERED = 0.7
@@ -61,15 +66,18 @@ _PARSED = pa.schema(
     {
         "page_id": pa.int64(),
         "url": pa.string(),
+        "language": pa.string(),
         "segments": pa.list_(pa.string()),
         "content": pa.list_(pa.int32()),
         "blocks": pa.list_(pa.struct(_PLACED_BLOCK)),
     }
 )
-_OCCURRENCES = pa.schema(
+# A row is either an occurrence in a ``scope`` (a host or a section), or a section's ``lacking``.
+_FOUND = pa.schema(
     _BLOCK
-    | dict.fromkeys(("host", "host_pages", "page", "page_tokens", "start", "end"), pa.int64())
-    | {"substring": pa.string(), "is_first": pa.bool_()}
+    | dict.fromkeys(("host", "scope", "scope_pages", "page", "page_tokens"), pa.int64())
+    | {"start": pa.int64(), "end": pa.int64(), "substring": pa.string(), "is_first": pa.bool_()}
+    | {"section": pa.int64(), "lacking": pa.int64()}
 )
 
 
@@ -90,7 +98,11 @@ def extract_main_text(pages: DataFrame, min_repeat: int = 8) -> DataFrame:
         raise ValueError("A repeat takes at least two tokens")
     parsed = _parse(pages, min_repeat)
     distinct = _distinct_pages(parsed)
-    gone = _boilerplate(_repeated_blocks(_occurrences(distinct, min_repeat)), distinct)
+    found = _search(distinct.withColumn("scope", F.col("host")), min_repeat)
+    gone = _boilerplate(
+        _host_template(_repeated_blocks(found.where("section IS NULL")), distinct),
+        _section_notices(parsed, found.where("section IS NOT NULL"), min_repeat),
+    )
     kept = F.array_except("content", F.transform("gone", lambda at: F.get("content", at)))
     return (
         parsed.join(broadcast_if_small(gone), "page", "left")
@@ -118,8 +130,15 @@ def _parse(pages: DataFrame, min_repeat: int) -> DataFrame:
         from_arrow_schema(_PARSED),
     )
     host = F.xxhash64(F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)))
+    folders = F.split(F.regexp_extract(text_or_empty("url"), _FOLDERS, 1), "/")
+    sections = F.aggregate(
+        folders,
+        F.array().cast("array<long>"),
+        lambda outer, name: F.array_prepend(outer, F.xxhash64(host, F.get(outer, 0), name)),
+    )
     keys = {
         "host": host,
+        "sections": F.array_append(sections, F.xxhash64("language", host)),
         "page": F.xxhash64(host, _texts_at(F.col("content"))),
         "variant": F.xxhash64("segments", "blocks"),
         "bytes": F.octet_length(F.array_join("segments", " ")),
@@ -136,19 +155,22 @@ def _distinct_pages(parsed: DataFrame) -> DataFrame:
     return pages.join(broadcast_if_small(copies), "row", "left_anti")
 
 
-def _occurrences(pages: DataFrame, min_repeat: int) -> DataFrame:
-    """Which tokens of which block are covered by each ``substring`` that may be a repeat."""
+def _search(pages: DataFrame, min_repeat: int, articles_only: bool = False) -> DataFrame:
+    """Which tokens of which block are covered by each ``substring`` that may repeat in a scope."""
     slices = F.ceil(F.greatest(F.count("*") / _SLICE_PAGES, F.sum("bytes") / _SLICE_BYTES))
-    hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"), slices.alias("slices"))
+    scopes = pages.groupBy("scope").agg(F.count("*").alias("scope_pages"), slices.alias("slices"))
     own_slice = F.pmod("page", F.coalesce("slices", F.lit(1))).alias("slice")
     stream = F.arrow_udf(_compress, "binary")(F.array_join("segments", " ").cast("binary"))
+    keys = ("host", "sections", "scope", "scope_pages", "page")
     blocks = (f"blocks.{name}" for name in _PLACED_BLOCK)
     return materialize(
-        pages.join(broadcast_if_small(hosts.where("slices > 1")), "host", "left")
-        .select("host", "host_pages", "page", "bytes", *blocks, own_slice, stream.alias("stream"))
-        .groupBy("host", "slice")
-        .applyInArrow(lambda rows: _search_slice(rows, min_repeat), from_arrow_schema(_OCCURRENCES))
-        .withColumn("substring", F.xxhash64("host", "in_article", "substring"))
+        pages.join(broadcast_if_small(scopes.where("slices > 1")), "scope", "left")
+        .select(*keys, "bytes", *blocks, own_slice, stream.alias("stream"))
+        .groupBy("scope", "slice")
+        .applyInArrow(
+            lambda rows: _search_slice(rows, min_repeat, articles_only), from_arrow_schema(_FOUND)
+        )
+        .withColumn("substring", F.xxhash64("scope", "in_article", "substring"))
     )
 
 
@@ -173,7 +195,7 @@ def _repeated_blocks(occurrences: DataFrame) -> DataFrame:
         return (F.sum(name) >= _COVERED * F.col("tokens")).alias(f"is_{name}")
 
     least_pages = F.when(F.col("in_article"), _LEAST_PAGES_IN_ARTICLE)
-    site_wide = F.col("sharing") >= F.greatest(least_pages, _SITE_WIDE * F.col("host_pages"))
+    site_wide = F.col("sharing") >= F.greatest(least_pages, _SITE_WIDE * F.col("scope_pages"))
     coverage = {"repeated": newly_covered(F.lit(True)), "site_wide": newly_covered(site_wide)}
     return materialize(
         join_totals(occurrences.where("is_content"), shared, "substring")
@@ -184,8 +206,8 @@ def _repeated_blocks(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _boilerplate(repeated: DataFrame, pages: DataFrame) -> DataFrame:
-    """For each page that shows some of its host's template, the positions that are ``gone``."""
+def _host_template(repeated: DataFrame, pages: DataFrame) -> DataFrame:
+    """The repeated blocks that most of a host's pages have, or that stand in its layout."""
     place = ["host", "path"]
     blocks = pages.select("host", F.inline("blocks")).where("is_content AND NOT in_article")
     layout = (
@@ -195,12 +217,48 @@ def _boilerplate(repeated: DataFrame, pages: DataFrame) -> DataFrame:
         .join(blocks.groupBy(place).agg(F.sum("tokens").alias("total")), place)
         .select(*place, (F.col("covered") / F.col("total") >= _COVERED).alias("in_layout"))
     )
-    share = F.sum("tokens").over(Window.partitionBy("page")) / F.col("page_tokens")
+    return join_totals(repeated, layout, place, "left").where(
+        "is_site_wide OR (in_layout AND NOT in_article)"
+    )
+
+
+def _section_notices(parsed: DataFrame, bounds: DataFrame, min_repeat: int) -> DataFrame:
+    """The article blocks that most pages of a section have. A page counts wherever a copy is."""
+    members = parsed.where(F.size("content") > 0).withColumn("scope", F.explode("sections"))
+    firsts = members.groupBy("host", "scope", "page").agg(F.min_by("row", "variant").alias("row"))
+    hosts = firsts.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
+    sizes = firsts.groupBy("host", "scope").agg(F.count("*").alias("pages"))
+    lacking = bounds.groupBy(F.col("section").alias("scope")).agg(F.sum("lacking").alias("lacking"))
+    most = F.col("pages") - F.coalesce("lacking", F.lit(0))
+    possible = broadcast_if_small(
+        join_totals(sizes, hosts, "host")
+        .where("pages < host_pages")
+        .join(lacking, "scope", "left")
+        .where(most >= F.greatest(F.lit(_LEAST_PAGES_IN_ARTICLE), _SITE_WIDE * F.col("pages")))
+        .select("scope")
+    )
+    chosen = broadcast_if_small(firsts.join(possible, "scope").select("row", "scope"))
+    found = _search(parsed.join(chosen, "row"), min_repeat, articles_only=True)
+    return _repeated_blocks(found).where("is_site_wide")
+
+
+def _boilerplate(template: DataFrame, notices: DataFrame) -> DataFrame:
+    """For each page that has such blocks and is no copied text, the positions that are ``gone``.
+
+    A text that is copied throughout a section stays, but still loses the template of its host.
+    """
+    block = ["page", "position", "tokens", "page_tokens"]
+    of_host = template.select(*block, "in_article", F.lit(True).alias("of_host"))
+    of_section = notices.select(*block, "in_article", F.lit(False).alias("of_host"))
+    page = Window.partitionBy("page")
+    host_tokens = F.sum(F.when(F.col("of_host"), F.col("tokens"))).over(page)
+    tokens = F.when(F.col("of_host"), host_tokens).otherwise(F.sum("tokens").over(page))
     copied_from = F.when(F.col("in_article"), _NEAR_COPY_ARTICLE).otherwise(_NEAR_COPY_PAGE)
     return (
-        join_totals(repeated, layout, place, "left")
-        .where("is_site_wide OR (in_layout AND NOT in_article)")
-        .withColumn("share", share)
+        of_host.unionByName(of_section)
+        .groupBy(block)
+        .agg(F.min("in_article").alias("in_article"), F.max("of_host").alias("of_host"))
+        .withColumn("share", tokens / F.col("page_tokens"))
         .where(F.col("share") < copied_from)
         .groupBy("page")
         .agg(F.collect_list("position").alias("gone"))
@@ -246,7 +304,7 @@ def _outline(page: Page, context: int) -> dict:
         segments.append(text)
         length += blocks[-1]["tokens"]
     add_gap(page.segments[passed:])
-    return {"segments": segments, "content": content, "blocks": blocks}
+    return {"language": page.language, "segments": segments, "content": content, "blocks": blocks}
 
 
 def _compress(streams: pa.Array) -> pa.Array:
@@ -261,8 +319,8 @@ def _token_streams(pages: pa.Table) -> pa.ListArray:
     return pc.split_pattern(pa.array(streams, pa.string()), " ")
 
 
-def _search_slice(pages: pa.Table, min_repeat: int) -> pa.Table:
-    """Sort the suffixes of some pages of a host, and report the substrings that may matter."""
+def _search_slice(pages: pa.Table, min_repeat: int, articles_only: bool) -> pa.Table:
+    """Sort the suffixes of some pages of a scope, and report the substrings that may matter."""
     streams = _token_streams(pages)
     blocks = pa.table({name: pc.list_flatten(pages[name]) for name in _PLACED_BLOCK})
     owners = pc.list_parent_indices(pages["position"].combine_chunks()).to_numpy()
@@ -272,32 +330,54 @@ def _search_slice(pages: pa.Table, min_repeat: int) -> pa.Table:
     spans = Spans(starts, starts + sizes, in_article, bounds[owners], bounds[owners + 1])
     found = find_occurrences(tokens.dictionary_encode().indices.to_numpy(), spans, min_repeat)
 
-    host_pages = pages["host_pages"][0].as_py() or len(pages)
-    least = np.where(in_article, *_least_to_report(len(pages), host_pages))
+    scope_pages = pages["scope_pages"][0].as_py() or len(pages)
+    inside, outside = _least_to_report(len(pages), scope_pages)
+    least = np.where(in_article, inside, np.inf if articles_only else outside)
     matters = found.sharing >= least[found.span]
     block, start = found.span[matters], found.start[matters]
     words = (tokens.take(start + step) for step in range(min_repeat))
     page_tokens = np.bincount(owners, sizes * blocks["is_content"].to_numpy()).astype(np.int64)
     columns = {name: blocks[name].take(block) for name in _BLOCK}
-    columns |= {name: pages[name].take(owners[block]) for name in ("host", "page")}
+    columns |= {name: pages[name].take(owners[block]) for name in ("host", "scope", "page")}
     columns |= {
-        "host_pages": np.full(len(block), host_pages),
+        "scope_pages": np.full(len(block), scope_pages),
         "page_tokens": page_tokens[owners[block]],
         "start": (start - starts[block]).clip(0),
         "end": np.minimum(start - starts[block] + min_repeat, sizes[block]),
         "substring": pc.binary_join_element_wise(*words, " "),
         "is_first": found.is_first[matters],
     }
-    return pa.table(columns, _OCCURRENCES)
+    columns |= dict.fromkeys(("section", "lacking"), pa.nulls(len(block), pa.int64()))
+    occurrences = pa.table(columns, _FOUND)
+    if articles_only:
+        return occurrences
+    shared = found.is_first & (found.sharing > 1) & in_article[found.span]
+    sections = pages["sections"].combine_chunks()
+    bounds = _pages_lacking(sections, owners[found.span[shared]], found.key[shared])
+    return pa.concat_tables([occurrences, bounds], promote_options="default")
+
+
+def _pages_lacking(sections: pa.ListArray, holders: np.ndarray, keys: np.ndarray) -> pa.Table:
+    """How many of each section's pages in a slice lack even the substring that most of them have.
+
+    ``holders`` and ``keys`` pair the pages with those of their substrings that are repeated.
+    """
+    names, members = sections.flatten().to_numpy(), pc.list_parent_indices(sections).to_numpy()
+    distinct, lacking = np.unique(names), []
+    for name in distinct:
+        own = members[names == name]
+        most = np.bincount(keys[np.isin(holders, own)]).max(initial=1) if len(own) > 1 else 1
+        lacking.append(len(own) - most)
+    return pa.table({"section": distinct, "lacking": np.array(lacking, np.int64)})
 
 
-def _least_to_report(pages: int, host_pages: int) -> tuple[float, int]:
+def _least_to_report(pages: int, scope_pages: int) -> tuple[float, int]:
     """On how many pages of a slice a substring must be to matter, inside articles and outside.
 
     Outside, one page is enough if the partner may be in another slice. Inside, only site-wide
     passages count. Pages are dealt at random, so by Hoeffding's bound every slice has about its
     share of such a passage, and the bulk of the articles need not be reported.
     """
-    if pages == host_pages:
+    if pages == scope_pages:
         return max(_LEAST_PAGES_IN_ARTICLE, _SITE_WIDE * pages), 2
     return _SITE_WIDE * pages - math.sqrt(-math.log(_NEGLIGIBLE) * pages / 2), 1

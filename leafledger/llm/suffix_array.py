@@ -21,13 +21,14 @@ class Occurrences(NamedTuple):
     """Substrings by the ``span`` that they touch and their ``start``.
 
     ``sharing`` counts the pages on which the same substring touches a span of the same kind, and
-    ``is_first`` marks one occurrence on each of those pages.
+    ``is_first`` marks one occurrence on each of those pages. Those occurrences share a ``key``.
     """
 
     span: np.ndarray
     start: np.ndarray
     sharing: np.ndarray
     is_first: np.ndarray
+    key: np.ndarray
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,4 +66,4 @@ def find_occurrences(tokens: np.ndarray, spans: Spans, length: int) -> Occurrenc
     by_key = np.argsort(keys, kind="stable")
     span, start, keys = span[by_key], start[by_key], keys[by_key]
     is_first = run_starts(keys) | run_starts(spans.page_start[span])
-    return Occurrences(span, start, np.bincount(keys[is_first])[keys], is_first)
+    return Occurrences(span, start, np.bincount(keys[is_first])[keys], is_first, keys)

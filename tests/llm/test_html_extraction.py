@@ -142,6 +142,35 @@ def test_counts_are_those_of_the_whole_host_however_it_is_sliced(spark, monkeypa
     assert sorted_rows(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
 
 
+@pytest.mark.parametrize("slice_pages", [1000, 150, 3])
+def test_the_notice_of_one_section_or_language_leaves_its_articles(spark, monkeypatch, slice_pages):
+    monkeypatch.setattr(html_extraction, "_SLICE_PAGES", slice_pages)
+    rows, expected = [], []
+
+    def add(key, folder, kept, notices, language="en"):
+        html = "<p>".join([f"<html lang={language}><article>", *kept, *notices, prose(12, 7000)])
+        rows.append((key, f"https://a.example.org/{folder}{key}", html))
+        expected.append((key, " ".join(kept), len(notices) + 1))
+
+    for key in range(200):
+        add(key, "news/", [prose(60, key)], [prose(12, 7001)])
+    for key in range(200, 210):
+        add(key, "news/local/", [prose(60, key)], [prose(12, 7002), prose(12, 7001)])
+    for key in range(210, 300):
+        add(key, "", [prose(60, key)], [prose(12, 7003)] * (key % 2), "de" if key % 2 else "en")
+    # One notice is on exactly 60% of a section's pages, the other on one page fewer.
+    for key in range(300, 400):
+        quotation = [prose(12, 7004)] * (key < 359)
+        add(key, "sport/", [*quotation, prose(60, key)], [prose(12, 7005)] * (key >= 340))
+    # Both sections have five pages only if a page counts wherever it has a copy.
+    for key in range(400, 410):
+        add(key, f"shop{key % 2}/", [prose(60, 1000 + key // 2)], [prose(12, 7006)])
+    for key in range(410, 416):
+        add(key, "reprints/", [prose(80, 7007), str(key)], [])
+    found = extract_main_text(pages(spark, rows))
+    assert sorted_rows(found, "page_id", "text", "repeated_blocks") == expected
+
+
 def test_many_copies_get_their_text_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "_MOST_BYTES_TO_BROADCAST", -1)
     monkeypatch.setattr(html_extraction, "_SLICE_BYTES", 2000)

@@ -3,8 +3,9 @@
 Every run of a few words in a document is hashed and joined to the places where templates have
 it. A match at word p of the document and word q of a template votes for the diagonal p - q. A copy
 of the template puts all its votes on one diagonal, and each inserted or dropped word shifts the
-rest to a neighbouring one. So neighbouring diagonals are merged into a span, which is then verified
-by its edit distance from the template. Only votes are shuffled, never texts.
+rest to a neighbouring one. So neighbouring diagonals are merged into a candidate. Votes prove an
+exact copy; for a reworded one, the document's words around it are read again and compared with the
+template by edit distance. Texts are shuffled only if the candidates are too many to broadcast.
 """
 
 import json
@@ -18,7 +19,8 @@ from pyspark.sql.types import ArrayType, DataType
 
 from leafledger.llm.license_templates import ALL_TEMPLATES, BASE_PHRASES, Template
 from leafledger.llm.texts import text_or_empty
-from leafledger.operators.joins import join_totals
+from leafledger.operators.joins import broadcast_if_small, join_totals
+from leafledger.operators.lineage import materialize
 
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -31,6 +33,10 @@ _OTHER_WORD = "?"
 _MOST_GRAMS_TO_BROADCAST = 200_000
 
 _DOCUMENT = ["doc_id", "text_hash"]
+_CANDIDATE = ["template", "earliest", "start", "stop", "latest"]
+
+# Keeps the reach of a template finite even if it asks for no similarity at all.
+_TINY = 1e-9
 
 
 def find_license_spans(
@@ -43,8 +49,8 @@ def find_license_spans(
 
     The columns are ``doc_id``, ``text_hash``, ``template`` (its index), ``label``, ``first_word``
     and ``last_word`` (from 0) and ``similarity``: 1 less the edit distance in words, divided by the
-    longer length. A word counts as matched if it lies in a run of ``gram_words`` that the template
-    has too. Up to ``max_drift`` words may be inserted or dropped at a time.
+    longer length. A span is found by the runs of ``gram_words`` that it shares with the template,
+    and measured on all its words. Up to ``max_drift`` words may be inserted or dropped at a time.
 
     Texts of any length are taken whole; case (A to Z) and ASCII punctuation do not matter. Null
     and empty texts have no spans. Repeated rows count once, a null id is an id like any other,
@@ -53,17 +59,35 @@ def find_license_spans(
     spelt = [_words_and_symbols(template) for template in templates]
     votes = _votes(documents, spelt, gram_words)
     diagonals = votes.groupBy(*_DOCUMENT, "template", "diagonal").agg(
-        F.collect_set(F.struct("position", "symbols")).alias("votes")
+        F.collect_set(F.struct("position", "place")).alias("votes")
     )
     details = _small_table(
         documents.sparkSession,
         [
-            (index, template.label, symbols, float(template.min_similarity))
-            for index, (template, (_, symbols)) in enumerate(zip(templates, spelt))
+            (index, label, words, symbols, min(gram_words, len(words)), float(least))
+            for index, ((label, _, least), (words, symbols)) in enumerate(zip(templates, spelt))
         ],
-        "template int, label string, spelling string, min_similarity double",
+        "template int, label string, wording array<string>, spelling string, width int, "
+        "min_similarity double",
+    )
+    pooled = _merge_neighbours(diagonals.join(details, "template"), max_drift)
+    candidates = materialize(_candidates(pooled))
+    exact = candidates.where("is_exact").withColumn("similarity", F.lit(1.0))
+    passages = _read_passages(documents, candidates.where("NOT is_exact"))
+    reworded = _drop_echoes(_verify(passages.join(details, "template")))
+    return (
+        exact.select(reworded.columns)
+        .unionByName(reworded)
+        .join(details, "template")
+        .select(
+            *_DOCUMENT,
+            "template",
+            "label",
+            F.col("start").cast("long").alias("first_word"),
+            (F.col("stop") - 1).cast("long").alias("last_word"),
+            "similarity",
+        )
     )
-    return _verify(_merge_neighbours(diagonals.join(details, "template"), max_drift))
 
 
 def scan_licenses(
@@ -111,6 +135,11 @@ def _identified(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.xxhash64(text).alias("text_hash"), text)
 
 
+def _words() -> Column:
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+
+
 def _words_and_symbols(template: Template) -> tuple[list[str], str]:
     words = re.findall(_WORD, template.text.translate(_TO_LOWER))
     if not words:
@@ -130,30 +159,28 @@ def _small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFra
 def _votes(documents: DataFrame, spelt: list[tuple[list[str], str]], gram_words: int) -> DataFrame:
     """A row for each match of a run of words. A short template is one run of all its words."""
     grams = []
-    for index, (words, symbols) in enumerate(spelt):
+    for index, (words, _) in enumerate(spelt):
         width = min(gram_words, len(words))
         for place in range(len(words) - width + 1):
-            run = slice(place, place + width)
-            grams.append((index, place, words[run], symbols[run]))
+            grams.append((index, place, words[place : place + width]))
     places = _small_table(
-        documents.sparkSession, grams, "template int, place int, gram array<string>, symbols string"
+        documents.sparkSession, grams, "template int, place int, gram array<string>"
     ).withColumn("hash", F.xxhash64(F.size("gram"), "gram"))
 
     position = F.col("position")
     hashes = [
         F.xxhash64(F.lit(width), *(F.get("words", position + step) for step in range(width)))
-        for width in sorted({len(gram) for _, _, gram, _ in grams})
+        for width in sorted({len(gram) for _, _, gram in grams})
     ]
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     return (
         _identified(documents)
-        .withColumn("words", F.regexp_extract_all(lowered, F.lit(_WORD), 0))
+        .withColumn("words", _words())
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words"))))
         .withColumn("hash", F.explode(F.array(*hashes)))
         .join(places, "hash")
         .where(F.slice("words", position + 1, F.size("gram")) == F.col("gram"))
         .withColumn("diagonal", position - F.col("place"))
-        .select(*_DOCUMENT, "template", "diagonal", "position", "symbols")
+        .select(*_DOCUMENT, "template", "diagonal", "position", "place")
     )
 
 
@@ -164,36 +191,122 @@ def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > allowed
     return (
         diagonals.withColumn("span", F.count_if(is_apart).over(in_order))
-        .groupBy(*_DOCUMENT, "template", "span", "label", "spelling", "min_similarity")
+        .groupBy(*_DOCUMENT, "template", "span", "width", "spelling", "min_similarity")
         .agg(F.flatten(F.collect_list("votes")).alias("votes"))
     )
 
 
-def _verify(spans: DataFrame) -> DataFrame:
-    """Spell each span from its votes, and keep it if that is close to the template's spelling."""
-    first, length, wanted = F.col("first_word"), F.col("length"), F.length("spelling")
-    end = F.array_max("votes.position") + F.length(F.col("votes")[0]["symbols"])
-    spelling = F.aggregate(
-        "votes",
-        F.repeat(F.lit(_OTHER_WORD), length),
-        lambda so_far, vote: F.overlay(so_far, vote["symbols"], vote["position"] - first + 1),
+def _candidates(pooled: DataFrame) -> DataFrame:
+    """Where the votes ``start`` and ``stop``, and how far beyond them the best span can reach.
+
+    Each template word beyond the votes may still match, and a match pays for a limited number of
+    inserted words. A template that allows no edits needs all its votes, and nothing else.
+    """
+    first, last = F.array_min("votes"), F.array_max("votes")
+    width, least = F.col("width"), F.col("min_similarity")
+    last_place = F.length("spelling") - width
+
+    def reach(words: Column) -> Column:
+        return words + F.ceil(words / F.greatest(least, F.lit(_TINY)))
+
+    return pooled.where((least < 1) | ((least == 1) & (F.size("votes") > last_place))).select(
+        *_DOCUMENT,
+        "template",
+        (least == 1).alias("is_exact"),
+        F.greatest(first["position"] - reach(first["place"]), F.lit(0)).alias("earliest"),
+        first["position"].alias("start"),
+        (last["position"] + width).alias("stop"),
+        (last["position"] + width + reach(last_place - last["place"])).alias("latest"),
+    )
+
+
+def _read_passages(documents: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each candidate with the ``words`` within its reach. A text is split once for all of them."""
+    listed = candidates.groupBy(_DOCUMENT).agg(F.collect_list(F.struct(_CANDIDATE)).alias("own"))
+    wanted = broadcast_if_small(
+        listed.select(
+            *(F.col(name).alias(f"wanted_{name}") for name in _DOCUMENT),
+            *(f"own.{name}" for name in _CANDIDATE),
+        )
     )
-    longer = F.greatest(length, wanted)
-    could_match = F.least(length, wanted) / longer >= F.col("min_similarity")
-    similarity = F.when(could_match, (longer - F.levenshtein(spelling, "spelling")) / longer)
+
+    def with_words(own: Column) -> Column:
+        length = F.least(own["latest"], F.size("words")) - own["earliest"]
+        return own.withField("words", F.slice("words", own["earliest"] + 1, length))
+
     return (
-        spans.withColumn("first_word", F.array_min("votes.position"))
-        .withColumn("length", end - first)
-        .withColumn("similarity", similarity)
-        .where("similarity >= min_similarity")
-        .select(
-            *_DOCUMENT,
-            "template",
-            "label",
-            first.cast("long"),
-            (first + length - 1).cast("long").alias("last_word"),
-            "similarity",
+        _identified(documents)
+        .join(wanted, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in _DOCUMENT])
+        .withColumn("words", _words())
+        .select(*_DOCUMENT, F.inline(F.transform(F.arrays_zip(*_CANDIDATE), with_words)))
+    )
+
+
+def _verify(passages: DataFrame) -> DataFrame:
+    """The most similar span around each candidate's votes, if it is close enough to the template.
+
+    Of equally similar spans the shortest wins. Passages with too few template words are skipped.
+    """
+    earliest, wanted, least = F.col("earliest"), F.length("spelling"), F.col("min_similarity")
+    symbols = F.concat(F.lit(_OTHER_WORD), "spelling")
+
+    def symbol(word: Column) -> Column:
+        return F.substr(symbols, F.array_position("wording", word) + 1, F.lit(1))
+
+    def measured(start: Column, stop: Column) -> Column:
+        length = stop - start
+        longer = F.greatest(length, wanted)
+        edits = F.levenshtein(F.substr("spelt", start - earliest + 1, length), "spelling")
+        similarity = F.when(F.least(length, wanted) / longer >= least, (longer - edits) / longer)
+        return F.struct(
+            similarity.alias("similarity"),
+            (-length).alias("brevity"),
+            start.alias("start"),
+            stop.alias("stop"),
+        )
+
+    def best_from(start: Column) -> Column:
+        stops = F.sequence("stop", earliest + F.length("spelt"))
+        return F.array_max(F.transform(stops, lambda stop: measured(start, stop)))
+
+    spelt = F.array_join(F.transform("words", symbol), "")
+    best = F.array_max(F.transform(F.sequence(earliest, "start"), best_from))
+    could_match = F.length(F.replace("spelt", F.lit(_OTHER_WORD))) / wanted >= least
+    # Exploding one value keeps Spark from computing it again wherever it is used.
+    return (
+        passages.withColumn("spelt", F.explode(F.array(spelt)))
+        .where(could_match)
+        .withColumn("best", F.explode(F.array(best)))
+        .where(F.col("best.similarity") >= least)
+        .select(*_DOCUMENT, "template", "start", "stop", "best")
+        .distinct()
+    )
+
+
+def _drop_echoes(verified: DataFrame) -> DataFrame:
+    """One span for each place, though repeated phrases and long insertions lead there twice.
+
+    If one span holds the votes of another, only the better of them stays.
+    """
+    in_order = Window.partitionBy(*_DOCUMENT, "template").orderBy("best.start")
+    reached = F.max("best.stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    def holds(span: Column, votes: Column) -> Column:
+        return (span["best"]["start"] <= votes["start"]) & (span["best"]["stop"] >= votes["stop"])
+
+    def is_original(own: Column) -> Column:
+        return ~F.exists(
+            "spans",
+            lambda other: (other["best"] > own["best"]) & (holds(other, own) | holds(own, other)),
         )
+
+    return (
+        verified.withColumn("is_apart", F.col("best.start") >= reached)
+        .withColumn("overlap", F.count_if("is_apart").over(in_order))
+        .groupBy(*_DOCUMENT, "template", "overlap")
+        .agg(F.collect_list(F.struct("start", "stop", "best")).alias("spans"))
+        .withColumn("best", F.explode(F.array_distinct(F.filter("spans", is_original)["best"])))
+        .select(*_DOCUMENT, "template", "best.start", "best.stop", "best.similarity")
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from leafledger.llm.license_templates import BASE_PHRASES, LICENSE_NOTICES, Template
 from leafledger.llm.licenses import find_license_spans, scan_licenses
 from tests.llm.corpus import documents, made_up_words, prose, with_clashes
-from tests.support import plan_of, sorted_rows
+from tests.support import plan_of, recorded_plans, sorted_rows
 
 
 def brute_force(text):
@@ -63,6 +63,55 @@ def test_every_standard_notice_is_recognised_with_a_word_changed(spark):
     ]
 
 
+def test_right_words_count_even_in_runs_too_short_to_vote(spark):
+    notice = next(template for template in LICENSE_NOTICES if template.label == "bsd")
+    # The rewordings are made up for the test.
+    texts = [
+        " ".join("other" if at in changed else word for at, word in enumerate(notice.text.split()))
+        for changed in [(2, 18), (2, 5, 8, 11), (6, 8, 10, 12, 14), (4, 6, 8, 10, 12, 14)]
+    ]
+    with recorded_plans(spark) as plans:
+        found = scan_licenses(documents(spark, [*[(None, texts[0])] * 2, *enumerate(texts)]))
+    assert sorted_rows(found, "doc_id", "labels", "score") == [
+        *[(key, "bsd", 19 / 21) for key in (None, None, 0)],
+        (1, "bsd", 17 / 21),
+        (2, "bsd", 16 / 21),
+        (3, "", 0.0),
+    ]
+    assert not re.search("Python|Arrow|Pandas|RDD|NestedLoop", "".join(plans))
+
+
+def best_similarity(words, notice):
+    best = 0
+    for start in range(len(words)):
+        edits = list(range(len(notice) + 1))
+        for length, word in enumerate(words[start:], 1):
+            before, edits = edits, [length]
+            for at, wanted in enumerate(notice):
+                edits.append(min(before[at] + (word != wanted), before[at + 1] + 1, edits[at] + 1))
+            longer = max(length, len(notice))
+            best = max(best, (longer - edits[-1]) / longer)
+    return best
+
+
+def test_a_reworded_notice_is_found_once_and_as_by_trying_every_span(spark):
+    draw, rows, expected = random.Random(2), [], []
+    for key in range(350):
+        index = key % len(LICENSE_NOTICES)
+        notice = re.findall("[0-9a-z]+", LICENSE_NOTICES[index].text.lower())
+        words = list(notice)
+        # The edits are made up for the test.
+        for _ in range(draw.randrange(12)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randrange(2)] = ["other"] * draw.randrange(3)
+        words = [*made_up_words(key % 5, key), *words, *made_up_words(key % 3, key)]
+        rows.append((key, " ".join(words)))
+        if (similarity := best_similarity(words, notice)) >= 0.75:
+            expected.append((key, index, similarity))
+    spans = find_license_spans(documents(spark, rows), LICENSE_NOTICES)
+    assert sorted_rows(spans, "doc_id", "template", "similarity") == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [
         (None, "CC BY-NC"),

@@ -65,7 +65,8 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None
 def nearest_neighbours(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """The ten nearest vectors found for each one whose id is a multiple of 100.
 
-    ``probes`` is the number of parts visited, and ``recall`` what was measured with so many.
+    ``probes`` is the number of parts visited, and ``recall`` what was measured with so many: on
+    256 queries that had no say in ``probes``, or on all queries if there are fewer than 512.
     """
     vectors = read_table(spark, folder, "embeddings")
     index, queries = LearnedIndex.build(vectors, seed=seed), vectors.where(_IS_QUERY)

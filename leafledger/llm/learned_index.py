@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.defaults import SEED
@@ -74,9 +74,12 @@ class LearnedIndex:
     ) -> Tuning:
         """The fewest probes with which a sample of the queries finds this share of its true best.
 
-        The truth comes from comparing the sampled queries with every indexed row.
+        The truth comes from comparing the sampled queries with every indexed row. The sample
+        reaches the share by construction, so the recall returned is that of as many other queries.
+        If there are too few for that, it is the exact recall of all queries.
         """
-        sample = materialize(_draw(_searchable(queries), sample_size, SEED))
+        sample = materialize(_draw(_searchable(queries), 2 * sample_size, SEED))
+        drawn = sample.select("vec_id").orderBy(_lot(SEED)).toArrow()["vec_id"].to_numpy()
         everywhere = (side.withColumn("part", F.lit(0)) for side in (self.rows, sample))
         truth = (
             _nearest(*everywhere, k, TILE_ROWS)
@@ -87,9 +90,11 @@ class LearnedIndex:
         if len(truth) == 0:
             return Tuning(1, 1.0)
         ranked = self.router.rank_parts(as_matrix(truth["embedding"], len(self.router.centre)))
-        needed = np.sort((ranked == truth["part"].to_numpy()[:, None]).argmax(axis=1) + 1)
-        probes = int(needed[math.ceil(recall * len(needed)) - 1])
-        return Tuning(probes, float((needed <= probes).mean()))
+        needed = (ranked == truth["part"].to_numpy()[:, None]).argmax(axis=1) + 1
+        tunes = np.isin(truth["query_id"].to_numpy(), drawn[:sample_size])
+        probes = int(np.sort(needed[tunes])[math.ceil(recall * tunes.sum()) - 1])
+        measured = needed[~tunes] if len(drawn) == 2 * sample_size else needed
+        return Tuning(probes, float((measured <= probes).mean()))
 
     def search(
         self, queries: DataFrame, probes: int, k: int = 10, tile_rows: int = TILE_ROWS
@@ -108,9 +113,13 @@ def _searchable(vectors: DataFrame) -> DataFrame:
     return usable_vectors(vectors.where(F.exists("embedding", lambda x: x != 0)), "double")
 
 
+def _lot(seed: int) -> Column:
+    return F.xxhash64("vec_id", F.lit(seed))
+
+
 def _draw(vectors: DataFrame, size: int, seed: int) -> DataFrame:
     """A sample that does not depend on the partitioning. Only ids take part in the sort."""
-    chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(size)
+    chosen = vectors.select("vec_id").orderBy(_lot(seed)).limit(size)
     return vectors.join(F.broadcast(chosen), "vec_id", "left_semi")
 
 

@@ -2,7 +2,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from leafledger.defaults import SEED
 from leafledger.llm.learned_index import LearnedIndex
 from leafledger.llm.routing import balanced_partition, neighbour_graph
 from tests.llm.corpus import embeddings, with_clashes
@@ -51,6 +53,21 @@ def test_recall_holds_for_queries_that_tuning_never_saw(spark, points, most_visi
     assert [score for *_, score in found] == pytest.approx(distances, rel=1e-14)
 
 
+@pytest.mark.parametrize("count", [16, 13])
+def test_the_reported_recall_is_that_of_other_queries_or_of_all(spark, count):
+    points = np.random.default_rng(3).normal(size=(1000, 32))
+    rows = as_rows(spark, points)
+    index, queries = LearnedIndex.build(rows), rows.where(f"vec_id < {count}")
+    drawn = [row.vec_id for row in queries.orderBy(F.xxhash64("vec_id", F.lit(SEED))).collect()]
+    probes, recall = index.tune(queries, sample_size=8)
+
+    measured = drawn[8:] if count == 16 else drawn
+    found = sorted_rows(index.search(rows.where(F.col("vec_id").isin(measured)), probes))
+    hits = sum(row in true_nearest(points, query) for query, _, row, _ in found)
+    assert recall == hits / (10 * len(measured))
+    assert probes == index.tune(rows.where(F.col("vec_id").isin(drawn[:8]))).probes
+
+
 def test_visiting_every_part_is_brute_force_also_among_many_copies(spark):
     points = clustered(600) + 1e6
     points[::3] = points[0]

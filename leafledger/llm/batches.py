@@ -1,33 +1,23 @@
 """Small helpers for the Arrow batches that tasks work on."""
 
+import marshal
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Working arrays take some tens of bytes per byte of text.
 _TEXT_BYTES_AT_ONCE = 1 << 20
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_LENGTH_BYTES = 4
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Lower the session's Arrow batch size, unless its owner has chosen one.
-
-    Each task holds several copies of a batch outside the Java heap. With texts and Spark's default
-    of 64 MB, that overruns the usual memory overhead of an executor.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def map_wide_rows(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
@@ -39,14 +29,13 @@ def map_wide_rows(
         pa.default_memory_pool().release_unused()
         pa.system_memory_pool().release_unused()
 
-    prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
-def text_slices(*columns: pa.Array) -> Iterator[slice]:
-    """Runs of rows with about a megabyte of non-null text each. No text is cut."""
+def text_slices(*columns: pa.Array, size: int = _TEXT_BYTES_AT_ONCE) -> Iterator[slice]:
+    """Runs of rows with about ``size`` bytes of non-null text each. No text is cut."""
     sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
-    step = sizes.sum() // max(1, round(sizes.sum() / _TEXT_BYTES_AT_ONCE)) + 1
+    step = sizes.sum() // max(1, round(sizes.sum() / size)) + 1
     starts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // step))
     return (slice(*bounds) for bounds in pairwise([*starts.tolist(), len(sizes)]))
 
@@ -75,3 +64,34 @@ def lists_by_row(rows: np.ndarray, values: pa.Array | np.ndarray, row_count: int
     """One list for each row, from values that are sorted by the row that they belong to."""
     bounds = np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(bounds, values)
+
+
+def pack_runs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
+    """The owner of each run of equal owners, and the bytes of its values.
+
+    Spark moves bytes as they are, whereas it converts a list number by number.
+    """
+    starts = np.flatnonzero(run_starts(owners))
+    bounds = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(values))]
+    return owners[starts], pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
+def unpack_runs(
+    owners: pa.ChunkedArray, runs: pa.ChunkedArray, kind: np.dtype
+) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``pack_runs``: an owner for each value, and the values."""
+    counts = pc.binary_length(runs).to_numpy() // kind.itemsize
+    return np.repeat(owners.to_numpy(), counts), np.frombuffer(b"".join(runs.to_pylist()), kind)
+
+
+def squeeze(value: list | tuple | dict, level: int = 1) -> bytes:
+    """Plain Python values as compressed bytes. The shuffle's own codec does little for prose."""
+    plain = marshal.dumps(value)
+    packed = pa.Codec("zstd", level).compress(plain, asbytes=True)
+    return len(plain).to_bytes(_LENGTH_BYTES, "little") + packed
+
+
+def unsqueeze(squeezed: bytes) -> list | tuple | dict:
+    length = int.from_bytes(squeezed[:_LENGTH_BYTES], "little")
+    return marshal.loads(pa.decompress(squeezed[_LENGTH_BYTES:], length, "zstd", asbytes=True))

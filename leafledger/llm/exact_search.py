@@ -36,15 +36,6 @@ _RELATIVE_MARGIN = 1e-10
 _LONG_LIMIT = 2.0**63
 
 
-def to_fixed_point(vectors: DataFrame, scale: int = 1024) -> DataFrame:
-    """Turn each component x of ``embedding`` into floor(scale * x), or null if it is not finite."""
-
-    def whole(x: Column) -> Column:
-        return F.when(F.abs(x) < np.inf, F.floor(x.cast("double") * scale))
-
-    return vectors.withColumn("embedding", F.transform("embedding", whole))
-
-
 @dataclass(frozen=True)
 class ApproximationFile:
     """Integer ``vectors``, the ``cells`` that they lie in, and each dimension's cell ``edges``."""

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from leafledger.defaults import SEED
 from leafledger.llm import packing, recipe
-from leafledger.llm.exact_search import ApproximationFile, to_fixed_point
+from leafledger.llm.collocations import rank_collocations
+from leafledger.llm.exact_search import ApproximationFile
+from leafledger.llm.fingerprints import add_fingerprints
+from leafledger.llm.frequent_phrases import count_frequent_phrases
 from leafledger.llm.html_extraction import extract_main_text
 from leafledger.llm.learned_index import LearnedIndex
 from leafledger.llm.licenses import scan_licenses
@@ -13,8 +16,11 @@ from leafledger.llm.near_duplicates import Likeness, near_duplicate_groups
 from leafledger.llm.recipe import read_table
 from leafledger.llm.sharding import assign_shards, rendezvous_shard
 from leafledger.llm.texts import text_or_empty
+from leafledger.llm.vector_codes import LARGEST_ERROR, Codebooks
+from leafledger.llm.vectors import to_fixed_point
 from leafledger.llm.warc_reader import read_archives, resolve_revisits
 from leafledger.llm.warc_writer import PAGE_ID_FIELD, write_archives
+from leafledger.operators.joins import join_totals
 from leafledger.operators.lineage import materialize, scratch_folder
 
 _IS_QUERY = "vec_id % 100 = 0"
@@ -118,3 +124,28 @@ def source_mix(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """How many words of each document the mix takes, next to the target of its source."""
     plan = recipe.plan_sources(read_table(spark, folder, "documents"), seed)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as eight indexes into codebooks of 16, with its error and that of its label."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = Codebooks.fit(vectors)
+    coded = materialize(codebooks.encode(vectors).drop("embedding"))
+    labels = coded.groupBy(F.col("label").alias("summed")).agg(F.try_sum("error").alias("total"))
+    return join_totals(coded, labels, F.col("label").eqNullSafe(F.col("summed"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        F.coalesce("total", F.lit(LARGEST_ERROR)).alias("label_error"),
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 most closely bound phrases, of those that occur 100 times or more."""
+    return rank_collocations(count_frequent_phrases(read_table(spark, folder, "documents")))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, from which the likeness of two documents can be estimated."""
+    return add_fingerprints(read_table(spark, folder, "documents")).select("doc_id", "fingerprint")

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from leafledger.llm.batches import run_starts
+from leafledger.llm.hashing import hash_runs, hash_strings, scramble
 
 _PROBES_AT_ONCE = 100_000
 
@@ -25,13 +26,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
     words = pc.ascii_split_whitespace(trimmed)
-    coded = words.flatten().dictionary_encode()
-    vocabulary = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    known = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    shingles = hashes = known[coded.indices.to_numpy()]
-    for step in range(1, width):
-        shingles = _scramble(shingles[:-1]) + hashes[step:]
-    shingles = _scramble(shingles)
+    hashes = hash_strings(words.flatten())
+    shingles = hash_runs(hashes, width)
 
     sets = []
     lengths = pc.binary_length(trimmed).to_pylist()
@@ -64,7 +60,7 @@ def band_keys(sets: list[np.ndarray], bands: int, band_size: int) -> np.ndarray:
     banded = signatures(sets, bands * band_size).reshape(len(sets), bands, band_size)
     keys = np.arange(bands, dtype=np.uint64)
     for place in range(band_size):
-        keys = _scramble(keys) + banded[:, :, place]
+        keys = scramble(keys) + banded[:, :, place]
     return keys.view(np.int64)
 
 
@@ -78,18 +74,10 @@ def _densify(values: np.ndarray, filled: np.ndarray) -> None:
     tried = 0
     while len(rows):
         attempts = min(bins, _PROBES_AT_ONCE // len(rows) + 1)
-        draws = _scramble(np.arange(tried * bins, (tried + attempts) * bins, dtype=np.uint64))
+        draws = scramble(np.arange(tried * bins, (tried + attempts) * bins, dtype=np.uint64))
         probes = (draws % np.uint64(bins)).astype(np.intp).reshape(attempts, bins).T[empty]
         hits = filled[rows[:, None], probes]
         found = hits.any(axis=1)
         lenders = probes[found, hits[found].argmax(axis=1)]
         values[rows[found], empty[found]] = values[rows[found], lenders]
         rows, empty, tried = rows[~found], empty[~found], tried + attempts
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """One step of the SplitMix64 generator, which permutes the 64-bit numbers."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> np.uint64(31)

@@ -1,4 +1,4 @@
-"""The choices that the jobs and the corpus pipeline share: tables, folds and source weights."""
+"""The choices that the jobs and the corpus pipeline share: settings, tables, folds and weights."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,10 @@ from leafledger.defaults import SEED
 from leafledger.llm.mixing import cycle_weights, plan_mix
 from leafledger.llm.toxicity import ToxicityModel
 
+# A task holds several copies of an Arrow batch outside the Java heap. With texts and Spark's default
+# of 64 MB, that overruns the usual memory overhead of an executor.
+SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 _FOLDS = 5
 
 _SOURCE_WEIGHTS = (5, 2, 1)
@@ -14,7 +18,16 @@ _WORD_BUDGET = 1.5
 _MAX_COPIES = 2
 
 
+def prepare(spark: SparkSession) -> None:
+    """Give a job's session those of ``SETTINGS`` that its owner has not chosen."""
+    for key, value in SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """An input table of a job, in a session that is prepared for it."""
+    prepare(spark)
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 

@@ -25,7 +25,6 @@ from leafledger.defaults import SEED
 from leafledger.llm.batches import (
     lists_by_row,
     map_wide_rows,
-    prefer_small_batches,
     run_starts,
     small_batches,
     text_slices,
@@ -129,7 +128,6 @@ class ToxicityModel:
         def assess(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._assess(texts[rows]) for rows in text_slices(texts)])
 
-        prefer_small_batches(documents.sparkSession)
         return F.arrow_udf(assess, _ASSESSMENT)(text_or_empty())
 
     def _assess(self, texts: pa.Array) -> pa.StructArray:

@@ -20,23 +20,40 @@ TILE_ROWS = 8192
 _SCORES_AT_ONCE = 1 << 20
 
 
+def is_finite() -> Column:
+    """Whether ``embedding`` is there and has no null, infinite or undefined component."""
+    return F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+
+
 def usable_vectors(rows: DataFrame, kind: str) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows that have an id and only finite components.
 
     Of rows that share an id, the one with the lowest vector counts.
     """
-    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
     return materialize(
-        rows.where(F.col("vec_id").isNotNull() & finite)
+        rows.where(F.col("vec_id").isNotNull() & is_finite())
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min(F.col("embedding").cast(f"array<{kind}>")).alias("embedding"))
     )
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """One row of doubles per vector, cut or filled with zeros to ``width``."""
+def fixed_point(scale: int) -> Column:
+    """``embedding`` with each component x as floor(scale * x), or null if it is not finite."""
+
+    def whole(x: Column) -> Column:
+        return F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale))
+
+    return F.transform("embedding", whole)
+
+
+def to_fixed_point(vectors: DataFrame, scale: int = 1024) -> DataFrame:
+    return vectors.withColumn("embedding", fixed_point(scale))
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, kind: type = float) -> np.ndarray:
+    """One row per vector, cut or filled with zeros to ``width``."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=width)))
+    matrix = np.zeros((len(vectors), lengths.max(initial=width)), kind)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix[:, :width]
 

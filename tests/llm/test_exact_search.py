@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from leafledger.llm.exact_search import ApproximationFile, to_fixed_point
+from leafledger.llm.exact_search import ApproximationFile
+from leafledger.llm.vectors import to_fixed_point
 from tests.llm.corpus import embeddings, with_clashes
 from tests.support import sorted_rows
 

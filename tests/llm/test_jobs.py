@@ -19,7 +19,9 @@ from tests.llm.corpus import documents, pages, prose, table, with_clashes
 from tests.support import assert_matches_sql, rows_of, sorted_rows
 
 
-@pytest.mark.parametrize("job", [jobs.exact_top_k, jobs.near_duplicates, jobs.warc_round_trip])
+@pytest.mark.parametrize(
+    "job", [jobs.exact_top_k, jobs.near_duplicates, jobs.warc_round_trip, jobs.collocations]
+)
 def test_job_matches_its_sql(spark, medium_folder, job):
     assert_matches_sql(job(spark, medium_folder), plain_sql(job), medium_folder)
 

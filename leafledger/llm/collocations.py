@@ -33,7 +33,8 @@ def rank_collocations(
     phrases = phrases.select(*_PHRASE, "occurrences", "lang_words").toDF(*_PHRASE, "a", "n")
     candidates = phrases.where(F.col("phrase").contains(" "))
     scored = _at_weakest_cut(_not_absorbed(candidates, absorbed_from), phrases)
-    placed = number_rows(materialize(scored), ["lang", F.desc("score"), F.desc("a"), "phrase"], "at")
+    order = ["lang", F.desc("score"), F.desc("a"), "phrase"]
+    placed = number_rows(materialize(scored), order, "at")
     firsts = placed.groupBy("lang").agg(F.min("at").alias("first"))
     return (
         join_totals(placed, firsts, "lang")

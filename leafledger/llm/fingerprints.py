@@ -5,7 +5,7 @@ the term's weight into random steps and give the step that the weight reaches a
 sample is the term and step of the lowest rank. Two sets take the same sample with the probability
 sum(min(weights)) / sum(max(weights)), which is their generalised Jaccard similarity.
 
-A fingerprint holds two bytes of each sample. It depends on its own row alone, so nothing is shuffled.
+A fingerprint holds two bytes of each sample. It depends on its row alone, so nothing is shuffled.
 """
 
 from dataclasses import dataclass

@@ -44,7 +44,7 @@ _BREAKS = b".,;:!?\n\v\f\r"
 _SPACES = b" \t"
 _PLAIN = bytes.maketrans(_BREAKS + _SPACES, b"\n" * len(_BREAKS) + b" " * len(_SPACES))
 
-# The text that makes one chunk, and one partition. These decide how the work is dealt, not its result.
+# The text per chunk and per partition. These decide how the work is dealt, and not its result.
 _CHUNK_BYTES = 4 << 20
 _PARTITION_BYTES = 8 << 20
 # A summary takes in this many times its capacity at once.
@@ -76,7 +76,7 @@ def count_frequent_phrases(
     survivors = (
         map_wide_rows(chunks, search.tally, "partition long, chunk long, tallies binary")
         .groupBy("partition")
-        .applyInArrow(lambda tallies: search.sift(tallies), "partition long, chunk long, keys binary")
+        .applyInArrow(lambda rows: search.sift(rows), "partition long, chunk long, keys binary")
     )
     counts = materialize(
         chunks.groupBy("chunk")

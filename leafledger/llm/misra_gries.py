@@ -38,7 +38,7 @@ def capacity_for(mass: int, threshold: int) -> int:
 
 
 def merge(summaries: Iterable[Summary], capacity: int) -> Summary:
-    """One summary of at most ``capacity`` counters. Plain counts are summaries that lost nothing."""
+    """One summary of at most ``capacity`` counters. Plain counts are summaries without loss."""
     keys, counts, losses = zip(*summaries)
     packed = np.sort(np.concatenate(keys).astype(np.int64) << _COUNT_BITS | np.concatenate(counts))
     starts = np.flatnonzero(run_starts(packed >> _COUNT_BITS))

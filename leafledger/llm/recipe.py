@@ -7,8 +7,8 @@ from leafledger.defaults import SEED
 from leafledger.llm.mixing import cycle_weights, plan_mix
 from leafledger.llm.toxicity import ToxicityModel
 
-# A task holds several copies of an Arrow batch outside the Java heap. With texts and Spark's default
-# of 64 MB, that overruns the usual memory overhead of an executor.
+# A task holds several copies of an Arrow batch outside the Java heap. With texts and Spark's
+# default of 64 MB, that overruns the usual memory overhead of an executor.
 SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 _FOLDS = 5

@@ -132,7 +132,7 @@ class Codebooks:
         return pa.StructArray.from_arrays([codes, errors.astype(np.int64)], ["code", "error"])
 
     def _assign(self, vectors: pa.Array) -> Iterator[tuple[np.ndarray, Nearest]]:
-        """Each position's parts and their nearest entries, in Python's integers if longs won't do."""
+        """Each position's parts and their nearest entries, in Python's integers if need be."""
         parts, _, part_width = self.entries.shape
         points, lists = _cut(vectors, parts, part_width), self._lists
         reach = max(np.abs(each.astype(float)).max(initial=0) for each in (points, self.entries))

@@ -44,7 +44,8 @@ def plain_collocations(rows, min_count, per_language, percent):
             if own == lang and longer != words and f" {phrase} " in f" {' '.join(longer)} "
         ]
         if all(100 * count < percent * a for count in holders):
-            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            places = range(1, len(words))
+            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in places]
             left, right = min(cuts, key=lambda cut: 1000 * a * n // (cut[0] * cut[1]))
             scored.append((lang, phrase, a, left, right, n, 1000 * a * n // (left * right)))
     ranks, ranked = Counter(), []
@@ -76,11 +77,13 @@ def test_merged_summaries_keep_every_frequent_key_within_their_capacity(streams,
         counters = dict(zip(summary.keys, summary.counts))
         assert len(counters) <= capacity
         assert all(0 <= n - counters.get(key, 0) <= summary.lost for key, n in counts.items())
-        assert {key for key in counts if counts[key] >= threshold} <= {*summary.may_reach(threshold)}
+        frequent = {key for key in counts if counts[key] >= threshold}
+        assert frequent <= set(summary.may_reach(threshold))
 
 
 def test_few_rare_keys_survive_and_too_small_a_summary_says_so():
-    keys = np.random.default_rng(1).permutation(np.append(np.arange(90_000), np.arange(10_000) % 50))
+    keys = np.append(np.arange(90_000), np.arange(10_000) % 50)
+    np.random.default_rng(1).shuffle(keys)
     parts = [Summary(part, np.ones_like(part)) for part in np.split(keys, 20)]
     summary = reduce(lambda *both: merge(both, capacity_for(len(keys), 100)), parts)
     assert summary.may_reach(100).tolist() == list(range(50))

@@ -87,10 +87,12 @@ def test_odd_rows_have_defined_results(spark):
     rows = [(None, "Él 😀 dijo"), (1, None), (2, ""), (3, " \n"), *[(4, "dijo 😀 él\n")] * 2]
     rows = documents(spark, [*rows, (5, long), (6, f"{long} {prose(300_000, 2).upper()}x")])
     found = add_fingerprints(with_clashes(rows, "fingerprint"))
-    spoken, *blank, first, second, half, whole = (row[1] for row in sorted_rows(found, "doc_id", "fingerprint"))
-    assert blank == [bytes(256)] * 3 and spoken == first == second
+    fingerprints = [fingerprint for _, fingerprint in sorted_rows(found, "doc_id", "fingerprint")]
+    spoken, null, empty, blank, first, second, half, whole = fingerprints
+    assert null == empty == blank == bytes(256) and spoken == first == second
 
-    pairs = [(blank[0], blank[0]), (blank[0], spoken), (None, spoken), (spoken, None), (half, whole)]
-    near = spark.range(1).select(*(likeness(*(F.lit(each).cast("binary") for each in pair)) for pair in pairs))
+    pairs = [(blank, blank), (blank, spoken), (None, spoken), (spoken, None), (half, whole)]
+    pairs = [[F.lit(fingerprint).cast("binary") for fingerprint in pair] for pair in pairs]
+    near = spark.range(1).select(*(likeness(*pair) for pair in pairs))
     assert tuple(near.first()) == (1.0, 0.0, None, None, pytest.approx(0.5, abs=0.15))
     assert add_fingerprints(documents(spark, [])).collect() == []

@@ -21,6 +21,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that is linked by sharing 80% of its five-word shingles."""
+    recipe.prepare(spark)
     return drop_near_duplicates(docs)
 
 
@@ -31,6 +32,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every row, with their checksum, sequence and offset."""
+    recipe.prepare(spark)
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 

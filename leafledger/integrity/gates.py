@@ -11,6 +11,7 @@ from leafledger.integrity.values import fields_to_read, stored_value, value_faul
 from leafledger.operators.joins import join_totals, union_all
 from leafledger.schema import KEY, Queue, Table
 from leafledger.sources import Source
+from leafledger.sources.narrowing import narrowed
 
 
 def check_lines(
@@ -23,7 +24,7 @@ def check_lines(
     ``faulty``. With ``taken_keys``, a result of ``duplicate_keys``, a line is also faulty if the
     key that it asks for is stored or was asked for by an earlier line.
     """
-    columns = lines.columns
+    sent = lines
     today = F.col("recibido").cast("date")
     typed, reasons = {}, {}
     for field in queue.values:
@@ -34,7 +35,7 @@ def check_lines(
         typed[field.name] = F.col(field.name)
         if field.parent:
             found = f"_found_{field.name}"
-            known = parent_keys(field, parents).withColumn(found, F.lit(True))
+            known = parent_keys(field, parents, sent).withColumn(found, F.lit(True))
             lines = lines.join(known, field.name, "left")
             unknown = F.isnotnull(field.name) & F.isnull(found)
             reasons[field.name] = F.when(unknown, faults.UNKNOWN_PARENT.reason)
@@ -42,7 +43,7 @@ def check_lines(
             lines = join_totals(lines, taken_keys, field.name, "left")
             taken = F.expr("already_stored OR first_id_fila < id_fila")
             reasons[field.name] = F.when(taken, faults.DUPLICATE_KEY.reason)
-    checked = lines.select(*columns, _struct(typed, "typed"), _struct(reasons, "faults"))
+    checked = lines.select(*sent.columns, _struct(typed, "typed"), _struct(reasons, "faults"))
     return checked.withColumn("faulty", F.coalesce(*fault_columns(checked)).isNotNull())
 
 
@@ -77,7 +78,7 @@ def require_valid(rows: DataFrame, table: Table, stored: Source, as_of: date) ->
     for field in table.values:
         if field.parent and field.name in rows.columns:
             named = rows.select(F.col(field.name).try_cast(KEY).alias(field.name)).distinct()
-            unknown = orphans(named, field, stored)
+            unknown = orphans(named, field, stored, is_batch=True)
             findings.append(_finding(unknown, field.name, faults.UNKNOWN_PARENT))
     if table.key in rows.columns:
         repeated = _repeated_keys(rows, table, stored)
@@ -99,7 +100,8 @@ def _value_findings(rows: DataFrame, table: Table, as_of: date) -> DataFrame:
 
 def _repeated_keys(rows: DataFrame, table: Table, stored: Source) -> DataFrame:
     asked = rows.groupBy(F.col(table.key).try_cast(KEY).alias(table.key)).count().dropna()
-    held = stored.read(table).select(table.key, F.lit(True).alias("held"))
+    held = narrowed(stored.read(table).select(table.key), table.key, asked.select(table.key))
+    held = held.withColumn("held", F.lit(True))
     return asked.join(held, table.key, "left").where("held OR count > 1")
 
 

@@ -6,17 +6,25 @@ from pyspark.sql import functions as F
 from leafledger.functions.nulls import not_null
 from leafledger.schema import Field
 from leafledger.sources import Source
+from leafledger.sources.narrowing import narrowed
 
 
-def parent_keys(field: Field, parents: Source) -> DataFrame:
-    """The values that a foreign key may take, in one column named like it."""
-    return parents.read(field.parent).select(F.col(field.parent.key).alias(field.name))
+def parent_keys(field: Field, parents: Source, children: DataFrame | None = None) -> DataFrame:
+    """The values that a foreign key may take, in one column named like it.
+
+    With ``children``, those that they do not name may be missing, so a small batch costs little.
+    """
+    keys = parents.read(field.parent).select(field.parent.key)
+    if children is not None:
+        keys = narrowed(keys, field.parent.key, children.select(field.name))
+    return keys.toDF(field.name)
 
 
-def orphans(rows: DataFrame, field: Field, parents: Source) -> DataFrame:
-    """The rows whose foreign key names no stored parent."""
+def orphans(rows: DataFrame, field: Field, parents: Source, is_batch: bool = False) -> DataFrame:
+    """The rows whose foreign key names no stored parent. A batch may be far smaller than those."""
     named = rows.where(not_null(field.name))
-    return named.join(parent_keys(field, parents), field.name, "left_anti")
+    known = parent_keys(field, parents, named if is_batch else None)
+    return named.join(known, field.name, "left_anti")
 
 
 def duplicate_keys(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
@@ -35,8 +43,9 @@ def duplicate_keys(lines: DataFrame, stored: DataFrame, key: str) -> DataFrame:
             F.min("id_fila").alias("first_id_fila"),
         )
     )
+    stored = narrowed(stored.select(key), key, lines.select(key))
     return (
-        claims.join(stored.select(key, F.lit(True).alias("already_stored")), key, "left")
+        claims.join(stored.withColumn("already_stored", F.lit(True)), key, "left")
         .fillna({"already_stored": False})
         .where("already_stored OR queued_lines > 1")
         .select(key, "already_stored", "queued_lines", "statements", "first_id_fila")

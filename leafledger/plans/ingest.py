@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.integrity.gates import check_lines, with_errors
+from leafledger.integrity.gates import check_lines, fault_columns, with_errors
 from leafledger.integrity.keys import duplicate_keys
 from leafledger.operators.concurrency import run_together
 from leafledger.operators.joins import union_all
@@ -12,6 +12,7 @@ from leafledger.operators.ordering import number_rows
 from leafledger.plans.journal import finish_loads, journal_of, last_run, load_name, rejected_lines
 from leafledger.schema import Queue
 from leafledger.sources import Database, Source
+from leafledger.sources.narrowing import narrowed
 
 
 def apply_queue(
@@ -26,30 +27,64 @@ def apply_queue(
     the number ``run``, or under the next free one.
 
     Stored records never change. So a bad line that arrives after others of its statement were
-    stored cannot undo them; ``half_applied_statements`` lists such cases.
+    stored cannot undo them; ``leafledger.plans.half_applied`` lists such cases.
     """
     finish_loads(database, queue.target)
-    journal = journal_of(queue)
-    decided = database.read(journal)
     lines = lines.select(*queue.schema.names)
+    decided = narrowed(database.read(journal_of(queue)), "id_fila", lines.select("id_fila"))
     fresh = lines.distinct().join(decided, "id_fila", "left_anti")
+    checked, last_key = _check(database, queue, fresh, parents)
+    if checked.isEmpty():
+        return
+
+    rejected = None
+    if queue.has_statements:
+        rejected = narrowed(rejected_lines(database, queue), "id_envio", checked.select("id_envio"))
+    verdicts = _with_records(with_errors(checked, queue, rejected), queue, last_key)
+    _journal(database, queue, verdicts, max(run, last_run(database, queue) + 1))
+
 
-    claims = taken_keys = None
+def replay_rejected(database: Database, queue: Queue, parents: Source | None = None) -> None:
+    """Judge the rejected statements again, whole, against the tables as they are now.
+
+    This needs only the journal. Statements that pass are stored and logged like any others, and the
+    rest stay rejected with their present reasons. Only changed verdicts are recorded, so a second
+    replay writes nothing.
+    """
+    finish_loads(database, queue.target)
+    before = rejected_lines(database, queue)
+    checked, last_key = _check(database, queue, before.select(*queue.schema.names), parents)
+    assessed = with_errors(checked, queue).withColumn("reason", F.col("error.reason"))
+    finding = F.to_json(F.struct("reason", *fault_columns(checked))).alias("finding")
+    earlier = before.select("id_fila", finding)
+    changed = materialize(assessed.select("*", finding).join(earlier, earlier.columns, "left_anti"))
+    if not changed.isEmpty():
+        verdicts = _with_records(changed, queue, last_key)
+        _journal(database, queue, verdicts, last_run(database, queue) + 1, is_replay=True)
+
+
+def _check(
+    database: Database, queue: Queue, lines: DataFrame, parents: Source | None
+) -> tuple[DataFrame, int]:
+    """The lines with their own faults, and the largest key that is stored or was ever asked for."""
+    key, claims, taken_keys = queue.target.key, None, None
     if queue.brings_keys:
-        claims = lines.union(decided.select(*lines.columns))
-        taken_keys = duplicate_keys(claims, database.read(queue.target), queue.target.key)
-    checked, last_key = run_together(
+        lines = materialize(lines)
+        decided = database.read(journal_of(queue)).select(*lines.columns)
+        claims, rivals = lines.union(decided), narrowed(decided, key, lines.select(key))
+        taken_keys = duplicate_keys(lines.union(rivals), database.read(queue.target), key)
+    return run_together(
         database.spark,
-        lambda: materialize(check_lines(fresh, queue, parents or database, taken_keys)),
+        lambda: materialize(check_lines(lines, queue, parents or database, taken_keys)),
         lambda: database.largest_key(queue.target, claims),
     )
-    if checked.isEmpty():
-        return
 
-    assessed = with_errors(checked, queue, rejected_lines(database, queue))
-    verdicts = _with_records(assessed, queue, last_key)
-    run = max(run, last_run(database, queue) + 1)
-    database.append(journal, verdicts.withColumn("load_run", F.lit(run)), load_name(run))
+
+def _journal(
+    database: Database, queue: Queue, verdicts: DataFrame, run: int, is_replay: bool = False
+) -> None:
+    verdicts = verdicts.withColumn("load_run", F.lit(run))
+    database.append(journal_of(queue), verdicts, load_name(run, is_replay))
     finish_loads(database, queue.target)
 
 

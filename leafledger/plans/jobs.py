@@ -11,11 +11,20 @@ from pyspark.sql import functions as F
 
 from leafledger.defaults import AS_OF, SEED
 from leafledger.operators.lineage import scratch_folder
-from leafledger.plans import cycle, facts, loading, publishing, quarantine, statements
+from leafledger.plans import (
+    compaction,
+    cycle,
+    facts,
+    half_applied,
+    loading,
+    publishing,
+    quarantine,
+    statements,
+)
 from leafledger.plans.backfill import backfill_harvests
-from leafledger.plans.ingest import apply_queue
+from leafledger.plans.ingest import apply_queue, replay_rejected
 from leafledger.plans.insert import repair_audit_log
-from leafledger.plans.journal import added_records, added_rows
+from leafledger.plans.journal import added_records, added_rows, sale_outcomes
 from leafledger.plans.migration import migrate
 from leafledger.plans.upsert import upsert_deliveries
 from leafledger.schema import (
@@ -65,6 +74,13 @@ def migrate_database(spark: SparkSession, folder: str) -> DataFrame:
     return database.read(WORKERS)
 
 
+def compact_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the files of the database in the folder itself by key, and give each row's file."""
+    database = Database(spark, folder)
+    compaction.compact_tables(database)
+    return compaction.rows_by_file(database)
+
+
 def load_with_new_keys(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Copy all records under new dense keys, and show each sale's chain of keys."""
     database = Database(spark, location)
@@ -106,6 +122,16 @@ def append_sales_audited(
     return sales.join(log, F.col("id_ventas") == F.col("id_venta")).drop("id_venta")
 
 
+def replay_rejected_sales(
+    spark: SparkSession, folder: str, location: str | None = None
+) -> DataFrame:
+    """Load the queued sales, then the deliveries, and recover the sales that waited for those."""
+    database = _applied(spark, folder, location, SALE_QUEUE, AUDIT_LOG, DELIVERIES)
+    _applied(spark, folder, database.location, DELIVERY_QUEUE)
+    replay_rejected(database, SALE_QUEUE, StoredOrInput(database, Folder(spark, folder)))
+    return sale_outcomes(database)
+
+
 def register_tasks(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Insert the valid lines of the task queue, and give the new tasks."""
     return added_records(_applied(spark, folder, location, TASK_QUEUE), TASK_QUEUE)
@@ -122,6 +148,16 @@ def insert_all_or_nothing(
     return statements.statement_outcomes(database)
 
 
+def half_applied_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """List the statements that one nightly run stored in part before a bad line reached another."""
+    return half_applied.by_arrivals(Folder(spark, folder))
+
+
+def half_applied_in_database(spark: SparkSession, folder: str) -> DataFrame:
+    """List the statements that the database in the folder itself holds only in part."""
+    return half_applied.in_database(Database(spark, folder))
+
+
 def delivery_upsert(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Merge the delivery queue into the deliveries by key, and give the merged table."""
     database, source = _with_copies(spark, folder, location, DELIVERIES)
@@ -147,6 +183,16 @@ def yield_fact(spark: SparkSession, folder: str, location: str | None = None) ->
     return database.read(YIELD_FACT)
 
 
+def yield_fact_bucketed(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Rebuild the yield fact table from deliveries and harvests that are stored in key buckets.
+
+    The first run deals the two tables. Until they grow, no later run shuffles either of them.
+    """
+    database, _ = _with_copies(spark, folder, location, DELIVERIES, HARVESTS)
+    compaction.bucket_tables(database, [DELIVERIES, HARVESTS])
+    return yield_fact(spark, folder, database.location)
+
+
 def yield_fact_refresh(
     spark: SparkSession, folder: str, location: str | None = None, since: date = date(2024, 1, 1)
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 Spark has no transaction across tables, yet a sale must not stay without its audit row. So a load
 first stores all its verdicts and new keys here, in one step. The records and audit rows are then
 copied from the journal, and whoever finds a load unfinished can finish it.
+
+A replay adds new verdicts on rejected lines, which take the place of the earlier ones.
 """
 
 from pyspark.sql import DataFrame
@@ -12,12 +14,14 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from leafledger.functions.nulls import not_null
 from leafledger.integrity.audit_log import audit_entry, insert_entries
 from leafledger.integrity.faults import ERROR_COLUMNS
+from leafledger.operators.joins import forget_partitioning
 from leafledger.plans.statement_journal import finish_statements
 from leafledger.schema import AUDIT_LOG, KEY, QUEUES, SALE_QUEUE, SALES, TEXT, Field, Queue, Table
 from leafledger.sources import Database
 from leafledger.sources.stored import is_rewrite
 
 _LOAD_PREFIX = "queue-"
+_REPLAY_SUFFIX = "-replay"
 
 
 def journal_of(queue: Queue) -> Table:
@@ -39,15 +43,24 @@ def journal_of(queue: Queue) -> Table:
     )
 
 
-def load_name(run: int) -> str:
+def load_name(run: int, is_replay: bool = False) -> str:
     """The name under which the journal, the records and the audit log hold a run's rows."""
-    return f"{_LOAD_PREFIX}{run:06d}"
+    return f"{_LOAD_PREFIX}{run:06d}{_REPLAY_SUFFIX * is_replay}"
 
 
 def last_run(database: Database, queue: Queue) -> int:
     """The number of the latest run that decided on any line, or 0."""
-    loads = database.loads(journal_of(queue))
-    return max((int(load.removeprefix(_LOAD_PREFIX)) for load in loads), default=0)
+    return max(map(_run_of, database.loads(journal_of(queue))), default=0)
+
+
+def verdicts(database: Database, queue: Queue) -> DataFrame:
+    """The latest journal row of each line."""
+    rows, replays = database.read(journal_of(queue)), _replays(database, queue)
+    if not replays:
+        return rows
+    replayed = database.read(journal_of(queue), replays).groupBy("id_fila")
+    latest = rows.join(replayed.agg(F.max("load_run").alias("latest_run")), "id_fila", "left")
+    return latest.where("latest_run IS NULL OR latest_run = load_run").drop("latest_run")
 
 
 def accepted_lines(database: Database, queue: Queue, loads: list[str] | None = None) -> DataFrame:
@@ -58,20 +71,10 @@ def accepted_lines(database: Database, queue: Queue, loads: list[str] | None = N
 
 def rejected_lines(database: Database, queue: Queue) -> DataFrame:
     """The refused lines as they were sent, with reason, SQLSTATE, message and faults by column."""
-    rejected = database.read(journal_of(queue)).where(not_null("error.reason"))
+    rejected = verdicts(database, queue).where(not_null("error.reason"))
     return rejected.select(*queue.schema.names, "load_run", "error.*", "faults")
 
 
-def half_applied_statements(database: Database, queue: Queue) -> DataFrame:
-    """The statements that had lines stored before a bad one of theirs arrived, for mending."""
-    return (
-        database.read(journal_of(queue))
-        .groupBy("id_envio")
-        .agg(F.count("record").alias("stored_lines"), F.count("error").alias("rejected_lines"))
-        .where("stored_lines > 0 AND rejected_lines > 0")
-    )
-
-
 def added_records(database: Database, queue: Queue) -> DataFrame:
     """The records that the queue added, read from their table, each led by its ``id_fila``."""
     key = queue.target.key
@@ -111,6 +114,24 @@ def sales_load_status(database: Database) -> DataFrame:
     )
 
 
+def sale_outcomes(database: Database) -> DataFrame:
+    """Whether each sale line was ``loaded``, ``recovered`` by a replay or is still ``rejected``.
+
+    Key and amount are those of the stored sale, and ``id_log`` is that of its audit row.
+    """
+    is_replayed = F.col("load_run").isin(list(map(_run_of, _replays(database, SALE_QUEUE))))
+    outcome = F.when(F.isnull("id_ventas"), "rejected").when(is_replayed, "recovered")
+    sales = added_rows(database, SALE_QUEUE, SALES).select("id_ventas", "monto")
+    log = added_rows(database, SALE_QUEUE, AUDIT_LOG).withColumnRenamed("id_venta", "id_ventas")
+    return (
+        verdicts(database, SALE_QUEUE)
+        .select("id_fila", "id_envio", "load_run", "record.id_ventas")
+        .join(forget_partitioning(sales.join(log, "id_ventas", "left")), "id_ventas", "left")
+        .withColumn("outcome", outcome.otherwise("loaded"))
+        .select("id_fila", "id_envio", "outcome", "id_ventas", "monto", "id_log")
+    )
+
+
 def finish_loads(database: Database, table: Table) -> None:
     """Complete every journalled load that writes to the table and was cut short.
 
@@ -127,6 +148,14 @@ def finish_loads(database: Database, table: Table) -> None:
                     database.append(AUDIT_LOG, _audit_rows(database, queue, load), load)
 
 
+def _run_of(load: str) -> int:
+    return int(load.removeprefix(_LOAD_PREFIX).removesuffix(_REPLAY_SUFFIX))
+
+
+def _replays(database: Database, queue: Queue) -> list[str]:
+    return [load for load in database.loads(journal_of(queue)) if load.endswith(_REPLAY_SUFFIX)]
+
+
 def _missing_loads(database: Database, queue: Queue, table: Table) -> list[str]:
     return sorted(set(database.loads(journal_of(queue))) - set(database.loads(table)))
 

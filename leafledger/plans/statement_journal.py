@@ -6,6 +6,7 @@ whoever finds them not yet copied can finish the work.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from leafledger.integrity.audit_log import audit_entry
 from leafledger.integrity.values import with_proper_spelling
@@ -22,9 +23,13 @@ def sent_fields(table: Table) -> tuple[Field, ...]:
 
 
 def statement_journal(table: Table) -> Table:
-    """Each line as it was sent, with the ``sqlstate`` of its statement and its ``stored_key``."""
+    """Each line as it was sent, with the ``sqlstate`` of its statement and its ``stored_key``.
+
+    ``fault`` is the state of the line's own fault, and ``load_run`` counts the table's loads.
+    """
     verdict = Field("sqlstate", TEXT), Field("stored_key", KEY)
-    return Table(f"{table.name}_statements", (*LINE_HEADER, *sent_fields(table), *verdict))
+    origin = Field("fault", TEXT), Field("load_run", IntegerType())
+    return Table(f"{table.name}_statements", (*LINE_HEADER, *sent_fields(table), *verdict, *origin))
 
 
 def finish_statements(database: Database, table: Table) -> None:

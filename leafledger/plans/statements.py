@@ -4,6 +4,8 @@ Parents are done before their children, so a line may name a record that any acc
 whichever was sent first. Verdicts use the SQLSTATE classes that the senders' programs know.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +18,18 @@ from leafledger.operators.lineage import materialize
 from leafledger.operators.ordering import number_rows
 from leafledger.plans.journal import finish_loads
 from leafledger.plans.statement_journal import SUCCESS, sent_fields, statement_journal
-from leafledger.schema import LINE_HEADER, TABLES, TEXT, TIERS, TYPED_LINES, Field, Table
-from leafledger.sources import Database
+from leafledger.schema import (
+    INPUT_TABLES,
+    LINE_HEADER,
+    TABLES,
+    TEXT,
+    TIERS,
+    TYPED_LINES,
+    Field,
+    Table,
+)
+from leafledger.sources import Database, Folder, Source
+from leafledger.sources.narrowing import narrowed
 
 # The states for an unknown table, a value outside the allowed ones, and a broken constraint.
 NO_SUCH_TABLE = "42S02"
@@ -77,33 +89,88 @@ def statement_outcomes(database: Database) -> DataFrame:
     return lines.select("id_fila", "tabla", "sqlstate", "stored_key")
 
 
+def foresee_statements(source: Folder, lines: DataFrame) -> DataFrame:
+    """The verdicts that ``apply_statements`` would reach on the source's tables, without a write.
+
+    Each distinct line for a known table has its header, ``fault``, ``sqlstate`` and ``stored_key``.
+    """
+    lines, keys = materialize(lines.select(TYPED_LINES.columns).distinct()), _ForeseenKeys(source)
+
+    def foresee(table: Table) -> None:
+        own = _as_sent(lines.where(F.col("tabla") == table.name), table)
+        checked = materialize(_with_faults(own, own, table, keys))
+        keys.verdicts[table] = _with_verdicts(checked, own, table, keys)
+
+    for tier in TIERS:
+        side_by_side(source.spark, foresee, tier)
+    columns = [field.name for field in LINE_HEADER] + ["fault", "sqlstate", "stored_key"]
+    return union_all(verdicts.select(columns) for verdicts in keys.verdicts.values())
+
+
+class _ForeseenKeys:
+    """The keys that a source's tables would have with the lines that were accepted so far."""
+
+    def __init__(self, source: Folder):
+        self.verdicts: dict[Table, DataFrame] = {}
+        self._source = source
+
+    def read(self, table: Table) -> DataFrame:
+        keys = self._source.spark.range(0).toDF(table.key)
+        if table in INPUT_TABLES:
+            keys = self._source.read(table).select(table.key)
+        if table in self.verdicts:
+            keys = keys.union(self.verdicts[table].select("stored_key").dropna())
+        return keys
+
+
+def _as_sent(lines: DataFrame, table: Table) -> DataFrame:
+    return lines.select(*(field.name for field in (*LINE_HEADER, *sent_fields(table))))
+
+
 def _decide(database: Database, table: Table, lines: DataFrame) -> None:
-    lines = lines.select(*(field.name for field in (*LINE_HEADER, *sent_fields(table))))
-    decided = database.read(statement_journal(table))
-    claims = lines.union(decided.select(lines.columns))
-    fresh = lines.join(decided, "id_fila", "left_anti")
-    checked = materialize(_with_faults(fresh, claims, table, database))
-    if checked.isEmpty():
-        return
-
-    refused_before = decided.where(F.col("sqlstate") != SUCCESS)
+    lines, decided = _as_sent(lines, table), database.read(statement_journal(table))
+
+    def decided_by(column: str) -> DataFrame:
+        return narrowed(decided, column, lines.select(column))
+
+    fresh = lines.join(decided_by("id_fila"), "id_fila", "left_anti")
+    rivals = lines.union(_as_sent(decided_by(table.key), table))
+    checked = materialize(_with_faults(fresh, rivals, table, database))
+    if not checked.isEmpty():
+        claims = lines.union(_as_sent(decided, table))
+        refused = decided_by("id_envio").where(F.col("sqlstate") != SUCCESS)
+        verdicts = _with_verdicts(checked, claims, table, database, [refused])
+        _journal(database, statement_journal(table), verdicts)
+
+
+def _with_verdicts(
+    checked: DataFrame,
+    claims: DataFrame,
+    table: Table,
+    stored: Source | _ForeseenKeys,
+    refused_before: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """Add the ``sqlstate`` of each line's statement, and its ``stored_key`` if that is accepted."""
     states = (
-        union_all([checked.withColumnRenamed("fault", "sqlstate"), refused_before])
+        union_all([checked.withColumnRenamed("fault", "sqlstate"), *refused_before])
         .where("sqlstate IS NOT NULL")
         .groupBy("id_envio")
         .agg(F.min_by("sqlstate", "id_fila").alias("sqlstate"))
     )
     judged = join_totals(checked, states, "id_envio", "left").fillna({"sqlstate": SUCCESS})
+    taken = stored.read(table).select(table.key).union(claims.select(table.key))
     accepted, own_key = F.col("sqlstate") == SUCCESS, F.col(table.key)
-    needs_key, last_key = accepted & own_key.isNull(), database.largest_key(table, claims)
+    needs_key, last_key = accepted & own_key.isNull(), taken.agg(F.max(own_key)).first()[0] or 0
     numbered = number_rows(judged.where(needs_key), ["id_fila"], "stored_key", after=last_key)
     others = judged.where(~needs_key).withColumn("stored_key", F.when(accepted, own_key))
-    _journal(database, statement_journal(table), numbered.unionByName(others))
+    return numbered.unionByName(others)
 
 
-def _with_faults(lines: DataFrame, claims: DataFrame, table: Table, stored: Database) -> DataFrame:
+def _with_faults(
+    lines: DataFrame, claims: DataFrame, table: Table, stored: Source | _ForeseenKeys
+) -> DataFrame:
     """Add the state of each line's first ``fault``, or null."""
-    columns, fields = lines.columns, sent_fields(table)
+    sent, fields = lines, sent_fields(table)
     taken_keys = duplicate_keys(claims, stored.read(table), table.key)
     lines = join_totals(lines, taken_keys, table.key, "left")
     broken: list[Column] = [F.expr("already_stored OR first_id_fila < id_fila")]
@@ -112,7 +179,7 @@ def _with_faults(lines: DataFrame, claims: DataFrame, table: Table, stored: Data
             broken.append(F.isnull(field.name))
         elif field.parent:
             found = f"_found_{field.name}"
-            known = parent_keys(field, stored).withColumn(found, F.lit(True))
+            known = parent_keys(field, stored, sent).withColumn(found, F.lit(True))
             lines = lines.join(known, field.name, "left")
             broken.append(F.isnotnull(field.name) & F.isnull(found))
     fault = (
@@ -121,8 +188,10 @@ def _with_faults(lines: DataFrame, claims: DataFrame, table: Table, stored: Data
         .when(is_future(fields, F.col("recibido").cast("date")), FUTURE_DATE.sqlstate)
         .when(any_of(broken), CONSTRAINT_BROKEN)
     )
-    return lines.select(*columns, fault.alias("fault"))
+    return lines.select(*sent.columns, fault.alias("fault"))
 
 
 def _journal(database: Database, journal: Table, verdicts: DataFrame) -> None:
-    database.append(journal, verdicts, f"{journal.name}-{len(database.loads(journal)) + 1:06d}")
+    run = len(database.loads(journal)) + 1
+    verdicts = verdicts.withColumn("load_run", F.lit(run))
+    database.append(journal, verdicts, f"{journal.name}-{run:06d}")

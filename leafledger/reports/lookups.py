@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from leafledger.functions.dates import completed_years
 from leafledger.functions.measures import kilos_per_hectare
 from leafledger.schema import AMOUNT
+from leafledger.sources.narrowing import narrowed
 
 
 def harvest_yield(harvests: DataFrame, lots: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -16,9 +17,11 @@ def harvest_yield(harvests: DataFrame, lots: DataFrame, keys: DataFrame | None =
     An unknown harvest, and one without a lot of positive area, yields 0.00. A yield too large for
     its type is null and flagged as ``overflow``, so that one bad record does not fail the job.
     """
+    harvests = _asked_for(harvests, keys, "id_cosechas")
+    if keys is not None:
+        lots = narrowed(lots, "id_lote", harvests.select("id_lote"))
     return (
-        _asked_for(harvests, keys, "id_cosechas")
-        .join(lots, "id_lote", "left")
+        harvests.join(lots, "id_lote", "left")
         .select("id_cosechas", kilos_per_hectare("kilos_cosechados").alias("exact"))
         .withColumn("rendimiento", F.col("exact").try_cast(AMOUNT))
         .withColumn("overflow", F.isnotnull("exact") & F.isnull("rendimiento"))
@@ -36,4 +39,7 @@ def worker_tenure(workers: DataFrame, as_of: date, keys: DataFrame | None = None
 
 
 def _asked_for(records: DataFrame, keys: DataFrame | None, key: str) -> DataFrame:
-    return records if keys is None else keys.select(key).distinct().join(records, key, "left")
+    if keys is None:
+        return records
+    keys = keys.select(key).distinct()
+    return keys.join(narrowed(records, key, keys), key, "left")

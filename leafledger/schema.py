@@ -236,3 +236,15 @@ SALE_QUEUE = Queue("carga_venta", SALES, (ACCOUNT, *SALES.values))
 TASK_QUEUE = Queue("carga_tarea", TASKS, TASKS.values, has_statements=False)
 
 QUEUES = (HARVEST_QUEUE, DELIVERY_QUEUE, SALE_QUEUE, TASK_QUEUE)
+
+# The load run that each line reached, by the column that holds its ``id_fila``.
+ARRIVING = {
+    "fila_cosecha": HARVEST_QUEUE,
+    "fila_entrega": DELIVERY_QUEUE,
+    "fila_venta": SALE_QUEUE,
+    "fila_insercion": TYPED_LINES,
+}
+ARRIVALS = Table(
+    "llegada",
+    (Field("id_llegada", KEY), Field("fecha_corrida", DAY), *(Field(n, KEY) for n in ARRIVING)),
+)

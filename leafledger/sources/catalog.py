@@ -2,7 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leafledger.operators.lineage import scratch_folder
 from leafledger.schema import Table
@@ -40,6 +40,31 @@ def register_table(spark: SparkSession, namespace: str, table: Table, path: str)
         )
 
 
+def write_bucketed(rows: DataFrame, namespace: str, table: Table, path: str, buckets: int) -> None:
+    """One sorted file per bucket. Spark writes those only for a table, whose name is given up."""
+    name = _bucketed_name(namespace, table, path)
+    writer = rows.repartition(buckets, table.key).write.bucketBy(buckets, table.key)
+    writer.sortBy(table.key).saveAsTable(name, "parquet", path=path)
+    rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def read_bucketed(
+    spark: SparkSession, namespace: str, table: Table, path: str, buckets: int
+) -> DataFrame:
+    """The files of ``write_bucketed``, through a table that tells Spark how they are dealt."""
+    name = _bucketed_name(namespace, table, path)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet "
+        f"CLUSTERED BY ({table.key}) SORTED BY ({table.key}) INTO {buckets} BUCKETS "
+        f"LOCATION {sql_text(path)}"
+    )
+    return spark.table(name)
+
+
+def _bucketed_name(namespace: str, table: Table, path: str) -> str:
+    return qualified(namespace, namespace_for(f"{table.name}_buckets", path))
+
+
 def rename_table(spark: SparkSession, namespace: str, old: str, new: str) -> None:
     """Rename a table in the catalog, if it is registered under the old name."""
     if spark.catalog.tableExists(qualified(namespace, old)):

@@ -1,6 +1,6 @@
 """The stored database: a folder of tables, and a catalog namespace that names them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,12 @@ from leafledger.sources.filesystem import FileSystem
 from leafledger.sources.folder import Folder
 from leafledger.sources.stored import Check, StoredTable
 
+_SORTED = "sorted"
+_BUCKETS = "buckets-"
+
+# Small pages and row groups are what a lookup by key skips.
+_FINE_GRAINED = {"parquet.page.row.count.limit": 2000, "parquet.block.size": 32 << 20}
+
 
 class Database:
     """Opens or creates the database at ``location``; without one, a new scratch database.
@@ -44,7 +50,12 @@ class Database:
 
     def read(self, table: Table, loads: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now, or only those of some loads. Later writes do not show."""
-        return self._stored(table).read(loads)
+        stored = self._stored(table)
+        layout, folder = (loads is None and stored.layout()) or ("", None)
+        if layout.startswith(_BUCKETS):
+            buckets = int(layout.removeprefix(_BUCKETS))
+            return catalog.read_bucketed(self.spark, self.namespace, table, folder, buckets)
+        return stored.read(loads)
 
     def loads(self, table: Table) -> list[str]:
         return self._stored(table).loads()
@@ -70,12 +81,41 @@ class Database:
         stored.replace(rows, absorbed=[*stored.loads(), *absorbed])
         self.register(table)
 
+    def sort(self, table: Table, files_for: Callable[[int], int]) -> None:
+        """Rewrite the rows in key order, in as many files as ``files_for`` gives for their number.
+
+        No row changes, and nothing is done if no row was added since the last time.
+        """
+
+        def write(rows: DataFrame, path: str) -> None:
+            ranges = rows.repartitionByRange(files_for(rows.count()), table.key)
+            ranges.sortWithinPartitions(table.key).write.options(**_FINE_GRAINED).parquet(path)
+
+        self._compact(table, _SORTED, write)
+
+    def bucket(self, table: Table, buckets: int) -> None:
+        """Like ``sort``, but by a hash of the key, so that joins on it need not shuffle the table.
+
+        That holds for ``read`` until more rows are added.
+        """
+
+        def write(rows: DataFrame, path: str) -> None:
+            catalog.write_bucketed(rows, self.namespace, table, path, buckets)
+
+        self._compact(table, f"{_BUCKETS}{buckets}", write)
+
     def rename(self, old: Table, new: Table) -> None:
         """Give a table another name without rewriting its rows."""
         self.files.rename(self._path(old), self._path(new))
         catalog.rename_table(self.spark, self.namespace, old.name, new.name)
         self.register(new)
 
+    def _compact(self, table: Table, layout: str, write: Callable[[DataFrame, str], None]) -> None:
+        stored = self._stored(table)
+        if stored.loads() and layout not in (stored.layout() or ()):
+            stored.compact(layout, write)
+        self.register(table)
+
     def _path(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
 

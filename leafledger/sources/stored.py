@@ -6,13 +6,15 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from leafledger.operators.concurrency import run_together
 from leafledger.sources.filesystem import FileSystem
 
 Check = Callable[[DataFrame], None]
 
 _REWRITE = "rewrite-"
+_COMPACTED = "compacted-"
 
 # Spark would take a folder with any other name for hidden, for a pattern or for a partition.
 _LOAD_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
@@ -38,6 +40,9 @@ class StoredTable:
     Rows are written aside and then renamed into place, so a load appears whole or not at all, and
     its name tells whether it was applied. Replacing the rows starts a new version. Older versions
     are left alone, since readers may still use them.
+
+    Compacting starts a version with all rows in one folder, beside their loads' empty folders.
+    A list of origins outside it tells by key, the first column, which load each row came with.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -55,12 +60,26 @@ class StoredTable:
 
     def loads(self) -> list[str]:
         """The sorted names of the loads that the table holds."""
-        return self._files.names(self._folder(self._version()))
+        return [name for name in self._names() if not name.startswith(_COMPACTED)]
 
     def read(self, loads: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now: all of them, or those of the named loads."""
-        folders = self.folders(self.loads() if loads is None else loads)
-        return read_folders(self.spark, self.schema, folders)
+        if loads is None:
+            return self._read(self._names())
+        loads, compacted = list(loads), self._compacted()
+        absorbed = [load for load in loads if compacted and self._is_empty(load)]
+        if not absorbed:
+            return self._read(loads)
+        origins = self._origins().where(F.col("load").isin(absorbed))
+        found = self._read(compacted).join(origins, self.schema[0].name, "left_semi")
+        return self._read(loads).union(found)
+
+    def layout(self) -> tuple[str, str] | None:
+        """The layout and the folder of the compacted rows, if the table has no others."""
+        compacted = self._compacted()
+        if not (compacted and all(map(self._is_empty, self.loads()))):
+            return None
+        return compacted[0].removeprefix(_COMPACTED), *self.folders(compacted)
 
     def folders(self, loads: Iterable[str]) -> list[str]:
         current = self._folder(self._version())
@@ -71,7 +90,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, load: str, check: Check | None = None) -> None:
         """Add the rows, unless a load of this name is there already or ``check`` raises on them."""
-        if not _LOAD_NAME.fullmatch(load):
+        if not _LOAD_NAME.fullmatch(load) or load.startswith(_COMPACTED):
             raise ValueError(f"{load!r} cannot name a load")
         target = f"{self.current_folder()}/{load}"
         if not self._files.exists(target):
@@ -83,12 +102,22 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, absorbed: Iterable[str] = ()) -> None:
         """Make these rows the whole table. The ``absorbed`` loads remain as empty names."""
-        version = self._version() + 1
         aside = self._aside()
-        self._write(rows, f"{aside}/{_REWRITE}{version:06d}")
-        for load in absorbed:
-            self._files.make_folder(f"{aside}/{load}")
-        self._files.rename(aside, self._folder(version))
+        self._write(rows, f"{aside}/{_REWRITE}{self._version() + 1:06d}")
+        self._start_version(aside, absorbed)
+
+    def compact(self, layout: str, write: Callable[[DataFrame, str], None]) -> None:
+        """Let ``write`` lay all rows out in a new folder. Each load can still be read by itself."""
+        aside, loads, origins = self._aside(), self.loads(), uuid.uuid4().hex
+        load = F.element_at(F.split(F.input_file_name(), "/"), -2).alias("load")
+        known = self._read(loads).select(self.schema[0].name, load).union(self._origins())
+        run_together(
+            self.spark,
+            lambda: write(self.read(), f"{aside}/{_COMPACTED}{layout}"),
+            lambda: known.write.parquet(f"{self.path}/_origins/{origins}"),
+        )
+        self._files.make_folder(f"{aside}/_origins/{origins}")
+        self._start_version(aside, loads)
 
     def adopt(self, written: str, load: str) -> str:
         """Take a finished folder as a load, unless that is there already; gives where it lies."""
@@ -97,11 +126,27 @@ class StoredTable:
             self._files.rename(written, target)
         return target
 
-    def shelve_old_versions(self) -> None:
-        """Keep the listing short, for a table whose only reader is its writer."""
-        self._files.make_folder(f"{self.path}/_replaced")
-        for name in self._files.names(self.path)[:-1]:
-            self._files.rename(f"{self.path}/{name}", f"{self.path}/_replaced/{name}")
+    def _names(self) -> list[str]:
+        return self._files.names(self._folder(self._version()))
+
+    def _compacted(self) -> list[str]:
+        return [name for name in self._names() if name.startswith(_COMPACTED)]
+
+    def _is_empty(self, load: str) -> bool:
+        return not self._files.names(*self.folders([load]))
+
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        return read_folders(self.spark, self.schema, self.folders(names))
+
+    def _origins(self) -> DataFrame:
+        names = self._files.names(*self.folders(["_origins"]))
+        schema = StructType([self.schema[0], StructField("load", StringType())])
+        return read_folders(self.spark, schema, [f"{self.path}/_origins/{name}" for name in names])
+
+    def _start_version(self, written: str, absorbed: Iterable[str]) -> None:
+        for load in absorbed:
+            self._files.make_folder(f"{written}/{load}")
+        self._files.rename(written, self._folder(self._version() + 1))
 
     def _version(self) -> int:
         return max((int(name[1:]) for name in self._files.names(self.path)), default=0)

@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
 
 def _sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -44,6 +44,11 @@ def medium_folder():
     return _sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_folder():
+    return _sample_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_folder(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("odd"), odd_farm(seed=1))

@@ -9,6 +9,7 @@ import random
 from datetime import date, datetime, timedelta
 
 from leafledger.schema import (
+    ARRIVALS,
     AUDIT_LOG,
     CUSTOMERS,
     DELIVERIES,
@@ -143,6 +144,10 @@ def odd_farm(seed: int) -> dict[Table | Queue, list[tuple]]:
     def log_entry() -> tuple:
         return parent(sales), mostly(["INSERT"], ["insert", "NOTA"]), one_of(ACCOUNTS), entered()
 
+    def arrival() -> tuple:
+        lines = (draw.nullable(draw.randrange(-4, 600)) for _ in range(4))
+        return draw.nullable(date(2025, 3, draw.randint(1, 4))), *lines
+
     return {
         LOTS: lots,
         WORKERS: workers,
@@ -156,4 +161,5 @@ def odd_farm(seed: int) -> dict[Table | Queue, list[tuple]]:
         DELIVERY_QUEUE: draw.lines(200, delivery_line),
         SALE_QUEUE: draw.lines(200, sale_line),
         TASK_QUEUE: draw.lines(100, task_line, statements=False),
+        ARRIVALS: draw.records(1200, arrival),
     }

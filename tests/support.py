@@ -1,6 +1,8 @@
 """Building small tables, and comparing results with plain SQL."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,10 +15,10 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from leafledger.schema import INPUT_TABLES, QUEUES, TYPED_LINES, Queue, Table
+from leafledger.schema import ARRIVALS, INPUT_TABLES, QUEUES, TYPED_LINES, Queue, Table
 from leafledger.sources.filesystem import FileSystem
 
-INPUTS = (*INPUT_TABLES, *QUEUES, TYPED_LINES)
+INPUTS = (*INPUT_TABLES, *QUEUES, TYPED_LINES, ARRIVALS)
 
 
 def as_arrow(table: Table | Queue, rows: list[tuple]) -> pa.Table:
@@ -85,6 +87,24 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards, how many rows the enclosed work has ``read`` from files and ``shuffled``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "measured work")
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, inner = context.statusTracker(), context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # In a long session, the stages that were skipped are forgotten first.
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(inner.statusStore().lastStageAttempt, stages):
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
 

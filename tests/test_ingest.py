@@ -7,15 +7,18 @@ import pytest
 
 from leafledger.integrity.audits import queue_dry_run
 from leafledger.integrity.faults import IntegrityError
-from leafledger.plans.ingest import apply_queue
+from leafledger.plans import half_applied
+from leafledger.plans.ingest import apply_queue, replay_rejected
 from leafledger.plans.insert import insert, repair_audit_log
 from leafledger.plans.journal import (
     added_records,
-    half_applied_statements,
+    last_run,
     rejected_lines,
+    sale_outcomes,
     sales_load_status,
 )
 from leafledger.plans.loading import load_tables
+from leafledger.plans.statements import apply_statements
 from leafledger.plans.upsert import UNUSABLE_DELIVERIES, upsert_deliveries
 from leafledger.schema import (
     AUDIT_LOG,
@@ -92,7 +95,39 @@ def test_a_grown_queue_adds_only_new_lines_and_keeps_old_verdicts(database):
 def test_a_statement_whose_bad_line_comes_after_a_stored_one_is_listed(database):
     apply(database, SALE_QUEUE, sale_line(1, 1), sale_line(2, 2), sale_line(3, 3, "ten"))
     apply(database, SALE_QUEUE, sale_line(4, 1, "ten"), sale_line(5, 1), sale_line(6, 2))
-    assert sorted_rows(half_applied_statements(database, SALE_QUEUE)) == [(1, 1, 2)]
+    columns = "id_fila long, id_envio long, recibido timestamp_ntz, tabla string, nombre string"
+    for sent in ([(1, 1, "Sol"), (2, 1, "Luna"), (3, 2, "x" * 71)], [(4, 1, "x" * 71), (5, 2, "")]):
+        lines = [(line, statement, NOW, "cliente", name) for line, statement, name in sent]
+        apply_statements(database, database.spark.createDataFrame(lines, columns))
+    assert sorted_rows(half_applied.in_database(database)) == [
+        ("carga_venta", "venta", 1, 1, 2, 4, 1, 2),
+        ("insercion", "cliente", 1, 1, 2, 4, 2, 1),
+    ]
+
+
+def test_a_replay_recovers_what_waited_for_a_delivery_once_even_after_a_stop(database):
+    waiting = [(line, line // 2, NOW, "clerk", 7, None, None, "10") for line in (2, 4)]
+    apply(database, SALE_QUEUE, *waiting, sale_line(3, 1), sale_line(5, 2, "ten"), sale_line(6, 3))
+    apply(database, DELIVERY_QUEUE, (1, 1, NOW, 7))
+    with stop_before_commit("/log_auditoria_ventas/"):
+        replay_rejected(database, SALE_QUEUE)
+    replay_rejected(database, SALE_QUEUE)
+    assert last_run(database, SALE_QUEUE) == 2
+
+    apply(database, SALE_QUEUE, *waiting, sale_line(7, 1))
+    assert sorted_rows(sale_outcomes(database)) == [
+        (2, 1, "recovered", 2, 10, 2),
+        (3, 1, "recovered", 3, 10, 3),
+        (4, 2, "rejected", None, None, None),
+        (5, 2, "rejected", None, None, None),
+        (6, 3, "loaded", 1, 10, 1),
+        (7, 1, "loaded", 4, 10, 4),
+    ]
+    assert database.read(SALES).count() == database.read(AUDIT_LOG).count() == 4
+    assert sorted_rows(rejected_lines(database, SALE_QUEUE), "id_fila", "reason") == [
+        (4, "statement_rejected"),
+        (5, "bad_number"),
+    ]
 
 
 def test_a_key_that_a_rejected_line_asked_for_stays_taken(database):

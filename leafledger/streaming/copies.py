@@ -4,10 +4,14 @@ A streaming ``dropDuplicates`` would hold every line number in its state for eve
 copies of a line to one task. Here the lines seen so far lie in Parquet, in one small table per
 range, and a batch opens only the ranges that its own lines fall in. Its cost therefore does not
 grow with the number of batches before it.
+
+The loads of a range are merged by size: one is rewritten only with others that at least double it.
+So a line is written a logarithmic number of times, and a range has logarithmically many loads.
 """
 
 import uuid
 from collections.abc import Iterable
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +25,21 @@ from leafledger.sources.stored import StoredTable, read_folders
 _LINES_PER_RUN = 1 << 22
 _RANGES = 1024
 
+_MERGED = "merged-"
+
 
 def by_line_number() -> Column:
     return F.pmod(F.floor(F.col("id_fila") / _LINES_PER_RUN), F.lit(_RANGES))
 
 
+def loads_to_merge(sizes: dict[str, int]) -> list[str]:
+    """As many of the smallest loads as possible, such that none is more than half of their sum."""
+    loads = sorted(sizes, key=sizes.get)
+    totals = accumulate(map(sizes.get, loads))
+    counts = (n for n, total in enumerate(totals, 1) if n > 1 and 2 * sizes[loads[n - 1]] <= total)
+    return loads[: max(counts, default=0)]
+
+
 class LineHistory:
     """The lines that a stream has seen. ``range_of`` is a whole number that copies share."""
 
@@ -41,7 +55,7 @@ class LineHistory:
         A batch that is replayed gets the same lines again, however far it came before.
         """
         ranges = self.ranges_of(batch)
-        side_by_side(self._spark, lambda number: self._compact(number, load), ranges)
+        side_by_side(self._spark, lambda number: self._merge(self._table(number), load), ranges)
         unseen = batch.distinct().join(self.before(load, ranges), "id_fila", "left_anti")
         aside = f"{self._path}/_writing/{uuid.uuid4().hex}"
         unseen.withColumn("range", self._range_of).write.parquet(aside, partitionBy="range")
@@ -54,7 +68,7 @@ class LineHistory:
     def before(self, load: str, ranges: Iterable[int]) -> DataFrame:
         """The lines of some ranges that came before the batch of this name."""
         tables = map(self._table, ranges)
-        folders = [folder for t in tables for folder in t.folders(set(t.loads()) - {load})]
+        folders = [folder for t in tables for folder in t.folders(self._unmerged(t) - {load})]
         return read_folders(self._spark, self._schema, folders)
 
     def ranges_of(self, lines: DataFrame) -> list[int]:
@@ -63,9 +77,27 @@ class LineHistory:
     def _table(self, number: int | str) -> StoredTable:
         return StoredTable(self._spark, f"{self._path}/range{number}", self._schema)
 
-    def _compact(self, number: int, load: str) -> None:
-        table = self._table(number)
-        loads = table.loads()
-        if len(loads) > self.compact_after and load not in loads:
-            table.replace(table.read().hint("rebalance"))
-            table.shelve_old_versions()
+    def _unmerged(self, table: StoredTable) -> set[str]:
+        """A merged load names its parts, which no longer count from the moment that it is there."""
+        loads = set(table.loads())
+        merged = table.folders(load for load in loads if load.startswith(_MERGED))
+        return loads.difference(*(self._files.names(f"{folder}/_parts") for folder in merged))
+
+    def _merge(self, table: StoredTable, load: str) -> None:
+        loads = sorted(self._unmerged(table) - {load})
+        sizes = zip(loads, map(self._files.size, table.folders(loads)))
+        if len(loads) > self.compact_after and (parts := loads_to_merge(dict(sizes))):
+            name = f"{_MERGED}{uuid.uuid4().hex}"
+            aside = f"{self._path}/_writing/{name}"
+            table.read(parts).hint("rebalance").write.parquet(aside)
+            for part in parts:
+                self._files.make_folder(f"{aside}/_parts/{part}")
+            # Parts that a stop left behind would count again once their own load is merged.
+            self._shelve_parts(table)
+            table.adopt(aside, name)
+            self._shelve_parts(table)
+
+    def _shelve_parts(self, table: StoredTable) -> None:
+        self._files.make_folder(f"{table.path}/_replaced")
+        for part in set(table.loads()) - self._unmerged(table):
+            self._files.rename(*table.folders([part]), f"{table.path}/_replaced/{part}")

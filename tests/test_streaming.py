@@ -1,8 +1,11 @@
 """Streams must give the same result however their input is cut, and whenever they are stopped."""
 
+import math
 import os
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +14,7 @@ from leafledger.plain_sql import plain_sql
 from leafledger.schema import AUDIT_LOG, DELIVERY_QUEUE, HARVEST_QUEUE, HARVESTS, SALE_QUEUE, SALES
 from leafledger.sources import Folder
 from leafledger.streaming import jobs
-from leafledger.streaming.copies import LineHistory, by_line_number
+from leafledger.streaming.copies import LineHistory, by_line_number, loads_to_merge
 from leafledger.streaming.harvests import HarvestGate, MonthlyHarvest
 from leafledger.streaming.matching import pair_lines
 from leafledger.streaming.upserts import UpsertingStream
@@ -79,6 +82,36 @@ def test_a_batch_opens_few_files_of_a_long_history_and_knows_the_oldest_line(spa
     assert len(opened.inputFiles()) <= 4
 
 
+def test_merging_by_size_writes_a_line_logarithmically_often():
+    draw, sizes, written = random.Random(1), {}, 0
+    for batch in range(5000):
+        if len(sizes) > LineHistory.compact_after and (parts := loads_to_merge(sizes)):
+            sizes[f"merged-{batch}"] = sum(map(sizes.pop, parts))
+            written += sizes[f"merged-{batch}"]
+        sizes[f"batch-{batch}"] = draw.randint(50, 150)
+        assert len(sizes) <= 16
+    assert written < sum(sizes.values()) * math.log2(5000)
+
+
+def test_real_batches_are_merged_by_size_and_count_once_after_a_stop(spark, tmp_path):
+    def lines(batch):
+        numbers = spark.range(batch * 1000, (batch + 1) * 1000, numPartitions=1)
+        return numbers.selectExpr("id AS id_fila", "md5(string(id)) AS content")
+
+    history = LineHistory(spark, str(tmp_path), lines(0).schema.toNullable(), by_line_number())
+    history.compact_after = 2
+    for batch in range(32):
+        if batch == 3:
+            with stop_before_commit("_replaced"):
+                history.admit(lines(batch), f"batch-{batch}")
+        assert history.admit(lines(batch), f"batch-{batch}").count() == 1000
+    held = history.before("next", [0])
+    held_bytes = sum(Path(urlparse(file).path).stat().st_size for file in held.inputFiles())
+    # Rewriting the whole range at every second batch would have written nine times as much.
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5 * held_bytes
+    assert held.count() == 32_000
+
+
 def test_each_sale_is_audited_once_across_restarts(spark, tmp_path):
     sales, location = odd_farm(seed=2)[SALES], tmp_path / "stream"
     folder = write_folder(tmp_path / "input", {SALES: sales[::2]})

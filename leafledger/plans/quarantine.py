@@ -19,7 +19,7 @@ from leafledger.plans.loading import check_loadable
 from leafledger.schema import KEY, RECORD_TABLES, TEXT, TIERS, Field, Table
 from leafledger.sources import Database, Folder
 
-_LOAD = "screened"
+_LOAD_PREFIX = "screened-as-of-"
 _VERDICT = (Field("reason", TEXT), Field("root_table", TEXT), Field("root_id", KEY))
 
 
@@ -33,17 +33,24 @@ def load_screened(database: Database, source: Folder, as_of: date) -> None:
 
     A refusal passes down the references with one join each. The root of a row is the row itself,
     or, if only a parent is at fault, the root of the first such parent.
+
+    A call that is repeated finishes the load. Another ``as_of`` is refused, since stored verdicts
+    cannot change.
     """
-    check_loadable(database, source, RECORD_TABLES, _LOAD)
+    load = f"{_LOAD_PREFIX}{as_of.isoformat()}"
+    for table in RECORD_TABLES:
+        if other := set(database.loads(quarantine_of(table))) - {load}:
+            raise ValueError(f"{database.location} was screened as of another day: {min(other)}")
+    check_loadable(database, source, RECORD_TABLES, load)
     judged: dict[Table, DataFrame] = {}
 
     def judge(table: Table) -> None:
         judged[table] = materialize(_with_verdicts(source.read(table), table, judged, as_of))
 
     def store(table: Table) -> None:
-        database.append(quarantine_of(table), judged[table].where("reason IS NOT NULL"), _LOAD)
+        database.append(quarantine_of(table), judged[table].where("reason IS NOT NULL"), load)
         accepted = judged[table].where("reason IS NULL")
-        database.append(table, with_proper_spelling(accepted, table), _LOAD)
+        database.append(table, with_proper_spelling(accepted, table), load)
 
     for tier in TIERS:
         side_by_side(database.spark, judge, [table for table in tier if table in RECORD_TABLES])

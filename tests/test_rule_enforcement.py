@@ -142,3 +142,11 @@ def test_the_audit_finds_exactly_the_planted_faults(spark, database):
 @pytest.mark.parametrize("job", [jobs.insert_all_or_nothing, jobs.quarantine_cascade])
 def test_empty_tables_give_no_rows(spark, empty_folder, job):
     assert job(spark, empty_folder).collect() == []
+
+
+def test_records_that_were_screened_as_of_one_day_are_not_passed_off_for_another(spark, tmp_path):
+    folder = write_folder(tmp_path / "input", {HARVESTS: [(1, None, None, "2024-01-01")]})
+    location, early = str(tmp_path / "database"), date(2020, 1, 1)
+    assert jobs.quarantine_cascade(spark, folder, location, early).count() == 1
+    with pytest.raises(ValueError, match="another day.*2020-01-01"):
+        jobs.quarantine_cascade(spark, folder, location, date(2026, 2, 28))

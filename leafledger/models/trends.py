@@ -1,8 +1,10 @@
 """Looking ahead: next year's monthly harvest per place, and the trend of each lot's yield."""
 
+from bisect import bisect_left
 from collections import Counter
 from datetime import date
 from itertools import accumulate
+from math import exp, log
 from statistics import median
 
 from pyspark.sql import DataFrame
@@ -18,8 +20,8 @@ from leafledger.operators.lineage import materialize
 # The number of harvests at which a place's own seasons count as much as those of all places.
 _HARVESTS_FOR_OWN_SEASONS = 5000
 
-# A month is carried forward from the last so many years of the records.
-_RECENT_YEARS = 5
+# Kilos are longs.
+_LARGEST_LOG = log(2**63)
 
 
 def monthly_harvest_forecast(
@@ -57,7 +59,8 @@ def monthly_harvest_forecast(
     )
     month, trust = F.col("month"), F.col("trust")
     leaning = F.try_divide(F.get("own_seasons", month - 1), pick(common_seasons, month - 1))
-    forecast = pick(_outlook(totals), month - 1) * F.col("share") * (trust * leaning + 1 - trust)
+    outlook = pick(_outlook(totals, memory), month - 1)
+    forecast = outlook * F.col("share") * (trust * leaning + 1 - trust)
     return (
         places.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .join(monthly.where(F.col("anio") == year), ["place", "month"], "left")
@@ -70,23 +73,30 @@ def monthly_harvest_forecast(
     )
 
 
-def _outlook(totals: dict[tuple[int, int], int]) -> list[float]:
+def _outlook(totals: dict[tuple[int, int], int], memory: float) -> list[float]:
     """The kilos of all places in each coming month, from their totals by years ago and month.
 
     Growth is the median over months that are on record in two years running, so neither a gap nor
-    a part year passes for a trend. It counts from the last year on record.
+    a part year passes for a trend. It counts from the last year on record. Every year has a say in
+    the level of a month, which is a median weighted by ``memory``.
     """
     steps = [kilos / totals[y + 1, m] for (y, m), kilos in totals.items() if (y + 1, m) in totals]
     growth = median(steps or [1.0])
-    years = sorted({years_ago for years_ago, _ in totals})
+    latest = min((years_ago for years_ago, _ in totals), default=0)
     outlook = []
     for month in MONTHS:
-        recent = [y for y in years if (y, month) in totals and y < years[0] + _RECENT_YEARS]
-        grown = [totals[y, month] * growth ** (y - years[0] + 1) for y in recent]
-        outlook.append(median(grown or [0.0]))
+        by_age = {y - latest: kilos for (y, m), kilos in totals.items() if m == month}
+        # In logarithms, since a year that was mistyped by centuries would overflow.
+        grown = [(log(kilos) + log(growth) * (n + 1), memory**n) for n, kilos in by_age.items()]
+        outlook.append(exp(min(_weighted_median(grown), _LARGEST_LOG)) if grown else 0.0)
     return outlook
 
 
+def _weighted_median(weighted: list[tuple[float, float]]) -> float:
+    values, weights = zip(*sorted(weighted))
+    return values[bisect_left(list(accumulate(weights)), sum(weights) / 2)]
+
+
 def lot_yield_trend(harvests: DataFrame, lots: DataFrame, year: int) -> DataFrame:
     """A line through each lot's yearly kilos per hectare before ``year``, carried on to it.
 

@@ -13,12 +13,13 @@ from leafledger.integrity import jobs as integrity
 from leafledger.models import jobs as models
 from leafledger.plans import jobs as plans
 from leafledger.reports import jobs as reports
+from leafledger.scratch import scratch_space
 from leafledger.session import session_builder
 from leafledger.streaming import jobs as streaming
 
 # The optional parameters that jobs have: how to read each from text, and what it means.
 _OPTIONS = {
-    "location": (str, "where the job keeps what it writes (default: a new scratch folder)"),
+    "location": (str, "where the job keeps what it writes (default: only until it ends)"),
     "as_of": (date.fromisoformat, "the day that counts as today (default: today)"),
     "since": (date.fromisoformat, "the first day of the sales to merge (default: %(default)s)"),
     "seed": (int, "the seed of all random draws (default: %(default)s)"),
@@ -61,8 +62,10 @@ def main(
 ) -> None:
     options = vars(build_parser(modules).parse_args(arguments))
     job, destination = options.pop("job"), options.pop("result")
-    result = job(session_builder().getOrCreate(), **options)
-    if destination:
-        result.write.parquet(destination)
-    else:
-        result.show(truncate=False)
+    spark = session_builder().getOrCreate()
+    with scratch_space(spark):
+        result = job(spark, **options)
+        if destination:
+            result.write.parquet(destination)
+        else:
+            result.show(truncate=False)

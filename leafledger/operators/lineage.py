@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# While ``leafledger.scratch`` gathers the results of a run in one folder, this setting names it.
+RUN_FOLDER_SETTING = "leafledger.run.folder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -26,7 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/leafledger/{label}-{uuid.uuid4().hex}"
+    parent = spark.conf.get(RUN_FOLDER_SETTING, None) or f"{shared_folder(spark)}/leafledger"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(

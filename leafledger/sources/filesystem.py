@@ -1,10 +1,14 @@
 """The few folder operations that Spark's writers lack, on any Hadoop-compatible file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The file system that holds ``path``, with the session's Hadoop settings. Deletes nothing."""
+    """The file system that holds ``path``, with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -34,6 +38,16 @@ class FileSystem:
         if not self._system.mkdirs(self._path(folder)):
             raise OSError(f"Could not create {folder}")
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder, and remove it at the end. Nothing else is ever deleted."""
+        folder = f"{parent}/run-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def rename(self, old: str, new: str) -> None:
         """Give a folder a name that is still free."""
         if self.exists(new):

@@ -49,7 +49,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Texts of any length are taken whole. Null and blank ones pass both filters and are left out of
     the mix. Repeated rows count once, null is a source like any other, and further columns travel
-    unchanged up to the packing. No documents give no pieces.
+    unchanged up to the packing. A score of exactly 0.5 is toxic, texts exactly 80% alike are
+    linked, and of a group the lowest id stays. No documents give no pieces.
     """
     docs = recipe.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 from itertools import chain, pairwise
 from operator import attrgetter
@@ -21,6 +22,8 @@ _WORDS_PER_CALL = 500
 # Latin, Greek or Cyrillic letters after at most one space: a byte-level tokenizer's single piece.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
 
+_NOTHING = r"[^\s\S]"
+
 # A remembered word is up to 15 bytes and their number, with up to 7 ids.
 _TABLE_BYTES = 64 << 20
 _KEY_BYTES = 16
@@ -45,17 +48,19 @@ def read_definition(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives, adding no special tokens and recognising none.
+    """Gives the ids that the tokenizer gives, adding no special tokens of its own accord.
 
     A byte-level tokenizer never merges across the edge of a word. With such a one, each distinct
     word is encoded once and remembered, which is several times faster. A word has one slot in a
-    table of fixed size, and replaces the one before it.
+    table of fixed size, and replaces the one before it. A text that spells one of the tokenizer's
+    added tokens is encoded whole, since such a token may reach across words.
     """
 
     def __init__(self, definition: str):
         self._by_word = _keeps_words_apart(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = "|".join(re.escape(token.content) for token in added) or _NOTHING
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
@@ -76,6 +81,13 @@ class Encoder:
         """The ids of each of some non-null texts."""
         if not self._by_word:
             return [self._ids_of([text]) for text in texts.to_pylist()]
+        is_whole = pc.match_substring_regex(texts, self._added)
+        found = self._encode_by_word(pc.if_else(is_whole, "", texts))
+        for place in pc.indices_nonzero(is_whole).to_pylist():
+            found[place] = self._ids_of([texts[place].as_py()])
+        return found
+
+    def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
         bounds, content = _buffers(self._look_up(coded.dictionary).take(coded.indices))

@@ -20,7 +20,6 @@ AWKWARD = [*"ab1 \n\t.,'éÀщώ×😀  \x1c\x00", "  ", "'s", "'ll", "the",
 
 def plain_encoding(definition):
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -38,6 +37,11 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     assert [ids.tolist() for ids in found] == [encode(text) for text in texts[1:]]
 
 
+def test_a_text_that_spells_a_special_token_gets_its_id():
+    found = Encoder(read_definition()).encode(pa.array(["a <|endoftext|> b", "a b"]))
+    assert [ids.tolist() for ids in found] == [[64, 220, 50256, 275], [64, 275]]
+
+
 @pytest.mark.parametrize("capacity", [1, 7, 8, 100])
 def test_the_tree_finds_the_tightest_sequence_that_a_scan_finds(capacity):
     draw, best_fit, rooms = random.Random(capacity), BestFit(capacity), []

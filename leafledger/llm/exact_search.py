@@ -4,8 +4,13 @@ Each dimension is cut into cells that hold equally many rows, and the file store
 dimension: the cell. A scan of that file bounds every score from both sides, and leaves only the
 rows that might be among the best. Their exact vectors are then read in the order of their bounds,
 until no unread row can beat a query's kth result.
+
+The file is scanned once, in random waves of growing size. After each, a query's kth highest lower
+bound is the bar for all tiles of the next. So a wave passes on about equally many rows per query,
+however many tiles it has.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leafledger.llm.batches import places_in_runs
 from leafledger.llm.vectors import (
     TILE_ROWS,
     as_matrix,
     best_per_query,
+    first_copies,
     kth_smallest,
     query_slices,
     search_in_tiles,
@@ -27,6 +32,9 @@ from leafledger.llm.vectors import (
 )
 from leafledger.operators.lineage import materialize
 
+# Each wave brings the rows that were scanned to this many times as many.
+_WAVE_GROWTH = 8
+
 # Each reading takes this many times more vectors per open query than the one before.
 _READING_GROWTH = 32
 _MOST_RANKS = 2**31 - 1
@@ -35,6 +43,8 @@ _MOST_RANKS = 2**31 - 1
 _RELATIVE_MARGIN = 1e-10
 _LONG_LIMIT = 2.0**63
 
+_BOUNDS = "query_id long, vec_id long, bound double, assured double"
+
 
 @dataclass(frozen=True)
 class ApproximationFile:
@@ -75,21 +85,37 @@ class ApproximationFile:
             read = self._read(best_per_query(unread, F.desc("bound"), reading), queries)
             read = materialize(read if best is None else read.union(best.select(read.columns)))
             best = best_per_query(read, F.desc("score"), k)
-            unread = _could_still_win(unread, best.where(F.col("rank") == k))
+            unread = _could_still_win(unread, _bars(read, "score", k))
             unread = materialize(unread.join(read, ["query_id", "vec_id"], "left_anti"))
             if unread.isEmpty():
                 return best.select("query_id", "rank", "vec_id", "score")
             reading = min(reading * _READING_GROWTH, _MOST_RANKS)
 
     def candidates(self, queries: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-        """``query_id``, ``vec_id`` and the score's upper ``bound``, for rows with a chance."""
-        return search_in_tiles(
-            self.cells.withColumn("part", F.lit(0)),
-            queries.withColumn("part", F.lit(0)),
-            partial(_scan_cells, edges=self.edges, k=k),
-            "query_id long, vec_id long, bound double",
-            tile_rows,
-        ).withColumn("bound", F.floor("bound"))
+        """``query_id``, ``vec_id`` and the score's upper ``bound``, for rows with a chance.
+
+        Those are the rows that fewer than k others are sure to beat, whatever the size of a tile.
+        """
+        scan = partial(_scan_cells, edges=self.edges, k=k)
+        found = queries.sparkSession.createDataFrame([], _BOUNDS).limit(0)
+        queries = queries.select("vec_id", "embedding", F.lit(0).alias("part"))
+        for wave in self._waves(k, tile_rows):
+            bars = _bars(found, "assured", k).withColumnRenamed("query_id", "vec_id")
+            asking = queries.join(bars, "vec_id", "left")
+            scanned = search_in_tiles(wave, asking, scan, _BOUNDS, tile_rows)
+            found = found.union(materialize(scanned))
+        hopeful = _could_still_win(found, _bars(found, "assured", k))
+        return hopeful.select("query_id", "vec_id", F.floor("bound").alias("bound"))
+
+    def _waves(self, k: int, tile_rows: int) -> list[DataFrame]:
+        """Random parts of the file, of which the first fits a tile."""
+        tiles = max(1.0, self.cells.count() / tile_rows)
+        last = math.ceil(math.log(tiles, _WAVE_GROWTH))
+        draw = F.pmod(F.xxhash64("vec_id", "content"), _WAVE_GROWTH**last)
+        wave = sum(((draw >= _WAVE_GROWTH**n).cast("int") for n in range(last)), F.lit(0))
+        cells = first_copies(self.cells, F.col("content"), k + 1).withColumn("wave", wave)
+        cells = materialize(cells.drop("content"), folders_by="wave").withColumn("part", F.lit(0))
+        return [cells.where(F.col("wave") == number) for number in range(last + 1)]
 
     def _read(self, chosen: DataFrame, queries: DataFrame) -> DataFrame:
         queries = queries.toDF("query_id", "query")
@@ -107,12 +133,17 @@ def _inner_product(kind: str) -> Column:
     return F.aggregate(products, zero, lambda total, product: F.try_add(total, product))
 
 
-def _could_still_win(unread: DataFrame, kth: DataFrame) -> DataFrame:
-    to_beat = kth.select("query_id", "score", F.col("vec_id").alias("holder"))
+def _bars(found: DataFrame, score: str, k: int) -> DataFrame:
+    """Each query's kth highest score as its ``bar``, and the row that is the ``holder`` of that."""
+    kth = best_per_query(found, F.desc(score), k).where(F.col("rank") == k)
+    return kth.select("query_id", F.col(score).alias("bar"), F.col("vec_id").alias("holder"))
+
+
+def _could_still_win(rows: DataFrame, bars: DataFrame) -> DataFrame:
     return (
-        unread.join(to_beat, "query_id")
-        .where("bound > score OR (bound = score AND vec_id < holder)")
-        .select(unread.columns)
+        rows.join(bars, "query_id", "left")
+        .where("bar IS NULL OR bound > bar OR (bound = bar AND vec_id <= holder)")
+        .select(rows.columns)
     )
 
 
@@ -141,7 +172,6 @@ def _approximate(batches: Iterator[pa.RecordBatch], edges: np.ndarray) -> Iterat
 
 def _scan_cells(rows: pa.Table, queries: pa.Table, edges: np.ndarray, k: int) -> Iterator[dict]:
     """Keep a row for a query unless k others are sure to come before it."""
-    rows = _first_copies(rows, k + 1)
     ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     packed = np.frombuffer(b"".join(rows["cells"].to_pylist()), np.uint8)
     cells, dimensions = packed.reshape(len(ids), len(edges)).astype(np.intp), np.arange(len(edges))
@@ -149,6 +179,8 @@ def _scan_cells(rows: pa.Table, queries: pa.Table, edges: np.ndarray, k: int) ->
     centres = (low + high) / 2
     radii = (high - low) / 2 + (np.abs(low) + np.abs(high)) * _RELATIVE_MARGIN
     vectors = as_matrix(queries["embedding"], len(edges))
+    bars = queries["bar"].fill_null(-np.inf).to_numpy()[:, None]
+    holders = queries["holder"].fill_null(0).to_numpy()[:, None]
 
     for some in query_slices(len(query_ids), len(ids)):
         middle, slack = vectors[some] @ centres.T, np.abs(vectors[some]) @ radii.T
@@ -158,12 +190,7 @@ def _scan_cells(rows: pa.Table, queries: pa.Table, edges: np.ndarray, k: int) ->
         lower[~is_other] = -np.inf
         assured = -kth_smallest(-lower, k)
         may_win_tie = (upper == assured) & (np.cumsum(lower >= assured, axis=1) <= k)
-        query, row = np.nonzero(is_other & ((upper > assured) | may_win_tie))
-        yield {"query_id": query_ids[some][query], "vec_id": ids[row], "bound": upper[query, row]}
-
-
-def _first_copies(rows: pa.Table, most: int) -> pa.Table:
-    """Equal vectors tie for every query, so only the few with the lowest ids can be results."""
-    contents = rows["content"].to_numpy()
-    order = np.argsort(contents, kind="stable")
-    return rows.take(np.sort(order[places_in_runs(contents[order]) < most]))
+        meets_bar = (upper > bars[some]) | ((upper == bars[some]) & (ids < holders[some]))
+        query, row = np.nonzero(is_other & meets_bar & ((upper > assured) | may_win_tie))
+        bounds = {"bound": upper[query, row], "assured": lower[query, row]}
+        yield {"query_id": query_ids[some][query], "vec_id": ids[row]} | bounds

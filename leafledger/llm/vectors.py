@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from leafledger.functions.constants import pick
+from leafledger.operators.joins import broadcast_if_small
 from leafledger.operators.lineage import materialize
 
 # About the most rows, and the most queries, that one task holds.
@@ -79,18 +79,21 @@ def search_in_tiles(
 ) -> DataFrame:
     """Run ``search`` so that each query meets each row of its ``part`` exactly once.
 
-    Parts are numbered from 0 and are few. Within one, both sides are cut into blocks, and every
-    block of queries goes with every block of rows, so no part has to fit a task. ``search`` gets
-    two blocks with rows, sorted by ``vec_id``, and yields columns by name.
+    Within a part, both sides are cut into blocks, and every block of queries goes with every block
+    of rows, so no part has to fit a task. Parts that lack either side are not dealt at all.
+    ``search`` gets two blocks with rows, sorted by ``vec_id``, and yields columns by name.
     """
-    row_blocks, query_blocks = _blocks(rows, tile_rows), _blocks(queries, tile_rows)
+    sides = _blocks(rows, tile_rows, "row_blocks"), _blocks(queries, tile_rows, "query_blocks")
+    parts = broadcast_if_small(sides[0].join(sides[1], "part"))
+    rows, queries = rows.join(parts, "part"), queries.join(parts, "part")
+    row_blocks, query_blocks = F.col("row_blocks"), F.col("query_blocks")
     result = to_arrow_schema(DataType.fromDDL(schema))
 
     def own(blocks: Column) -> Column:
         return F.pmod(F.xxhash64("vec_id"), blocks)
 
     def each(blocks: Column) -> Column:
-        return F.explode(F.when(blocks > 0, F.sequence(F.lit(0), blocks - 1)))
+        return F.explode(F.sequence(F.lit(0), blocks - 1))
 
     def search_tile(some_rows: pa.Table, some_queries: pa.Table) -> pa.Table:
         if not (some_rows.num_rows and some_queries.num_rows):
@@ -100,8 +103,11 @@ def search_in_tiles(
 
     rows = rows.withColumns({"row_block": own(row_blocks), "query_block": each(query_blocks)})
     queries = queries.withColumns({"row_block": each(row_blocks), "query_block": own(query_blocks)})
-    tile = ["part", "row_block", "query_block"]
-    return rows.groupBy(tile).cogroup(queries.groupBy(tile)).applyInArrow(search_tile, schema)
+    rows, queries = (
+        side.drop("row_blocks", "query_blocks").groupBy("part", "row_block", "query_block")
+        for side in (rows, queries)
+    )
+    return rows.cogroup(queries).applyInArrow(search_tile, schema)
 
 
 def best_per_query(found: DataFrame, order: Column, k: int) -> DataFrame:
@@ -110,8 +116,14 @@ def best_per_query(found: DataFrame, order: Column, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
 
 
-def _blocks(side: DataFrame, tile_rows: int) -> Column:
-    sizes = dict(side.groupBy("part").count().collect())
-    parts = range(max(sizes, default=0) + 1)
-    counts = (math.ceil(sizes.get(part, 0) / tile_rows) for part in parts)
-    return pick(counts, F.col("part"), "bigint")
+def first_copies(rows: DataFrame, content: Column, most: int) -> DataFrame:
+    """Equal vectors tie for every query, so only the few with the lowest ids can be results.
+
+    Spark limits them before the shuffle, so the copies of one vector never meet in a task.
+    """
+    place = F.row_number().over(Window.partitionBy(content).orderBy("vec_id"))
+    return rows.withColumn("copy", place).where(F.col("copy") <= most).drop("copy")
+
+
+def _blocks(side: DataFrame, tile_rows: int, name: str) -> DataFrame:
+    return side.groupBy("part").agg(F.ceil(F.count("*") / tile_rows).alias(name))

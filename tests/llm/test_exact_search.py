@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from leafledger.llm import exact_search
 from leafledger.llm.exact_search import ApproximationFile
 from leafledger.llm.vectors import to_fixed_point
 from tests.llm.corpus import embeddings, with_clashes
@@ -46,6 +47,24 @@ def test_the_cells_rule_out_most_rows_and_bound_the_others(spark, vectors):
     assert all(np.dot(vectors[query], vectors[row]) <= bound for query, row, bound in candidates)
 
 
+def test_more_tiles_leave_no_more_candidates(spark, monkeypatch):
+    points = np.random.default_rng(2).integers(-1000, 1000, (4096, 16))
+    rows = embeddings(spark, list(enumerate(points.tolist())), "long")
+    file, scans, scan = ApproximationFile.build(rows), [], exact_search.search_in_tiles
+    queries = file.vectors.where("vec_id < 40")
+    in_one_tile = sorted_rows(file.candidates(queries, 10, tile_rows=4096))
+
+    def recorded(*arguments):
+        scans.append(scan(*arguments))
+        return scans[-1]
+
+    monkeypatch.setattr(exact_search, "search_in_tiles", recorded)
+    assert sorted_rows(file.candidates(queries, 10, tile_rows=64)) == in_one_tile
+    assert len(in_one_tile) < 40 * 20
+    # Each of the 64 tiles alone would pass on more than ten rows per query.
+    assert sum(found.count() for found in scans) < 40 * 220
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [
         (0, [1.0, -0.0001]),

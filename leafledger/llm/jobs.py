@@ -47,7 +47,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard of 40 and its slot there, and its shard once there are 41.
 
-    ``law`` tells consumers that the key decides the shard, and not a balance of bytes or rows.
+    ``law`` tells consumers that the key decides the shard, and not a balance of bytes or rows. A
+    null text has the size and checksum of an empty one.
     """
     content = text_or_empty().cast("binary")
     digests = read_table(spark, folder, "documents").select(
@@ -71,14 +72,14 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer: str | None = None
 def nearest_neighbours(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """The ten nearest vectors found for each one whose id is a multiple of 100.
 
-    ``probes`` is the number of parts visited, and ``recall`` what was measured with so many: on
-    256 queries that had no say in ``probes``, or on all queries if there are fewer than 512.
+    Parts were visited down to ``least_chance``, and ``recall`` is what was measured with that: on
+    256 queries that had no say in it, or on all queries if there are fewer than 512.
     """
     vectors = read_table(spark, folder, "embeddings")
     index, queries = LearnedIndex.build(vectors, seed=seed), vectors.where(_IS_QUERY)
-    probes, recall = index.tune(queries)
-    found = index.search(queries, probes)
-    return found.withColumns({"probes": F.lit(probes), "recall": F.lit(recall)})
+    least_chance, recall = index.tune(queries)
+    found = index.search(queries, least_chance)
+    return found.withColumns({"least_chance": F.lit(least_chance), "recall": F.lit(recall)})
 
 
 def warc_round_trip(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:

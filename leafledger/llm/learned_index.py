@@ -1,12 +1,16 @@
-"""Approximate nearest neighbours by Euclidean distance, over learned partitions.
+"""Approximate nearest neighbours by Euclidean distance, over a tree of learned partitions.
 
-Every row is stored in the part that the router finds most probable for it. A query visits its
-several most probable parts, and what it meets there is ranked by exact distance. How many parts
-that takes depends on the data, so it is set by measuring recall against brute force.
+A router cuts a part into smaller ones, and every row goes to the one that is most probable for it.
+Parts that are still large get routers of their own, so the tree grows with the table and its leaves
+stay small. Routers are fit side by side on the executors, and are stored as a table.
+
+A query visits every leaf in which the routers along the way give its neighbours enough of a chance,
+and what it meets there is ranked by exact distance. How small a chance is still worth a visit
+depends on the data, so it is set by measuring recall against brute force.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,86 +22,134 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leafledger.defaults import SEED
-from leafledger.llm.batches import lists_by_row, places_in_runs
+from leafledger.llm.batches import places_in_runs
 from leafledger.llm.routing import Router
 from leafledger.llm.vectors import (
     TILE_ROWS,
     as_matrix,
     best_per_query,
+    first_copies,
     kth_smallest,
     query_slices,
     search_in_tiles,
     usable_vectors,
 )
+from leafledger.operators.joins import broadcast_if_small, union_all
 from leafledger.operators.lineage import materialize
 
-_LEAST_SAMPLE_PER_PART = 32
+# A part's number is that of its parent, followed by so many bits for its place among the children.
+_ROOT = 1
+_CHILD_BITS = 6
+_MOST_CHILDREN = 1 << _CHILD_BITS
+_MOST_LEVELS = 62 // _CHILD_BITS
+
+# A part is cut again if it has this many times the rows that are aimed at.
+_TOLERANCE = 3
+# So many times a sample's rows are drawn, of which those with the lowest lots are taken.
+_OVERDRAW = 1.1
 
 # Squared distances by matrix product are trusted to this share of the squared lengths.
 _RELATIVE_MARGIN = 1e-12
+# The same log of a chance differs by less than this between batches.
+_CHANCE_MARGIN = 1e-9
+
+_PLACED = "vec_id long, embedding array<double>, part long"
+
+# Which rows of a block move on, to which child each, and their changed columns.
+_Moves = tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]
+_Step = Callable[[pa.Table, np.ndarray, dict], _Moves]
 
 
 class Tuning(NamedTuple):
-    """How many parts a query should visit, and the recall that was measured with so many."""
+    """The least chance at which a query should visit a leaf, and the recall measured with that."""
 
-    probes: int
+    least_chance: float
     recall: float
 
 
 @dataclass(frozen=True)
 class LearnedIndex:
-    """All ``rows`` with their ``part``, the ``router`` that chose it, and the parts' ``sizes``."""
+    """All ``rows``, each with the ``part`` that is its leaf, and the ``levels`` above them.
+
+    A level has each ``part`` that was cut, its ``router``, and the ``sizes`` of its children.
+    """
 
     rows: DataFrame
-    router: Router
-    sizes: np.ndarray
+    levels: list[DataFrame]
 
     @classmethod
-    def build(cls, vectors: DataFrame, sample_size: int = 8192, seed: int = SEED) -> "LearnedIndex":
-        """Index all rows (``vec_id``, ``embedding``) by a router fit on ``sample_size`` at most.
+    def build(
+        cls, vectors: DataFrame, sample_size: int = 8192, part_rows: int = 64, seed: int = SEED
+    ) -> "LearnedIndex":
+        """Index all rows (``vec_id``, ``embedding``) in leaves of about ``part_rows`` vectors.
 
-        There is one part for every 32 rows of the sample. Rows without an id take no part, nor do
+        Each router is fit on at most ``sample_size`` distinct vectors of its part. Equal vectors
+        share a leaf and count once towards its size. Rows without an id take no part, nor do
         vectors that are null, empty, zero, or hold a null or non-finite component. Rows that share
         an id count once, and short vectors count as filled with zeros. Other columns are ignored.
         """
-        vectors = _searchable(vectors)
-        sample = _draw(vectors, sample_size, seed).toArrow().sort_by("vec_id")
-        points = as_matrix(sample["embedding"], _width(sample)) if len(sample) else np.zeros((1, 1))
-        parts = max(1, len(points) // _LEAST_SAMPLE_PER_PART)
-        router = Router.fit(points, parts, seed)
-        rows = _visits(vectors, partial(_route, router=router, probes=1))
-        sizes = dict(rows.groupBy("part").count().collect())
-        return cls(rows, router, np.array([sizes.get(part, 0) for part in range(parts)]))
+        rows = _at_root(_searchable(vectors))
+        large = _sizes(rows).where(F.col("vectors") > _TOLERANCE * part_rows)
+        leaves, levels = [], []
+        while len(levels) < _MOST_LEVELS and not (large := broadcast_if_small(large)).isEmpty():
+            leaves.append(rows.join(large, "part", "left_anti"))
+            routers = materialize(_fit_routers(rows, large, sample_size, part_rows, seed))
+            rows = materialize(_through(routers, rows, _place, _PLACED))
+            children = materialize(_sizes(rows)).withColumn("parent", _parent())
+            sizes = F.collect_list(F.struct(F.col("part") % _MOST_CHILDREN, "rows")).alias("sizes")
+            families = children.groupBy(F.col("parent").alias("part")).agg(sizes)
+            levels.append(routers.join(families, "part"))
+            # A router that sends all rows one way cannot tell them apart, and no other would.
+            divided = families.where(F.size("sizes") > 1).select(F.col("part").alias("parent"))
+            large = children.where(F.col("vectors") > _TOLERANCE * part_rows)
+            large = large.join(divided, "parent", "left_semi")
+        return cls(union_all([*leaves, rows]), levels)
 
     def tune(
         self, queries: DataFrame, k: int = 10, recall: float = 0.96, sample_size: int = 256
     ) -> Tuning:
-        """The fewest probes with which a sample of the queries finds this share of its true best.
+        """The highest bar with which a sample of the queries finds this share of its true best.
 
         The truth comes from comparing the sampled queries with every indexed row. The sample
         reaches the share by construction, so the recall returned is that of as many other queries.
         If there are too few for that, it is the exact recall of all queries.
         """
-        sample = materialize(_draw(_searchable(queries), 2 * sample_size, SEED))
-        drawn = sample.select("vec_id").orderBy(_lot(SEED)).toArrow()["vec_id"].to_numpy()
-        everywhere = (side.withColumn("part", F.lit(0)) for side in (self.rows, sample))
+        sample = materialize(_draw(_searchable(queries), 2 * sample_size))
+        drawn = sample.select("vec_id").orderBy(_lot()).toArrow()["vec_id"].to_numpy()
         truth = (
-            _nearest(*everywhere, k, TILE_ROWS)
-            .join(self.rows.select("vec_id", "part"), "vec_id")
-            .join(sample.toDF("query_id", "embedding"), "query_id")
-            .toArrow()
+            _nearest(_at_root(self.rows), _at_root(sample), k, TILE_ROWS)
+            .join(self.rows.select("vec_id", F.col("part").alias("leaf")), "vec_id")
+            .select(F.col("query_id").alias("vec_id"), "leaf", F.lit(0.0).alias("log_chance"))
         )
-        if len(truth) == 0:
-            return Tuning(1, 1.0)
-        ranked = self.router.rank_parts(as_matrix(truth["embedding"], len(self.router.centre)))
-        needed = (ranked == truth["part"].to_numpy()[:, None]).argmax(axis=1) + 1
-        tunes = np.isin(truth["query_id"].to_numpy(), drawn[:sample_size])
-        probes = int(np.sort(needed[tunes])[math.ceil(recall * tunes.sum()) - 1])
-        measured = needed[~tunes] if len(drawn) == 2 * sample_size else needed
-        return Tuning(probes, float((measured <= probes).mean()))
+        steps = [materialize(_at_root(truth.join(sample, "vec_id")))]
+        for level in self.levels:
+            schema = f"{_PLACED}, leaf long, log_chance double"
+            under_way = steps[-1].where("part != leaf")
+            steps.append(materialize(_through(level, under_way, _follow, schema)))
+        found = union_all(steps).where("part = leaf").select("vec_id", "log_chance").toArrow()
+        if len(found) == 0:
+            return Tuning(1.0, 1.0)
+        chances = found["log_chance"].to_numpy()
+        tunes = np.isin(found["vec_id"].to_numpy(), drawn[:sample_size])
+        bar = np.sort(chances[tunes])[-math.ceil(recall * tunes.sum())] - _CHANCE_MARGIN
+        measured = chances[~tunes] if len(drawn) == 2 * sample_size else chances
+        return Tuning(math.exp(bar), float((measured >= bar).mean()))
+
+    def visits(self, queries: DataFrame, least_chance: float, k: int = 10) -> DataFrame:
+        """A row for each query and each ``part`` on its ways down, of which the last are leaves.
+
+        The chances of the leaves sum to 1, so at most 1 / ``least_chance`` are probable enough.
+        """
+        start = {"log_chance": F.lit(0.0), "owed": F.lit(k + 1).cast("long")}
+        steps = [_at_root(_searchable(queries)).withColumns(start)]
+        descend = partial(_descend, bar=math.log(least_chance) if least_chance else -math.inf)
+        for level in self.levels:
+            schema = f"{_PLACED}, log_chance double, owed long"
+            steps.append(materialize(_through(level, steps[-1], descend, schema)))
+        return union_all(steps).select("vec_id", "embedding", "part")
 
     def search(
-        self, queries: DataFrame, probes: int, k: int = 10, tile_rows: int = TILE_ROWS
+        self, queries: DataFrame, least_chance: float, k: int = 10, tile_rows: int = TILE_ROWS
     ) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -105,50 +157,103 @@ class LearnedIndex:
         indexed ones, and never find the row with their own id. A query visits further parts until
         it has met k candidates; with fewer in the index it gets them all, and with none, nothing.
         """
-        route = partial(_route, router=self.router, probes=probes, sizes=self.sizes, k=k)
-        return _nearest(self.rows, _visits(_searchable(queries), route), k, tile_rows)
+        rows = materialize(first_copies(self.rows, F.xxhash64("embedding"), k + 1))
+        return _nearest(rows, self.visits(queries, least_chance, k), k, tile_rows)
 
 
 def _searchable(vectors: DataFrame) -> DataFrame:
     return usable_vectors(vectors.where(F.exists("embedding", lambda x: x != 0)), "double")
 
 
-def _lot(seed: int) -> Column:
-    return F.xxhash64("vec_id", F.lit(seed))
+def _at_root(vectors: DataFrame) -> DataFrame:
+    return vectors.withColumn("part", F.lit(_ROOT).cast("long"))
+
 
+def _parent() -> Column:
+    return F.shiftright("part", _CHILD_BITS)
 
-def _draw(vectors: DataFrame, size: int, seed: int) -> DataFrame:
+
+def _sizes(rows: DataFrame) -> DataFrame:
+    vectors = F.count_distinct(F.xxhash64("embedding")).alias("vectors")
+    return rows.groupBy("part").agg(F.count("*").alias("rows"), vectors)
+
+
+def _lot() -> Column:
+    return F.xxhash64("vec_id", F.lit(SEED))
+
+
+def _draw(vectors: DataFrame, size: int) -> DataFrame:
     """A sample that does not depend on the partitioning. Only ids take part in the sort."""
-    chosen = vectors.select("vec_id").orderBy(_lot(seed)).limit(size)
+    chosen = vectors.select("vec_id").orderBy(_lot()).limit(size)
     return vectors.join(F.broadcast(chosen), "vec_id", "left_semi")
 
 
-def _width(*tables: pa.Table) -> int:
-    return max(pc.max(pc.list_value_length(table["embedding"])).as_py() for table in tables)
+def _fit_routers(
+    rows: DataFrame, parts: DataFrame, sample_size: int, part_rows: int, seed: int
+) -> DataFrame:
+    """A ``router`` for each of the parts, from a sample that is the same in any partitioning."""
 
+    def fit(drawn: pa.Table) -> pa.Table:
+        sample = drawn.sort_by("lot")[:sample_size]
+        children = math.ceil(sample["vectors"][0].as_py() / part_rows)
+        points = as_matrix(sample["embedding"], _width(sample))
+        router = Router.fit(points, min(children, _MOST_CHILDREN, len(points)), seed)
+        return pa.table({"part": sample["part"][:1], "router": [router.to_bytes()]})
 
-def _visits(vectors: DataFrame, route: partial) -> DataFrame:
-    """A row for each vector and ``part`` that it is routed to."""
-    routed = vectors.mapInArrow(route, "vec_id long, embedding array<double>, parts array<int>")
-    return materialize(routed).select("vec_id", "embedding", F.explode("parts").alias("part"))
-
-
-def _route(
-    batches: Iterator[pa.RecordBatch],
-    router: Router,
-    probes: int,
-    sizes: np.ndarray | None = None,
-    k: int = 0,
-) -> Iterator[pa.RecordBatch]:
-    for whole_batch in batches:
-        for some in query_slices(len(whole_batch), len(router.output_bias)):
-            batch = whole_batch[some]
-            ranked = router.rank_parts(as_matrix(batch["embedding"], len(router.centre)))
-            visited = np.broadcast_to(np.arange(ranked.shape[1]) < probes, ranked.shape)
-            if sizes is not None:
-                visited = visited | (np.cumsum(sizes[ranked], axis=1) - sizes[ranked] <= k)
-            parts = lists_by_row(np.nonzero(visited)[0], ranked[visited], len(batch))
-            yield batch.append_column("parts", parts)
+    lot = F.xxhash64("embedding", "part", F.lit(seed)) / 2.0**64 + 0.5
+    return (
+        rows.join(parts, "part")
+        .withColumn("lot", lot)
+        .where(F.col("lot") * F.col("vectors") <= _OVERDRAW * sample_size)
+        .select("part", "vectors", "lot", "embedding")
+        .distinct()
+        .groupBy("part")
+        .applyInArrow(fit, "part long, router binary")
+    )
+
+
+def _through(level: DataFrame, vectors: DataFrame, step: _Step, schema: str) -> DataFrame:
+    """Bring blocks of vectors together with the router of their part, if it has one."""
+
+    def route(some: pa.Table, own: pa.Table) -> Iterator[dict]:
+        (node,) = own.to_pylist()
+        router = Router.from_bytes(node["router"])
+        chances = router.log_chances(as_matrix(some["embedding"], len(router.centre)))
+        rows, children, changes = step(some, chances, node)
+        moved = some.take(rows)
+        columns = {name: moved[name] for name in moved.column_names}
+        yield columns | changes | {"part": node["part"] << _CHILD_BITS | children}
+
+    return search_in_tiles(vectors, level.withColumn("vec_id", F.col("part")), route, schema)
+
+
+def _place(rows: pa.Table, chances: np.ndarray, node: dict) -> _Moves:
+    return np.arange(len(rows)), chances.argmax(axis=1), {}
+
+
+def _follow(ways: pa.Table, chances: np.ndarray, node: dict) -> _Moves:
+    """Take each query one step towards its ``leaf``."""
+    below = node["part"].bit_length() + _CHILD_BITS
+    children = np.array([leaf >> leaf.bit_length() - below for leaf in ways["leaf"].to_pylist()])
+    rows, children = np.arange(len(ways)), children % _MOST_CHILDREN
+    return rows, children, {"log_chance": ways["log_chance"].to_numpy() + chances[rows, children]}
+
+
+def _descend(queries: pa.Table, chances: np.ndarray, node: dict, bar: float) -> _Moves:
+    """Take each query to its probable children, and to as many as hold the rows it is ``owed``."""
+    sizes = np.zeros(chances.shape[1], np.int64)
+    for child, rows in map(dict.values, node["sizes"]):
+        sizes[child] = rows
+    ranked = np.argsort(-chances, axis=1, kind="stable")
+    chances = queries["log_chance"].to_numpy()[:, None] + np.take_along_axis(chances, ranked, 1)
+    passed = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
+    owed = (queries["owed"].to_numpy()[:, None] - passed).clip(0)
+    visited = np.nonzero(((chances >= bar) | (owed > 0)) & (sizes[ranked] > 0))
+    return visited[0], ranked[visited], {"log_chance": chances[visited], "owed": owed[visited]}
+
+
+def _width(*tables: pa.Table) -> int:
+    return max(pc.max(pc.list_value_length(table["embedding"])).as_py() for table in tables)
 
 
 def _nearest(rows: DataFrame, queries: DataFrame, k: int, tile_rows: int) -> DataFrame:

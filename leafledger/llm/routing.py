@@ -5,7 +5,8 @@ then learns, for any point, in which parts its neighbours lie. That extends the
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from io import BytesIO
 
 import numpy as np
 
@@ -18,7 +19,8 @@ _REFINING_SWEEPS = 6
 _POWER_STEPS = 10
 
 _HIDDEN_UNITS = 128
-_TRAINING_STEPS = 600
+_EPOCHS = 20
+_LEAST_STEPS = 120
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.005
 _WEIGHT_DECAY = 1.0
@@ -57,10 +59,20 @@ class Router:
             router._train(points, np.column_stack([labels, labels[graph]]), random)
         return router
 
-    def rank_parts(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, all parts from the most probable to the least."""
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "Router":
+        with np.load(BytesIO(content)) as arrays:
+            return cls(*arrays.values())
+
+    def to_bytes(self) -> bytes:
+        np.savez(content := BytesIO(), *astuple(self))
+        return content.getvalue()
+
+    def log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector and part, the log of the chance that a neighbour of it lies there."""
         _, scores = self._forward(self._standardise(vectors))
-        return np.argsort(-scores, axis=1, kind="stable").astype(np.int32)
+        scores -= scores.max(axis=1, keepdims=True)
+        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
     def _standardise(self, vectors: np.ndarray) -> np.ndarray:
         """Far outliers are drawn in, so that they cannot throw the training off."""
@@ -73,7 +85,8 @@ class Router:
     def _train(self, points: np.ndarray, nearby: np.ndarray, random: np.random.Generator) -> None:
         """Lower the cross-entropy against the parts of each point and its neighbours."""
         descent = Adam([self.hidden, self.hidden_bias, self.output, self.output_bias])
-        for step in range(_TRAINING_STEPS):
+        steps = max(_LEAST_STEPS, _EPOCHS * len(points) // _BATCH_ROWS)
+        for step in range(steps):
             batch = random.integers(len(points), size=_BATCH_ROWS)
             active, scores = self._forward(points[batch])
             error = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -82,7 +95,7 @@ class Router:
                 error[np.arange(_BATCH_ROWS), labels] -= 1 / nearby.shape[1]
             inner = error @ self.output.T * (active > 0)
             slopes = [points[batch].T @ inner, inner.sum(0), active.T @ error, error.sum(0)]
-            rate = _LEARNING_RATE * (1 - step / _TRAINING_STEPS)
+            rate = _LEARNING_RATE * (1 - step / steps)
             descent.step(slopes, rate)
             for weights in (self.hidden, self.output):
                 weights *= 1 - rate * _WEIGHT_DECAY

@@ -16,16 +16,21 @@ def true_nearest(points, query, k=10):
     return order[order != query][:k].tolist()
 
 
-def clustered(count):
+def clustered(count, clusters=40):
     random = np.random.default_rng(2)
-    centres = random.normal(0, 3, (40, 16))
-    return centres[random.integers(40, size=count)] + random.normal(size=(count, 16))
+    centres = random.normal(0, 3, (clusters, 16))
+    return centres[random.integers(clusters, size=count)] + random.normal(size=(count, 16))
 
 
 def as_rows(spark, points):
     return embeddings(spark, list(enumerate(points.tolist())), "double")
 
 
+def compared_per_query(index, queries, least_chance):
+    met = index.visits(queries, least_chance).join(index.rows.select("part"), "part")
+    return met.count() / queries.count()
+
+
 def test_the_graph_is_cut_into_equal_parts_along_few_edges():
     points = clustered(1600)
     graph = neighbour_graph(points)
@@ -42,30 +47,47 @@ def test_the_graph_is_cut_into_equal_parts_along_few_edges():
 def test_recall_holds_for_queries_that_tuning_never_saw(spark, points, most_visited):
     rows = as_rows(spark, points)
     index = LearnedIndex.build(rows, sample_size=1500)
-    probes, recall = index.tune(rows.where("vec_id % 25 = 1"))
-    found = sorted_rows(index.search(rows.where("vec_id % 25 = 0"), probes))
+    least_chance, recall = index.tune(rows.where("vec_id % 25 = 1"))
+    queries = rows.where("vec_id % 25 = 0")
+    found = sorted_rows(index.search(queries, least_chance))
 
-    assert index.sizes.sum() == len(points)
-    assert recall >= 0.96 and probes <= most_visited * len(index.sizes)
+    assert index.rows.count() == len(points) and recall >= 0.96
+    assert compared_per_query(index, queries, least_chance) <= most_visited * len(points)
     truth = {query: true_nearest(points, query) for query in range(0, 4000, 25)}
     assert sum(row in truth[query] for query, _, row, _ in found) >= 0.9 * 1600
     distances = [math.dist(points[query], points[row]) for query, _, row, _ in found]
     assert [score for *_, score in found] == pytest.approx(distances, rel=1e-14)
 
 
+def test_leaves_stay_small_and_the_work_per_query_hardly_grows_with_the_table(spark):
+    compared = []
+    for count in (8000, 32_000):
+        points = clustered(count, clusters=count // 100)
+        rows = as_rows(spark, points)
+        index, queries = LearnedIndex.build(rows), rows.where("vec_id < 512")
+        least_chance, recall = index.tune(queries)
+        compared.append(compared_per_query(index, queries, least_chance))
+        sizes = [size for _, size in index.rows.groupBy("part").count().collect()]
+        assert recall >= 0.9 and sum(sizes) == count and max(sizes) <= 192
+    found = sorted_rows(index.search(rows.where("vec_id >= 31900"), least_chance))
+    truth = {query: true_nearest(points, query) for query in range(31_900, 32_000)}
+    assert sum(row in truth[query] for query, _, row, _ in found) >= 900
+    assert len(index.levels) > 1 and compared[1] < 2 * compared[0]
+
+
 @pytest.mark.parametrize("count", [16, 13])
 def test_the_reported_recall_is_that_of_other_queries_or_of_all(spark, count):
     points = np.random.default_rng(3).normal(size=(1000, 32))
     rows = as_rows(spark, points)
     index, queries = LearnedIndex.build(rows), rows.where(f"vec_id < {count}")
     drawn = [row.vec_id for row in queries.orderBy(F.xxhash64("vec_id", F.lit(SEED))).collect()]
-    probes, recall = index.tune(queries, sample_size=8)
+    bar, recall = index.tune(queries, sample_size=8)
 
     measured = drawn[8:] if count == 16 else drawn
-    found = sorted_rows(index.search(rows.where(F.col("vec_id").isin(measured)), probes))
+    found = sorted_rows(index.search(rows.where(F.col("vec_id").isin(measured)), bar))
     hits = sum(row in true_nearest(points, query) for query, _, row, _ in found)
     assert recall == hits / (10 * len(measured))
-    assert probes == index.tune(rows.where(F.col("vec_id").isin(drawn[:8]))).probes
+    assert bar == pytest.approx(index.tune(rows.where(F.col("vec_id").isin(drawn[:8])))[0])
 
 
 def test_visiting_every_part_is_brute_force_also_among_many_copies(spark):
@@ -73,13 +95,13 @@ def test_visiting_every_part_is_brute_force_also_among_many_copies(spark):
     points[::3] = points[0]
     rows = as_rows(spark, points)
     index = LearnedIndex.build(rows)
-    found = index.search(rows.where("vec_id % 4 = 0"), len(index.sizes), tile_rows=60)
+    found = index.search(rows.where("vec_id % 4 = 0"), least_chance=0, tile_rows=60)
     assert sorted_rows(found, "query_id", "rank", "vec_id") == [
         (query, rank, row)
         for query in range(0, 600, 4)
         for rank, row in enumerate(true_nearest(points, query), 1)
     ]
-    assert index.search(rows.where("vec_id = 1"), probes=1, k=300).count() == 300
+    assert index.search(rows.where("vec_id = 1"), least_chance=1, k=300).count() == 300
 
 
 def test_odd_rows_have_defined_results(spark):
@@ -97,7 +119,7 @@ def test_odd_rows_have_defined_results(spark):
         (None, [3.0, 4.0]),
     ]
     rows = with_clashes(embeddings(spark, rows), "part", "parts", "score")
-    found = LearnedIndex.build(rows).search(rows.where("vec_id IN (0, 3, 7)"), probes=1)
+    found = LearnedIndex.build(rows).search(rows.where("vec_id IN (0, 3, 7)"), least_chance=1)
     assert sorted_rows(found) == [(0, 1, 1, 4.0), (0, 2, 2, 4.0)]
 
 
@@ -105,4 +127,4 @@ def test_odd_rows_have_defined_results(spark):
 def test_no_candidates_give_no_rows(spark, rows):
     rows = embeddings(spark, rows)
     index = LearnedIndex.build(rows)
-    assert index.search(rows, index.tune(rows).probes).collect() == []
+    assert index.search(rows, index.tune(rows).least_chance).collect() == []

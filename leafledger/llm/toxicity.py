@@ -6,9 +6,8 @@ the labels of documents, and finds the sentences that explain them. One insult i
 therefore counts as much as in a short one.
 
 Only the rise of the logistic curve above its resting level counts. A sentence without telling
-words thus has probability 0, and no number of such sentences adds up to a toxic document.
-
-The features are words and their beginnings, which carry a stem over to its other forms.
+words thus has probability 0. Of the sentences that are merely doubtful, which any long text has,
+only the worst counts. So no number of harmless sentences adds up to a toxic document.
 """
 
 from collections.abc import Iterator
@@ -29,17 +28,17 @@ from leafledger.llm.batches import (
     small_batches,
     text_slices,
 )
-from leafledger.llm.descent import Adam
+from leafledger.llm.noisy_or import BAGS_SCHEMA, Bags, fit_weights, hazards
 from leafledger.llm.sentences import Sentences
 from leafledger.llm.texts import text_or_empty
+from leafledger.llm.word_features import FeatureTable, features_of, hash_features
 from leafledger.operators.joins import broadcast_if_small, union_all
 from leafledger.operators.lineage import materialize
 
 THRESHOLD = 0.5
 
-# A feature is a word's first letters, or the whole word followed by the end mark.
-_PREFIX_LENGTHS = (3, 4, 5, 6, 7)
-_END_MARK = " "
+# A sentence below this probability is merely doubtful.
+DOUBTFUL = 0.1
 
 # To be considered, a feature must be this many times as common in toxic documents as in others.
 _LEAST_LIFT = 3
@@ -47,14 +46,6 @@ _LEAST_TOXIC_COUNT = 2
 # Its log-likelihood ratio must be one that chance reaches about once in a thousand times.
 _LEAST_SURPRISE = 5
 
-_TRAINING_STEPS = 300
-_LEARNING_RATE = 0.3
-_FIRST_BIAS = -6.0
-_SPARSITY = 0.1
-_SHRINKAGE = 0.05
-# The chance that a clean document is labelled toxic, which no sentence should be blamed for.
-_LABEL_NOISE = 0.002
-
 _ASSESSMENT = (
     "struct<score: double, offending: array<struct<start: long, length: long, score: double>>>"
 )
@@ -67,40 +58,40 @@ class ToxicityModel:
     The lower the ``bias``, the more evidence must meet in one sentence to make it toxic.
     """
 
-    features: list[str]
+    features: FeatureTable
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def of_lexicon(cls, weights: dict[str, float], bias: float) -> "ToxicityModel":
+        """A model of given weights, for beginnings of words and for words followed by a space."""
+        hashes = hash_features(pa.array(list(weights), pa.string()))
+        features = FeatureTable.of_hashes(hashes)
+        return cls(features, np.bincount(features.look_up(hashes)[1], [*weights.values()]), bias)
+
     @classmethod
     def fit(
         cls,
         documents: DataFrame,
         labels: DataFrame,
         most_per_label: int = 25_000,
-        most_features: int = 20_000,
         seed: int = SEED,
     ) -> "ToxicityModel":
         """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
         At most ``most_per_label`` toxic and as many clean documents are drawn, and weighted back
-        to the shares of all labels. Of their features, the ``most_features`` that best mark toxic
-        documents are kept. Only the places of those are gathered for the fit.
+        to the shares of all labels. Every feature that marks toxic documents beyond chance gets a
+        weight. Nothing is collected but the table of those and the slopes of its weights.
 
         Labels other than 0 and 1, and labels without a document, are ignored. A document with both
         labels is toxic, and equal texts with one label count once. Without examples of both
-        kinds, or with too few to tell a word from chance, the model finds nothing toxic.
+        kinds, or with too few to tell a word from chance, the model finds nothing toxic. Other
+        columns are ignored.
         """
         examples = _draw_examples(documents, labels, most_per_label, seed)
-        features = _screen_features(examples, most_features)
-        bags = map_wide_rows(
-            examples,
-            partial(_to_bags, features=features),
-            "doc_id long, toxic int, weight double, "
-            "hit_sentences array<int>, hit_features array<int>",
-        )
-        weights, bias = _fit_noisy_or(bags.toArrow().sort_by("doc_id"), len(features))
-        used = np.flatnonzero(weights)
-        return cls([features[place] for place in used], weights[used], bias)
+        features = FeatureTable.of_rows(_telling_features(examples))
+        bags = map_wide_rows(examples, partial(_to_bags, features=features), BAGS_SCHEMA)
+        return cls(features, *fit_weights(materialize(bags.hint("rebalance")), len(features)))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and the ``offending`` sentences.
@@ -132,11 +123,13 @@ class ToxicityModel:
 
     def _assess(self, texts: pa.Array) -> pa.StructArray:
         sentences = Sentences(texts)
-        word_weights = np.append(self.weights, 0)[_features_of(sentences.vocabulary, self.features)]
-        evidence = sentences.sum_words(word_weights.sum(axis=1)[sentences.words])
-        hazards = np.logaddexp(0, self.bias + evidence) - np.logaddexp(0, self.bias)
-        chances = -np.expm1(-hazards)
-        scores = -np.expm1(-np.add.reduceat(hazards, sentences.first_of_text))
+        words, places = self.features.hits(sentences.vocabulary)
+        word_weights = np.bincount(words, self.weights[places], len(sentences.vocabulary))
+        rises = hazards(sentences.sum_words(word_weights[sentences.words]), self.bias)
+        chances = -np.expm1(-rises)
+        telling = np.add.reduceat(rises * (chances >= DOUBTFUL), sentences.first_of_text)
+        doubt = np.maximum.reduceat(rises * (chances < DOUBTFUL), sentences.first_of_text)
+        scores = -np.expm1(-(telling + doubt))
 
         owners = sentences.text_of_sentence
         worst = np.maximum.reduceat(chances, sentences.first_of_text)
@@ -157,11 +150,12 @@ def _draw_examples(documents: DataFrame, labels: DataFrame, most: int, seed: int
         .agg(F.max("toxic").alias("toxic"))
     )
     counts = dict(labels.groupBy("toxic").count().collect())
+    weights = [max(1.0, counts.get(label, 0) / most) for label in (0, 1)]
     drawn = union_all(
         labels.where(F.col("toxic") == label)
         .orderBy(F.xxhash64("doc_id", F.lit(seed)))
         .limit(most)
-        .withColumn("weight", F.lit(max(1.0, counts.get(label, 0) / most)))
+        .withColumn("weight", F.lit(weights[label] / min(weights)))
         for label in (0, 1)
     )
     return materialize(
@@ -172,34 +166,26 @@ def _draw_examples(documents: DataFrame, labels: DataFrame, most: int, seed: int
     )
 
 
-def _screen_features(examples: DataFrame, most: int) -> list[str]:
-    """The features that are most surely commoner in toxic documents, by log-likelihood ratio."""
+def _telling_features(examples: DataFrame) -> DataFrame:
+    """The features that are surely commoner in toxic documents, by their log-likelihood ratio."""
     counts = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     words = map_wide_rows(examples, _count_words, "word string, toxic long, clean long")
     words = materialize(words.groupBy("word").agg(*counts))
-    all_toxic, all_clean = words.agg(*counts).first()
-    if not all_toxic:
-        return []
-    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
-    prefixes = (F.when(F.length(word) >= n, F.left(word, F.lit(n))) for n in _PREFIX_LENGTHS)
-    features = F.array_compact(F.array(F.concat(word, F.lit(_END_MARK)), *prefixes))
+    all_toxic, all_clean = (total or 0 for total in words.agg(*counts).first())
+    toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(count: Column, total: int) -> Column:
-        expected = (toxic + clean) * total / (all_toxic + all_clean)
+        expected = (toxic + clean) * total / max(1, all_toxic + all_clean)
         return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
 
-    chosen = (
-        words.select(F.explode(features).alias("feature"), toxic, clean)
+    return (
+        words.mapInArrow(_to_features, "feature long, toxic long, clean long")
         .groupBy("feature")
         .agg(*counts)
         .where(toxic >= _LEAST_TOXIC_COUNT)
-        .where(toxic * all_clean >= clean * all_toxic * _LEAST_LIFT)
-        .withColumn("surprise", surprise(toxic, all_toxic) + surprise(clean, all_clean))
-        .where(F.col("surprise") >= _LEAST_SURPRISE)
-        .orderBy(F.desc("surprise"), "feature")
-        .limit(most)
+        .where(toxic * float(all_clean) >= clean * float(all_toxic * _LEAST_LIFT))
+        .where(surprise(toxic, all_toxic) + surprise(clean, all_clean) >= _LEAST_SURPRISE)
     )
-    return [row.feature for row in chosen.collect()]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,59 +203,28 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": sentences.vocabulary, "toxic": toxic, "clean": clean})
 
 
-def _features_of(words: pa.Array, features: list[str]) -> np.ndarray:
-    """For each word, the places of its features in the list; -1 for those that it lacks."""
-    lengths = pc.utf8_length(words)
-    forms = [pc.binary_join_element_wise(words, _END_MARK, "")]
-    for n in _PREFIX_LENGTHS:
-        prefixes = pc.utf8_slice_codeunits(words, 0, n)
-        forms.append(pc.if_else(pc.greater_equal(lengths, n), prefixes, None))
-    places = pc.index_in(pa.concat_arrays(forms), pa.array(features, pa.string()))
-    return places.fill_null(-1).to_numpy().reshape(len(forms), len(words)).T
+def _to_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, hashes = features_of(batch["word"])
+        yield batch.drop_columns("word").take(words).add_column(0, "feature", pa.array(hashes))
 
 
-def _to_bags(batches: Iterator[pa.RecordBatch], features: list[str]) -> Iterator[pa.RecordBatch]:
-    """Reduce each example with words to the features that each of its sentences holds."""
+def _to_bags(batches: Iterator[pa.RecordBatch], features: FeatureTable) -> Iterator[pa.RecordBatch]:
+    """One row of ``Bags`` for each batch of examples that has a known feature."""
     for batch in small_batches(batches, "text"):
         sentences = Sentences(batch["text"])
-        found = _features_of(sentences.vocabulary, features)[sentences.words]
-        hit_sentences = sentences.sentence_of_word[np.nonzero(found >= 0)[0]]
-        owners = sentences.text_of_sentence[hit_sentences]
-        has_words = np.logical_or.reduceat(sentences.has_words, sentences.first_of_text)
-        yield pa.record_batch(
-            {name: batch[name] for name in ("doc_id", "toxic", "weight")}
-            | {
-                "hit_sentences": lists_by_row(owners, hit_sentences.astype(np.int32), len(batch)),
-                "hit_features": lists_by_row(owners, found[found >= 0], len(batch)),
-            }
-        ).filter(has_words)
-
-
-def _fit_noisy_or(bags: pa.Table, feature_count: int) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the labels, with weights that are few, small and not negative.
-
-    A sentence's hazard is -log(1 - p), so a document is clean with probability exp(-their sum).
-    Sentences without features have none, and are not needed.
-    """
-    if feature_count == 0:
-        return np.zeros(0), -np.inf
-    features = pc.list_flatten(bags["hit_features"]).to_numpy().astype(np.intp)
-    hit_bags = pc.list_parent_indices(bags["hit_features"].combine_chunks()).to_numpy()
-    is_new = run_starts(hit_bags) | run_starts(pc.list_flatten(bags["hit_sentences"]).to_numpy())
-    sentences, owners = np.cumsum(is_new) - 1, hit_bags[is_new]
-    is_toxic, importance = bags["toxic"].to_numpy() == 1, bags["weight"].to_numpy()
-    importance = importance / importance.min()
-
-    weights, bias = np.zeros(feature_count), np.array([_FIRST_BIAS])
-    descent = Adam([weights, bias])
-    for _ in range(_TRAINING_STEPS):
-        raised = np.logaddexp(0, bias + np.bincount(sentences, weights[features]))
-        resting = np.logaddexp(0, bias)
-        totals = np.bincount(owners, raised - resting, len(bags)) + _LABEL_NOISE
-        pull = (importance * np.where(is_toxic, np.exp(-totals) / np.expm1(-totals), 1))[owners]
-        slopes = pull * -np.expm1(-raised)
-        bias_slope = slopes.sum() + pull.sum() * np.expm1(-resting)
-        weight_slopes = np.bincount(features, slopes[sentences], feature_count)
-        descent.step([weight_slopes + _SPARSITY + _SHRINKAGE * weights, bias_slope], _LEARNING_RATE)
-        weights.clip(0, out=weights)
-    return weights, float(bias[0])
+        words, places = features.hits(sentences.vocabulary)
+        order = np.argsort(words, kind="stable")
+        of_word = lists_by_row(words[order], places[order], len(sentences.vocabulary))
+        hits = of_word.take(sentences.words)
+        hit_sentences = sentences.sentence_of_word[pc.list_parent_indices(hits).to_numpy()]
+        is_new = run_starts(hit_sentences)
+        bags = Bags(
+            feature=hits.flatten().to_numpy(),
+            sentence=np.cumsum(is_new) - 1,
+            document=sentences.text_of_sentence[hit_sentences[is_new]],
+            toxic=batch["toxic"].to_numpy() == 1,
+            importance=batch["weight"].to_numpy(),
+        )
+        if len(bags.feature):
+            yield pa.record_batch({name: [values] for name, values in bags._asdict().items()})

@@ -1,13 +1,17 @@
+import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from leafledger.llm.recipe import is_held_out, train_toxicity
+from leafledger.llm.noisy_or import LABEL_NOISE, Bags
+from leafledger.llm.recipe import is_held_out, read_table, train_toxicity
 from leafledger.llm.sentences import Sentences
 from leafledger.llm.toxicity import ToxicityModel
+from leafledger.llm.word_features import FeatureTable
 from tests.llm.corpus import documents, made_up_words, table, with_clashes
 from tests.support import sorted_rows
 
@@ -34,7 +38,9 @@ def corpus(spark, keys):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return ToxicityModel.fit(*corpus(spark, range(600)), most_per_label=300)
+    rows, labels = corpus(spark, range(600))
+    rows, labels = with_clashes(rows, "toxic", "weight"), with_clashes(labels, "text", "weight")
+    return ToxicityModel.fit(rows, labels, most_per_label=300)
 
 
 def test_sentences_end_at_stops_and_lines():
@@ -58,13 +64,75 @@ def test_document_labels_suffice_to_locate_the_sentence_in_unseen_texts(spark, m
 
 def test_a_score_is_the_noisy_or_of_its_sentences(spark):
     # The word lifts the curve from 0.1 to 0.4, which is a third of the way to 1.
-    model = ToxicityModel(["odd "], np.array([np.log(6)]), -np.log(9))
+    model = ToxicityModel.of_lexicon({"odd ": np.log(6)}, -np.log(9))
     rows = documents(spark, [(1, "Plain."), (2, "Odd. Plain."), (3, "Odd one. Plain. Odd. Plain.")])
     scored = model.score(rows).orderBy("doc_id").collect()
     assert [row.score for row in scored] == pytest.approx([0, 1 / 3, 1 - (2 / 3) ** 2])
     assert [len(row.offending) for row in scored] == [0, 0, 2]
 
 
+def plain_chance(evidence, bias):
+    return 1 - (1 + math.exp(bias)) / (1 + math.exp(bias + evidence))
+
+
+def plain_score(text, lexicon, bias):
+    chances = []
+    for sentence in re.split(r"(?<=[.!?]) |\n", text):
+        words = [word + " " for word in re.findall(r"\w+", sentence.lower())]
+        found = (lexicon[key] for word in words for key in lexicon if word.startswith(key))
+        chances.append(plain_chance(sum(found), bias))
+    doubt = max((chance for chance in chances if chance < 0.1), default=0)
+    return 1 - (1 - doubt) * math.prod(1 - chance for chance in chances if chance >= 0.1)
+
+
+def test_scores_equal_a_plain_scorer(spark):
+    lexicon = {"zyxx": 4.0, "wüxt ": 6.0} | {word[:4]: 1.5 for word in VOCABULARY[:12]}
+    scored = ToxicityModel.of_lexicon(lexicon, -5).score(corpus(spark, range(100))[0]).collect()
+    expected = [plain_score(row.text, lexicon, -5) for row in scored]
+    assert [row.score for row in scored] == pytest.approx(expected)
+
+
+def test_slopes_equal_finite_differences_of_the_likelihood():
+    documents = [([[0, 1], [2]], True, 1.0), ([[0], [1, 1]], False, 2.5), ([], True, 1.0)]
+    fields = [0, 1, 2, 0, 1, 1], [0, 0, 1, 2, 3, 3], [0, 0, 1, 1], [True, False, True], [1, 2.5, 1]
+
+    def loss(values):
+        total = 0
+        for sentences, toxic, importance in documents:
+            chances = (plain_chance(values[hits].sum(), values[-1]) for hits in sentences)
+            clean = math.exp(-LABEL_NOISE) * math.prod(1 - chance for chance in chances)
+            total -= importance * math.log(1 - clean if toxic else clean)
+        return total
+
+    at = np.array([0.5, 2.0, 1.0, -3.0])
+    expected = [(loss(at + step) - loss(at - step)) / 2e-6 for step in np.eye(4) * 1e-6]
+    assert Bags(*map(np.array, fields)).slopes(at[:-1], at[-1]) == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_table_takes_any_number_of_features_and_hardly_ever_mistakes_another_for_one(spark):
+    hashes = spark.range(60_000).select(F.xxhash64("id").alias("feature"))
+    values = hashes.toArrow()["feature"].to_numpy()
+    features = FeatureTable.of_rows(hashes.where("feature > 0"))
+    known = values[features.look_up(values)[0]]
+    assert (known > 0).sum() == (values > 0).sum() and (known < 0).mean() < 1e-4
+
+
+def test_a_score_of_exactly_one_half_is_toxic(spark):
+    model, rows = ToxicityModel.of_lexicon({"odd ": 800}, -800), documents(spark, [(1, "Odd.")])
+    assert sorted_rows(model.score(rows), "score", "predicted") == [(0.5, 1)]
+    assert model.drop_toxic(rows).collect() == []
+
+
+def test_most_held_out_sample_texts_are_found_and_clean_ones_do_not_add_up(spark, large_folder):
+    rows, labels = (read_table(spark, large_folder, name) for name in ("documents", "labels"))
+    model = train_toxicity(rows, labels)
+    scored = model.score(rows.join(labels.where(is_held_out()), "doc_id")).toPandas()
+    toxic, clean = scored[scored.toxic == 1], scored[scored.toxic == 0]
+    assert toxic.predicted.mean() >= 0.85 and clean.predicted.mean() < 0.01
+    book = "\n".join(clean.text[clean.score < 0.1])
+    assert len(book) > 1 << 20 and model.score(documents(spark, [(1, book)])).first().score < 0.5
+
+
 def test_length_alone_does_not_make_a_text_toxic(spark, model):
     book = " ".join(example(key)[0] for key in range(3001, 43_000, 4))
     scored = model.score(documents(spark, [(1, book), (2, book + " Quorch.")]))
@@ -82,8 +150,8 @@ def test_held_out_labels_have_no_influence(spark):
     rows, labels = corpus(spark, range(150))
     flipped = labels.withColumn("toxic", F.when(is_held_out(), 1).otherwise(F.col("toxic")))
     one, other = train_toxicity(rows, labels), train_toxicity(rows.repartition(2), flipped)
-    assert one.features == other.features
-    assert one.weights == pytest.approx(other.weights)
+    assert one.features.marks.tolist() == other.features.marks.tolist()
+    assert one.weights.tolist() == other.weights.tolist()
 
 
 def test_odd_rows_have_defined_results(spark, model):

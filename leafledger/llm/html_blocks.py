@@ -3,193 +3,217 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
-import xxhash
-
-# Elements that start a new block of text.
-_BLOCKS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main "
-    "menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+from leafledger.llm.html_names import (
+    BLOCKS,
+    FURNITURE_TAGS,
+    HEADINGS,
+    PROSE,
+    UNREAD,
+    VOID,
+    Tag,
+    read_tag,
 )
-# Elements that have no end tag.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is no text for reading.
-_UNREAD = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+
+# Comments, elements of raw text, tags, and other markup. What is never closed runs to the end.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style|textarea|title)(?=[\s>]) .*? (?:</\1\s*>|\Z)
+           | (/?[a-z] (?:[^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | =)*) >?
+           | [!?/][^>]*>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+
 # The elements whose end tag may be left out, by the start tags that then close them.
 _CLOSED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
 _CLOSED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
-# Elements, roles, and words in classes or ids that name the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus "
-    "foot footer masthead menu menubar modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget widgets".split()
-)
-_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
-# Classes that start so describe a layout or a topic, not the element: has-sidebar, tag-social.
-_DESCRIBING = re.compile(r"(?<!\S)(?:has|with|no|layout|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-@dataclass(eq=False)
-class Region:
-    """An ``article`` or ``main`` element, or else the rest of the page, which has no tag."""
-
-    tag: str = ""
-    in_furniture: bool = False
-    has_title: bool = False
-    characters: int = 0
-
 
 class Block(NamedTuple):
-    """``segment`` is its place in ``Page.segments``, and ``path`` names the elements around it."""
-
-    segment: int
-    path: int
-    region: Region
-    is_furniture: bool
+    """A ``text`` and the block-level ``tags`` before it. Elements are numbered within their page.
 
+    ``region`` is the ``article`` or ``main`` element around it, and ``container`` the nearest
+    element that lays out the page; 0 stands for none. Blocks share a ``path`` if they lie in
+    elements of the same tags. ``suspect`` is the nearest element whose name hints at furniture.
+    """
 
-class _Element(NamedTuple):
-    tag: str
+    tags: str
+    text: str
+    linked: int
+    heading: int
     path: int
-    region: Region
+    container: int
+    region: int
+    in_article: bool
+    suspect: int
     is_furniture: bool = False
+
+
+@dataclass(slots=True)
+class _Element:
+    """What holds for the blocks from ``first`` up to ``stop``."""
+
+    name: str = ""
+    first: int = 0
+    heading: int = 0
+    path: int = 0
+    container: int = 0
+    region: int = 0
+    article: "_Element | None" = None
+    suspect: int = 0
     is_unread: bool = False
+    stop: int = 0
 
 
-class Page(HTMLParser):
-    """``segments`` holds the page's block-level tags and texts in order, and ``blocks`` the texts.
+def read_blocks(html: str, known_tags: dict[str, Tag] | None = None) -> list[Block]:
+    """The page's blocks in order, with references decoded and all white space as single spaces.
 
-    Character references are decoded and white space is single spaces. Broken markup is taken
-    roughly as a browser would take it. ``language`` is what the ``html`` element declares, if any.
+    Broken markup is taken roughly as a browser would take it. Pages that are read with the same
+    ``known_tags`` share the work of reading them.
     """
-
-    def __init__(self, html: str):
-        super().__init__()
-        self.segments: list[str] = []
-        self.blocks: list[Block] = []
-        self.language = ""
-        self._open = [_Element("", 0, Region())]
-        self._open_tags: Counter[str] = Counter()
+    known_tags = {} if known_tags is None else known_tags
+    reader, parts = _Reader(), _MARKUP.split(html)
+    for markup, text in zip([None, *parts[2::3]], parts[::3]):
+        if markup:
+            tag = known_tags.get(markup) or known_tags.setdefault(markup, read_tag(markup))
+            (reader.end if tag.is_end else reader.start)(tag)
+        if text:
+            reader.read(text)
+    return reader.finish()
+
+
+class _Reader:
+    def __init__(self) -> None:
+        self._blocks: list[Block] = []
+        self._open = [_Element()]
+        self._depths: Counter[str] = Counter()
+        self._paths: dict[tuple[int, str], int] = {}
+        self._named: list[_Element] = []
+        self._mains: list[_Element] = []
+        self._tags: list[str] = []
         self._pieces: list[str] = []
-        self._linked = 0
-        self.feed(html)
-        self.close()
-        self._end_block()
+        self._linked = self._count = 0
 
-    def content_blocks(self) -> list[Block]:
-        """The blocks that may belong to the article, as far as the markup tells."""
-        blocks = [block for block in self.blocks if not block.is_furniture]
-        regions = list(dict.fromkeys(block.region for block in blocks))
-        free = [region for region in regions if not region.in_furniture]
-        if not any(region.tag or region.has_title for region in free):
-            # Some sites wrap everything in a form, or in an element named after its sidebar.
-            free += [region for region in regions if region.in_furniture and region.has_title]
-        marked = [r for r in free if r.tag == "article"] or [r for r in free if r.tag] or free
-        titled = [region for region in free if region.has_title]
-        if titled:
-            longest = max([*marked, *titled], key=lambda region: region.characters)
-            marked = [longest, *(region for region in titled if region.tag)]
-        chosen = set(marked)
-        return [block for block in blocks if block.region in chosen]
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in attrs}
-        if tag == "html":
-            self.language = self.language or attributes.get("lang", "").strip().lower()
-        if tag in _BLOCKS:
+    def start(self, tag: Tag) -> None:
+        if tag.name in BLOCKS:
             self._end_block()
-            self._close_implied(tag)
-            self.segments.append(f"<{tag}>")
-        elif tag == "br":
+            self._close_implied(tag.name)
+            self._tags.append(f"<{tag.name}>")
+        elif tag.name == "br":
             self._pieces.append(" ")
-        if tag not in _VOID:
-            self._open.append(_enter(self._open[-1], tag, attributes))
-            self._open_tags[tag] += 1
+        if tag.name not in VOID:
+            self._open.append(self._enter(self._open[-1], tag))
+            self._depths[tag.name] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
+    def end(self, tag: Tag) -> None:
+        if tag.name in BLOCKS:
             self._end_block()
-            self.segments.append(f"</{tag}>")
-        elif tag == "br":
+            self._tags.append(f"</{tag.name}>")
+        elif tag.name == "br":
             self._pieces.append(" ")
-        elif tag not in _UNREAD and self._open[-1].tag in _BLOCKS:
+        elif tag.name not in UNREAD and self._open[-1].name in BLOCKS:
             return
-        if self._open_tags[tag]:
-            self._close(tag)
+        if self._depths.get(tag.name):
+            self._close(tag.name)
 
-    def handle_data(self, data: str) -> None:
+    def read(self, text: str) -> None:
         if not self._open[-1].is_unread:
-            self._pieces.append(data)
-            self._linked += len(data.strip()) if self._open_tags["a"] else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Like a browser, take ``<![...>`` for a comment, where the base class may raise."""
-        return self.parse_bogus_comment(i)
+            self._pieces.append(text := unescape(text))
+            self._linked += len(text.strip()) if self._depths.get("a") else 0
 
-    def _close(self, tag: str) -> None:
-        closed = None
-        while closed != tag:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-
-    def _close_implied(self, tag: str) -> None:
-        if self._open_tags["p"] and self._open[-1].tag not in _UNREAD:
+    def finish(self) -> list[Block]:
+        self._end_block()
+        self._close("")
+        blocks = self._blocks
+        certain = [element for element in self._named if element.name in FURNITURE_TAGS]
+        text = _Text(blocks, _inside(certain, len(blocks)), self._mains)
+        furniture = [element for element in self._named if not text.is_wrapped_by(element)]
+        marks = _inside(furniture, len(blocks))
+        return [Block(*block[:-1], True) if mark else block for block, mark in zip(blocks, marks)]
+
+    def _enter(self, parent: _Element, tag: Tag) -> _Element:
+        """What holds inside a new element, from what holds around it and what it calls itself."""
+        name, first = tag.name, len(self._blocks)
+        inherited = parent.heading, parent.path, parent.container, parent.region, parent.article
+        element = _Element(name, first, *inherited, parent.suspect)
+        element.is_unread = parent.is_unread or tag.is_hidden or name in UNREAD
+        # Highlighted code has classes such as "comment".
+        is_named = tag.names_furniture and not (self._depths["pre"] or self._depths["code"])
+        if name not in BLOCKS:
+            element.is_unread |= is_named
+            return element
+
+        self._count += 1
+        element.path = self._paths.setdefault((parent.path, name), self._count)
+        if name in HEADINGS:
+            element.heading = int(name[1])
+        elif name not in PROSE:
+            element.container = self._count
+        # An article after the text of another is a comment. An article's header holds its title.
+        is_comment = name == "article" and parent.article and parent.article.first < first
+        if tag.is_main:
+            element.region, element.article, element.suspect = self._count, None, 0
+            self._mains.append(element)
+        elif is_named or is_comment or (tag.is_header and not parent.region):
+            self._named.append(element)
+        elif name == "article":
+            element.region, element.article, element.suspect = self._count, element, 0
+        elif tag.hints:
+            element.suspect = self._count
+        return element
+
+    def _close(self, name: str) -> None:
+        while True:
+            element = self._open.pop()
+            element.stop = len(self._blocks)
+            self._depths[element.name] -= 1
+            if element.name == name:
+                return
+
+    def _close_implied(self, name: str) -> None:
+        if self._depths.get("p") and self._open[-1].name not in UNREAD:
             self._close("p")
-        while tag in _CLOSED_BY.get(self._open[-1].tag, ()):
-            self._close(self._open[-1].tag)
+        while name in _CLOSED_BY.get(self._open[-1].name, ()):
+            self._close(self._open[-1].name)
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            _, path, region, is_furniture, _ = self._open[-1]
-            is_title = self._open_tags["h1"] > 0
-            is_menu = self._linked > 0.7 * len(text) and region.tag != "article" and not is_title
-            if not (is_furniture or is_menu):
-                region.characters += len(text)
-                region.has_title |= is_title
-            self.blocks.append(Block(len(self.segments), path, region, is_furniture or is_menu))
-            self.segments.append(text)
+            around = self._open[-1]
+            place = around.path, around.container, around.region, around.article is not None
+            content = " ".join(self._tags), text, self._linked, around.heading
+            self._blocks.append(Block(*content, *place, around.suspect))
+            self._tags = []
         self._pieces, self._linked = [], 0
 
 
-def _is_named_furniture(tag: str, attributes: dict[str, str], region: Region) -> bool:
-    words = {tag} & {"header"}
-    if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        words.update(map(str.lower, _NAME_WORD.findall(_DESCRIBING.sub("", names))))
-    # The header of an article holds its title; that of the page is furniture.
-    is_page_header = "header" in words and not (region.tag or words & _ARTICLE_WORDS)
-    return tag in _FURNITURE_TAGS or is_page_header or bool(words & _FURNITURE_WORDS)
-
-
-def _enter(parent: _Element, tag: str, attributes: dict[str, str]) -> _Element:
-    """What holds inside a new element, from what holds around it and what it calls itself."""
-    _, path, region, is_furniture, is_unread = parent
-    is_named_furniture = _is_named_furniture(tag, attributes, region)
-    is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-    is_unread |= tag in _UNREAD or (is_hidden and tag not in ("html", "body"))
-    if tag not in _BLOCKS:
-        return _Element(tag, path, region, is_furniture, is_unread or is_named_furniture)
-
-    is_furniture |= is_named_furniture
-    if tag == "main" or attributes.get("role") == "main":
-        region, is_furniture = Region("main"), False
-    elif tag == "article" and region.tag == "article" and region.characters:
-        # An article inside another one is a comment on it.
-        is_furniture = True
-    elif tag == "article":
-        region, is_furniture = Region(tag, is_furniture or region.in_furniture), False
-    kind = attributes.get("class", "").partition(" ")[0].rstrip("0123456789")
-    path = xxhash.xxh64_intdigest(f"{tag} {kind}".encode(), path) >> 1
-    return _Element(tag, path, region, is_furniture, is_unread)
+class _Text:
+    """Running totals of a page's text and titles, outside links and certain furniture."""
+
+    def __init__(self, blocks: list[Block], is_furniture: list[bool], mains: list[_Element]):
+        self._mains = mains[:1]
+        counted = [(block, not mark) for block, mark in zip(blocks, is_furniture)]
+        self._sizes = [0, *accumulate((len(b.text) - b.linked) * counts for b, counts in counted)]
+        self._titles = [0, *accumulate((b.heading == 1) * counts for b, counts in counted)]
+
+    def is_wrapped_by(self, element: _Element) -> bool:
+        """Some sites wrap everything in a form, or in an element named after its sidebar."""
+        first, stop = element.first, element.stop
+        size = self._sizes[stop] - self._sizes[first]
+        if any(first <= main.first < main.stop <= stop for main in self._mains):
+            return not element.region
+        if element.article or 2 * size <= self._sizes[-1]:
+            return False
+        has_title = self._titles[stop] > self._titles[first] and element.name != "header"
+        return has_title or element.name == "form" or size == self._sizes[-1]
+
+
+def _inside(elements: list[_Element], blocks: int) -> list[bool]:
+    """Whether each block lies in any of the elements."""
+    changes = [0] * (blocks + 1)
+    for element in elements:
+        changes[element.first] += 1
+        changes[element.stop] -= 1
+    return [depth > 0 for depth in accumulate(changes)]

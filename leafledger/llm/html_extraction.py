@@ -1,383 +1,277 @@
 """The main text of web pages, by removing what the pages of a host have in common.
 
-The token streams (tags and words) of a host's pages are joined, and a suffix array finds the long
-substrings that occur on several distinct pages. Blocks that those cover are boilerplate, and the
-unique runs between them are kept. The suffix array of a large host is built in slices, whose
-intervals are then merged, so all counts are those of the whole host.
-
-Repetition alone misjudges two cases, so the markup has a say as well. Adverts and reader comments
-differ on every page: what calls itself furniture goes even if it is unique. And articles are
-republished or quote each other: a repeated block goes only if it stands in a place of the layout
-that is repeated throughout the host, or if most of the host's pages have it.
-
-Inside articles, most pages of one section suffice too. Every folder of the urls, at any depth, is a
-section, and so is every declared language. The search of a host bounds how many pages of a section
-can share a passage, and the sections in which enough can are then searched like hosts of their own.
+1. Copies and near copies of a page form a family, of which only one page is counted.
+2. The token streams (tags and words) of a host's counted pages are joined, whole, and a suffix
+   array with its LCP array gives the maximal repeats across distinct pages. A large host is dealt
+   into slices, whose counts are added up.
+3. What enough pages share is the host's template. Each page loses the blocks that the template
+   covers and keeps its unique runs, as ``html_selection`` sets out.
+
+The pages are shuffled once, compressed, and steps 2 and 3 both read that shuffle.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from leafledger.llm.batches import map_wide_rows, places_in_runs, small_batches
-from leafledger.llm.html_blocks import Page
-from leafledger.llm.suffix_array import Spans, find_occurrences
+from leafledger.llm.batches import (
+    Batches,
+    lists_by_row,
+    map_wide_rows,
+    places_in_runs,
+    small_batches,
+    squeeze,
+    text_slices,
+    unsqueeze,
+)
+from leafledger.llm.hashing import hash_runs, hash_strings
+from leafledger.llm.html_blocks import Block, read_blocks
+from leafledger.llm.html_selection import REPEATED, SITE_WIDE, UNIQUE, main_blocks
+from leafledger.llm.page_families import originals, sign
+from leafledger.llm.suffix_array import maximal_repeats
 from leafledger.llm.texts import text_or_empty
 from leafledger.operators.joins import broadcast_if_small, join_totals
 from leafledger.operators.lineage import materialize
 
-# About the most that one task sorts. These decide how the work is dealt, and not its result.
-_SLICE_PAGES = 256
-_SLICE_BYTES = 4 << 20
-# The chance that a slice fails to report a site-wide passage: that of two hashes colliding.
-_NEGLIGIBLE = 2.0**-64
+# A slice has about this many counted pages, or fewer if its text would be longer than this.
+_SLICE_PAGES = 2000
+_SLICE_BYTES = 24 << 20
+# What a page takes beside its text.
+_ROW_BYTES = 256
+# The chance that a slice fails to count a page for a passage of the template.
+_NEGLIGIBLE = 1e-6
 
-_COMPRESSION_LEVEL = 6
+_BUNDLED_BYTES = 4 << 20
+_COMPRESSION_LEVEL = 3
+_PAGES_AT_ONCE = 256
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-_FOLDERS = r"^[^/?#]*//[^/?#]*/([^?#]*)/"
 
-# The share of a block's tokens, or of a layout place's, that repeats must cover.
+# The share of a block's words that the template must cover.
 _COVERED = 0.7
-# A passage is site-wide on this share of the pages; inside an article, also on at least so many.
-_SITE_WIDE = 0.6
-_LEAST_PAGES_IN_ARTICLE = 5
-# From these shares of its content on, a page's repeats are taken for a copied text.
-_NEAR_COPY_ARTICLE = 0.5
-_NEAR_COPY_PAGE = 0.98
-
-_BLOCK = {
-    # The block's place in ``content``, if any. Copies agree on that, but not on segment numbers.
-    "position": pa.int32(),
-    "path": pa.int64(),
-    "tokens": pa.int32(),
-    "in_article": pa.bool_(),
-    "is_content": pa.bool_(),
-}
-_PLACED_BLOCK = _BLOCK | {"first_token": pa.int32()}
-_PARSED = pa.schema(
-    {
-        "page_id": pa.int64(),
-        "url": pa.string(),
-        "language": pa.string(),
-        "segments": pa.list_(pa.string()),
-        "content": pa.list_(pa.int32()),
-        "blocks": pa.list_(pa.struct(_PLACED_BLOCK)),
-    }
-)
-# A row is either an occurrence in a ``scope`` (a host or a section), or a section's ``lacking``.
-_FOUND = pa.schema(
-    _BLOCK
-    | dict.fromkeys(("host", "scope", "scope_pages", "page", "page_tokens"), pa.int64())
-    | {"start": pa.int64(), "end": pa.int64(), "substring": pa.string(), "is_first": pa.bool_()}
-    | {"section": pa.int64(), "lacking": pa.int64()}
+
+_TEXTS = pa.schema(
+    {"page_id": pa.int64(), "url": pa.string(), "text": pa.string()}
+    | dict.fromkeys(("n_chars", "repeated_blocks", "marked_blocks"), pa.int64())
 )
 
 
-def extract_main_text(pages: DataFrame, min_repeat: int = 8) -> DataFrame:
-    """Each row's ``page_id`` and ``url``, with the ``text`` of its ``html`` and ``n_chars``.
+@dataclass(frozen=True)
+class Boilerplate:
+    """Which repeats make up a template. Pages are counted by family, and shares are percentages.
 
-    The text is the article's blocks in page order, with character references decoded and all white
-    space as single spaces. Substrings count as repeated from ``min_repeat`` tokens on, and
-    ``repeated_blocks`` tells how many blocks were removed for that reason alone. Text inside
-    ``article`` elements is compared with such text only, and the rest with the rest.
-
-    Pages of any length are read whole. A null html, or one without main text, gives an empty text.
-    Copies of a page count as one page, and each keeps its text and gets its own row. Pages whose
-    url is null or has no host share one nameless host. Ids may be null or repeated, other columns
-    are ignored, and an empty table gives an empty result.
+    A passage of ``min_tokens`` tags and words belongs to it if two pages and ``min_share`` of a
+    site have it. Amid a page's own text, it is taken for a quotation unless it is a notice: one
+    that ``notice_pages`` pages and ``notice_share`` of the site have.
     """
-    if min_repeat < 2:
-        raise ValueError("A repeat takes at least two tokens")
-    parsed = _parse(pages, min_repeat)
-    distinct = _distinct_pages(parsed)
-    found = _search(distinct.withColumn("scope", F.col("host")), min_repeat)
-    gone = _boilerplate(
-        _host_template(_repeated_blocks(found.where("section IS NULL")), distinct),
-        _section_notices(parsed, found.where("section IS NOT NULL"), min_repeat),
-    )
-    kept = F.array_except("content", F.transform("gone", lambda at: F.get("content", at)))
-    return (
-        parsed.join(broadcast_if_small(gone), "page", "left")
-        .withColumn("gone", F.coalesce("gone", F.array()))
-        .withColumn("text", F.array_join(_texts_at(kept), " "))
-        .select(
-            "page_id",
-            "url",
-            "text",
-            F.length("text").cast("long").alias("n_chars"),
-            F.size("gone").cast("long").alias("repeated_blocks"),
-        )
-    )
 
+    min_tokens: int = 8
+    min_share: int = 1
+    notice_pages: int = 5
+    notice_share: int = 60
 
-def _texts_at(segments: Column) -> Column:
-    return F.transform(segments, lambda place: F.get("segments", place))
 
+def host_of(url: str = "url") -> Column:
+    """The host of a url in lower case, or the empty text if it has none."""
+    return F.lower(F.regexp_extract(text_or_empty(url), _HOST, 1))
 
-def _parse(pages: DataFrame, min_repeat: int) -> DataFrame:
-    """Rows of a host with the same content are one ``page``, whatever their adverts and menus."""
-    parsed = map_wide_rows(
-        pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html")),
-        partial(_parse_batches, context=min_repeat - 1),
-        from_arrow_schema(_PARSED),
-    )
-    host = F.xxhash64(F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1)))
-    folders = F.split(F.regexp_extract(text_or_empty("url"), _FOLDERS, 1), "/")
-    sections = F.aggregate(
-        folders,
-        F.array().cast("array<long>"),
-        lambda outer, name: F.array_prepend(outer, F.xxhash64(host, F.get(outer, 0), name)),
-    )
-    keys = {
-        "host": host,
-        "sections": F.array_append(sections, F.xxhash64("language", host)),
-        "page": F.xxhash64(host, _texts_at(F.col("content"))),
-        "variant": F.xxhash64("segments", "blocks"),
-        "bytes": F.octet_length(F.array_join("segments", " ")),
-        "row": F.monotonically_increasing_id(),
-    }
-    return materialize(parsed.withColumns(keys), compression="zstd")
-
-
-def _distinct_pages(parsed: DataFrame) -> DataFrame:
-    """One row for each page with content. Only keys are shuffled to find the copies."""
-    pages = parsed.where(F.size("content") > 0)
-    firsts = pages.groupBy("page").agg(F.min_by("row", "variant").alias("row"))
-    copies = pages.select("row").join(firsts, "row", "left_anti")
-    return pages.join(broadcast_if_small(copies), "row", "left_anti")
-
-
-def _search(pages: DataFrame, min_repeat: int, articles_only: bool = False) -> DataFrame:
-    """Which tokens of which block are covered by each ``substring`` that may repeat in a scope."""
-    slices = F.ceil(F.greatest(F.count("*") / _SLICE_PAGES, F.sum("bytes") / _SLICE_BYTES))
-    scopes = pages.groupBy("scope").agg(F.count("*").alias("scope_pages"), slices.alias("slices"))
-    own_slice = F.pmod("page", F.coalesce("slices", F.lit(1))).alias("slice")
-    stream = F.arrow_udf(_compress, "binary")(F.array_join("segments", " ").cast("binary"))
-    keys = ("host", "sections", "scope", "scope_pages", "page")
-    blocks = (f"blocks.{name}" for name in _PLACED_BLOCK)
-    return materialize(
-        pages.join(broadcast_if_small(scopes.where("slices > 1")), "scope", "left")
-        .select(*keys, "bytes", *blocks, own_slice, stream.alias("stream"))
-        .groupBy("scope", "slice")
-        .applyInArrow(
-            lambda rows: _search_slice(rows, min_repeat, articles_only), from_arrow_schema(_FOUND)
-        )
-        .withColumn("substring", F.xxhash64("scope", "in_article", "substring"))
-    )
 
+def extract_main_text(
+    pages: DataFrame, boilerplate: Boilerplate = Boilerplate(), site: Column | None = None
+) -> DataFrame:
+    """Each row's ``page_id`` and ``url``, with the ``text`` of its ``html`` and ``n_chars``.
 
-def _repeated_blocks(occurrences: DataFrame) -> DataFrame:
-    """The content blocks that repeats cover, and whether site-wide ones suffice for that."""
-    shared = (
-        occurrences.groupBy("substring")
-        .agg(F.count_if("is_first").alias("sharing"))
-        .where("sharing > 1")
+    The text is the article's blocks in page order, with character references decoded and all white
+    space as single spaces. Of the other blocks, ``repeated_blocks`` counts those that the template
+    covers, and ``marked_blocks`` the unique ones that only their markup gave away. Pages are
+    compared within their host, or within the values of ``site``, such as host and language.
+
+    Pages of any length are read whole, and twice, so the rows must be the same each time. A null
+    html, or one without main text, gives an empty text. Copies of a page each keep their text and
+    get their own row. Pages whose url is null or has no host share one nameless host. A passage
+    exactly at a threshold counts. Ids may be null or repeated, other columns are ignored, and an
+    empty table gives an empty result.
+    """
+    if boilerplate.min_tokens < 2:
+        raise ValueError("A repeat takes at least two tokens")
+    pages = pages.select(
+        F.xxhash64(host_of() if site is None else site).alias("site"),
+        F.xxhash64("page_id", "url", "html").alias("page"),
+        F.col("page_id").cast("long"),
+        F.col("url").cast("string"),
+        text_or_empty("html"),
     )
-    earlier = (
-        Window.partitionBy("page", "position")
-        .orderBy("start", "end")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    counted, sites = _counted_pages(pages)
+    large_sites = broadcast_if_small(sites.where("slices > 1").select("site", "slices"))
+    dealt = pages.join(large_sites, "site", "left").withColumn("slice", _own_slice())
+    bundles = map_wide_rows(dealt, _bundle, "site long, slice long, pages binary")
+
+    def by_slice(rows: DataFrame):
+        return bundles.groupBy("site", "slice").cogroup(rows.groupBy("site", "slice"))
+
+    repeats = by_slice(join_totals(counted, sites, "site").withColumn("slice", _own_slice()))
+    repeats = repeats.applyInArrow(
+        lambda some, chosen: _find_repeats(some, chosen, boilerplate),
+        "site long, site_pages long, slices long, substrings array<long>, pages long",
     )
-
-    def newly_covered(counts: Column) -> Column:
-        reached = F.max(F.when(counts, F.col("end"))).over(earlier)
-        return F.when(counts, F.col("end") - F.greatest("start", reached)).otherwise(0)
-
-    def covers(name: str) -> Column:
-        return (F.sum(name) >= _COVERED * F.col("tokens")).alias(f"is_{name}")
-
-    least_pages = F.when(F.col("in_article"), _LEAST_PAGES_IN_ARTICLE)
-    site_wide = F.col("sharing") >= F.greatest(least_pages, _SITE_WIDE * F.col("scope_pages"))
-    coverage = {"repeated": newly_covered(F.lit(True)), "site_wide": newly_covered(site_wide)}
-    return materialize(
-        join_totals(occurrences.where("is_content"), shared, "substring")
-        .withColumns(coverage)
-        .groupBy("page", "position", "host", "path", "tokens", "page_tokens", "in_article")
-        .agg(*map(covers, coverage))
-        .where("is_repeated")
+    return by_slice(_templates(repeats, boilerplate)).applyInArrow(
+        lambda some, template: _extract(some, template, boilerplate.min_tokens),
+        from_arrow_schema(_TEXTS),
     )
 
 
-def _host_template(repeated: DataFrame, pages: DataFrame) -> DataFrame:
-    """The repeated blocks that most of a host's pages have, or that stand in its layout."""
-    place = ["host", "path"]
-    blocks = pages.select("host", F.inline("blocks")).where("is_content AND NOT in_article")
-    layout = (
-        repeated.where("NOT in_article")
-        .groupBy(place)
-        .agg(F.sum("tokens").alias("covered"))
-        .join(blocks.groupBy(place).agg(F.sum("tokens").alias("total")), place)
-        .select(*place, (F.col("covered") / F.col("total") >= _COVERED).alias("in_layout"))
-    )
-    return join_totals(repeated, layout, place, "left").where(
-        "is_site_wide OR (in_layout AND NOT in_article)"
-    )
+def _counted_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One page of each family, and for each site the number of those and of its ``slices``."""
+    schema = "site long, page long, bytes long, signature binary"
+    sketches = materialize(map_wide_rows(pages.select("site", "page", "html"), _sketch, schema))
+    counted = materialize(originals(sketches))
+    sizes = sketches.groupBy("site").agg(F.sum("bytes").alias("bytes"))
+    counts = counted.groupBy("site").agg(F.count("*").alias("site_pages"))
+    by_pages, by_bytes = F.col("site_pages") / _SLICE_PAGES, F.col("bytes") / _SLICE_BYTES
+    slices = F.greatest(F.lit(1), F.floor(by_pages), F.ceil(by_bytes)).alias("slices")
+    return counted, materialize(counts.join(sizes, "site").select("site", "site_pages", slices))
 
 
-def _section_notices(parsed: DataFrame, bounds: DataFrame, min_repeat: int) -> DataFrame:
-    """The article blocks that most pages of a section have. A page counts wherever a copy is."""
-    members = parsed.where(F.size("content") > 0).withColumn("scope", F.explode("sections"))
-    firsts = members.groupBy("host", "scope", "page").agg(F.min_by("row", "variant").alias("row"))
-    hosts = firsts.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
-    sizes = firsts.groupBy("host", "scope").agg(F.count("*").alias("pages"))
-    lacking = bounds.groupBy(F.col("section").alias("scope")).agg(F.sum("lacking").alias("lacking"))
-    most = F.col("pages") - F.coalesce("lacking", F.lit(0))
-    possible = broadcast_if_small(
-        join_totals(sizes, hosts, "host")
-        .where("pages < host_pages")
-        .join(lacking, "scope", "left")
-        .where(most >= F.greatest(F.lit(_LEAST_PAGES_IN_ARTICLE), _SITE_WIDE * F.col("pages")))
-        .select("scope")
-    )
-    chosen = broadcast_if_small(firsts.join(possible, "scope").select("row", "scope"))
-    found = _search(parsed.join(chosen, "row"), min_repeat, articles_only=True)
-    return _repeated_blocks(found).where("is_site_wide")
+def _own_slice() -> Column:
+    # The counted page of a family is its lowest, so the key itself would not deal them at random.
+    return F.pmod(F.xxhash64("page"), F.coalesce("slices", F.lit(1)))
 
 
-def _boilerplate(template: DataFrame, notices: DataFrame) -> DataFrame:
-    """For each page that has such blocks and is no copied text, the positions that are ``gone``.
+def _templates(repeats: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    """For every slice, each ``substring`` of its site's template, and how wide its ``sharing`` is.
 
-    A text that is copied throughout a section stays, but still loses the template of its host.
+    A template has at most 100 / ``min_share`` times the tokens of an average page.
     """
-    block = ["page", "position", "tokens", "page_tokens"]
-    of_host = template.select(*block, "in_article", F.lit(True).alias("of_host"))
-    of_section = notices.select(*block, "in_article", F.lit(False).alias("of_host"))
-    page = Window.partitionBy("page")
-    host_tokens = F.sum(F.when(F.col("of_host"), F.col("tokens"))).over(page)
-    tokens = F.when(F.col("of_host"), host_tokens).otherwise(F.sum("tokens").over(page))
-    copied_from = F.when(F.col("in_article"), _NEAR_COPY_ARTICLE).otherwise(_NEAR_COPY_PAGE)
-    return (
-        of_host.unionByName(of_section)
-        .groupBy(block)
-        .agg(F.min("in_article").alias("in_article"), F.max("of_host").alias("of_host"))
-        .withColumn("share", tokens / F.col("page_tokens"))
-        .where(F.col("share") < copied_from)
-        .groupBy("page")
-        .agg(F.collect_list("position").alias("gone"))
-    )
 
+    def is_on(pages: int, share: int) -> Column:
+        return (F.col("pages") >= pages) & (100 * F.col("pages") >= share * F.col("site_pages"))
 
-def _parse_batches(batches: Iterator[pa.RecordBatch], context: int) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "html"):
-        rows = batch.to_pylist()
-        outlines = {html: _outline(Page(html), context) for html in {row["html"] for row in rows}}
-        yield pa.RecordBatch.from_pylist([row | outlines[row["html"]] for row in rows], _PARSED)
+    is_notice = is_on(boilerplate.notice_pages, boilerplate.notice_share)
+    return (
+        repeats.withColumn("substring", F.explode("substrings"))
+        .groupBy("site", "site_pages", "slices", "substring")
+        .agg(F.sum("pages").alias("pages"))
+        .where(is_on(2, boilerplate.min_share))
+        .withColumn("sharing", F.when(is_notice, SITE_WIDE).otherwise(REPEATED))
+        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .select("site", "slice", "substring", "sharing")
+    )
 
 
-def _outline(page: Page, context: int) -> dict:
-    """The blocks that are not furniture, with the ``context`` tokens on either side of each.
+def _read(htmls: pa.Array) -> list[list[Block]]:
+    coded, known_tags = htmls.dictionary_encode(), {}
+    distinct = [read_blocks(html, known_tags) for html in coded.dictionary.to_pylist()]
+    return [distinct[place] for place in coded.indices.to_pylist()]
 
-    A substring that touches a block reaches no further, so the rest need not be carried along.
-    """
-    segments, content, blocks, passed, length = [], [], [], 0, 0
-
-    def add_gap(between: list[str]) -> int:
-        if tokens := " ".join(between).split():
-            del tokens[context:-context]
-            segments.append(" ".join(tokens))
-        return len(tokens)
-
-    chosen = set(page.content_blocks())
-    for block in (block for block in page.blocks if not block.is_furniture):
-        length += add_gap(page.segments[passed : block.segment])
-        text, passed = page.segments[block.segment], block.segment + 1
-        blocks.append(
-            {
-                "position": len(content) if block in chosen else None,
-                "path": block.path,
-                "first_token": length,
-                "tokens": text.count(" ") + 1,
-                "in_article": block.region.tag == "article",
-                "is_content": block in chosen,
-            }
-        )
-        if block in chosen:
-            content.append(len(segments))
-        segments.append(text)
-        length += blocks[-1]["tokens"]
-    add_gap(page.segments[passed:])
-    return {"language": page.language, "segments": segments, "content": content, "blocks": blocks}
-
-
-def _compress(streams: pa.Array) -> pa.Array:
-    """Shrinks the shuffle, whose own codec does little for prose."""
-    compress = partial(pa.Codec("zstd", _COMPRESSION_LEVEL).compress, asbytes=True)
-    return pa.array(map(compress, streams.to_pylist()), pa.binary())
-
-
-def _token_streams(pages: pa.Table) -> pa.ListArray:
-    decompress = partial(pa.decompress, codec="zstd", asbytes=True)
-    streams = map(decompress, pages["stream"].to_pylist(), pages["bytes"].to_pylist())
-    return pc.split_pattern(pa.array(streams, pa.string()), " ")
-
-
-def _search_slice(pages: pa.Table, min_repeat: int, articles_only: bool) -> pa.Table:
-    """Sort the suffixes of some pages of a scope, and report the substrings that may matter."""
-    streams = _token_streams(pages)
-    blocks = pa.table({name: pc.list_flatten(pages[name]) for name in _PLACED_BLOCK})
-    owners = pc.list_parent_indices(pages["position"].combine_chunks()).to_numpy()
-    sizes, in_article = blocks["tokens"].to_numpy(), blocks["in_article"].to_numpy()
-    tokens, bounds = streams.flatten(), streams.offsets.to_numpy()
-    starts = bounds[owners] + blocks["first_token"].to_numpy()
-    spans = Spans(starts, starts + sizes, in_article, bounds[owners], bounds[owners + 1])
-    found = find_occurrences(tokens.dictionary_encode().indices.to_numpy(), spans, min_repeat)
-
-    scope_pages = pages["scope_pages"][0].as_py() or len(pages)
-    inside, outside = _least_to_report(len(pages), scope_pages)
-    least = np.where(in_article, inside, np.inf if articles_only else outside)
-    matters = found.sharing >= least[found.span]
-    block, start = found.span[matters], found.start[matters]
-    words = (tokens.take(start + step) for step in range(min_repeat))
-    page_tokens = np.bincount(owners, sizes * blocks["is_content"].to_numpy()).astype(np.int64)
-    columns = {name: blocks[name].take(block) for name in _BLOCK}
-    columns |= {name: pages[name].take(owners[block]) for name in ("host", "scope", "page")}
-    columns |= {
-        "scope_pages": np.full(len(block), scope_pages),
-        "page_tokens": page_tokens[owners[block]],
-        "start": (start - starts[block]).clip(0),
-        "end": np.minimum(start - starts[block] + min_repeat, sizes[block]),
-        "substring": pc.binary_join_element_wise(*words, " "),
-        "is_first": found.is_first[matters],
-    }
-    columns |= dict.fromkeys(("section", "lacking"), pa.nulls(len(block), pa.int64()))
-    occurrences = pa.table(columns, _FOUND)
-    if articles_only:
-        return occurrences
-    shared = found.is_first & (found.sharing > 1) & in_article[found.span]
-    sections = pages["sections"].combine_chunks()
-    bounds = _pages_lacking(sections, owners[found.span[shared]], found.key[shared])
-    return pa.concat_tables([occurrences, bounds], promote_options="default")
-
-
-def _pages_lacking(sections: pa.ListArray, holders: np.ndarray, keys: np.ndarray) -> pa.Table:
-    """How many of each section's pages in a slice lack even the substring that most of them have.
-
-    ``holders`` and ``keys`` pair the pages with those of their substrings that are repeated.
-    """
-    names, members = sections.flatten().to_numpy(), pc.list_parent_indices(sections).to_numpy()
-    distinct, lacking = np.unique(names), []
-    for name in distinct:
-        own = members[names == name]
-        most = np.bincount(keys[np.isin(holders, own)]).max(initial=1) if len(own) > 1 else 1
-        lacking.append(len(own) - most)
-    return pa.table({"section": distinct, "lacking": np.array(lacking, np.int64)})
 
-
-def _least_to_report(pages: int, scope_pages: int) -> tuple[float, int]:
-    """On how many pages of a slice a substring must be to matter, inside articles and outside.
-
-    Outside, one page is enough if the partner may be in another slice. Inside, only site-wide
-    passages count. Pages are dealt at random, so by Hoeffding's bound every slice has about its
-    share of such a passage, and the bulk of the articles need not be reported.
+def _sketch(batches: Batches) -> Batches:
+    for batch in small_batches(batches, "html"):
+        pages = _read(batch["html"])
+        sizes = [sum(len(block.tags) + len(block.text) for block in blocks) for blocks in pages]
+        texts = pa.array([_text(blocks, main_blocks(blocks)) for blocks in pages], pa.string())
+        keys = {name: batch[name] for name in ("site", "page")}
+        yield pa.record_batch(keys | {"bytes": np.add(sizes, _ROW_BYTES), "signature": sign(texts)})
+
+
+def _bundle(batches: Batches) -> Batches:
+    """The pages of a batch that go to one slice are compressed together, as they share much."""
+    for batch in batches:
+        for rows in text_slices(batch["html"], size=_BUNDLED_BYTES):
+            bundles = defaultdict(list)
+            keys = batch[rows].drop_columns("html").to_pylist()
+            for row, blocks in zip(keys, _read(batch["html"][rows])):
+                page = row["page"], row["page_id"], row["url"], list(zip(*blocks))
+                bundles[row["site"], row["slice"]].append(page)
+            sites, slices = zip(*bundles)
+            packed = [squeeze(pages, _COMPRESSION_LEVEL) for pages in bundles.values()]
+            yield pa.record_batch({"site": sites, "slice": slices, "pages": packed})
+
+
+def _unbundle(bundles: pa.Table) -> Iterator[tuple[int, int | None, str | None, list[Block]]]:
+    for bundle in bundles["pages"]:
+        for *keys, columns in unsqueeze(bundle.as_py()):
+            yield *keys, list(map(Block._make, zip(*columns)))
+
+
+def _find_repeats(bundles: pa.Table, counted: pa.Table, boilerplate: Boilerplate) -> pa.Table:
+    """The maximal repeats among a slice's counted pages, each with the keys of its substrings."""
+    chosen, length = set(counted["page"].to_pylist()), boilerplate.min_tokens
+    pages = {page: blocks for page, *_, blocks in _unbundle(bundles) if page in chosen}
+    stream = _Stream(list(pages.values()))
+    codes = stream.tokens.dictionary_encode().indices.to_numpy()
+    least = _least_to_report(len(pages), pc.max(counted["site_pages"]).as_py(), boilerplate)
+    found = maximal_repeats(codes, stream.page_bounds, length, least)
+
+    passages = np.repeat(np.arange(len(found.pages)), found.end - found.start)
+    places = found.start[passages] + places_in_runs(passages)
+    substrings = np.flatnonzero(places + length <= found.end[passages])
+    keys = _substring_keys(stream.tokens.take(places), length)[substrings]
+    site = counted.select(["site", "site_pages", "slices"]).take(np.zeros_like(found.pages))
+    lists = lists_by_row(passages[substrings], keys, len(site))
+    return site.append_column("substrings", lists).append_column("pages", pa.array(found.pages))
+
+
+def _least_to_report(pages: int, site_pages: int | None, boilerplate: Boilerplate) -> int:
+    """On how many pages of a slice a passage must be, to be counted for the site.
+
+    Pages are dealt at random, so a full slice practically never has a passage of the template
+    just once, and need not report its unique text. A slice of a few very long pages must.
     """
-    if pages == scope_pages:
-        return max(_LEAST_PAGES_IN_ARTICLE, _SITE_WIDE * pages), 2
-    return _SITE_WIDE * pages - math.sqrt(-math.log(_NEGLIGIBLE) * pages / 2), 1
+    if pages == site_pages:
+        return max(2, math.ceil(boilerplate.min_share * pages / 100))
+    expected = boilerplate.min_share * pages / 100
+    return 2 if expected > 1 and expected * math.exp(1 - expected) < _NEGLIGIBLE else 1
+
+
+def _extract(bundles: pa.Table, template: pa.Table, length: int) -> pa.Table:
+    rows, pages = [], _unbundle(bundles)
+    while some := list(islice(pages, _PAGES_AT_ONCE)):
+        levels = iter(_Stream([blocks for *_, blocks in some]).sharing(template, length).tolist())
+        for _, page_id, url, blocks in some:
+            sharing = list(islice(levels, len(blocks)))
+            kept = main_blocks(blocks, sharing)
+            text, gone = _text(blocks, kept), len(blocks) - len(kept)
+            marked = sharing.count(UNIQUE) - sum(sharing[place] == UNIQUE for place in kept)
+            rows.append((page_id, url, text, len(text), gone - marked, marked))
+    return pa.Table.from_pylist([dict(zip(_TEXTS.names, row)) for row in rows], _TEXTS)
+
+
+def _text(blocks: list[Block], places: list[int]) -> str:
+    return " ".join(blocks[place].text for place in places)
+
+
+def _substring_keys(tokens: pa.Array, length: int) -> np.ndarray:
+    return hash_runs(hash_strings(tokens), length).view(np.int64)
+
+
+class _Stream:
+    """The joined ``tokens`` of some pages: the tags and words of all their blocks."""
+
+    def __init__(self, pages: list[list[Block]]):
+        parts = [part or None for blocks in pages for block in blocks for part in block[:2]]
+        split = pc.split_pattern(pa.array(parts, pa.string()), " ")
+        self.tokens, bounds = split.flatten(), split.offsets.to_numpy()
+        self.page_bounds = bounds[2 * np.cumsum([0, *map(len, pages)])]
+        self._text_starts, self._text_ends = bounds[1::2], bounds[2::2]
+
+    def sharing(self, template: pa.Table, length: int) -> np.ndarray:
+        """For each block, the widest sharing whose substrings cover enough of its words."""
+        found = pc.index_in(_substring_keys(self.tokens, length), template["substring"])
+        at_start = template["sharing"].take(found).fill_null(UNIQUE).to_numpy()
+        levels, size = np.full(len(self._text_starts), UNIQUE), len(self.tokens) + 1
+        for level in (REPEATED, SITE_WIDE):
+            starts = np.flatnonzero(at_start >= level)
+            changes = np.bincount(starts, None, size) - np.bincount(starts + length, None, size)
+            before = np.append(0, np.cumsum(np.cumsum(changes) > 0))
+            covered = before[self._text_ends] - before[self._text_starts]
+            levels[covered >= _COVERED * (self._text_ends - self._text_starts)] = level
+        return levels

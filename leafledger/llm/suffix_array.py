@@ -1,69 +1,73 @@
-"""Substrings that several pages share, from a suffix array over their joined token streams."""
+"""Passages that several pages share, from a suffix array over their joined token streams."""
 
 from typing import NamedTuple
 
 import numpy as np
 
-from leafledger.llm.batches import places_in_runs, run_starts
+from leafledger.llm.batches import run_starts
 
 
-class Spans(NamedTuple):
-    """Runs of tokens in page order, each with its ``kind`` (0 or 1) and the bounds of its page."""
+class Repeats(NamedTuple):
+    """Passages by the ``start`` and ``end`` of their first occurrence, and their ``pages``."""
 
     start: np.ndarray
     end: np.ndarray
-    kind: np.ndarray
-    page_start: np.ndarray
-    page_end: np.ndarray
+    pages: np.ndarray
 
 
-class Occurrences(NamedTuple):
-    """Substrings by the ``span`` that they touch and their ``start``.
-
-    ``sharing`` counts the pages on which the same substring touches a span of the same kind, and
-    ``is_first`` marks one occurrence on each of those pages. Those occurrences share a ``key``.
-    """
-
-    span: np.ndarray
-    start: np.ndarray
-    sharing: np.ndarray
-    is_first: np.ndarray
-    key: np.ndarray
-
-
-def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(tokens: np.ndarray, depth: int) -> np.ndarray:
     """The suffix array by prefix doubling (Manber and Myers, 1993), carried ``depth`` tokens deep.
 
-    Returns the suffixes' starts in sorted order, and the interval of each: a number that suffixes
-    share exactly if their common prefix reaches that depth. Within one, starts ascend.
+    Suffixes that agree so far stay in the order of their starts.
     """
     keys, reach = tokens.astype(np.int64), 1
-    while True:
-        order = np.argsort(keys, kind="stable" if reach >= depth else "quicksort")
-        intervals = np.cumsum(run_starts(keys[order]))
-        if reach >= depth:
-            return order, intervals - 1
-        step = min(reach, depth - reach)
+    while reach < depth:
+        order, step = np.argsort(keys), min(reach, depth - reach)
         ranks = np.zeros(len(tokens) + step, np.int64)
-        ranks[order] = intervals
+        ranks[order] = np.cumsum(run_starts(keys[order]))
         keys, reach = ranks[:-step] * (len(tokens) + 1) + ranks[step:], reach + step
+    return np.argsort(keys, kind="stable")
+
+
+def common_prefixes(tokens: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+    """The LCP array: how many tokens each suffix shares with the one before it, up to ``depth``."""
+    padded = np.append(tokens, -1 - np.arange(depth))
+    lengths, agreeing = np.zeros(len(order), np.int32), np.arange(1, len(order))
+    for step in range(depth):
+        agreeing = agreeing[padded[order[agreeing] + step] == padded[order[agreeing - 1] + step]]
+        lengths[agreeing] += 1
+    return lengths
 
 
-def find_occurrences(tokens: np.ndarray, spans: Spans, length: int) -> Occurrences:
-    """Every substring of ``length`` tokens that touches a span and lies within its page.
+def maximal_repeats(
+    tokens: np.ndarray, bounds: np.ndarray, length: int, least_pages: int
+) -> Repeats:
+    """The passages of ``length`` tokens or more that so many pages have, each as long as it goes.
 
-    A longer repeat consists of overlapping ones of that length, so no deeper sort is needed.
+    ``bounds`` holds the start of each page and the end of the last, which no passage crosses. An
+    interval of the LCP array holds all occurrences of one substring of that length. It is extended
+    for as long as they all go on alike and no others join them. So each such substring lies in
+    exactly one passage, and is on as many pages as that passage.
     """
-    order, intervals = sort_suffixes(tokens, length)
-    interval_at = np.empty_like(intervals)
-    interval_at[order] = intervals
-
-    first = np.maximum(spans.start - length + 1, spans.page_start)
-    stop = np.minimum(spans.end, spans.page_end - length + 1)
-    span = np.repeat(np.arange(len(first)), (stop - first).clip(0))
-    start = first[span] + places_in_runs(span)
-    keys = interval_at[start] * 2 + spans.kind[span]
-    by_key = np.argsort(keys, kind="stable")
-    span, start, keys = span[by_key], start[by_key], keys[by_key]
-    is_first = run_starts(keys) | run_starts(spans.page_start[span])
-    return Occurrences(span, start, np.bincount(keys[is_first])[keys], is_first, keys)
+    owners = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(bounds))
+    order = sort_suffixes(tokens, length)
+    order = order[order + length <= bounds[1:][owners[order]]]
+    opens = common_prefixes(tokens, order, length) < length
+    intervals = np.cumsum(opens) - 1
+    pages = np.bincount(intervals[opens | run_starts(owners[order])])
+    is_shared = pages[intervals] >= least_pages
+    order, opens, pages = order[is_shared], opens[is_shared], pages[pages >= least_pages]
+
+    heads = np.flatnonzero(opens)
+    sizes = np.diff(heads, append=len(order))
+    interval_at = np.full(len(tokens) + 1, -1)
+    interval_at[order] = np.cumsum(opens) - 1
+    following = interval_at[order + 1]
+    successors = np.minimum.reduceat(following, heads)
+    goes_on = (successors >= 0) & (successors == np.maximum.reduceat(following, heads))
+    goes_on &= sizes[successors] == sizes
+
+    in_text = np.argsort(order[heads])
+    starts, is_last = order[heads][in_text], ~goes_on[in_text]
+    is_first = np.roll(is_last, 1)
+    return Repeats(starts[is_first], starts[is_last] + length, pages[in_text][is_first])

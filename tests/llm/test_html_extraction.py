@@ -1,16 +1,23 @@
+import re
+from collections import Counter, defaultdict
+from html import unescape
+from os.path import commonprefix
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from leafledger import session
 from leafledger.llm import html_extraction
-from leafledger.llm.html_blocks import Page
-from leafledger.llm.html_extraction import extract_main_text
-from leafledger.llm.suffix_array import Spans, find_occurrences, sort_suffixes
+from leafledger.llm.html_blocks import read_blocks
+from leafledger.llm.html_extraction import extract_main_text, host_of
+from leafledger.llm.html_selection import REPEATED, UNIQUE, main_blocks
+from leafledger.llm.suffix_array import common_prefixes, maximal_repeats, sort_suffixes
 from leafledger.operators import joins
 from tests.llm.corpus import pages, prose, with_clashes
-from tests.support import sorted_rows
+from tests.support import plan_of, sorted_rows
 
 TOKENS = st.lists(st.integers(0, 2), max_size=25)
 FRAGMENTS = "< > </ <! <![ <? <!-- --> & &# ; \" = x <p> </p> <li> <b> </b> <script> <article>"
@@ -19,29 +26,33 @@ FRAGMENTS = "< > </ <! <![ <? <!-- --> & &# ; \" = x <p> </p> <li> <b> </b> <scr
 @settings(deadline=None, database=None)
 @given(TOKENS, st.integers(1, 30))
 def test_suffixes_are_sorted_as_by_comparing_them(tokens, depth):
-    order, _ = sort_suffixes(np.array(tokens, int), depth)
+    order = sort_suffixes(np.array(tokens, int), depth)
     assert order.tolist() == sorted(range(len(tokens)), key=lambda at: tokens[at : at + depth])
+    heads = ["".join(map(str, tokens[at : at + depth])) for at in order]
+    shared = [len(commonprefix(pair)) for pair in zip(["", *heads], heads)]
+    assert common_prefixes(np.array(tokens, int), order, depth).tolist() == shared
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(TOKENS, min_size=1, max_size=4), st.integers(1, 6))
-def test_sharing_equals_a_search_for_substrings_of_every_length(streams, least):
-    texts = ["".join(map(str, own)) + str(3 + number) for number, own in enumerate(streams)]
-    expected = []
-    for text in texts:
-        counts = np.ones(len(text), int)
-        for start in range(len(text)):
-            for end in range(start + least, len(text) + 1):
-                holders = sum(text[start:end] in other for other in texts)
-                counts[start:end] = counts[start:end].clip(holders)
-        expected += counts.tolist()
-    bounds = np.cumsum([0, *map(len, texts)])
-    spans = Spans(bounds[:-1], bounds[1:], np.zeros(len(texts), int), bounds[:-1], bounds[1:])
-    found = find_occurrences(np.array([*"".join(texts)], int), spans, least)
-    covering = np.ones(bounds[-1], int)
-    for start, sharing in zip(found.start, found.sharing):
-        covering[start : start + least] = covering[start : start + least].clip(sharing)
-    assert covering.tolist() == expected
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(TOKENS, max_size=4), st.integers(1, 6), st.integers(1, 3))
+def test_maximal_repeats_hold_each_shared_substring_once_and_cannot_grow(streams, length, least):
+    texts = ["".join(map(str, own)) for own in streams]
+    joined, bounds = "".join(texts), np.cumsum([0, *map(len, texts)])
+
+    def parts(text):
+        return [text[at : at + length] for at in range(len(text) - length + 1)]
+
+    def occurrences(passage):
+        return sum(len(re.findall(f"(?={passage})", text)) for text in texts)
+
+    holders, found = Counter(part for text in texts for part in set(parts(text))), []
+    for start, end, count in zip(*maximal_repeats(np.array([*joined], int), bounds, length, least)):
+        passage = joined[start:end]
+        found += [(part, count) for part in parts(passage)]
+        assert sum(passage in text for text in texts) == count
+        for longer in (grown for token in "012" for grown in (token + passage, passage + token)):
+            assert len(set(map(occurrences, [longer, *parts(longer)]))) > 1
+    assert sorted(found) == sorted(pair for pair in holders.items() if pair[1] >= least)
 
 
 @pytest.mark.parametrize(
@@ -58,17 +69,35 @@ def test_sharing_equals_a_search_for_substrings_of_every_length(streams, least):
         ("<form><article><h1>Title</h1>text</article></form>", "Title text"),
         ("<div class=has-sidebar><ul><li class=ad>x<li>text</ul><p><a>Home</a>", "text"),
         ("<nav>only a menu</nav>", ""),
+        ("<p title='a>b'>1 < 2 <svg/>and<SCRIPT>x</script > more<!-- open", "1 < 2 and more"),
+        ("<p>story</p><div class='comment-list'><h2>Comments</h2>a far longer comment", "story"),
+        ("<div class='content sidebar-right'><p>story<div class=sidebar>other text", "story"),
+        ("<nav>n</nav><div class=sidebar-right><p>the story</div>", "the story"),
+        ("<div class=sidebar-right><h1>Title</h1><p>the story</div><p>end", "Title the story end"),
+        ("<form><nav>n</nav><p>the story</p><footer>f</footer></form>", "the story"),
+        ("<div class=sidebar><main>text</main><p>a far longer side</div>", "text"),
+        ("<article>a<section id=related-work>b</section><h2 id=binary-search>c", "a b c"),
+        ("<article>a<h2 id=search>b</h2><section id=comments>c", "a b"),
+        ("<article>a <span class=hljs-comment>b</span><pre><span class=comment>c", "a b c"),
+        ("<h1>Site</h1><article class='post comments-open'><h2>Title</h2>text", "Title text"),
+        ("<article>text<ul class=more-related><li><a>One</a><li><a>Other</a></ul>", "text"),
     ],
 )
 def test_markup_that_names_furniture(html, text):
-    page = Page(html)
-    assert " ".join(page.segments[block.segment] for block in page.content_blocks()) == text
+    blocks = read_blocks(html)
+    assert " ".join(blocks[place].text for place in main_blocks(blocks)) == text
+
+
+@pytest.mark.parametrize(("sharing", "kept"), [(UNIQUE, [0, 1, 2]), (REPEATED, [0, 2])])
+def test_a_hint_in_a_name_counts_only_if_repeats_confirm_it(sharing, kept):
+    blocks = read_blocks("<article><p>own<div class=weekly-promo>offer</div><p>quotation")
+    assert main_blocks(blocks, [UNIQUE, sharing, sharing]) == kept
 
 
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from([" ", *FRAGMENTS.split()]), max_size=25).map("".join))
 def test_any_broken_markup_gives_trimmed_blocks(html):
-    assert all(segment == " ".join(segment.split()) != "" for segment in Page(html).segments)
+    assert all(block.text == " ".join(block.text.split()) != "" for block in read_blocks(html))
 
 
 def unmarked_site(host, keys, layout):
@@ -114,7 +143,7 @@ def test_copies_lose_the_same_blocks_whatever_stands_before_their_article(spark)
     rows = [
         (key, "//a.example.org", f"{lead}<article><p>{prose(50, key)}<p>{notice}")
         for key in range(10, 16)
-        for lead in ("", "<div>Updated today</div>", "<div>Updated</div><div>today</div>")
+        for lead in ("", "<div>Updated today</div>", f"<div>Updated</div><div>{key}</div>")
     ]
     found = extract_main_text(pages(spark, rows))
     assert sorted_rows(found, "page_id", "text", "repeated_blocks") == [
@@ -142,33 +171,83 @@ def test_counts_are_those_of_the_whole_host_however_it_is_sliced(spark, monkeypa
     assert sorted_rows(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
 
 
-@pytest.mark.parametrize("slice_pages", [1000, 150, 3])
-def test_the_notice_of_one_section_or_language_leaves_its_articles(spark, monkeypatch, slice_pages):
-    monkeypatch.setattr(html_extraction, "_SLICE_PAGES", slice_pages)
+def test_the_notice_of_one_section_goes_only_if_sections_are_named_as_sites(spark):
+    notices = {key: [prose(12, 7001)] * (key < 6) for key in range(20)}
+    rows = [
+        (key, f"//a.example.org/{len(own)}/{key}", "<p>".join(["<article>", prose(60, key), *own]))
+        for key, own in notices.items()
+    ]
+    by_section = F.struct(host_of(), F.split("url", "/")[3])
+    for site, expected in ((None, notices), (by_section, {})):
+        assert sorted_rows(extract_main_text(pages(spark, rows), site=site), "page_id", "text") == [
+            (key, " ".join([prose(60, key), *expected.get(key, [])])) for key in notices
+        ]
+
+
+def test_near_copies_keep_their_story_and_a_notice_goes_from_articles_of_any_length(spark):
     rows, expected = [], []
+    for host, keys in (("a", range(2)), ("b", range(10, 30))):
+        for key in keys:
+            blocks = [*(prose(60, key // 2 * 10 + n + 1000) for n in range(3)), prose(10, key)]
+            body = "".join(f"<div>{block}</div>" for block in blocks)
+            rows.append((key, f"//{host}.example.org", f"<main>{body}</main>"))
+            expected.append((key, " ".join(blocks)))
+    for key, length in enumerate([80] * 6 + [25, 8, 2000], 100):
+        blocks = [prose(9, 7000), prose(length, key)]
+        html = f"<article><h1>{blocks[0]}</h1><p>{blocks[1]}<p>{prose(30, 7001)}"
+        rows.append((key, "//c.example.org", html))
+        expected.append((key, " ".join(blocks)))
+    assert sorted_rows(extract_main_text(pages(spark, rows)), "page_id", "text") == expected
 
-    def add(key, folder, kept, notices, language="en"):
-        html = "<p>".join([f"<html lang={language}><article>", *kept, *notices, prose(12, 7000)])
-        rows.append((key, f"https://a.example.org/{folder}{key}", html))
-        expected.append((key, " ".join(kept), len(notices) + 1))
-
-    for key in range(200):
-        add(key, "news/", [prose(60, key)], [prose(12, 7001)])
-    for key in range(200, 210):
-        add(key, "news/local/", [prose(60, key)], [prose(12, 7002), prose(12, 7001)])
-    for key in range(210, 300):
-        add(key, "", [prose(60, key)], [prose(12, 7003)] * (key % 2), "de" if key % 2 else "en")
-    # One notice is on exactly 60% of a section's pages, the other on one page fewer.
-    for key in range(300, 400):
-        quotation = [prose(12, 7004)] * (key < 359)
-        add(key, "sport/", [*quotation, prose(60, key)], [prose(12, 7005)] * (key >= 340))
-    # Both sections have five pages only if a page counts wherever it has a copy.
-    for key in range(400, 410):
-        add(key, f"shop{key % 2}/", [prose(60, 1000 + key // 2)], [prose(12, 7006)])
-    for key in range(410, 416):
-        add(key, "reprints/", [prose(80, 7007), str(key)], [])
-    found = extract_main_text(pages(spark, rows))
-    assert sorted_rows(found, "page_id", "text", "repeated_blocks") == expected
+
+def plain_extraction(rows):
+    """Counts every run of eight tokens of every host in a dictionary. It knows no families."""
+    read, counts, sizes = [], defaultdict(Counter), Counter()
+    for key, url, html in rows:
+        blocks, host = read_blocks(html), url.split("/")[2]
+        tokens = [
+            (token, place if part is block.text else None)
+            for place, block in enumerate(blocks)
+            for part in (block.tags, block.text)
+            for token in part.split()
+        ]
+        runs = [tuple(token for token, _ in tokens[at : at + 8]) for at in range(len(tokens) - 7)]
+        read.append((key, host, blocks, [place for _, place in tokens], runs))
+        counts[host].update(set(runs))
+        sizes[host] += 1
+    for key, host, blocks, places, runs in read:
+        sharing = [UNIQUE] * len(blocks)
+        for least in (max(2, 0.02 * sizes[host]), max(5, 0.6 * sizes[host])):
+            starts = [at for at, run in enumerate(runs) if counts[host][run] >= least]
+            covered = Counter(places[at] for at in {at + n for at in starts for n in range(8)})
+            for place in range(len(blocks)):
+                sharing[place] += covered[place] >= 0.7 * places.count(place)
+        yield key, " ".join(blocks[place].text for place in main_blocks(blocks, sharing))
+
+
+def test_a_large_host_of_plain_divs_equals_a_plain_count_and_is_shuffled_once(spark):
+    rows, articles = [], []
+    for key in range(4100):
+        story = [prose(45, key + 10_000), prose(15, key % 30), prose(30, key + 5000)]
+        around = [f"{prose(9, 50_000)} {key}", prose(14, 50_001 + key % 11), prose(20, 60_000)]
+        divs = ["".join(f"<div>{text}</div>" for text in part) for part in (around[:2], story)]
+        html = f"<div>{divs[0]}</div><div>{divs[1]}</div><div>{around[2]}</div>"
+        rows.append((key, f"https://a.example.org/{key}", html))
+        articles.append((key, " ".join(story)))
+    found = extract_main_text(pages(spark, rows)).select("page_id", "text")
+    assert sorted_rows(found) == list(plain_extraction(rows)) == articles
+    assert "ReusedExchange" in plan_of(found)
+
+
+def test_the_sample_pages_give_their_articles_mostly_by_repeats(spark, large_folder):
+    given = spark.read.parquet(f"{large_folder}/pages.parquet")
+    expected = []
+    for key, page in sorted_rows(given, "page_id", "html"):
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        expected.append((key, " ".join(unescape(re.sub("<[^>]*>", " ", article)).split())))
+    found = extract_main_text(given).toPandas().sort_values("page_id")
+    assert list(zip(found.page_id, found.text)) == expected
+    assert found.repeated_blocks.sum() > found.marked_blocks.sum()
 
 
 def test_many_copies_get_their_text_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
@@ -191,5 +270,5 @@ def test_odd_rows_have_defined_results(spark):
     ]
     found = extract_main_text(with_clashes(pages(spark, rows), "host", "text", "slice"))
     texts = ["😀 text", "", "", "twice", "twice", long]
-    assert sorted_rows(found) == [(*row[:2], text, len(text), 0) for row, text in zip(rows, texts)]
+    assert sorted_rows(found) == [(*row[:2], own, len(own), 0, 0) for row, own in zip(rows, texts)]
     assert extract_main_text(pages(spark, [])).collect() == []

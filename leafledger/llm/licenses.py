@@ -245,38 +245,47 @@ def _read_passages(documents: DataFrame, candidates: DataFrame) -> DataFrame:
 def _verify(passages: DataFrame) -> DataFrame:
     """The most similar span around each candidate's votes, if it is close enough to the template.
 
-    Of equally similar spans the shortest wins. Passages with too few template words are skipped.
+    All good alignments meet on the voted diagonals. So what an earlier start costs does not depend
+    on the stop, and each end is measured alone. The best sum is then measured as a whole. Of
+    equally similar spans the shortest wins. Passages with too few template words are skipped.
     """
     earliest, wanted, least = F.col("earliest"), F.length("spelling"), F.col("min_similarity")
+    first, last = F.col("start"), F.col("stop")
+    starts, stops = F.sequence(earliest, first), F.sequence(last, earliest + F.length("spelt"))
     symbols = F.concat(F.lit(_OTHER_WORD), "spelling")
 
     def symbol(word: Column) -> Column:
         return F.substr(symbols, F.array_position("wording", word) + 1, F.lit(1))
 
-    def measured(start: Column, stop: Column) -> Column:
-        length = stop - start
-        longer = F.greatest(length, wanted)
-        edits = F.levenshtein(F.substr("spelt", start - earliest + 1, length), "spelling")
-        similarity = F.when(F.least(length, wanted) / longer >= least, (longer - edits) / longer)
+    def edits(start: Column, stop: Column) -> Column:
+        return F.levenshtein(F.substr("spelt", start - earliest + 1, stop - start), "spelling")
+
+    def span(start: Column, stop: Column, cost: Column) -> Column:
+        longer = F.greatest(stop - start, F.size("wording"))
         return F.struct(
-            similarity.alias("similarity"),
-            (-length).alias("brevity"),
+            ((longer - cost) / longer).alias("similarity"),
+            (start - stop).alias("brevity"),
             start.alias("start"),
             stop.alias("stop"),
         )
 
-    def best_from(start: Column) -> Column:
-        stops = F.sequence("stop", earliest + F.length("spelt"))
-        return F.array_max(F.transform(stops, lambda stop: measured(start, stop)))
+    def best_from(start: Column, cost: Column) -> Column:
+        extra = cost - F.get("by_stop", 0)
+        spans = F.zip_with(stops, "by_stop", lambda stop, own: span(start, stop, own + extra))
+        return F.array_max(spans)
+
+    def once(value: Column) -> Column:
+        """Exploding one value keeps Spark from computing it again wherever it is used."""
+        return F.explode(F.array(value))
 
-    spelt = F.array_join(F.transform("words", symbol), "")
-    best = F.array_max(F.transform(F.sequence(earliest, "start"), best_from))
-    could_match = F.length(F.replace("spelt", F.lit(_OTHER_WORD))) / wanted >= least
-    # Exploding one value keeps Spark from computing it again wherever it is used.
+    chosen = F.col("best.start"), F.col("best.stop")
     return (
-        passages.withColumn("spelt", F.explode(F.array(spelt)))
-        .where(could_match)
-        .withColumn("best", F.explode(F.array(best)))
+        passages.withColumn("spelt", once(F.array_join(F.transform("words", symbol), "")))
+        .where(F.length(F.replace("spelt", F.lit(_OTHER_WORD))) / wanted >= least)
+        .withColumn("by_start", once(F.transform(starts, lambda start: edits(start, last))))
+        .withColumn("by_stop", once(F.transform(stops, lambda stop: edits(first, stop))))
+        .withColumn("best", once(F.array_max(F.zip_with(starts, "by_start", best_from))))
+        .withColumn("best", once(span(*chosen, edits(*chosen))))
         .where(F.col("best.similarity") >= least)
         .select(*_DOCUMENT, "template", "start", "stop", "best")
         .distinct()

@@ -112,6 +112,15 @@ def test_a_reworded_notice_is_found_once_and_as_by_trying_every_span(spark):
     assert sorted_rows(spans, "doc_id", "template", "similarity") == expected
 
 
+def test_a_long_notice_is_measured_on_ends_that_cast_no_vote(spark):
+    notice = [f"word{place}" for place in range(500)]
+    # The rewording is made up for the test: every third word of either end is another.
+    words = ["x" if at % 3 == 2 and not 90 <= at < 409 else own for at, own in enumerate(notice)]
+    rows = documents(spark, [(1, " ".join([prose(300, 1), *words, prose(300, 2)]))])
+    spans = find_license_spans(rows, [Template("own", " ".join(notice), 0.75)])
+    assert sorted_rows(spans, "first_word", "last_word", "similarity") == [(300, 799, 440 / 500)]
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [
         (None, "CC BY-NC"),

@@ -7,7 +7,8 @@
 4. A star misses two members that resemble each other but not their hub. So wherever a bucket
    still spans several components, each member outside the largest becomes a hub in turn.
 5. A common passage fills buckets with texts that are not alike. Before step 4, such crowds are
-   thinned by counting how many shingles of each text occur in another component at all.
+   thinned by counting how many shingles of each text occur in another component at all. What is
+   still crowded then is dealt anew by each text's rarest shingles, if that leaves less to compare.
 
 Every link is confirmed on the full sets, and no pair in a bucket is left undecided.
 """
@@ -23,7 +24,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafledger.llm.batches import map_wide_rows, small_batches, text_slices
@@ -132,7 +133,8 @@ def _confirmed_links(nodes: DataFrame, documents: DataFrame, likeness: Likeness)
         if not 0 < crowd_size <= crowd_before / 2:
             break
         links, crowd_before = links.union(_link_to_best_hubs(crowd, texts, likeness)), crowd_size
-    return links.union(_link_outsiders(_thin_crowds(members, texts, likeness), texts, likeness))
+    members = _redeal_crowds(_thin_crowds(members, texts, likeness), texts, likeness)
+    return links.union(_link_outsiders(members, texts, likeness))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -216,8 +218,57 @@ def _thin_crowds(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     return materialize(members.where(~is_crowded).unionByName(thinned))
 
 
-def _common_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each text's ``size``, and how many of its shingles occur under another ``label``, if any."""
+def _redeal_crowds(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Distinct buckets that bring the same alike pairs together, at the least cost on offer."""
+    members = _distinct_buckets(members)
+    is_crowded = F.col("outer_blocks") > _MOST_BLOCKS_UNTHINNED
+    crowd = members.where(is_crowded)
+    if crowd.isEmpty():
+        return members
+    nodes = crowd.select("node", "label", "load").distinct()
+    by_shingle = _rarest_shingles(nodes.join(texts, "node"), likeness).join(nodes, "node")
+    redealt = by_shingle.withColumn("side", F.when(F.col("may_be_smaller"), F.col("label")))
+    cost = F.expr("coalesce(sum(load * (outer_blocks + if(outside, core_blocks - 1, 0))), 0)")
+    offers = crowd, _distinct_buckets(materialize(_around_cores(materialize(redealt))))
+    cheaper = min(offers, key=lambda offer: offer.agg(cost).first()[0])
+    return members.where(~is_crowded).unionByName(cheaper)
+
+
+def _distinct_buckets(members: DataFrame) -> DataFrame:
+    """Texts that nearly match meet in many buckets, and need to be compared in only one."""
+    digests = [F.bit_xor(F.xxhash64(F.lit(n), "node", "outside")).alias(f"d{n}") for n in (0, 1)]
+    firsts = members.groupBy("bucket").agg(*digests).groupBy("d0", "d1").agg(F.min("bucket"))
+    return materialize(members.join(firsts.toDF("d0", "d1", "bucket"), "bucket", "left_semi"))
+
+
+def _rarest_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """A ``bucket`` for each shingle that can be the rarest which a ``node`` shares with a partner.
+
+    Two texts share at most the ``rest`` of their shingles from that one on (Xiao et al., 2008). It
+    must be enough for the smaller with a text of its own size, and for the larger with the smallest
+    such text of the bucket.
+    """
+    shingles = _shingle_rows(texts, likeness)
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
+    place = F.row_number().over(Window.partitionBy("node", "variant").orderBy("holders", "shingle"))
+    size, rest = F.col("size"), F.col("rest")
+    early = materialize(
+        join_totals(shingles, counts, "shingle")
+        .withColumn("rest", size - place + 1)
+        .where(likeness.is_met(rest, size + rest) & (F.col("holders") > 1))
+        .withColumn("may_be_smaller", likeness.is_met(rest, 2 * size))
+    )
+    smallest = early.where("may_be_smaller").groupBy("shingle").agg(F.min(size).alias("smallest"))
+    return (
+        join_totals(early, smallest, "shingle")
+        .where((size >= F.col("smallest")) & likeness.is_met(rest, size + F.col("smallest")))
+        .groupBy(F.col("shingle").alias("bucket"), "node")
+        .agg(F.max("may_be_smaller").alias("may_be_smaller"))
+    )
+
+
+def _shingle_rows(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``shingle`` of each text, with the ``size`` of its set."""
     sets = materialize(
         map_wide_rows(
             texts.select("node", "label", F.xxhash64("text").alias("variant"), "text"),
@@ -225,7 +276,12 @@ def _common_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
             "node long, label long, variant long, size long, shingles array<long>",
         )
     )
-    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    return sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+
+
+def _common_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each text's ``size``, and how many of its shingles occur under another ``label``, if any."""
+    shingles = _shingle_rows(texts, likeness)
     common = (
         shingles.groupBy("shingle")
         .agg((F.min("label") < F.max("label")).alias("is_common"))

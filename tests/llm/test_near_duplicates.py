@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -76,6 +77,49 @@ def test_a_crowd_around_one_passage_is_thinned_without_losing_a_link(spark, monk
     assert most_blocks[0] >= 8 and most_blocks[1] <= near_duplicates._MOST_BLOCKS_UNTHINNED
 
 
+def crowd_just_under_the_threshold(pool):
+    """A passage of 100 shingles between all pairs of a pool of ends, so no shingle is unique.
+
+    Two texts with one end in common are alike if both their other ends have 13 words. With
+    the usual 17, they share 117 of 151 shingles.
+    """
+    ends = [prose(13 if seed < 4 else 17, seed + 10) for seed in range(2 * pool)]
+    return [f"{head} {prose(104, seed=1)} {tail}" for head in ends[::2] for tail in ends[1::2]]
+
+
+def test_a_crowd_just_under_the_threshold_is_dealt_anew_without_losing_a_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_SHINGLES", 3000)
+    no_links = spark.range(0).selectExpr("id AS a", "id AS b")
+    monkeypatch.setattr(near_duplicates, "_link_to_best_hubs", lambda *_: no_links)
+    link, largest = near_duplicates._link_outsiders, []
+
+    def measured(members, *others):
+        largest.append(members.groupBy("bucket").count().groupBy().max("count").first()[0])
+        return link(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_link_outsiders", measured)
+    texts = crowd_just_under_the_threshold(pool=24)
+    groups = near_duplicate_groups(documents(spark, list(enumerate(texts))))
+    assert sorted_rows(groups) == brute_force(texts, 5)
+    # The passage fills buckets with all 576 texts. Four blocks and a core hold 90.
+    assert largest[0] <= 90
+
+
+def test_every_alike_pair_meets_at_one_of_its_rarest_shingles(spark):
+    texts = crowded_texts()
+    rows = documents(spark, list(enumerate(texts)))
+    rows = rows.selectExpr("doc_id AS node", "doc_id AS label", "text")
+    members = near_duplicates._rarest_shingles(rows, Likeness(2))
+    buckets, smaller = defaultdict(set), defaultdict(set)
+    for bucket, node, may_be_smaller in members.collect():
+        buckets[node].add(bucket)
+        smaller[node] |= {bucket} if may_be_smaller else set()
+    sets = [shingles(text, 2) for text in texts]
+    for a, b in combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            assert buckets[a] & smaller[b] or buckets[b] & smaller[a]
+
+
 def test_thinning_keeps_pairs_exactly_at_the_threshold_and_all_texts_of_an_id(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_MOST_BLOCKS_UNTHINNED", 0)
     no_links = spark.range(0).selectExpr("id AS a", "id AS b")

@@ -50,8 +50,8 @@ def plan_mix(
 
     The result has ``doc_id``, ``source``, ``identity``, ``size`` (words), ``source_size``,
     ``target``, ``copies`` and ``taken`` (words, repeats counted). A source's last remainder goes to
-    the nearer side, so its words miss the target by at most half a document. The result depends on
-    the seed, and not on the order or partitioning of the rows.
+    the nearer side, and exactly half is left out, so its words miss the target by at most half a
+    document. The result depends on the seed, and not on the order or partitioning of the rows.
 
     Null is a source and an id like any other. Texts of any length are counted whole; null and blank
     ones have size 0 and are not taken. Rows that are equal in all three columns are one document.

@@ -3,15 +3,19 @@
 import html
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from importlib.resources import files
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from leafledger.cli import build_parser
 from leafledger.llm import jobs
 from leafledger.llm.recipe import read_table
+from leafledger.llm.tokenizing import ID_TYPE, read_definition
 from leafledger.llm.warc_writer import write_archives
 from leafledger.operators.lineage import materialize
 from leafledger.plain_sql import plain_sql
@@ -76,6 +80,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["mixing"] == ids["packing"] == {key: 2 - key % 2 for key in range(60)}
 
 
+def test_the_pipeline_packs_the_sample_with_a_very_long_and_an_empty_text(
+    spark, small_folder, tmp_path
+):
+    given = read_table(spark, small_folder, "documents").select("doc_id", "text", "source")
+    long, source = prose(150_000, 1), given.agg(F.min("source")).first()[0]
+    added = documents(spark, [(-1, long, source), (-2, long, source), (-3, "", source)])
+    given.union(added).write.parquet(str(tmp_path / "documents.parquet"))
+    read_table(spark, small_folder, "labels").write.parquet(str(tmp_path / "labels.parquet"))
+
+    pieces, filled = defaultdict(dict), Counter()
+    for row in corpus_pipeline.run(spark, str(tmp_path)).orderBy("offset").collect():
+        assert row.offset == filled[row.sequence_id] and row.offset + row.length <= 2048
+        filled[row.sequence_id] += row.length
+        pieces[row.doc_id][row.piece] = np.frombuffer(row.ids, ID_TYPE).tolist()
+    texts = dict(rows_of(given.union(added), "doc_id", "text"))
+    tokenizer = Tokenizer.from_str(read_definition())
+    for key, own in pieces.items():
+        ids = [token for piece in sorted(own) for token in own[piece]]
+        assert ids == [*tokenizer.encode(texts[key], add_special_tokens=False).ids, 0]
+    assert [key for key in pieces if key < 0] == [-2]
+    assert len({texts[key] for key in pieces}) == len(pieces) > 20
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     table(spark, "doc_id long, toxic int", []).write.parquet(str(tmp_path / "labels.parquet"))

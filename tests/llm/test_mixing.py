@@ -1,12 +1,13 @@
 import random
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
 
 from leafledger.llm import mixing
 from leafledger.llm.mixing import cycle_weights, pivotal_round, plan_mix, take_mix
-from leafledger.llm.recipe import plan_sources
+from leafledger.llm.recipe import plan_sources, read_table
 from tests.llm.corpus import documents, table, with_clashes
 from tests.support import rows_of, sorted_rows
 
@@ -48,6 +49,52 @@ def test_sources_end_within_half_a_document_of_their_targets_through_a_deep_tree
     assert sorted_rows(plan_sources(documents(spark, rows), seed=1)) != sorted_rows(plan)
 
 
+def plain_pivotal_round(masses, sizes, draw):
+    """One survivor meets each item in turn."""
+    masses, held = list(masses), 0
+    for item in range(1, len(masses)):
+        up = min(sizes[held] - masses[held], masses[item])
+        down = min(masses[held], sizes[item] - masses[item])
+        moved = up if draw.random() * (up + down) < down else -down
+        masses[held], masses[item] = masses[held] + moved, masses[item] - moved
+        held = held if 0 < masses[held] < sizes[held] else item
+    return tuple(masses)
+
+
+def test_outcomes_are_as_likely_as_in_sequential_rounding():
+    masses, sizes = [2, 3, 4], [5, 4, 6]
+    draw, random_numbers = random.Random(1), np.random.default_rng(1)
+    plain = Counter(plain_pivotal_round(masses, sizes, draw) for _ in range(8000))
+    arrays = np.array(masses), np.array(sizes)
+    found = Counter(tuple(pivotal_round(*arrays, random_numbers)) for _ in range(8000))
+    assert found == pytest.approx(plain, abs=220)
+
+
+def plain_targets(sizes):
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights, targets = dict(zip(names, cycle([5, 2, 1]))), {}
+    while True:
+        share = (1.5 * sizes.total() - sum(targets.values())) / sum(weights.values())
+        capped = [name for name, weight in weights.items() if weight * share > 2 * sizes[name]]
+        if not capped:
+            return targets | {name: weight * share for name, weight in weights.items()}
+        targets |= {name: 2 * sizes[name] for name in capped}
+        weights = {name: weight for name, weight in weights.items() if name not in capped}
+
+
+def test_the_targets_of_the_sample_equal_those_of_plain_resharing(spark, medium_folder):
+    rows, sizes = read_table(spark, medium_folder, "documents"), Counter()
+    for source, text in rows_of(rows, "source", "text"):
+        sizes[source] += len((text or "").encode().split())
+    targets = dict(rows_of(plan_sources(rows), "source", "target"))
+    assert targets == pytest.approx(plain_targets(sizes))
+
+
+def test_a_remainder_of_exactly_half_is_left_out(spark):
+    plan = plan_sources(documents(spark, [(1, "one two", "a")]))
+    assert rows_of(plan, "target", "copies") == [(3.0, 1)]
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [
         (None, "no id", "a"),

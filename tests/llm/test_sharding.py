@@ -1,9 +1,12 @@
+import math
 import re
 from collections import Counter
 from itertools import groupby
 
 import pytest
+from xxhash import xxh64_intdigest
 
+from leafledger.llm import jobs
 from leafledger.llm.sharding import assign_shards, rendezvous_shard, shard_moves, write_shards
 from tests.llm.corpus import documents, with_clashes
 from tests.support import plan_of, rows_of, sorted_rows
@@ -16,6 +19,34 @@ def test_shares_follow_the_weights(spark):
     assert dict(placed.collect()) == pytest.approx({0: 5000, 1: 10_000, 3: 25_000}, rel=0.05)
 
 
+def plain_shard(key, weights):
+    """Spark's hash starts from the seed 42, and takes each hash as the seed of the next value."""
+    times = []
+    for shard, weight in enumerate(weights):
+        digest = xxh64_intdigest(shard.to_bytes(4, "little"), 42)
+        digest = digest if key is None else xxh64_intdigest(str(key).encode(), digest)
+        times.append(-math.log(((digest >> 12) + 0.5) / 2**52) / weight if weight else math.inf)
+    return times.index(min(times))
+
+
+def test_shards_and_slots_equal_a_plain_version(spark):
+    keys, weights, filled, expected = [None, *range(-200, 200)], [1, 2.5, 0, 4], Counter(), []
+    for key in keys:
+        shard = plain_shard(key, weights)
+        expected.append((key, shard, filled[shard]))
+        filled[shard] += 1
+    found = assign_shards(documents(spark, [(key,) for key in keys]), "doc_id", weights)
+    assert sorted_rows(found, "doc_id", "shard", "slot") == expected
+
+
+def test_the_job_takes_a_null_text_for_an_empty_one(spark, tmp_path):
+    documents(spark, [(1, None), (2, "")]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.document_shards(spark, str(tmp_path))
+    assert sorted_rows(found, "doc_id", "size", "text_crc32", "shard", "grown_shard") == [
+        (key, 16, 0, plain_shard(key, [1] * 40), plain_shard(key, [1] * 41)) for key in (1, 2)
+    ]
+
+
 def test_a_new_shard_takes_its_share_only_into_itself(spark):
     moves = shard_moves(spark.range(KEYS), "id", [1] * 9, [1] * 10)
     assert Counter(rows_of(moves, "new_shard")) == {(9,): pytest.approx(KEYS / 10, rel=0.05)}

@@ -77,12 +77,10 @@ def pack_runs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.Bi
     return owners[starts], pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
-def unpack_runs(
-    owners: pa.ChunkedArray, runs: pa.ChunkedArray, kind: np.dtype
-) -> tuple[np.ndarray, np.ndarray]:
-    """The reverse of ``pack_runs``: an owner for each value, and the values."""
-    counts = pc.binary_length(runs).to_numpy() // kind.itemsize
-    return np.repeat(owners.to_numpy(), counts), np.frombuffer(b"".join(runs.to_pylist()), kind)
+def unpack_runs(runs: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values that ``pack_runs`` packed, and how many of them each run has."""
+    sizes = pc.binary_length(runs).to_numpy() // kind.itemsize
+    return np.frombuffer(b"".join(runs.to_pylist()), kind), sizes
 
 
 def squeeze(value: list | tuple | dict, level: int = 1) -> bytes:

@@ -5,11 +5,13 @@
 2. A partition merges these counts into a Misra-Gries summary with more counters than its mass
    divided by the threshold, in which every frequent key survives. It tells each chunk which of
    the chunk's keys did, so no list of survivors is broadcast or gathered.
-3. The chunks are read again. The phrases behind the surviving keys are spelt out and counted by
-   their words. Phrases that share a key only help it survive, and never mix in a count.
+3. The chunks are read again, and the phrases behind the surviving keys are spelt out and counted.
+   Their partitions add the counts up by spelling, so phrases that share a key only help it
+   survive, and never mix in a count.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from leafledger.llm.batches import (
     Batches,
+    lists_by_row,
     map_wide_rows,
     pack_runs,
     places_in_runs,
@@ -47,12 +50,15 @@ _PLAIN = bytes.maketrans(_BREAKS + _SPACES, b"\n" * len(_BREAKS) + b" " * len(_S
 # The text per chunk and per partition. These decide how the work is dealt, and not its result.
 _CHUNK_BYTES = 4 << 20
 _PARTITION_BYTES = 8 << 20
+# So many phrases are hashed at once, which keeps the working arrays in the processor's cache.
+_PHRASES_AT_ONCE = 1 << 14
 # A summary takes in this many times its capacity at once.
 _INTAKE = 8
 
 _TALLY = np.dtype("<u4")
 _COUNT_BITS = 8 * _TALLY.itemsize - KEY_BITS
 _LARGEST_COUNT = (1 << _COUNT_BITS) - 1
+_KEYS = 1 << KEY_BITS
 
 
 def count_frequent_phrases(
@@ -76,18 +82,17 @@ def count_frequent_phrases(
     survivors = (
         map_wide_rows(chunks, search.tally, "partition long, chunk long, tallies binary")
         .groupBy("partition")
-        .applyInArrow(lambda rows: search.sift(rows), "partition long, chunk long, keys binary")
+        .applyInArrow(lambda tallies: search.sift(tallies), "chunk long, keys binary")
+    )
+    with_keys = chunks.groupBy("chunk").cogroup(survivors.groupBy("chunk"))
+    spelt = with_keys.applyInArrow(
+        lambda chunk, keys: search.spell(chunk, keys),
+        "partition long, lang string, phrases binary, counts binary",
     )
     counts = materialize(
-        chunks.groupBy("chunk")
-        .cogroup(survivors.groupBy("chunk"))
-        .applyInArrow(
-            lambda chunk, keys: search.count(chunk, keys),
-            "lang string, phrase string, occurrences long",
+        spelt.groupBy("partition").applyInArrow(
+            lambda lists: search.add_up(lists), "lang string, phrase string, occurrences long"
         )
-        .groupBy("lang", "phrase")
-        .agg(F.sum("occurrences").alias("occurrences"))
-        .where(F.col("occurrences") >= min_count)
     )
     totals = counts.where("phrase = ''").select("lang", F.col("occurrences").alias("lang_words"))
     return join_totals(counts.where("phrase != ''"), totals, "lang")
@@ -111,50 +116,64 @@ def _chunks(documents: DataFrame) -> DataFrame:
 
 
 class _Words:
-    """A chunk's ``words`` in order, each with its language and the words ``left`` in its piece."""
+    """A chunk's words in order, each with its language and the words that are left in its piece."""
 
     def __init__(self, content: bytes):
         langs, texts = unsqueeze(content)
         pieces = pc.split_pattern(pa.array(texts, pa.binary()), b"\n")
         words = pc.split_pattern(pieces.flatten(), b" ")
         is_word = pc.binary_length(words.flatten()).to_numpy() > 0
-        piece = pc.list_parent_indices(words).to_numpy()[is_word]
-        text = pc.list_parent_indices(pieces).to_numpy()[piece]
-        self.words = words.flatten().filter(is_word).dictionary_encode()
-        self.langs = pa.array(langs, pa.string()).dictionary_encode().take(text)
-        self.left = places_in_runs(piece[::-1])[::-1] + 1
-
-    def slots(self, max_words: int, partitions: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, where its phrases start and their partition and key as one number."""
-        words = hash_strings(self.words)
-        starts, hashes = np.arange(len(words)), hash_strings(self.langs)
-        for length in range(1, max_words + 1):
-            fits = self.left[starts] >= length
-            starts = starts[fits]
-            hashes = scramble(hashes[fits] + words[starts + length - 1])
-            yield starts, (hashes % np.uint64(partitions << KEY_BITS)).view(np.int64)
-
-    def count(self, starts: np.ndarray, length: int) -> pa.Table:
+        before = np.append(0, np.cumsum(is_word, dtype=np.int32))
+        piece_bounds = before[words.offsets.to_numpy()].astype(np.int32)
+        text_sizes = np.diff(piece_bounds[pieces.offsets.to_numpy()])
+        words = words.flatten().filter(is_word).dictionary_encode()
+        langs = pa.array(langs, pa.string()).dictionary_encode()
+        self._vocabulary, self._words = words.dictionary, words.indices.to_numpy()
+        self._languages, self._langs = langs.dictionary, langs.indices.to_numpy().repeat(text_sizes)
+        self._piece_ends = piece_bounds[1:].repeat(np.diff(piece_bounds))
+
+    def hashed(self, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """All phrases, a few at a time: their length, where they start, and their hashes."""
+        of_word, of_lang = hash_strings(self._vocabulary), hash_strings(self._languages)
+        for first in range(0, len(self._words), _PHRASES_AT_ONCE):
+            starts = np.arange(first, min(first + _PHRASES_AT_ONCE, len(self._words)))
+            hashes = of_lang.take(self._langs.take(starts))
+            for length in range(1, max_words + 1):
+                fits = np.flatnonzero(starts + length <= self._piece_ends.take(starts))
+                starts = starts.take(fits)
+                last_words = self._words.take(starts + length - 1)
+                hashes = scramble(hashes.take(fits) + of_word.take(last_words))
+                yield length, starts, hashes
+
+    def count(self, length: int, starts: np.ndarray, hashes: np.ndarray) -> pa.Table:
         """The distinct phrases of a length that start at these places, and how often each does."""
-        codes = {str(place): self.words.indices.take(starts + place) for place in range(length)}
-        phrases = pa.table(codes | {"lang": self.langs.indices.take(starts)})
-        counted = phrases.group_by(phrases.column_names, use_threads=False).aggregate(
-            [([], "count_all")]
-        )
-        words = [self.words.dictionary.take(counted[place]) for place in codes]
-        spelt = pc.binary_join_element_wise(*words, b" ") if words else pa.repeat("", len(counted))
-        return pa.table(
-            {
-                "lang": self.langs.dictionary.take(counted["lang"]),
-                "phrase": spelt.cast(pa.string(), safe=False),
-                "occurrences": counted["count_all"],
-            }
+        codes = {str(place): self._words.take(starts + place) for place in range(length)}
+        phrases = pa.table(codes | {"lang": self._langs.take(starts), "hash": hashes})
+        counted = phrases.group_by([*codes, "lang"], use_threads=False).aggregate(
+            [("hash", "one"), ("hash", "count")]
         )
+        words = (self._vocabulary.take(counted[place]) for place in codes)
+        spelt = pc.binary_join_element_wise(*words, b" ")
+        return self._counts(counted["hash_one"], counted["lang"], spelt, counted["hash_count"])
+
+    def totals(self) -> pa.Table:
+        """The words of each language, as the count of the empty phrase, which starts at each."""
+        langs = np.arange(len(self._languages), dtype=np.int32)
+        counts = np.bincount(self._langs, minlength=len(langs))
+        empty = pa.repeat(b"", len(langs))
+        return self._counts(hash_strings(self._languages), langs, empty, counts)
+
+    def names_of(self, langs: np.ndarray) -> pa.Array:
+        return self._languages.take(langs)
+
+    @staticmethod
+    def _counts(*columns: pa.Array | np.ndarray) -> pa.Table:
+        return pa.table(list(columns), names=["hash", "lang", "phrase", "count"])
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The three steps, as the tasks run them."""
+    """The steps that the tasks run."""
 
     min_count: int
     max_words: int
@@ -162,45 +181,95 @@ class _Search:
 
     def tally(self, chunks: Batches) -> Batches:
         for chunk in (row for batch in chunks for row in batch.to_pylist()):
-            found = _Words(chunk["content"]).slots(self.max_words, self.partitions)
-            slots, counts = self._bounded_counts(np.concatenate([slots for _, slots in found]))
-            tallies = (slots << _COUNT_BITS | counts).astype(_TALLY)
-            partitions, runs = pack_runs(slots >> KEY_BITS, tallies)
-            origin = np.full(len(runs), chunk["chunk"])
-            yield pa.record_batch({"partition": partitions, "chunk": origin, "tallies": runs})
+            found = _Words(chunk["content"]).hashed(self.max_words)
+            slots = [self._partition(hashes) << KEY_BITS | _key(hashes) for *_, hashes in found]
+            if slots:
+                slots, counts = self._bounded_counts(np.concatenate(slots))
+                tallies = slots.astype(_TALLY) << _COUNT_BITS | counts.astype(_TALLY)
+                partitions, runs = pack_runs(slots >> KEY_BITS, tallies)
+                origin = np.full(len(runs), chunk["chunk"])
+                yield pa.record_batch({"partition": partitions, "chunk": origin, "tallies": runs})
 
     def sift(self, partition: pa.Table) -> pa.Table:
-        chunks, tallies = unpack_runs(partition["chunk"], partition["tallies"], _TALLY)
-        keys, counts = tallies >> _COUNT_BITS, tallies & _LARGEST_COUNT
+        tallies, sizes = unpack_runs(partition["tallies"], _TALLY)
+        keys, counts = tallies >> _COUNT_BITS, tallies.astype(np.uint8)
         capacity = capacity_for(int(counts.sum()), self.min_count)
         summary = Summary(keys[:0], counts[:0])
         for first in range(0, len(keys), _INTAKE * capacity):
             some = slice(first, first + _INTAKE * capacity)
             summary = merge([summary, Summary(keys[some], counts[some])], capacity)
-        survives = np.isin(keys, summary.may_reach(self.min_count), kind="table")
-        chunks, runs = pack_runs(chunks[survives], keys[survives])
-        own = np.full(len(runs), partition["partition"][0].as_py())
-        return pa.table({"partition": own, "chunk": chunks, "keys": runs})
-
-    def count(self, chunk: pa.Table, survivors: pa.Table) -> pa.Table:
-        """The empty phrase starts at every word, so its count is the number of words."""
-        partitions, keys = unpack_runs(survivors["partition"], survivors["keys"], _TALLY)
-        wanted, words = pa.array(partitions << KEY_BITS | keys), _Words(chunk["content"][0].as_py())
-        counts = [words.count(np.arange(len(words.left)), 0)]
-        for length, (starts, slots) in enumerate(words.slots(self.max_words, self.partitions), 1):
-            is_wanted = pc.is_in(slots, wanted).to_numpy(zero_copy_only=False)
-            counts.append(words.count(starts[is_wanted], length))
-        return pa.concat_tables(counts)
+        surviving = np.flatnonzero(_marks(summary.may_reach(self.min_count))[keys])
+        senders = np.searchsorted(np.cumsum(sizes), surviving, "right")
+        chunks, runs = pack_runs(partition["chunk"].to_numpy()[senders], keys[surviving])
+        return pa.table({"chunk": chunks, "keys": runs})
+
+    def spell(self, chunk: pa.Table, survivors: pa.Table) -> pa.Table:
+        """For each partition and language, the phrases with a surviving key and their counts.
+
+        A rare phrase may be among them because its key survived in another partition. Its counts
+        then fall short of the threshold like those of any other.
+        """
+        is_wanted = _marks(unpack_runs(survivors["keys"], _TALLY)[0])
+        words, by_length = _Words(chunk["content"][0].as_py()), defaultdict(list)
+        for length, starts, hashes in words.hashed(self.max_words):
+            wanted = np.flatnonzero(is_wanted.take(_key(hashes)))
+            by_length[length].append((starts.take(wanted), hashes.take(wanted)))
+        counts = [words.count(n, *map(np.concatenate, zip(*own))) for n, own in by_length.items()]
+        counts = pa.concat_tables([words.totals(), *counts])
+
+        lists = self._partition(counts["hash"].to_numpy()) << 32 | counts["lang"].to_numpy()
+        counts, lists = counts.take(np.argsort(lists, kind="stable")), np.sort(lists)
+        owners, runs = pack_runs(lists, counts["count"].to_numpy().astype(_TALLY))
+        rows = np.searchsorted(owners, lists)
+        phrases = lists_by_row(rows, counts["phrase"].combine_chunks(), len(owners))
+        return pa.table(
+            {
+                "partition": owners >> 32,
+                "lang": words.names_of(owners.astype(np.int32)),
+                "phrases": pc.binary_join(phrases, b"\n"),
+                "counts": runs,
+            }
+        )
+
+    def add_up(self, partition: pa.Table) -> pa.Table:
+        counts, sizes = unpack_runs(partition["counts"], _TALLY)
+        langs = partition["lang"].combine_chunks().dictionary_encode()
+        phrases = pc.list_flatten(pc.split_pattern(partition["phrases"], b"\n"))
+        columns = {"lang": langs.indices.to_numpy().repeat(sizes), "phrase": phrases, "n": counts}
+        sums = pa.table(columns).group_by(["lang", "phrase"], use_threads=False)
+        frequent = sums.aggregate([("n", "sum")]).filter(pc.field("n_sum") >= self.min_count)
+        return pa.table(
+            {
+                "lang": langs.dictionary.take(frequent["lang"]),
+                "phrase": frequent["phrase"].cast(pa.string(), safe=False),
+                "occurrences": frequent["n_sum"].cast(pa.int64()),
+            }
+        )
+
+    def _partition(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(32)).view(np.int64) * self.partitions >> 32
 
     def _bounded_counts(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted slots with their counts, of which one too large for a tally takes several.
+        """The distinct slots in order and their counts, of which a large one takes several tallies.
 
         Counting stops at the threshold, beyond which a key survives anyway. So a phrase that makes
         up a third of the corpus weighs little on its partition.
         """
-        slots = np.sort(slots)
+        slots.sort()
         starts = np.flatnonzero(run_starts(slots))
         counts = np.minimum(np.diff(starts, append=len(slots)), self.min_count)
-        tallied = np.repeat(np.arange(len(starts)), -(-counts // _LARGEST_COUNT))
-        remaining = counts[tallied] - places_in_runs(tallied) * _LARGEST_COUNT
-        return slots[starts[tallied]], np.minimum(remaining, _LARGEST_COUNT)
+        if counts.max() > _LARGEST_COUNT:
+            tallied = np.repeat(np.arange(len(starts)), -(-counts // _LARGEST_COUNT))
+            remaining = counts[tallied] - places_in_runs(tallied) * _LARGEST_COUNT
+            starts, counts = starts[tallied], np.minimum(remaining, _LARGEST_COUNT)
+        return slots.take(starts), counts
+
+
+def _key(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & _KEYS - 1
+
+
+def _marks(keys: np.ndarray) -> np.ndarray:
+    marks = np.zeros(_KEYS, bool)
+    marks[keys] = True
+    return marks

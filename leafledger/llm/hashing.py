@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def hash_strings(values: pa.Array) -> np.ndarray:
     """The hash of each non-null string. Each distinct one is hashed once."""
@@ -13,6 +15,25 @@ def hash_strings(values: pa.Array) -> np.ndarray:
     return hashes[coded.indices.to_numpy()]
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """Another hash of each non-null string, which is several times faster for short ones.
+
+    Up to 16 bytes are read straight from the array's buffer, as two longs.
+    """
+    words = words.cast(pa.string())
+    _, offsets, content = words.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(words) + 1, words.offset * 4)
+    content = (content.to_pybytes() if content else b"") + bytes(8)
+    longs = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+    sizes = np.diff(bounds)
+    hashes = scramble(longs[bounds[:-1]] & _FIRST_BYTES.take(sizes, mode="clip"))
+    hashes += sizes.astype(np.uint64)
+    longer, longest = np.flatnonzero(sizes > 8), np.flatnonzero(sizes > 16)
+    hashes[longer] = scramble(hashes[longer]) ^ longs[bounds[longer + 1] - 8]
+    hashes[longest] = hash_strings(words.take(longest))
+    return hashes
+
+
 def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     """One hash for each run of so many consecutive hashes."""
     runs = hashes

@@ -1,7 +1,7 @@
 """Cutting one page into blocks of text, with what its markup says about each."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
@@ -89,7 +89,7 @@ class _Reader:
     def __init__(self) -> None:
         self._blocks: list[Block] = []
         self._open = [_Element()]
-        self._depths: Counter[str] = Counter()
+        self._depths: dict[str, int] = defaultdict(int)
         self._paths: dict[tuple[int, str], int] = {}
         self._named: list[_Element] = []
         self._mains: list[_Element] = []
@@ -116,13 +116,13 @@ class _Reader:
             self._pieces.append(" ")
         elif tag.name not in UNREAD and self._open[-1].name in BLOCKS:
             return
-        if self._depths.get(tag.name):
+        if self._depths[tag.name]:
             self._close(tag.name)
 
     def read(self, text: str) -> None:
         if not self._open[-1].is_unread:
             self._pieces.append(text := unescape(text))
-            self._linked += len(text.strip()) if self._depths.get("a") else 0
+            self._linked += len(text.strip()) if self._depths["a"] else 0
 
     def finish(self) -> list[Block]:
         self._end_block()
@@ -174,13 +174,15 @@ class _Reader:
                 return
 
     def _close_implied(self, name: str) -> None:
-        if self._depths.get("p") and self._open[-1].name not in UNREAD:
+        if self._depths["p"] and self._open[-1].name not in UNREAD:
             self._close("p")
         while name in _CLOSED_BY.get(self._open[-1].name, ()):
             self._close(self._open[-1].name)
 
     def _end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+        if not self._pieces:
+            return
+        if text := _single_spaced("".join(self._pieces)):
             around = self._open[-1]
             place = around.path, around.container, around.region, around.article is not None
             content = " ".join(self._tags), text, self._linked, around.heading
@@ -210,6 +212,11 @@ class _Text:
         return has_title or element.name == "form" or size == self._sizes[-1]
 
 
+def _single_spaced(text: str) -> str:
+    """Of all white space only the plain one is printable, so most texts need not be split."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
 def _inside(elements: list[_Element], blocks: int) -> list[bool]:
     """Whether each block lies in any of the elements."""
     changes = [0] * (blocks + 1)

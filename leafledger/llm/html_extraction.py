@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,7 @@ from leafledger.llm.batches import (
     text_slices,
     unsqueeze,
 )
-from leafledger.llm.hashing import hash_runs, hash_strings
+from leafledger.llm.hashing import hash_runs, hash_words
 from leafledger.llm.html_blocks import Block, read_blocks
 from leafledger.llm.html_selection import REPEATED, SITE_WIDE, UNIQUE, main_blocks
 from leafledger.llm.page_families import originals, sign
@@ -52,7 +53,7 @@ _NEGLIGIBLE = 1e-6
 
 _BUNDLED_BYTES = 4 << 20
 _COMPRESSION_LEVEL = 3
-_PAGES_AT_ONCE = 256
+_PAGES_AT_ONCE = 64
 
 _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -232,8 +233,8 @@ def _least_to_report(pages: int, site_pages: int | None, boilerplate: Boilerplat
     return 2 if expected > 1 and expected * math.exp(1 - expected) < _NEGLIGIBLE else 1
 
 
-def _extract(bundles: pa.Table, template: pa.Table, length: int) -> pa.Table:
-    rows, pages = [], _unbundle(bundles)
+def _extract(bundles: pa.Table, substrings: pa.Table, length: int) -> pa.Table:
+    rows, pages, template = [], _unbundle(bundles), _Template(substrings)
     while some := list(islice(pages, _PAGES_AT_ONCE)):
         levels = iter(_Stream([blocks for *_, blocks in some]).sharing(template, length).tolist())
         for _, page_id, url, blocks in some:
@@ -250,7 +251,16 @@ def _text(blocks: list[Block], places: list[int]) -> str:
 
 
 def _substring_keys(tokens: pa.Array, length: int) -> np.ndarray:
-    return hash_runs(hash_strings(tokens), length).view(np.int64)
+    return hash_runs(hash_words(tokens), length).view(np.int64)
+
+
+class _Template:
+    def __init__(self, substrings: pa.Table):
+        self._keys = pd.Index(substrings["substring"].to_numpy())
+        self._sharing = np.append(substrings["sharing"].to_numpy(), UNIQUE)
+
+    def sharing(self, keys: np.ndarray) -> np.ndarray:
+        return self._sharing[self._keys.get_indexer(keys)]
 
 
 class _Stream:
@@ -263,10 +273,9 @@ class _Stream:
         self.page_bounds = bounds[2 * np.cumsum([0, *map(len, pages)])]
         self._text_starts, self._text_ends = bounds[1::2], bounds[2::2]
 
-    def sharing(self, template: pa.Table, length: int) -> np.ndarray:
+    def sharing(self, template: _Template, length: int) -> np.ndarray:
         """For each block, the widest sharing whose substrings cover enough of its words."""
-        found = pc.index_in(_substring_keys(self.tokens, length), template["substring"])
-        at_start = template["sharing"].take(found).fill_null(UNIQUE).to_numpy()
+        at_start = template.sharing(_substring_keys(self.tokens, length))
         levels, size = np.full(len(self._text_starts), UNIQUE), len(self.tokens) + 1
         for level in (REPEATED, SITE_WIDE):
             starts = np.flatnonzero(at_start >= level)

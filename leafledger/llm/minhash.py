@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from leafledger.llm.batches import run_starts
-from leafledger.llm.hashing import hash_runs, hash_strings, scramble
+from leafledger.llm.hashing import hash_runs, hash_words, scramble
 
 _PROBES_AT_ONCE = 100_000
 
@@ -26,7 +26,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
     words = pc.ascii_split_whitespace(trimmed)
-    hashes = hash_strings(words.flatten())
+    hashes = hash_words(words.flatten())
     shingles = hash_runs(hashes, width)
 
     sets = []

@@ -16,17 +16,29 @@ class Repeats(NamedTuple):
 
 
 def sort_suffixes(tokens: np.ndarray, depth: int) -> np.ndarray:
-    """The suffix array by prefix doubling (Manber and Myers, 1993), carried ``depth`` tokens deep.
+    """The suffix array by prefix doubling, carried ``depth`` tokens deep.
 
-    Suffixes that agree so far stay in the order of their starts.
+    The first sort goes by as many tokens as fit a long, and later ones take only the suffixes that
+    still tie (Larsson and Sadakane, 2007). Lasting ties are in the order of their starts.
     """
-    keys, reach = tokens.astype(np.int64), 1
-    while reach < depth:
-        order, step = np.argsort(keys), min(reach, depth - reach)
-        ranks = np.zeros(len(tokens) + step, np.int64)
-        ranks[order] = np.cumsum(run_starts(keys[order]))
-        keys, reach = ranks[:-step] * (len(tokens) + 1) + ranks[step:], reach + step
-    return np.argsort(keys, kind="stable")
+    size, bits = len(tokens), int(tokens.max(initial=0) + 1).bit_length()
+    reach, padded = min(depth, 63 // bits), np.append(tokens + 1, np.zeros(depth, tokens.dtype))
+    keys = np.zeros(size, np.int64)
+    for step in range(reach):
+        keys <<= bits
+        keys |= padded[step : size + step]
+    order, tied, ranks = np.arange(size), np.arange(size), np.zeros(size + depth, np.int64)
+    while True:
+        by_key = np.argsort(keys)
+        order[tied] = suffixes = order[tied][by_key]
+        opens = run_starts(keys[by_key])
+        ranks[suffixes] = np.maximum.accumulate(tied * opens) + 1
+        tied = tied[~(opens & np.roll(opens, -1))]
+        if len(tied) == 0:
+            return order
+        step, suffixes = min(reach, depth - reach), order[tied]
+        keys = ranks[suffixes] * (size + 1) + (ranks[suffixes + step] if step else suffixes)
+        reach += step
 
 
 def common_prefixes(tokens: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:

@@ -74,7 +74,7 @@ def maximal_repeats(
     sizes = np.diff(heads, append=len(order))
     interval_at = np.full(len(tokens) + 1, -1)
     interval_at[order] = np.cumsum(opens) - 1
-    following = interval_at[order + 1]
+    following = np.where(order + length < bounds[1:][owners[order]], interval_at[order + 1], -1)
     successors = np.minimum.reduceat(following, heads)
     goes_on = (successors >= 0) & (successors == np.maximum.reduceat(following, heads))
     goes_on &= sizes[successors] == sizes

@@ -4,12 +4,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from leafledger.llm.batches import places_in_runs
+
 _SENTENCE_END = r"[.!?…。！？][^\pL\pN]*$"
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
+_LONGEST_SENTENCE = 64
 
 
 class Sentences:
-    """A sentence ends with its line, or at a space after a full stop or the like.
+    """A sentence ends with its line, at a space after a full stop or the like, or at its 64th.
 
     ``words`` holds every word in order as its place in ``vocabulary``, and ``sentence_of_word``
     its sentence. ``text_of_sentence`` and ``first_of_text`` lead from sentences to texts and back.
@@ -28,6 +31,7 @@ class Sentences:
         is_end = pc.match_substring_regex(distinct, _SENTENCE_END).take(codes)
         is_bound = np.append(True, is_end.to_numpy(zero_copy_only=False))
         is_bound[line_bounds] = True
+        is_bound = places_in_runs(np.cumsum(is_bound)) % _LONGEST_SENTENCE == 0
         self._bounds = np.flatnonzero(is_bound)
         self.first_of_text = np.searchsorted(self._bounds, self._first_chunks)
         self.text_of_sentence = np.searchsorted(self._first_chunks, self._bounds[:-1], "right") - 1

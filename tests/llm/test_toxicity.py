@@ -133,6 +133,12 @@ def test_most_held_out_sample_texts_are_found_and_clean_ones_do_not_add_up(spark
     assert len(book) > 1 << 20 and model.score(documents(spark, [(1, book)])).first().score < 0.5
 
 
+def test_weak_words_do_not_add_up_in_a_long_text_without_a_stop(spark):
+    text = " ".join(["odd", *VOCABULARY[:99]] * 500)
+    scored = ToxicityModel.of_lexicon({"odd ": 1}, -6).score(documents(spark, [(1, text)]))
+    assert scored.first().score == pytest.approx(plain_chance(1, -6))
+
+
 def test_length_alone_does_not_make_a_text_toxic(spark, model):
     book = " ".join(example(key)[0] for key in range(3001, 43_000, 4))
     scored = model.score(documents(spark, [(1, book), (2, book + " Quorch.")]))

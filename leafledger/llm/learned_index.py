@@ -13,16 +13,17 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leafledger.defaults import SEED
-from leafledger.llm.batches import places_in_runs
+from leafledger.llm.batches import places_in_runs, run_starts
 from leafledger.llm.routing import Router
 from leafledger.llm.vectors import (
     TILE_ROWS,
@@ -55,8 +56,8 @@ _CHANCE_MARGIN = 1e-9
 
 _PLACED = "vec_id long, embedding array<double>, part long"
 
-# Which rows of a block move on, to which child each, and their changed columns.
-_Moves = tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]
+# Which rows of a block move on, and their changed columns.
+_Moves = Iterator[tuple[np.ndarray, dict]]
 _Step = Callable[[pa.Table, np.ndarray, dict], _Moves]
 
 
@@ -71,7 +72,7 @@ class Tuning(NamedTuple):
 class LearnedIndex:
     """All ``rows``, each with the ``part`` that is its leaf, and the ``levels`` above them.
 
-    A level has each ``part`` that was cut, its ``router``, and the ``sizes`` of its children.
+    A level has each ``part`` that was cut, its ``router``, and the sizes of its ``children``.
     """
 
     rows: DataFrame
@@ -91,18 +92,15 @@ class LearnedIndex:
         rows = _at_root(_searchable(vectors))
         large = _sizes(rows).where(F.col("vectors") > _TOLERANCE * part_rows)
         leaves, levels = [], []
-        while len(levels) < _MOST_LEVELS and not (large := broadcast_if_small(large)).isEmpty():
+        while not (large := broadcast_if_small(large)).isEmpty():
             leaves.append(rows.join(large, "part", "left_anti"))
             routers = materialize(_fit_routers(rows, large, sample_size, part_rows, seed))
             rows = materialize(_through(routers, rows, _place, _PLACED))
-            children = materialize(_sizes(rows)).withColumn("parent", _parent())
-            sizes = F.collect_list(F.struct(F.col("part") % _MOST_CHILDREN, "rows")).alias("sizes")
-            families = children.groupBy(F.col("parent").alias("part")).agg(sizes)
-            levels.append(routers.join(families, "part"))
-            # A router that sends all rows one way cannot tell them apart, and no other would.
-            divided = families.where(F.size("sizes") > 1).select(F.col("part").alias("parent"))
-            large = children.where(F.col("vectors") > _TOLERANCE * part_rows)
-            large = large.join(divided, "parent", "left_semi")
+            children = materialize(_children(rows, _TOLERANCE * part_rows, len(levels) + 1))
+            about = F.struct(F.col("part") % _MOST_CHILDREN, "rows", "is_cut")
+            families = children.groupBy(_parent().alias("part")).agg(F.collect_list(about))
+            levels.append(materialize(routers.join(families.toDF("part", "children"), "part")))
+            large = children.where("is_cut")
         return cls(union_all([*leaves, rows]), levels)
 
     def tune(
@@ -117,7 +115,7 @@ class LearnedIndex:
         sample = materialize(_draw(_searchable(queries), 2 * sample_size))
         drawn = sample.select("vec_id").orderBy(_lot()).toArrow()["vec_id"].to_numpy()
         truth = (
-            _nearest(_at_root(self.rows), _at_root(sample), k, TILE_ROWS)
+            _nearest(_at_root(self.rows), _at_root(sample), _rerank, k, TILE_ROWS)
             .join(self.rows.select("vec_id", F.col("part").alias("leaf")), "vec_id")
             .select(F.col("query_id").alias("vec_id"), "leaf", F.lit(0.0).alias("log_chance"))
         )
@@ -136,17 +134,29 @@ class LearnedIndex:
         return Tuning(math.exp(bar), float((measured >= bar).mean()))
 
     def visits(self, queries: DataFrame, least_chance: float, k: int = 10) -> DataFrame:
-        """A row for each query and each ``part`` on its ways down, of which the last are leaves.
+        """Each query with each ``parent`` of which it visits ``leaves``, as one bit per child.
 
-        The chances of the leaves sum to 1, so at most 1 / ``least_chance`` are probable enough.
+        The chances of all leaves sum to 1, so at most 1 / ``least_chance`` are probable enough.
         """
-        start = {"log_chance": F.lit(0.0), "owed": F.lit(k + 1).cast("long")}
-        steps = [_at_root(_searchable(queries)).withColumns(start)]
+        start = {"log_chance": 0.0, "owed": k + 1, "leaves": 0}
+        queries = _at_root(_searchable(queries))
+        steps = [queries.withColumns({name: F.lit(value) for name, value in start.items()})]
         descend = partial(_descend, bar=math.log(least_chance) if least_chance else -math.inf)
         for level in self.levels:
-            schema = f"{_PLACED}, log_chance double, owed long"
-            steps.append(materialize(_through(level, steps[-1], descend, schema)))
-        return union_all(steps).select("vec_id", "embedding", "part")
+            schema = f"{_PLACED}, log_chance double, owed long, leaves long"
+            under_way = steps[-1].where("leaves = 0")
+            steps.append(materialize(_through(level, under_way, descend, schema)))
+        if not self.levels:
+            steps.append(queries.withColumns({"part": _parent(), "leaves": F.lit(1 << _ROOT)}))
+        arrived = union_all(steps).where("leaves != 0")
+        return arrived.select("vec_id", "embedding", F.col("part").alias("parent"), "leaves")
+
+    def comparisons(self, queries: DataFrame, least_chance: float, k: int = 10) -> int:
+        """How many rows lie in the leaves that the queries visit, which is what a search costs."""
+        leaves = _sizes(self.rows).withColumn("parent", _parent())
+        met = self.visits(queries, least_chance, k).join(leaves, "parent")
+        is_visited = F.bit_get("leaves", (F.col("part") % _MOST_CHILDREN).cast("int")) == 1
+        return met.where(is_visited).agg(F.sum("rows")).first()[0] or 0
 
     def search(
         self, queries: DataFrame, least_chance: float, k: int = 10, tile_rows: int = TILE_ROWS
@@ -158,7 +168,12 @@ class LearnedIndex:
         it has met k candidates; with fewer in the index it gets them all, and with none, nothing.
         """
         rows = materialize(first_copies(self.rows, F.xxhash64("embedding"), k + 1))
-        return _nearest(rows, self.visits(queries, least_chance, k), k, tile_rows)
+        # Leaves are small, so many share a tile, from which a query takes only its k best.
+        tile = F.pmod(F.xxhash64("parent"), 2 * rows.count() // tile_rows + 1)
+        rows = rows.withColumns({"leaf": F.col("part"), "parent": _parent()})
+        sides = rows, self.visits(queries, least_chance, k)
+        rows, visits = (side.withColumn("part", tile) for side in sides)
+        return _nearest(rows, visits, _rerank_leaves, k, tile_rows)
 
 
 def _searchable(vectors: DataFrame) -> DataFrame:
@@ -178,6 +193,14 @@ def _sizes(rows: DataFrame) -> DataFrame:
     return rows.groupBy("part").agg(F.count("*").alias("rows"), vectors)
 
 
+def _children(rows: DataFrame, most_vectors: int, depth: int) -> DataFrame:
+    """The sizes of the parts that the rows were just sent to, and whether each ``is_cut`` again."""
+    # A router that sends all rows one way cannot tell them apart, and no other would.
+    has_siblings = F.count("*").over(Window.partitionBy(_parent())) > 1
+    is_cut = (F.col("vectors") > most_vectors) & has_siblings & F.lit(depth < _MOST_LEVELS)
+    return _sizes(rows).withColumn("is_cut", is_cut)
+
+
 def _lot() -> Column:
     return F.xxhash64("vec_id", F.lit(SEED))
 
@@ -219,49 +242,77 @@ def _through(level: DataFrame, vectors: DataFrame, step: _Step, schema: str) ->
         (node,) = own.to_pylist()
         router = Router.from_bytes(node["router"])
         chances = router.log_chances(as_matrix(some["embedding"], len(router.centre)))
-        rows, children, changes = step(some, chances, node)
-        moved = some.take(rows)
-        columns = {name: moved[name] for name in moved.column_names}
-        yield columns | changes | {"part": node["part"] << _CHILD_BITS | children}
+        for rows, changes in step(some, chances, node):
+            moved = some.take(rows)
+            yield {name: moved[name] for name in moved.column_names} | changes
 
     return search_in_tiles(vectors, level.withColumn("vec_id", F.col("part")), route, schema)
 
 
+def _child(node: dict, places: np.ndarray) -> np.ndarray:
+    return node["part"] << _CHILD_BITS | places
+
+
 def _place(rows: pa.Table, chances: np.ndarray, node: dict) -> _Moves:
-    return np.arange(len(rows)), chances.argmax(axis=1), {}
+    yield np.arange(len(rows)), {"part": _child(node, chances.argmax(axis=1))}
 
 
 def _follow(ways: pa.Table, chances: np.ndarray, node: dict) -> _Moves:
     """Take each query one step towards its ``leaf``."""
-    below = node["part"].bit_length() + _CHILD_BITS
-    children = np.array([leaf >> leaf.bit_length() - below for leaf in ways["leaf"].to_pylist()])
-    rows, children = np.arange(len(ways)), children % _MOST_CHILDREN
-    return rows, children, {"log_chance": ways["log_chance"].to_numpy() + chances[rows, children]}
+    below, rows = node["part"].bit_length() + _CHILD_BITS, np.arange(len(ways))
+    parts = np.array([leaf >> leaf.bit_length() - below for leaf in ways["leaf"].to_pylist()])
+    chances = ways["log_chance"].to_numpy() + chances[rows, parts % _MOST_CHILDREN]
+    yield rows, {"part": parts, "log_chance": chances}
 
 
 def _descend(queries: pa.Table, chances: np.ndarray, node: dict, bar: float) -> _Moves:
-    """Take each query to its probable children, and to as many as hold the rows it is ``owed``."""
-    sizes = np.zeros(chances.shape[1], np.int64)
-    for child, rows in map(dict.values, node["sizes"]):
-        sizes[child] = rows
+    """Take each query to its probable children, and to as many as hold the rows it is ``owed``.
+
+    It moves on to those that are cut again, and stays behind once with all that are ``leaves``.
+    """
+    sizes, is_cut = np.zeros(chances.shape[1], np.int64), np.zeros(chances.shape[1], bool)
+    for child, *about in map(dict.values, node["children"]):
+        sizes[child], is_cut[child] = about
     ranked = np.argsort(-chances, axis=1, kind="stable")
     chances = queries["log_chance"].to_numpy()[:, None] + np.take_along_axis(chances, ranked, 1)
     passed = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
     owed = (queries["owed"].to_numpy()[:, None] - passed).clip(0)
-    visited = np.nonzero(((chances >= bar) | (owed > 0)) & (sizes[ranked] > 0))
-    return visited[0], ranked[visited], {"log_chance": chances[visited], "owed": owed[visited]}
+    is_visited = ((chances >= bar) | (owed > 0)) & (sizes[ranked] > 0)
+
+    on = np.nonzero(is_visited & is_cut[ranked])
+    yield on[0], {"part": _child(node, ranked[on]), "log_chance": chances[on], "owed": owed[on]}
+    leaves = np.bitwise_or.reduce((is_visited & ~is_cut[ranked]) << ranked, axis=1)
+    yield np.flatnonzero(leaves), {"leaves": leaves[leaves != 0]}
 
 
 def _width(*tables: pa.Table) -> int:
     return max(pc.max(pc.list_value_length(table["embedding"])).as_py() for table in tables)
 
 
-def _nearest(rows: DataFrame, queries: DataFrame, k: int, tile_rows: int) -> DataFrame:
+def _nearest(
+    rows: DataFrame, queries: DataFrame, rerank: Callable, k: int, tile_rows: int
+) -> DataFrame:
     schema = "query_id long, vec_id long, score double"
-    found = search_in_tiles(rows, queries, partial(_rerank, k=k), schema, tile_rows)
+    found = search_in_tiles(rows, queries, partial(rerank, k=k), schema, tile_rows)
     return best_per_query(found, F.asc("score"), k).select("query_id", "rank", "vec_id", "score")
 
 
+def _rerank_leaves(rows: pa.Table, visits: pa.Table, k: int) -> Iterator[dict]:
+    """Each query's best among the leaves of a tile that it visits."""
+    rows = rows.sort_by("leaf")
+    parents, masks = visits["parent"].to_numpy(), visits["leaves"].to_numpy()
+    leaves, found = rows["leaf"].to_numpy(), []
+    for start, end in pairwise([*np.flatnonzero(run_starts(leaves)), len(leaves)]):
+        parent, child = divmod(leaves[start], _MOST_CHILDREN)
+        if len(visitors := np.flatnonzero((parents == parent) & (masks >> child & 1))):
+            found += _rerank(rows[start:end], visits.take(visitors), k)
+    columns = {name: [some[name] for some in found] for name in ("query_id", "vec_id", "score")}
+    query, row, score = (np.concatenate(own or [leaves[:0]]) for own in columns.values())
+    order = np.lexsort((row, score, query))
+    best = order[places_in_runs(query[order]) < k]
+    yield {"query_id": query[best], "vec_id": row[best], "score": score[best]}
+
+
 def _rerank(rows: pa.Table, queries: pa.Table, k: int) -> Iterator[dict]:
     """Shortlist by a matrix product, then measure the shortlist from the differences."""
     ids, query_ids = rows["vec_id"].to_numpy(), queries["vec_id"].to_numpy()

@@ -27,8 +27,7 @@ def as_rows(spark, points):
 
 
 def compared_per_query(index, queries, least_chance):
-    met = index.visits(queries, least_chance).join(index.rows.select("part"), "part")
-    return met.count() / queries.count()
+    return index.comparisons(queries, least_chance) / queries.count()
 
 
 def test_the_graph_is_cut_into_equal_parts_along_few_edges():

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from leafledger.llm.descent import Adam
 
@@ -20,6 +21,9 @@ _SHRINKAGE = 0.05
 # The chance that a clean document is labelled toxic, which no sentence should be blamed for.
 LABEL_NOISE = 0.002
 
+# Every step starts each task anew, so a task should have about this much to do.
+_HITS_PER_TASK = 1_000_000
+
 # Sums of multiples of this are exact, so the fit does not depend on their order.
 _GRAIN = 2.0**-24
 
@@ -67,7 +71,8 @@ def fit_weights(bags: DataFrame, count: int) -> tuple[np.ndarray, float]:
     """
     weights, bias = np.zeros(count), np.array([_FIRST_BIAS])
     descent = Adam([weights, bias])
-    cached = bags.rdd.map(_as_bags).cache()
+    hits = bags.agg(F.sum(F.size("feature"))).first()[0] or 0
+    cached = bags.coalesce(hits // _HITS_PER_TASK + 1).rdd.map(_as_bags).cache()
     try:
         for step in range(_STEPS if count else 0):
             slopes = cached.map(lambda some: some.slopes(weights, bias[0])).treeReduce(add)

@@ -91,7 +91,7 @@ class ToxicityModel:
         examples = _draw_examples(documents, labels, most_per_label, seed)
         features = FeatureTable.of_rows(_telling_features(examples))
         bags = map_wide_rows(examples, partial(_to_bags, features=features), BAGS_SCHEMA)
-        return cls(features, *fit_weights(materialize(bags.hint("rebalance")), len(features)))
+        return cls(features, *fit_weights(materialize(bags), len(features)))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and the ``offending`` sentences.

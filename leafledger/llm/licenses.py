@@ -4,8 +4,8 @@ Every run of a few words in a document is hashed and joined to the places where
 it. A match at word p of the document and word q of a template votes for the diagonal p - q. A copy
 of the template puts all its votes on one diagonal, and each inserted or dropped word shifts the
 rest to a neighbouring one. So neighbouring diagonals are merged into a candidate. Votes prove an
-exact copy; for a reworded one, the document's words around it are read again and compared with the
-template by edit distance. Texts are shuffled only if the candidates are too many to broadcast.
+exact copy; for a reworded one, the document's words around it are read again and aligned with the
+template within a band. Texts are shuffled only if the candidates are too many to broadcast.
 """
 
 import json
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from leafledger.llm.alignment import edits_to_prefixes
 from leafledger.llm.license_templates import ALL_TEMPLATES, BASE_PHRASES, Template
 from leafledger.llm.texts import text_or_empty
 from leafledger.operators.joins import broadcast_if_small, join_totals
@@ -33,7 +34,11 @@ _OTHER_WORD = "?"
 _MOST_GRAMS_TO_BROADCAST = 200_000
 
 _DOCUMENT = ["doc_id", "text_hash"]
-_CANDIDATE = ["template", "earliest", "start", "stop", "latest"]
+_CANDIDATE = ["template", "earliest", "start", "stop", "latest", "unvoted_before", "unvoted_after"]
+
+# The outermost vote may be for a phrase that the template repeats, and so on the wrong diagonal.
+# An end is aligned from this many words further in, where the other votes put it right.
+_RUN_UP_WORDS = 32
 
 # Keeps the reach of a template finite even if it asks for no similarity at all.
 _TINY = 1e-9
@@ -217,6 +222,8 @@ def _candidates(pooled: DataFrame) -> DataFrame:
         first["position"].alias("start"),
         (last["position"] + width).alias("stop"),
         (last["position"] + width + reach(last_place - last["place"])).alias("latest"),
+        first["place"].alias("unvoted_before"),
+        (last_place - last["place"]).alias("unvoted_after"),
     )
 
 
@@ -246,12 +253,11 @@ def _verify(passages: DataFrame) -> DataFrame:
     """The most similar span around each candidate's votes, if it is close enough to the template.
 
     All good alignments meet on the voted diagonals. So what an earlier start costs does not depend
-    on the stop, and each end is measured alone. The best sum is then measured as a whole. Of
-    equally similar spans the shortest wins. Passages with too few template words are skipped.
+    on the stop, and each end is aligned once, outwards. The best sum is then measured as a whole.
+    Of equally similar spans the shortest wins. Passages with too few template words are skipped.
     """
-    earliest, wanted, least = F.col("earliest"), F.length("spelling"), F.col("min_similarity")
-    first, last = F.col("start"), F.col("stop")
-    starts, stops = F.sequence(earliest, first), F.sequence(last, earliest + F.length("spelt"))
+    earliest, wanted, least = F.col("earliest"), F.size("wording"), F.col("min_similarity")
+    first, last, latest = F.col("start"), F.col("stop"), earliest + F.size("words")
     symbols = F.concat(F.lit(_OTHER_WORD), "spelling")
 
     def symbol(word: Column) -> Column:
@@ -261,7 +267,7 @@ def _verify(passages: DataFrame) -> DataFrame:
         return F.levenshtein(F.substr("spelt", start - earliest + 1, stop - start), "spelling")
 
     def span(start: Column, stop: Column, cost: Column) -> Column:
-        longer = F.greatest(stop - start, F.size("wording"))
+        longer = F.greatest(stop - start, wanted)
         return F.struct(
             ((longer - cost) / longer).alias("similarity"),
             (start - stop).alias("brevity"),
@@ -269,29 +275,57 @@ def _verify(passages: DataFrame) -> DataFrame:
             stop.alias("stop"),
         )
 
-    def best_from(start: Column, cost: Column) -> Column:
-        extra = cost - F.get("by_stop", 0)
-        spans = F.zip_with(stops, "by_stop", lambda stop, own: span(start, stop, own + extra))
+    def best_from(extra: Column, before: Column) -> Column:
+        start, cost = first - before, F.col("voted_edits") + extra
+        spans = F.transform("by_stop", lambda own, after: span(start, last + after, cost + own))
         return F.array_max(spans)
 
-    def once(value: Column) -> Column:
-        """Exploding one value keeps Spark from computing it again wherever it is used."""
-        return F.explode(F.array(value))
-
+    hopeful = (
+        passages.withColumn("spelt", _once(F.array_join(F.transform("words", symbol), "")))
+        .where(F.length(F.replace("spelt", F.lit(_OTHER_WORD))) / wanted >= least)
+        .withColumn("voted_edits", _once(edits(first, last)))
+    )
+    forwards = F.col("words"), F.col("wording"), latest - last, F.col("unvoted_after")
+    backwards = F.reverse("words"), F.reverse("wording"), first - earliest, F.col("unvoted_before")
     chosen = F.col("best.start"), F.col("best.stop")
     return (
-        passages.withColumn("spelt", once(F.array_join(F.transform("words", symbol), "")))
-        .where(F.length(F.replace("spelt", F.lit(_OTHER_WORD))) / wanted >= least)
-        .withColumn("by_start", once(F.transform(starts, lambda start: edits(start, last))))
-        .withColumn("by_stop", once(F.transform(stops, lambda stop: edits(first, stop))))
-        .withColumn("best", once(F.array_max(F.zip_with(starts, "by_start", best_from))))
-        .withColumn("best", once(span(*chosen, edits(*chosen))))
+        hopeful.transform(_with_end_costs, "by_stop", *forwards)
+        .transform(_with_end_costs, "by_start", *backwards)
+        .withColumn("best", _once(F.array_max(F.transform("by_start", best_from))))
+        .withColumn("best", _once(span(*chosen, edits(*chosen))))
         .where(F.col("best.similarity") >= least)
         .select(*_DOCUMENT, "template", "start", "stop", "best")
         .distinct()
     )
 
 
+def _with_end_costs(
+    passages: DataFrame, name: str, words: Column, wording: Column, spare: Column, unvoted: Column
+) -> DataFrame:
+    """Add by how much the edits change if a span takes none, one, ... of the last ``spare`` words.
+
+    They are aligned with the last ``unvoted`` words of the template, from a little before both.
+    """
+
+    def last(items: Column, count: Column) -> Column:
+        count = F.least(count + _RUN_UP_WORDS, F.size(items)).cast("int")
+        return _once(F.slice(items, -count, count))
+
+    ends = passages.withColumn("end", last(words, spare)).withColumn("due", last(wording, unvoted))
+    shortest = (F.size("end") - spare).cast("int")
+    edits = edits_to_prefixes(F.col("end"), F.col("due"), shortest, _RUN_UP_WORDS // 2)
+    return (
+        ends.withColumn(name, _once(F.when(spare > 0, edits).otherwise(F.lit([0]))))
+        .withColumn(name, _once(F.transform(name, lambda own: own - F.get(name, 0))))
+        .drop("end", "due")
+    )
+
+
+def _once(value: Column) -> Column:
+    """Exploding one value keeps Spark from computing it again wherever it is used."""
+    return F.explode(F.array(value))
+
+
 def _drop_echoes(verified: DataFrame) -> DataFrame:
     """One span for each place, though repeated phrases and long insertions lead there twice.
 

@@ -2,10 +2,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from leafledger.llm.alignment import edits_to_prefixes
 from leafledger.llm.license_templates import BASE_PHRASES, LICENSE_NOTICES, Template
 from leafledger.llm.licenses import find_license_spans, scan_licenses
-from tests.llm.corpus import documents, made_up_words, prose, with_clashes
+from tests.llm.corpus import documents, made_up_words, prose, table, with_clashes
 from tests.support import plan_of, recorded_plans, sorted_rows
 
 
@@ -121,6 +123,42 @@ def test_a_long_notice_is_measured_on_ends_that_cast_no_vote(spark):
     assert sorted_rows(spans, "first_word", "last_word", "similarity") == [(300, 799, 440 / 500)]
 
 
+def test_a_notice_of_thousands_of_words_is_aligned_to_both_its_ends(spark):
+    notice = [f"word{place}" for place in range(3000)]
+    # The rewording is made up for the test: every third word of either end is another or is gone.
+    head = ["x" if at % 3 == 2 else own for at, own in enumerate(notice[:450])]
+    tail = [own for at, own in enumerate(notice[-450:]) if at % 3]
+    text = " ".join([prose(900, 1), *head, *notice[450:-450], *tail, prose(900, 2)])
+    template = Template("own", " ".join(notice), 0.75)
+    spans = find_license_spans(documents(spark, [(1, text)]), [template])
+    assert sorted_rows(spans, "first_word", "last_word", "similarity") == [(900, 3749, 0.9)]
+
+
+def plain_edits_to_prefixes(words, wording):
+    edits, found = list(range(len(wording) + 1)), [len(wording)]
+    for length, word in enumerate(words, 1):
+        before, edits = edits, [length]
+        for at, wanted in enumerate(wording):
+            edits.append(min(before[at] + (word != wanted), before[at + 1] + 1, edits[at] + 1))
+        found.append(edits[-1])
+    return found
+
+
+def test_one_sweep_gives_the_distance_to_every_prefix_and_a_narrow_band_never_less(spark):
+    draw, rows = random.Random(3), []
+    for key in range(300):
+        words, wording = (draw.choices("abc", k=draw.randrange(14)) for _ in range(2))
+        rows.append((key, words, wording, draw.randint(0, len(words))))
+    schema = "key int, words array<string>, wording array<string>, shortest int"
+    columns = [F.col(name) for name in ("words", "wording", "shortest")]
+    bands = (edits_to_prefixes(*columns, slack) for slack in (14, 1))
+    *found, missing = sorted_rows(table(spark, schema, [*rows, (300,)]).select("key", *bands))
+    assert missing == (300, None, None)
+    for (_, words, wording, shortest), (_, wide, narrow) in zip(rows, found, strict=True):
+        assert wide == plain_edits_to_prefixes(words, wording)[shortest:]
+        assert all(own == exact or own > exact > 3 for own, exact in zip(narrow, wide, strict=True))
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [
         (None, "CC BY-NC"),

@@ -32,7 +32,7 @@ def number_as_delivered(rows: DataFrame, name: str, after: int = 0) -> tuple[Dat
     """``number_rows`` for rows that come sorted already. Also gives how many they are."""
     ranges = _frozen_ranges(rows)
     sizes = dict(ranges.groupBy("_range").count().collect())
-    number = _before_range(sizes, "bigint") + F.col("_place") + after
+    number = before_range(sizes, "bigint") + F.col("_place") + after
     return ranges.select(number.alias(name), *rows.columns), sum(sizes.values())
 
 
@@ -55,24 +55,28 @@ def running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -
     )
     return ranges.select(
         *rows.columns,
-        (_before_range(sizes, "bigint") + F.col("_place")).alias("position"),
-        (_before_range(totals, kind) + summed.over(so_far)).alias("running_total"),
+        (before_range(sizes, "bigint") + F.col("_place")).alias("position"),
+        (before_range(totals, kind) + summed.over(so_far)).alias("running_total"),
         F.lit(sum(totals.values())).cast(kind).alias("grand_total"),
     )
 
 
+def place_in_range() -> Column:
+    """A row's place in its partition, from 1."""
+    return F.monotonically_increasing_id() % _PLACES_PER_RANGE + 1
+
+
+def before_range(totals: dict, kind: str) -> Column:
+    """The sum of ``totals`` over the ranges before the row's own ``_range``."""
+    in_order = (totals.get(index, 0) for index in range(max(totals, default=0)))
+    return pick(accumulate(in_order, initial=0), F.col("_range"), kind)
+
+
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Unlike ``orderBy``, this also spreads rows that arrive in a single partition."""
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def _frozen_ranges(ranges: DataFrame) -> DataFrame:
-    place = F.monotonically_increasing_id() % _PLACES_PER_RANGE + 1
-    marked = ranges.withColumns({"_range": F.spark_partition_id(), "_place": place})
+    marked = ranges.withColumns({"_range": F.spark_partition_id(), "_place": place_in_range()})
     return freeze_partitions(marked)
-
-
-def _before_range(totals: dict, kind: str) -> Column:
-    """The sum of ``totals`` over the ranges before the row's own."""
-    in_order = (totals.get(index, 0) for index in range(max(totals, default=0)))
-    return pick(accumulate(in_order, initial=0), F.col("_range"), kind)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from leafledger.functions.dates import completed_years, month_label, month_start
 from leafledger.functions.measures import exact_mean
 from leafledger.functions.text import fold_text
-from leafledger.operators.ordering import number_rows
+from leafledger.operators.ranking import largest_first
 
 # The arguments of the sales listing, and the column by which each sorts, descending.
 SORT_COLUMNS = {"monto": "monto", "fecha": "fecha_venta"}
@@ -113,9 +113,10 @@ def list_sales(sales: DataFrame, sort_by: str | None) -> DataFrame:
     """All sales: the largest first for ``"monto"``, the newest first for ``"fecha"``.
 
     Case and accents of the argument do not matter, and any other argument asks for no order. A
-    sorted listing has a ``list_position``, so that its order survives being stored.
+    sorted listing has a ``list_position``, so that its order survives being stored. The sales are
+    read more than once and must be the same each time, as those of a stored table are.
     """
     column = SORT_COLUMNS.get(fold_text(sort_by or ""))
     if column is None:
         return sales
-    return number_rows(sales, [F.desc_nulls_last(column), "id_ventas"], "list_position")
+    return largest_first(sales, column, "id_ventas", "list_position")

@@ -62,10 +62,10 @@ class Database:
 
     def largest_key(self, table: Table, claims: DataFrame | None = None) -> int:
         """The largest key that is stored or stands in ``claims``; 0 if there is none."""
-        keys = self.read(table).select(table.key)
+        keys = {self._stored(table).largest_key()}
         if claims is not None:
-            keys = keys.union(claims.select(table.key))
-        return keys.agg(F.max(table.key)).first()[0] or 0
+            keys.add(claims.agg(F.max(table.key)).first()[0])
+        return max(keys - {None}, default=0)
 
     def append(self, table: Table, rows: DataFrame, load: str, check: Check | None = None) -> None:
         """Add the rows as one load, unless a load of this name was ever added.

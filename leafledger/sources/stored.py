@@ -15,6 +15,7 @@ Check = Callable[[DataFrame], None]
 
 _REWRITE = "rewrite-"
 _COMPACTED = "compacted-"
+_KEY_MARKS = "_largest_keys"
 
 # Spark would take a folder with any other name for hidden, for a pattern or for a partition.
 _LOAD_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
@@ -81,6 +82,24 @@ class StoredTable:
             return None
         return compacted[0].removeprefix(_COMPACTED), *self.folders(compacted)
 
+    def largest_key(self) -> int | None:
+        """The largest whole number in the first column. No load is read for it a second time.
+
+        The loads of a version never change or leave it. So those that were read together are each
+        marked with the largest key among them, and a stop between two marks only costs a read.
+        """
+        version = self._folder(self._version())
+        marks = dict(name.rsplit("@", 1) for name in self._files.names(f"{version}/{_KEY_MARKS}"))
+        keys = [int(key) for key in marks.values()]
+        unread = [name for name in self._files.names(version) if name not in marks]
+        if unread:
+            rows = read_folders(self.spark, self.schema, [f"{version}/{name}" for name in unread])
+            if (found := rows.agg(F.max(self.schema[0].name)).first()[0]) is not None:
+                keys.append(found)
+                for name in unread:
+                    self._files.make_folder(f"{version}/{_KEY_MARKS}/{name}@{found}")
+        return max(keys, default=None)
+
     def folders(self, loads: Iterable[str]) -> list[str]:
         current = self._folder(self._version())
         return [f"{current}/{load}" for load in loads]

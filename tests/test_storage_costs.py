@@ -18,7 +18,7 @@ from leafledger.plans.journal import rejected_lines
 from leafledger.reports.lookups import harvest_yield
 from leafledger.schema import CUSTOMERS, DELIVERIES, DELIVERY_QUEUE, HARVESTS, LOTS, SALES, TASKS
 from leafledger.scratch import scratch_space
-from leafledger.sources import narrowing
+from leafledger.sources import Database, narrowing
 from tests.support import assert_matches_sql, frame, rows_moved, sorted_rows, stop_before_commit
 
 ROWS = 400_000
@@ -69,6 +69,28 @@ def test_verdicts_are_the_same_however_the_tables_are_narrowed(
     assert_matches_sql(job(spark, small_folder), plain_sql(job), small_folder)
 
 
+def test_no_load_is_read_twice_for_the_largest_key(spark, database):
+    def largest_and_read():
+        with rows_moved(spark) as moved:
+            largest = Database(spark, database.location).largest_key(HARVESTS)
+        return largest, moved["read"]
+
+    assert largest_and_read() == (0, 0)
+    fill(database, HARVESTS, ROWS)
+    assert [largest_and_read(), largest_and_read()] == [(ROWS - 1, ROWS), (ROWS - 1, 0)]
+    database.append(HARVESTS, frame(spark, HARVESTS, (-7,)), "lower")
+    assert largest_and_read() == (ROWS - 1, 1)
+    with stop_before_commit("lost"):
+        database.append(HARVESTS, frame(spark, HARVESTS, (2**50,)), "lost")
+    database.append(HARVESTS, frame(spark, HARVESTS, (2**40,), (None,)), "higher")
+    assert [largest_and_read(), largest_and_read()] == [(2**40, 2), (2**40, 0)]
+    assert database.largest_key(HARVESTS, frame(spark, HARVESTS, (2**41,))) == 2**41
+    assert spark.table(database.name_of(HARVESTS)).count() == ROWS + 3
+
+    database.replace(HARVESTS, frame(spark, HARVESTS, (-3,)))
+    assert [largest_and_read(), largest_and_read()] == [(-3, 1), (-3, 0)]
+
+
 def test_a_lookup_reads_little_of_a_compacted_table(spark, database):
     fill(database, HARVESTS, ROWS)
     keys, shares = spark.range(11, ROWS + 12, ROWS // 10).toDF("id_cosechas"), []

@@ -1,4 +1,4 @@
-"""A stored table in falling order with gapless positions, for the price of one shuffle.
+"""Gapless positions for the rows of a stored table, for the price of one shuffle.
 
 Spark draws the bounds of a sort anew for every action, so its ranges cannot be counted without
 storing them. Here the bounds are drawn once and become constants of the plan. The ranges are then
@@ -25,18 +25,44 @@ def largest_first(rows: DataFrame, column: str, key: str, name: str) -> DataFram
     value that most rows share is spread over many ranges. The rows are read more than once and must
     be the same each time; ``number_rows`` is for those that are random or costly to compute.
     """
-    count, order = rows.count(), [F.desc_nulls_last(column), key]
+    ranges, parts = _in_ranges(rows, column, key)
+    return (
+        ranges.repartitionById(parts, "_range")
+        .sortWithinPartitions(F.desc_nulls_last(column), key)
+        .select(_position_among(ranges).alias(name), *rows.columns)
+    )
+
+
+def number_chosen(rows: DataFrame, is_chosen: Column, key: str, name: str) -> DataFrame:
+    """All rows, led by a column that counts the chosen ones from 1 by rising ``key``.
+
+    It is null where ``is_chosen`` is false or null. The rows must be the same each time they are
+    read, as for ``largest_first``.
+    """
+    marked = rows.withColumns({"_tie": F.lit(0), "_chosen": is_chosen})
+    ranges, parts = _in_ranges(marked, "_tie", key)
+    number = F.when(F.col("_chosen"), _position_among(ranges.where("_chosen")))
+    return (
+        ranges.repartitionById(parts, "_range")
+        .sortWithinPartitions(F.desc_nulls_last("_chosen"), key)
+        .select(number.alias(name), *rows.columns)
+    )
+
+
+def _in_ranges(rows: DataFrame, column: str, key: str) -> tuple[DataFrame, int]:
+    """The rows with their ``_range``, and how many ranges of about equal size there are."""
+    count = rows.count()
     most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = min(most, math.ceil(count / _ROWS_WORTH_A_RANGE) + 2)
     share = min(parts * _SAMPLES_PER_RANGE / max(count, 1), 1.0)
     sample = rows.select(column, key).dropna(subset=key).sample(fraction=share, seed=SEED)
-    ranges = _between_fences(rows, column, key, _fences(sample.collect(), parts))
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    return (
-        ranges.repartitionById(parts, "_range")
-        .sortWithinPartitions(*order)
-        .select((before_range(sizes, "bigint") + place_in_range()).alias(name), *rows.columns)
-    )
+    return _between_fences(rows, column, key, _fences(sample.collect(), parts)), parts
+
+
+def _position_among(counted: DataFrame) -> Column:
+    """A row's position, once each range is a partition that begins with its counted rows."""
+    sizes = dict(counted.groupBy("_range").count().collect())
+    return before_range(sizes, "bigint") + place_in_range()
 
 
 def _fences(sample: list[tuple], parts: int) -> list[tuple]:

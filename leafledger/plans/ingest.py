@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from leafledger.integrity.gates import check_lines, fault_columns, with_errors
 from leafledger.integrity.keys import duplicate_keys
 from leafledger.operators.concurrency import run_together
-from leafledger.operators.joins import union_all
 from leafledger.operators.lineage import materialize
-from leafledger.operators.ordering import number_rows
+from leafledger.operators.ranking import number_chosen
 from leafledger.plans.journal import finish_loads, journal_of, last_run, load_name, rejected_lines
 from leafledger.schema import Queue
 from leafledger.sources import Database, Source
@@ -93,9 +92,7 @@ def _with_records(assessed: DataFrame, queue: Queue, last_key: int) -> DataFrame
     table = queue.target
     own_key = F.col(f"typed.{table.key}") if queue.brings_keys else F.lit(None)
     accepted = F.isnull("error")
-    needs_key = accepted & own_key.isNull()
-    numbered = number_rows(assessed.where(needs_key), ["id_fila"], "place")
-    placed = union_all([numbered, assessed.where(~needs_key)])
+    placed = number_chosen(assessed, accepted & own_key.isNull(), "id_fila", "place")
     record = F.struct(
         F.coalesce(own_key, F.col("place") + last_key).alias(table.key),
         *(f"typed.{field.name}" for field in table.values),

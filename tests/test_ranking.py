@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leafledger import session
 from leafledger.operators import ranking
 from leafledger.operators.lineage import materialize
-from leafledger.operators.ranking import largest_first
+from leafledger.operators.ranking import largest_first, number_chosen
 from leafledger.schema import SALES
 from tests.support import frame, recorded_plans, rows_moved, rows_of
 
@@ -44,3 +44,17 @@ def test_a_common_value_is_spread_and_the_rows_are_shuffled_once_and_never_store
     assert [*firsts, count + 1] == [1, *(last + 1 for last in lasts)]
     assert max(last - first for first, last in zip(firsts, lasts)) < count / 5
     assert rows_of(listing.where("id IN (1, 9)"), "position") == [(99_997,), (99_998,)]
+
+
+@pytest.mark.parametrize("count, chosen_share", [(0, 0), (1, 1), (500, 0), (3000, 0.6)])
+def test_only_chosen_rows_are_counted_and_all_are_kept(spark, monkeypatch, count, chosen_share):
+    monkeypatch.setattr(ranking, "_ROWS_WORTH_A_RANGE", 100)
+    draw = random.Random(count)
+    keys = draw.sample(range(-(2**40), 2**40), count)
+    # No key of the highest quarter is chosen, so the last ranges have nothing to count.
+    chosen = sorted(key for key in keys if key < 2**39 and draw.random() < chosen_share)
+    places = {key: place for place, key in enumerate(chosen, 1)}
+    rows = [(key, key in places or draw.choice([False, None])) for key in keys]
+    rows = spark.createDataFrame(rows, "id long, wanted boolean")
+    numbered = rows_of(number_chosen(rows, F.col("wanted"), "id", "place"), "id", "place")
+    assert sorted(numbered) == [(key, places.get(key)) for key in sorted(keys)]

@@ -16,10 +16,26 @@ from leafledger.plans.backfill import backfill_harvests
 from leafledger.plans.ingest import apply_queue
 from leafledger.plans.journal import rejected_lines
 from leafledger.reports.lookups import harvest_yield
-from leafledger.schema import CUSTOMERS, DELIVERIES, DELIVERY_QUEUE, HARVESTS, LOTS, SALES, TASKS
+from leafledger.schema import (
+    CUSTOMERS,
+    DELIVERIES,
+    DELIVERY_QUEUE,
+    HARVEST_QUEUE,
+    HARVESTS,
+    LOTS,
+    SALES,
+    TASKS,
+)
 from leafledger.scratch import scratch_space
 from leafledger.sources import Database, narrowing
-from tests.support import assert_matches_sql, frame, rows_moved, sorted_rows, stop_before_commit
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    recorded_plans,
+    rows_moved,
+    sorted_rows,
+    stop_before_commit,
+)
 
 ROWS = 400_000
 
@@ -69,6 +85,16 @@ def test_verdicts_are_the_same_however_the_tables_are_narrowed(
     assert_matches_sql(job(spark, small_folder), plain_sql(job), small_folder)
 
 
+def test_a_load_writes_only_the_checked_lines_the_journal_and_the_records(spark, database):
+    sent = datetime(2025, 6, 1)
+    lines = [(n, n // 3, sent, None, None, None, "x" if n % 30 == 4 else n) for n in range(900)]
+    with recorded_plans(spark) as written:
+        apply_queue(database, HARVEST_QUEUE, frame(spark, HARVEST_QUEUE, *reversed(lines)))
+    assert len(written) == 3
+    stored = sorted_rows(database.read(HARVESTS), "id_cosechas", "kilos_cosechados")
+    assert stored == list(enumerate((n for n in range(900) if n // 3 % 10 != 1), 1))
+
+
 def test_no_load_is_read_twice_for_the_largest_key(spark, database):
     def largest_and_read():
         with rows_moved(spark) as moved:

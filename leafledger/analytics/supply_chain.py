@@ -10,6 +10,7 @@ from leafledger.functions.measures import ratio, whole_quotient
 from leafledger.functions.nulls import not_null
 from leafledger.operators.joins import join_totals, union_all
 from leafledger.operators.lineage import materialize
+from leafledger.operators.skew import has_hot_key, sums_by_key, tasks_to_hold
 from leafledger.schema import TOTAL
 
 # The bands of an unsold delivery's age, by the greatest number of days that each covers.
@@ -55,16 +56,16 @@ def harvest_delivery_balance(
     harvests: DataFrame, deliveries: DataFrame, sales: DataFrame
 ) -> DataFrame:
     """Each harvest beside the kilos that arrived and the money that they brought."""
-    per_harvest = (
-        deliveries.join(_sales_per_delivery(sales), "id_entrega", "left")
-        .groupBy(F.col("id_cosecha").alias("id_cosechas"))
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.sum("kilos_entregados").alias("kilos_delivered"),
-            F.sum("sale_count").alias("sale_count"),
-            F.sum("revenue").cast(TOTAL).alias("revenue"),
-        )
+    tasks = tasks_to_hold(harvests, deliveries, sales)
+    delivered = _with_sales(deliveries, sales, tasks, "left").select(
+        F.col("id_cosecha").alias("id_cosechas"),
+        F.lit(1).alias("deliveries"),
+        F.col("kilos_entregados").alias("kilos_delivered"),
+        "sale_count",
+        "revenue",
     )
+    hot = has_hot_key(deliveries, "id_cosecha", tasks)
+    per_harvest = sums_by_key(delivered, "id_cosechas", tasks, hot)
     missing = F.col("kilos_cosechados") - F.col("kilos_delivered")
     status = (
         F.when(F.isnull("deliveries"), "undelivered")
@@ -73,14 +74,15 @@ def harvest_delivery_balance(
         .when(missing < 0, "over")
         .otherwise("balanced")
     )
-    return harvests.join(per_harvest, "id_cosechas", "left").select(
+    balance = harvests.repartition(tasks, "id_cosechas").join(per_harvest, "id_cosechas", "left")
+    return balance.select(
         "id_cosechas",
         "kilos_cosechados",
         F.zeroifnull("deliveries").alias("deliveries"),
         "kilos_delivered",
         missing.alias("kilos_missing"),
         F.zeroifnull("sale_count").alias("sale_count"),
-        "revenue",
+        F.col("revenue").cast(TOTAL).alias("revenue"),
         status.alias("status"),
     )
 
@@ -130,10 +132,10 @@ def unsold_delivery_ageing(
 
 def monthly_price_per_kilo(deliveries: DataFrame, sales: DataFrame) -> DataFrame:
     """Revenue per kilo by month of delivery, over the deliveries whose sales are all priced."""
-    priced = _sales_per_delivery(sales).where("all_priced")
+    weighed = deliveries.where("fecha_entrega IS NOT NULL AND kilos_entregados > 0")
     months = materialize(
-        deliveries.where("fecha_entrega IS NOT NULL AND kilos_entregados > 0")
-        .join(priced, "id_entrega")
+        _with_sales(weighed, sales, tasks_to_hold(deliveries, sales))
+        .where("unpriced = 0")
         .groupBy(month_start("fecha_entrega").alias("mes"))
         .agg(
             F.count("*").alias("deliveries"),
@@ -256,9 +258,19 @@ def lead_times(harvests: DataFrame, deliveries: DataFrame, sales: DataFrame) ->
     )
 
 
-def _sales_per_delivery(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("id_entrega").agg(
-        F.count("*").alias("sale_count"),
-        F.sum("monto").alias("revenue"),
-        F.every(F.isnotnull("monto")).alias("all_priced"),
+def _with_sales(
+    deliveries: DataFrame, sales: DataFrame, tasks: int, how: str = "inner"
+) -> DataFrame:
+    """Join deliveries to the totals of their sales, in that many tasks."""
+    totals = _sales_per_delivery(sales, tasks)
+    return deliveries.repartition(tasks, "id_entrega").join(totals, "id_entrega", how)
+
+
+def _sales_per_delivery(sales: DataFrame, tasks: int) -> DataFrame:
+    sold = sales.select(
+        "id_entrega",
+        F.lit(1).alias("sale_count"),
+        F.col("monto").alias("revenue"),
+        F.isnull("monto").cast("int").alias("unpriced"),
     )
+    return sums_by_key(sold, "id_entrega", tasks, has_hot_key(sales, "id_entrega", tasks))

@@ -1,5 +1,7 @@
 """Keeping tasks evenly loaded: setting hot groups apart, and spreading rows that will multiply."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ LARGEST_PLAIN_GROUP = 50_000
 
 _MOST_KEYS_TO_BROADCAST = 1_000_000
 _ROWS_PER_TASK = 5_000_000
+# The rows of one table that a task keeps in memory while it groups, sorts and joins them.
+_ROWS_HELD_PER_TASK = 500_000
 
 
 def split_hot_groups(
@@ -34,3 +38,33 @@ def spread_for(rows: DataFrame, rows_to_come: int, key: str) -> DataFrame:
     """Repartition by a unique key before an explode, whose growth Spark cannot foresee."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(cores, rows_to_come // _ROWS_PER_TASK), key)
+
+
+def tasks_to_hold(*tables: DataFrame) -> int:
+    """How many tasks must share these tables, so that a task's memory does not grow with them.
+
+    Adaptive execution goes by compressed bytes and only merges partitions. It would hand each task
+    millions of narrow rows, which take many times those bytes in hash tables and sorts.
+    """
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(max(table.count() for table in tables) / _ROWS_HELD_PER_TASK))
+
+
+def has_hot_key(rows: DataFrame, key: str, tasks: int) -> bool:
+    """Whether dealing the rows by their key would overload one of the tasks. Nulls do not count."""
+    loads = rows.where(F.isnotnull(key)).groupBy(F.pmod(F.hash(key), F.lit(tasks))).count()
+    return not loads.where(F.col("count") > 2 * _ROWS_HELD_PER_TASK).isEmpty()
+
+
+def sums_by_key(rows: DataFrame, key: str, tasks: int, hot: bool) -> DataFrame:
+    """Every key but null with the sums of all other columns, dealt by that key over the tasks.
+
+    Rows that are repartitioned alike join the sums without another shuffle. If a key is ``hot``,
+    each partition's rows are first summed apart, so that no task receives all rows of that key.
+    """
+    sums = [F.sum(name).alias(name) for name in rows.columns if name != key]
+    rows = rows.where(F.isnotnull(key))
+    if hot:
+        shares = rows.withColumn("_origin", F.spark_partition_id())
+        rows = shares.repartition(tasks, key, "_origin").groupBy(key, "_origin").agg(*sums)
+    return rows.repartition(tasks, key).groupBy(key).agg(*sums)
